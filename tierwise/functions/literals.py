@@ -1,0 +1,38 @@
+"""Names and constants, written safely into Spark SQL expression text.
+
+Wide projections are built as text because one parsed expression costs a single call into the JVM,
+where the same chain of ``Column`` methods costs dozens.
+"""
+
+import json
+from collections.abc import Iterable
+from typing import Any
+
+# A dollar sign is escaped because Spark would otherwise expand ``${...}`` inside the literal.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def string(value: str) -> str:
+    """A string constant."""
+    return "'" + value.translate(_ESCAPES) + "'"
+
+
+def double(value: float | None) -> str:
+    """A double constant, exact to the last bit."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def constant(value: Any, data_type: str) -> str:
+    """A list or dict as an array or map constant. Spark parses it once, while planning."""
+    return f"from_json({string(json.dumps(value))}, {string(data_type)})"
+
+
+def one_of(value: str, options: Iterable[int | str]) -> str:
+    """Whether ``value`` is among the options; null if it is null."""
+    listed = ", ".join(string(option) if isinstance(option, str) else str(option) for option in options)
+    return f"({value} IN ({listed}))"

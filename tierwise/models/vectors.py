@@ -1,0 +1,17 @@
+"""Sparse MLlib vectors made from plain arrays, without leaving the JVM."""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+
+def sparse_vector(size: int, indices: str, values: str) -> Column:
+    """A vector from SQL arrays of ascending indices and their values.
+
+    Spark has no cast to its vector type, and ``array_to_vector`` would spell out every zero.
+    The JSON reader does build vectors, at a cost that follows the non-zero entries alone.
+    """
+    parts = f"struct(0 AS type, {size:d} AS size, {indices} AS indices, {values} AS values)"
+    holder = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.expr(f"to_json(struct({parts} AS vector))"), holder)["vector"]
