@@ -1 +1 @@
-"""Row-level building blocks. Each takes and returns Spark SQL expression text."""
+"""Row-level building blocks: functions from columns to a column, made of built-in expressions only."""

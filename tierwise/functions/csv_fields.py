@@ -4,9 +4,10 @@ Spark's CSV reader repairs broken quoting and its casts accept ``1d`` or padded
 must instead have such lines turned away, so these expressions state exactly what is sound.
 """
 
-from pyspark.sql.types import DataType, IntegralType, NumericType, TimestampNTZType
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, TimestampNTZType
 
-from tierwise.functions.literals import one_of, string
 from tierwise.functions.times import parse_time
 
 # Field values that mean "missing", quoted or not.
@@ -19,38 +20,40 @@ _INTEGER = r"\A[+-]?+[0-9]++\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
-def split_fields(line: str) -> str:
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def split_fields(line: Column) -> Column:
     """The unquoted, untrimmed fields of a line; null if its quoting is broken."""
-    raw = f"regexp_extract_all(concat(',', {line}), {string(f',({_FIELD})')}, 1)"
-    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {line} RLIKE {string(_SOUND_LINE)} THEN transform({raw}, f -> {unquoted})
-    END"""
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    without_quotes = F.when(~line.contains('"'), F.split(line, ","))
+    return without_quotes.when(line.rlike(_SOUND_LINE), F.transform(raw_fields, _unquoted))
 
 
-def unless_missing(field: str) -> str:
+def unless_missing(field: Column) -> Column:
     """The field, or null if it is a missing mark."""
-    return f"IF({one_of(field, MISSING_MARKS)}, NULL, {field})"
+    return F.when(~field.isin(*MISSING_MARKS), field)
 
 
-def is_integer(field: str) -> str:
+def is_integer(field: Column) -> Column:
     """Whether the field is optionally signed digits, of any length."""
-    return f"({field} RLIKE {string(_INTEGER)})"
+    return field.rlike(_INTEGER)
 
 
-def is_number(field: str) -> str:
+def is_number(field: Column) -> Column:
     """Whether the field is a decimal number, with optional point and exponent."""
-    return f"({field} RLIKE {string(_DECIMAL)})"
+    return field.rlike(_DECIMAL)
 
 
-def convert(field: str, data_type: DataType) -> str:
+def convert(field: Column, data_type: DataType) -> Column:
     """The field as ``data_type``; null if it is malformed or does not fit."""
+    if isinstance(data_type, StringType):
+        return field
     if isinstance(data_type, TimestampNTZType):
         return parse_time(field)
-    cast = f"try_cast({field} AS {data_type.simpleString()})"
+    value = field.try_cast(data_type.simpleString())
     if isinstance(data_type, IntegralType):
-        return f"IF({is_integer(field)}, {cast}, NULL)"
-    if isinstance(data_type, NumericType):
-        return f"IF({is_number(field)}, {cast}, NULL)"
-    return cast
+        return F.when(is_integer(field), value)
+    return F.when(is_number(field), value) if isinstance(data_type, NumericType) else value

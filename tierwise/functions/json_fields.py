@@ -2,35 +2,40 @@
 
 from collections.abc import Iterable
 
-from tierwise.functions.literals import quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from tierwise.functions.columns import quoted
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER_TYPES = "BIGINT|DECIMAL|DOUBLE"
 
 
-def parse_object(line: str, keys: Iterable[str]) -> str:
+def parse_object(line: Column, keys: Iterable[str]) -> Column:
     """A struct of the top-level ``keys`` as variants; null unless the line is exactly one object.
 
-    An absent key is SQL null, while a JSON null is a variant. ``from_json`` ignores whatever
-    follows the first value, so the line is read as the first of two list elements: anything
-    left over then breaks the list.
+    An absent key is SQL null, while a JSON null is a variant. ``from_json`` ignores whatever follows
+    the first value, so the line is read as a list's first element, followed by an end mark that
+    the line cannot imitate. Anything left over in the line keeps the mark from coming second.
     """
-    fields = ", ".join(f"{quoted(key)} variant" for key in keys)
-    pair = f"from_json(concat('[', {line}, ',null]'), 'array<struct<{fields}>>', {_STRICT})"
-    return f"transform(array({pair}), pair -> IF(size(pair) = 2 AND get(pair, 1) IS NULL, pair[0], NULL))[0]"
+    mark = F.xxhash64(line).cast("string")
+    listed = F.concat(F.lit("["), line, F.lit(',{"_end":'), mark, F.lit("}]"))
+    fields = ", ".join(f"{quoted(key)} variant" for key in [*keys, "_end"])
+    parsed = F.array(F.from_json(listed, f"array<struct<{fields}>>", _STRICT))
+    complete = F.filter(parsed, lambda pair: F.get(pair, 1)["_end"].try_cast("string") == mark)
+    return F.get(F.get(complete, 0), 0)
 
 
-def as_string(value: str) -> str:
+def as_string(value: Column) -> Column:
     """The variant's text if it is a JSON string, else null."""
-    return f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_number(value: str) -> str:
+def as_number(value: Column) -> Column:
     """The variant as a double if it is a JSON number, else null."""
-    return f"IF(schema_of_variant({value}) RLIKE '^({_NUMBER_TYPES})', try_cast({value} AS double), NULL)"
+    return F.when(F.schema_of_variant(value).rlike(f"^({_NUMBER_TYPES})"), value.try_cast("double"))
 
 
-def as_number_list(value: str) -> str:
+def as_number_list(value: Column) -> Column:
     """The variant as an array if it is a JSON list of only numbers and nulls, else null."""
-    is_list = f"schema_of_variant({value}) RLIKE '^ARRAY<({_NUMBER_TYPES}|VOID)'"
-    return f"IF({is_list}, try_cast({value} AS array<double>), NULL)"
+    return F.when(F.schema_of_variant(value).rlike(f"^ARRAY<({_NUMBER_TYPES}|VOID)"), value.try_cast("array<double>"))

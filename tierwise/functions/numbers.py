@@ -1,45 +1,49 @@
-"""Missing values, sums and score arithmetic."""
+"""Missing values, sums across columns, and statistics of short lists."""
 
+import math
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from tierwise.functions.literals import quoted
+from tierwise.functions.columns import named
 
-SCORE_PLACES = 6
 
-
-def measured(value: str) -> str:
+def measured(value: Column) -> Column:
     """A number as a double, with NaN read as null."""
-    return f"nanvl(double({value}), NULL)"
+    return F.nanvl(value.cast("double"), F.lit(None))
 
 
-def finite(value: str) -> str:
+def finite(value: Column) -> Column:
     """A number as a double, with NaN and the infinities read as null."""
-    return f"IF(abs(double({value})) < double('inf'), double({value}), NULL)"
+    number = value.cast("double")
+    return F.when(F.abs(number) < math.inf, number)
 
 
-def present(field: StructField) -> str:
+def present(field: StructField) -> Column:
     """A column of any type, null wherever it is missing."""
-    name = quoted(field.name)
-    return measured(name) if isinstance(field.dataType, (DoubleType, FloatType)) else name
+    value = named(field.name)
+    return F.nanvl(value, F.lit(None)) if isinstance(field.dataType, (DoubleType, FloatType)) else value
 
 
-def sum_present(values: Iterable[str]) -> str:
+def sum_present(values: Iterable[Column]) -> Column:
     """The sum across columns, in which a missing value counts 0."""
-    return "(" + " + ".join(f"coalesce({measured(value)}, 0)" for value in values) + ")"
+    zero = F.lit(0.0)
+    return sum((F.nanvl(F.ifnull(value.cast("double"), zero), zero) for value in values), zero)
 
 
-def rounded_score(value: str) -> str:
-    """A score at the precision of the run log."""
-    return f"bround({value}, {SCORE_PLACES})"
+def list_sum(values: Column) -> Column:
+    """The sum of an array of doubles; null if it holds a null."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def list_mean(values: str) -> str:
+def list_mean(values: Column) -> Column:
     """The mean of an array; null if it is empty or holds a null."""
-    return f"try_divide(aggregate({values}, 0D, (total, x) -> total + x), size({values}))"
+    return F.try_divide(list_sum(values), F.array_size(values))
 
 
-def list_deviation(values: str, mean: str) -> str:
+def list_deviation(values: Column, mean: Column) -> Column:
     """The population standard deviation of an array around its ``mean``."""
-    return "sqrt(" + list_mean(f"transform({values}, x -> (x - {mean}) * (x - {mean}))") + ")"
+    means = F.array_repeat(mean, F.array_size(values))
+    return F.sqrt(list_mean(F.zip_with(values, means, lambda value, centre: (value - centre) * (value - centre))))

@@ -1,30 +1,28 @@
 """Words and word sequences of free text."""
 
-from tierwise.functions.literals import string
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # What a missing text reads as, and what makes a token: two or more letters, digits or underscores.
 MISSING_TEXT = "unknown"
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
-def tokens(text: str) -> str:
+def tokens(text: Column) -> Column:
     """The lower-cased tokens of a whole text, in order. Nothing is stemmed or normalised."""
-    return f"regexp_extract_all(lower(coalesce({text}, {string(MISSING_TEXT)})), {string(TOKEN_PATTERN)}, 0)"
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(MISSING_TEXT))), F.lit(TOKEN_PATTERN), 0)
 
 
-def ngrams(words: str, max_words: int) -> str:
-    """Every sequence of 1 to ``max_words`` successive words, joined by spaces.
-
-    ``words`` is read once per element, so it should be a column and not a computation.
-    """
-    parts = [words]
+def ngrams(words: Column, max_words: int) -> Column:
+    """Every sequence of 1 to ``max_words`` successive words, joined by spaces."""
+    by_length = [words]
     for length in range(2, max_words + 1):
-        members = ", ".join(f"{words}[i + {offset}]" for offset in range(length))
-        last_words = f"slice({words}, {length}, size({words}))"
-        parts.append(f"transform({last_words}, (word, i) -> concat_ws(' ', {members}))")
-    return f"concat({', '.join(parts)})"
+        count = F.greatest(F.size(words) - (length - 1), F.lit(0))
+        starts, last_words = F.slice(by_length[-1], 1, count), F.slice(words, length, count)
+        by_length.append(F.zip_with(starts, last_words, lambda start, word: F.concat_ws(" ", start, word)))
+    return F.concat(*by_length)
 
 
-def mentions(text: str, pattern: str) -> str:
+def mentions(text: Column, pattern: str) -> Column:
     """Whether a regular expression occurs in the text, in any case. Null text never matches."""
-    return f"({text} IS NOT NULL AND {text} RLIKE {string('(?iu)' + pattern)})"
+    return text.isNotNull() & text.rlike(f"(?iu){pattern}")

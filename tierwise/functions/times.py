@@ -1,19 +1,20 @@
 """Local times to the second, written like ``2025-03-09T14:05:00``."""
 
-from tierwise.functions.literals import string
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 _TIME_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 
 
-def parse_time(text: str) -> str:
+def parse_time(text: Column) -> Column:
     """The time, with no zone shift; null unless the text is a real time in exactly this form."""
-    return f"IF({text} RLIKE {string(_TIME_PATTERN)}, try_cast({text} AS timestamp_ntz), NULL)"
+    return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def format_time(time: str) -> str:
+def format_time(time: Column) -> Column:
     """The text of a zone-less time, cut to the second.
 
     ``date_format`` would pass through the session's zone and move times in a daylight-saving gap.
     """
-    return f"replace(substring_index(string({time}), '.', 1), ' ', 'T')"
+    return F.translate(F.substring_index(time.cast("string"), ".", 1), " ", "T")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.operators import runs
-from tierwise.session import concurrently, scratch_folder
+from tierwise.session import scratch_folder, side_by_side
 from tierwise.sources import files, run_log
 from tierwise.sources.tables import write_table
 
@@ -18,9 +18,10 @@ def build_dashboard(spark: SparkSession, log_path: str, output_dir: str | None =
     parsed = run_log.parse_log(run_log.read_log_lines(spark, log_path))
     records = parsed.quarantine(files.join(output_dir, "quarantine", "run_log")).withColumnRenamed("line_id", "run_id")
     logged = records if records.where("has_type").isEmpty() else runs.cv_runs(records)
-    views = {
-        "runs": lambda: runs.history(logged, group_by=()).withColumnRenamed("run_id", "line_id"),
-        "headline": lambda: runs.with_display_labels(runs.summary(logged, group_by=())),
-        "latest_folds": lambda: runs.latest_folds(logged, group_by=()),
-    }
-    return concurrently(spark, lambda name: write_table(views[name](), output_dir, name), views)[0]
+    numbered, *_ = side_by_side(
+        spark,
+        lambda: write_table(runs.history(logged, ()).withColumnRenamed("run_id", "line_id"), output_dir, "runs"),
+        lambda: write_table(runs.with_display_labels(runs.summary(logged, ())), output_dir, "headline"),
+        lambda: write_table(runs.latest_folds(logged, ()), output_dir, "latest_folds"),
+    )
+    return numbered

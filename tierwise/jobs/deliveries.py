@@ -5,22 +5,23 @@ only the rows that it changes, as a new version; see :mod:`tierwise.sources.vers
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierwise.functions.literals import quoted
 from tierwise.functions.numbers import present
 from tierwise.operators import lookup, merge
+from tierwise.operators.joins import touched
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, LABEL, TEXT
-from tierwise.session import concurrently, materialize, scratch_folder
+from tierwise.session import materialize_columns, scratch_folder, side_by_side
 from tierwise.sources import files
 from tierwise.sources.lines import ParsedLines
 from tierwise.sources.versioned import VersionedTable
 
+_FIRST_COPY = 0
 
-def _open_table(store_dir: str, name: str, first_rows: DataFrame, key: str) -> VersionedTable:
-    table = VersionedTable(first_rows.sparkSession, files.join(store_dir, name), first_rows.schema, [key])
-    table.replace(0, first_rows)
-    return table
+
+def _next_delivery(table: VersionedTable) -> int:
+    return max(table.next_version(), _FIRST_COPY + 1)
 
 
 def _incoming(parsed: ParsedLines, store_dir: str, name: str, version: int) -> DataFrame:
@@ -28,32 +29,36 @@ def _incoming(parsed: ParsedLines, store_dir: str, name: str, version: int) -> D
     return merge.winners(parsed.quarantine(files.join(store_dir, "quarantine", name, str(version))), ID)
 
 
-def _merged(table: VersionedTable, version: int, actions: DataFrame) -> DataFrame:
-    """The whole table after a version, with the ``merge_action`` of every row."""
-    return table.read(before=version + 1).join(actions, ID, "left").fillna({"merge_action": "kept"})
+def _upsert(store_dir: str, name: str, first_rows: DataFrame, parsed: ParsedLines, compared: str | None) -> DataFrame:
+    """Merge a delivery, and return the whole table with each row's ``merge_action`` and winning ``line_id``."""
+    spark = first_rows.sparkSession
+    table = VersionedTable(spark, files.join(store_dir, name), first_rows.schema, [ID])
+    version = _next_delivery(table)
+
+    def store_winners() -> DataFrame:
+        return materialize_columns(_incoming(parsed, store_dir, name, version))
+
+    incoming, _ = side_by_side(spark, store_winners, lambda: table.replace(_FIRST_COPY, first_rows))
+    table.upsert(version, incoming)
+    actions = merge.with_merge_action(incoming, table.read(before=version), ID, compared)
+    merged = table.read(before=version + 1).join(actions.select(ID, "line_id", "merge_action"), ID, "left")
+    return merged.fillna({"merge_action": "kept"})
 
 
 def upsert_training_visits(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge delivered visits into the training table. A corrected visit replaces the whole stored row."""
     inputs, store_dir = Inputs(spark, input_dir), store_dir or scratch_folder(spark, "store")
     stored = inputs.visits_train
-    without_nan = stored.selectExpr(*(f"{present(field)} AS {quoted(field.name)}" for field in stored.schema))
-    table = _open_table(store_dir, "visits_train", without_nan, ID)
-    version = table.next_version()
-    table.upsert(version, _incoming(inputs.delivered_visits, store_dir, "visits_train", version))
-    actions = merge.with_merge_action(table.written(version).select(ID), table.read(before=version), ID)
-    return _merged(table, version, actions).select(ID, "merge_action", *stored.drop(ID).columns)
+    without_nan = stored.withColumns({field.name: present(field) for field in stored.schema})
+    merged = _upsert(store_dir, "visits_train", without_nan, inputs.delivered_visits, compared=None)
+    return merged.select(ID, "merge_action", *stored.drop(ID).columns)
 
 
 def upsert_complaints(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge delivered complaints into a side table with exactly one row per id."""
     inputs, store_dir = Inputs(spark, input_dir), store_dir or scratch_folder(spark, "store")
-    table = _open_table(store_dir, "chief_complaints", inputs.chief_complaints.dropDuplicates([ID]), ID)
-    version = table.next_version()
-    incoming = _incoming(inputs.delivered_complaints, store_dir, "chief_complaints", version)
-    table.upsert(version, incoming)
-    actions = merge.with_merge_action(incoming, table.read(before=version), ID, compared=TEXT)
-    merged = _merged(table, version, actions.select(ID, "line_id", "merge_action"))
+    stored = inputs.chief_complaints.dropDuplicates([ID])
+    merged = _upsert(store_dir, "chief_complaints", stored, inputs.delivered_complaints, compared=TEXT)
     return merged.select(ID, TEXT, "line_id", "merge_action")
 
 
@@ -67,20 +72,29 @@ def refresh_lookup(spark: SparkSession, input_dir: str, store_dir: str | None =
     inputs, store_dir = Inputs(spark, input_dir), store_dir or scratch_folder(spark, "store")
     # A complaint without a visit is kept, because its visit may be delivered later.
     texts = inputs.chief_complaints.select(ID, TEXT).dropDuplicates([ID])
-    pairs = _open_table(store_dir, "counted_pairs", inputs.visits_train.select(ID, LABEL).join(texts, ID, "full"), ID)
-    entries = _open_table(store_dir, "lookup", lookup.build_lookup(pairs.read(before=1)), TEXT)
-
-    latest = pairs.next_version()
-    deliveries = {"lookup_visits": inputs.delivered_visits, "lookup_complaints": inputs.delivered_complaints}
-    incoming = concurrently(spark, lambda name: _incoming(deliveries[name], store_dir, name, latest), deliveries)
-    pairs.upsert(latest, merge.amend_pairs(pairs.read(), *incoming))
+    first_pairs = inputs.visits_train.select(ID, LABEL).join(texts, ID, "full")
+    pairs = VersionedTable(spark, files.join(store_dir, "counted_pairs"), first_pairs.schema, [ID])
+    entries = VersionedTable(spark, files.join(store_dir, "lookup"), lookup.entry_schema(), [TEXT])
+    latest = _next_delivery(pairs)
+
+    def copy_first() -> None:
+        pairs.replace(_FIRST_COPY, first_pairs)
+        entries.replace(_FIRST_COPY, lookup.build_lookup(pairs.read(before=_FIRST_COPY + 1)))
+
+    new_labels, new_texts, _ = side_by_side(
+        spark,
+        lambda: _incoming(inputs.delivered_visits.select(ID, LABEL), store_dir, "lookup_visits", latest),
+        lambda: _incoming(inputs.delivered_complaints.select(ID, TEXT), store_dir, "lookup_complaints", latest),
+        copy_first,
+    )
+    pairs.upsert(latest, merge.amend_pairs(pairs.read(), new_labels, new_texts))
 
     # More than one version is due if an earlier run stopped between the two tables.
     due = range(entries.next_version(), latest + 1)
     for version in due:
         after = pairs.written(version)
-        changes = materialize(merge.count_changes(merge.touched(pairs.read(before=version), after, ID), after))
-        entries.upsert(version, merge.updated_entries(entries.read(), changes), delete_where="n_rows = 0")
+        changes = materialize_columns(merge.count_changes(touched(pairs.read(before=version), after, ID), after))
+        entries.upsert(version, merge.updated_entries(entries.read(), changes), delete_where=F.col("n_rows") == 0)
     new = entries.written(*due)
-    changed = lookup.routing_changes(merge.touched(entries.read(before=due[0]), new, TEXT), new)
+    changed = lookup.routing_changes(touched(entries.read(before=due[0]), new, TEXT), new)
     return changed.withColumnsRenamed({"old_label": "old_acuity", "new_label": "new_acuity"})

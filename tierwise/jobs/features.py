@@ -1,13 +1,15 @@
 """Write the feature tables of training and new visits, and the fitted state that links them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierwise.functions.literals import quoted
+from tierwise.functions.numbers import list_sum
+from tierwise.functions.vectors import stored_values
 from tierwise.models.features import FeatureBuilder, FeatureModel
 from tierwise.models.settings import STANDARD, ModelSettings
 from tierwise.models.tfidf import WEIGHTS
 from tierwise.plans.inputs import Inputs
-from tierwise.session import scratch_folder
+from tierwise.session import scratch_folder, side_by_side
 from tierwise.sources import files
 from tierwise.sources.tables import write_table
 
@@ -18,11 +20,8 @@ def _write_features(model: FeatureModel, visits: DataFrame, output_dir: str, nam
     """Write all features; return those that fitting shapes, with the term weights counted and summed."""
     table = write_table(model.transform(visits).drop(model.roles.text), output_dir, name)
     unchanged = set(model.numbers) - set(model.imputer.medians)
-    return table.selectExpr(
-        *(quoted(column) for column in table.columns if column not in unchanged and column != WEIGHTS),
-        f"size({WEIGHTS}.values) AS tfidf_terms",
-        f"aggregate({WEIGHTS}.values, 0D, (total, weight) -> total + weight) AS tfidf_sum",
-    )
+    weights = stored_values(F.col(WEIGHTS))
+    return table.withColumns({"tfidf_terms": F.size(weights), "tfidf_sum": list_sum(weights)}).drop(WEIGHTS, *unchanged)
 
 
 def fit_features(
@@ -30,11 +29,15 @@ def fit_features(
 ) -> DataFrame:
     """Fit medians, category shares and vocabulary; write ``feature_state`` and ``train_features``."""
     inputs, output_dir = Inputs(spark, input_dir), output_dir or scratch_folder(spark, "features")
-    inputs.report_bad_labels()
-    training = inputs.stored(inputs.training)
+    training = inputs.enriched(inputs.training)
     model = FeatureBuilder(settings.text).fit(training)
-    model.save(spark, files.join(output_dir, STATE))
-    return _write_features(model, training, output_dir, "train_features")
+    written, *_ = side_by_side(
+        spark,
+        lambda: _write_features(model, training, output_dir, "train_features"),
+        lambda: model.save(spark, files.join(output_dir, STATE)),
+        lambda: inputs.set_aside_bad_labels(output_dir),
+    )
+    return written
 
 
 def apply_features(
@@ -44,6 +47,6 @@ def apply_features(
     inputs, output_dir = Inputs(spark, input_dir), output_dir or scratch_folder(spark, "features")
     if state_dir is None:
         state_dir = files.join(output_dir, STATE)
-        FeatureBuilder().fit(inputs.stored(inputs.training)).save(spark, state_dir)
+        FeatureBuilder().fit(inputs.enriched(inputs.training)).save(spark, state_dir)
     model = FeatureModel.load(spark, state_dir)
     return _write_features(model, inputs.enriched(inputs.visits_test), output_dir, "test_features")

@@ -1,7 +1,9 @@
 """Fit the three tiers once and save them; score later batches without the training data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tierwise.functions.columns import sum_or_zero
 from tierwise.jobs.submission import publish
 from tierwise.models.cascade import CascadeClassifier, CascadeModel
 from tierwise.models.settings import STANDARD, ModelSettings
@@ -29,12 +31,12 @@ def load_predictor(spark: SparkSession, model_dir: str) -> CascadeModel:
 
 def describe_predictor(spark: SparkSession, model: CascadeModel) -> DataFrame:
     """The cohort median of each specialist column, beside the sizes of the lookup and the cohort."""
-    roles, ambiguous = model.router.roles, f"tier = {SPECIALIST_TIER}"
-    sizes = model.router.entries.selectExpr(
-        f"count_if(tier = {LOOKUP_TIER})",
-        f"count_if({ambiguous})",
-        f"coalesce(sum(n_rows) FILTER (WHERE {ambiguous}), 0)",
-        f"coalesce(sum({count_columns(roles)[roles.critical_label]}) FILTER (WHERE {ambiguous}), 0)",
+    roles, is_ambiguous = model.router.roles, F.col("tier") == SPECIALIST_TIER
+    sizes = model.router.entries.agg(
+        F.count_if(F.col("tier") == LOOKUP_TIER),
+        F.count_if(is_ambiguous),
+        sum_or_zero(F.when(is_ambiguous, F.col("n_rows"))),
+        sum_or_zero(F.when(is_ambiguous, F.col(count_columns(roles)[roles.critical_label]))),
     ).first()
     medians = model.models[SPECIALIST_TIER].imputer.medians if SPECIALIST_TIER in model.models else {}
     return small_table(
@@ -47,9 +49,8 @@ def describe_predictor(spark: SparkSession, model: CascadeModel) -> DataFrame:
 
 def train_predictor(spark: SparkSession, input_dir: str, model_dir: str, settings: ModelSettings = STANDARD) -> None:
     """Fit all three tiers on the training visits and save them."""
-    inputs = Inputs(spark, input_dir)
-    inputs.report_bad_labels()
-    save_predictor(spark, CascadeClassifier(settings).fit(inputs.stored(inputs.training)), model_dir)
+    training = Inputs(spark, input_dir).stored_training(model_dir)
+    save_predictor(spark, CascadeClassifier(settings).fit(training), model_dir)
 
 
 def fit_predictor(

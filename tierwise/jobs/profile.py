@@ -3,36 +3,49 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwise.operators import lookup, profile
 from tierwise.plans.inputs import Inputs
 from tierwise.plans.profile import PROFILED_TABLES
 from tierwise.roles import LABEL
-from tierwise.session import concurrently, scratch_folder
+from tierwise.session import scratch_folder, side_by_side
 from tierwise.sources.reports import report
 from tierwise.sources.tables import write_table
 
 
+def as_section(title: str, figures: DataFrame, item: str = "item", amount: str = "amount") -> DataFrame:
+    """Two columns of ``figures`` as one ``section`` of a report, with an ``amount`` for every ``item``."""
+    columns = F.lit(title), F.col(item).cast("string"), F.col(amount).cast("double")
+    return figures.select(*columns).toDF("section", "item", "amount")
+
+
+def stack_sections(*sections: DataFrame) -> DataFrame:
+    """The sections as one report."""
+    return reduce(DataFrame.union, sections)
+
+
 def profile_figures(inputs: Inputs) -> DataFrame:
-    """Sizes, class balance, missing values and text ambiguity, as ``section``, ``item`` and ``amount``."""
+    """Sizes, class balance, missing values and how well the text settles the acuity."""
     shapes = profile.table_shapes({name: getattr(inputs, name) for name in PROFILED_TABLES})
-    sections = [
-        shapes.selectExpr("stack(2, 'rows', table_name, n_rows, 'columns', table_name, bigint(n_columns))"),
-        profile.class_distribution(inputs.visits_train, LABEL).selectExpr("'acuity'", f"string({LABEL})", "n_rows"),
-        profile.most_missing(inputs.visits_train).selectExpr("'missing'", "column_name", "missing_rate"),
-        lookup.ambiguity_summary(inputs.lookup).selectExpr(
-            "'texts'", "stack(3, 'distinct', n_texts, 'unambiguous', n_unambiguous, 'ambiguous', n_ambiguous)"
-        ),
-    ]
-    return reduce(DataFrame.union, sections).toDF("section", "item", "amount")
+    texts = lookup.ambiguity_summary(inputs.lookup).select("n_texts", "n_unambiguous", "n_ambiguous")
+    return stack_sections(
+        as_section("rows", shapes, "table_name", "n_rows"),
+        as_section("columns", shapes, "table_name", "n_columns"),
+        as_section("acuity", profile.class_distribution(inputs.visits_train, LABEL), LABEL, "n_rows"),
+        as_section("missing", profile.most_missing(inputs.visits_train), "column_name", "missing_rate"),
+        as_section("texts", texts.toDF("distinct", "unambiguous", "ambiguous").unpivot([], None, "item", "amount")),
+    )
 
 
 def run_profile(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the input tables, and show the first visits and example complaints of each acuity."""
     inputs, output_dir = Inputs(spark, input_dir), output_dir or scratch_folder(spark, "profile")
-    steps = [
-        lambda: write_table(profile_figures(inputs), output_dir, "profile"),
+    figures = profile_figures(inputs)
+    written, *_ = side_by_side(
+        spark,
+        lambda: write_table(figures, output_dir, "profile"),
         lambda: report(profile.preview(inputs.visits_train), output_dir, "first_visits"),
         lambda: report(profile.class_examples(inputs.with_text(inputs.training)), output_dir, "example_complaints"),
-    ]
-    return concurrently(spark, lambda step: step(), steps)[0]
+    )
+    return written

@@ -1,19 +1,16 @@
 """The whole study, from the input files to the export."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.jobs import validation
 from tierwise.jobs.predictor import save_predictor
-from tierwise.jobs.profile import run_profile
+from tierwise.jobs.profile import as_section, run_profile, stack_sections
 from tierwise.jobs.submission import publish
 from tierwise.models.cascade import CascadeClassifier
 from tierwise.models.settings import STANDARD, ModelSettings
-from tierwise.operators.lookup import sum_by_tier
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import LABEL
-from tierwise.session import scratch_folder
+from tierwise.session import scratch_folder, side_by_side
 from tierwise.sources import files
 from tierwise.sources.tables import write_table
 
@@ -28,24 +25,28 @@ def run_study(
     """
     inputs, output_dir = Inputs(spark, input_dir), output_dir or scratch_folder(spark, "study")
     template = inputs.submission_template
-    profile = run_profile(spark, input_dir, output_dir)
+    folded = inputs.stored_training(output_dir, with_folds=True)
 
-    folded = validation.stored_folds(inputs)
-    out_of_fold = validation.predict_out_of_fold(folded, settings)
-    n_errors = validation.write_error_tables(out_of_fold, output_dir)
+    def analyse_errors() -> DataFrame:
+        predictions = validation.predict_out_of_fold(folded, settings)
+        validation.write_error_tables(predictions, output_dir)
+        return predictions
 
-    predictor = CascadeClassifier(settings).fit(folded.drop("fold"))
-    save_predictor(spark, predictor, files.join(output_dir, "predictor"))
-    exported = publish(predictor.transform(inputs.enriched(inputs.visits_test)), template, output_dir)
-    scores = validation.score_and_log(out_of_fold, files.join(output_dir, "run_log"))
+    def fit_and_export() -> DataFrame:
+        predictor = CascadeClassifier(settings).fit(folded.drop("fold"))
+        save_predictor(spark, predictor, files.join(output_dir, "predictor"))
+        return publish(predictor.transform(inputs.enriched(inputs.visits_test)), template, output_dir)
 
-    sections = [
+    profile, out_of_fold, exported = side_by_side(
+        spark, lambda: run_profile(spark, input_dir, output_dir), analyse_errors, fit_and_export
+    )
+    scores = validation.score_and_log(out_of_fold, files.join(output_dir, "run_log"))
+    overall = scores.selectExpr("max(cv_score) AS score", "max(cv_std) AS std", "sum(n_valid - n_correct) AS errors")
+    summary = stack_sections(
         profile,
-        scores.selectExpr("'fold_accuracy'", "string(fold)", "accuracy"),
-        scores.selectExpr("max(cv_score) AS mean", "max(cv_std) AS deviation").selectExpr(
-            "'cross_validation'", f"stack(3, 'cv_score', mean, 'cv_std', deviation, 'errors', {n_errors}D)"
-        ),
-        sum_by_tier(exported, n_rows="1").selectExpr("'exported_tier'", "string(tier)", "n_rows"),
-        exported.groupBy(LABEL).count().selectExpr("'exported_acuity'", f"string({LABEL})", "count"),
-    ]
-    return write_table(reduce(DataFrame.union, sections), output_dir, "study_summary")
+        as_section("fold_accuracy", scores, "fold", "accuracy"),
+        as_section("cross_validation", overall.unpivot([], None, "item", "amount")),
+        as_section("exported_tier", exported.groupBy("tier").count(), "tier", "count"),
+        as_section("exported_acuity", exported.groupBy(LABEL).count(), LABEL, "count"),
+    )
+    return write_table(summary, output_dir, "study_summary")

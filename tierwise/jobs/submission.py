@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwise.models.cascade import CascadeClassifier
 from tierwise.models.lookup import LookupBaseline
@@ -10,7 +11,7 @@ from tierwise.models.settings import STANDARD, ModelSettings
 from tierwise.operators import checks, lookup, profile
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, LABEL
-from tierwise.session import materialize, scratch_folder
+from tierwise.session import materialize, scratch_folder, side_by_side
 from tierwise.sources import files, schemas
 from tierwise.sources.csv import read_csv, read_export, write_csv
 from tierwise.sources.reports import report
@@ -26,16 +27,17 @@ def export_predictions(predictions: DataFrame, template: DataFrame, output_dir:
     Nothing is written if a visit is unresolved or out of range, or if the columns differ from the
     template's. Templates go stale, so a differing number of rows is only reported.
     """
-    export = predictions.selectExpr(ID, f"prediction AS {LABEL}")
-    checks.check_predictions(export, LABEL, strict=True)
-    fit = checks.check_against_template(export, template).first()
+    export = predictions.select(ID, F.col("prediction").alias(LABEL))
+    fit, _ = side_by_side(
+        export.sparkSession,
+        lambda: checks.check_against_template(export, template).first(),
+        lambda: checks.check_predictions(export, LABEL, strict=True),
+    )
     if not fit.columns_match:
         raise checks.CheckFailed(f"The export has the columns {export.columns}, the template {template.columns}.")
     if not fit.passed or fit.n_only_export or fit.n_only_template:
-        log.warning(
-            "The export has %d rows and the template %d; %d and %d of their ids are not in the other.",
-            fit.n_export, fit.n_template, fit.n_only_export, fit.n_only_template,
-        )
+        message = "The export has %d rows and the template %d; %d and %d of their ids are not in the other."
+        log.warning(message, fit.n_export, fit.n_template, fit.n_only_export, fit.n_only_template)
     path = files.join(output_dir, EXPORT)
     write_csv(export, path)
     return path
@@ -45,9 +47,9 @@ def publish(predictions: DataFrame, template: DataFrame, output_dir: str) -> Dat
     """Export a cascade's predictions, report them by tier and by acuity, and return what was exported."""
     predictions = materialize(predictions)
     export_predictions(predictions, template, output_dir)
-    report(lookup.with_percentage(lookup.sum_by_tier(predictions, n_rows="1")), output_dir, "rows_per_tier")
+    report(lookup.with_percentage(lookup.sum_by_tier(predictions, n_rows=F.lit(1))), output_dir, "rows_per_tier")
     report(profile.class_distribution(predictions, "prediction"), output_dir, "rows_per_acuity")
-    return predictions.selectExpr(ID, "tier", "lookup_label AS lookup_acuity", f"prediction AS {LABEL}")
+    return predictions.select(ID, "tier", "lookup_label", "prediction").toDF(ID, "tier", "lookup_acuity", LABEL)
 
 
 def run_submission(
@@ -57,12 +59,10 @@ def run_submission(
 
     A model is trained only if some test visit needs it.
     """
-    inputs = Inputs(spark, input_dir)
-    template = inputs.submission_template
-    inputs.report_bad_labels()
-    training, visits = inputs.stored(inputs.training), inputs.enriched(inputs.visits_test)
-    predictions = CascadeClassifier(settings).fit_predict(training, visits)
-    return publish(predictions, template, output_dir or scratch_folder(spark, "submission"))
+    inputs, output_dir = Inputs(spark, input_dir), output_dir or scratch_folder(spark, "submission")
+    visits, template = inputs.enriched(inputs.visits_test), inputs.submission_template
+    predictions = CascadeClassifier(settings).fit_predict(inputs.stored_training(output_dir), visits)
+    return publish(predictions, template, output_dir)
 
 
 def export_lookup_baseline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,9 +79,5 @@ def check_export(spark: SparkSession, input_dir: str, export_path: str, strict:
     export = read_csv(spark, export_path, schemas.SUBMISSION)
     shape = checks.check_against_template(export, Inputs(spark, input_dir).submission_template, strict)
     values = checks.check_predictions(export, LABEL, strict).first()
-    return shape.selectExpr(
-        "* EXCEPT (passed)",
-        f"{values.n_unresolved}L AS n_unresolved",
-        f"{values.n_out_of_range}L AS n_out_of_range",
-        f"passed AND {values.passed} AS passed",
-    )
+    violations = {name: F.lit(values[name]).cast("bigint") for name in ("n_unresolved", "n_out_of_range")}
+    return shape.withColumns(violations | {"passed": F.col("passed") & values.passed})

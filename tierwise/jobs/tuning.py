@@ -2,37 +2,42 @@
 
 from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierwise.jobs.validation import stored_folds
-from tierwise.models.boosting import INPUTS, TreeSettings, fit_boosted_trees
+from tierwise.models.boosting import INPUTS, TreeSettings
+from tierwise.models.features import FeatureBuilder
 from tierwise.models.general import GeneralClassifier
 from tierwise.models.settings import STANDARD, ModelSettings
-from tierwise.models.validation import for_each_fold
+from tierwise.models.validation import Fold, for_each_fold
+from tierwise.operators.runs import decision
 from tierwise.plans.inputs import Inputs
-from tierwise.roles import LABEL
+from tierwise.roles import ID, LABEL
 from tierwise.session import materialize, scratch_folder, small_table
-from tierwise.sources.run_log import log_run, run_record
+from tierwise.sources.run_log import log_run, require_log_folder, run_record
 
 # Changes to the current tree settings, in the order in which they are tried.
 TRIALS = {
     "shallower_trees": {"max_depth": 4},
     "larger_steps": {"max_depth": 5, "learning_rate": 0.2},
 }
-_SHOWN = ("max_rounds", "max_depth", "learning_rate", "min_leaf_rows", "feature_fraction")
+_SHOWN = {
+    "max_rounds": "int",
+    "max_depth": "int",
+    "learning_rate": "double",
+    "min_leaf_rows": "int",
+    "feature_fraction": "double",
+}
 
 
 def score_trials(folded: DataFrame, trials: dict[str, TreeSettings], settings: ModelSettings) -> DataFrame:
     """The ``accuracy`` of every ``trial`` in every ``fold``. A fold's features serve all its trials."""
+    features = FeatureBuilder(settings.text).fit_outside_folds(folded)
 
-    def score(fitting: DataFrame, held_out: DataFrame) -> DataFrame:
-        inputs, rows, classes = GeneralClassifier(settings).prepare(fitting)
-        validation = materialize(inputs.transform(held_out).select(INPUTS, LABEL))
-        scores = [
-            (name, fit_boosted_trees(rows, LABEL, classes, trees, validation).curve.best_accuracy)
-            for name, trees in trials.items()
-        ]
+    def score(fold: Fold) -> DataFrame:
+        inputs, trainer = GeneralClassifier(settings, features=features[fold.number]).prepare(fold.fitting)
+        validation = materialize(inputs.transform(fold.held_out).select(ID, LABEL, INPUTS))
+        scores = [(name, trainer.fit(trees, validation).curve.best_accuracy) for name, trees in trials.items()]
         return small_table(folded.sparkSession, scores, "trial string, accuracy double")
 
     return for_each_fold(folded, score)
@@ -50,25 +55,26 @@ def tune_trees(
 
     A trial is kept if it beats all before it, else reverted. ``is_chosen`` marks the last one kept.
     """
+    log_dir = log_dir or scratch_folder(spark, "run-log")
+    require_log_folder(spark, log_dir)
     changes = {"current": {}} | (TRIALS if trials is None else trials)
     candidates = {name: replace(settings.general, **change) for name, change in changes.items()}
-    scores = score_trials(stored_folds(Inputs(spark, input_dir)), candidates, settings)
+    scores = score_trials(Inputs(spark, input_dir).stored_training(with_folds=True), candidates, settings)
 
-    log_dir = log_dir or scratch_folder(spark, "run-log")
     for name in candidates:
         record = run_record(scores.where(F.col("trial") == name)).withColumn("trial", F.lit(name))
         log_run(record, log_dir, run_name and f"{run_name}/{name}", extra=["trial"])
 
     described = small_table(
         spark,
-        [(i, name, *map(asdict(trees).get, _SHOWN)) for i, (name, trees) in enumerate(candidates.items(), 1)],
-        "trial_num int, trial string, max_rounds int, max_depth int, learning_rate double, "
-        "min_leaf_rows int, feature_fraction double",
+        [(name, number, *map(asdict(trees).get, _SHOWN)) for number, (name, trees) in enumerate(candidates.items(), 1)],
+        "trial string, trial_num int, " + ", ".join(f"{name} {kind}" for name, kind in _SHOWN.items()),
     )
     means = scores.groupBy("trial").agg(F.avg("accuracy").alias("cv_score"), F.stddev_pop("accuracy").alias("cv_std"))
-    best_before = "max(cv_score) OVER (ORDER BY trial_num ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return described.join(means, "trial").selectExpr(
-        "*",
-        f"IF(cv_score <= {best_before}, 'revert', 'keep') AS decision",
-        "row_number() OVER (ORDER BY cv_score DESC, trial_num) = 1 AS is_chosen",
+    earlier = Window.orderBy("trial_num").rowsBetween(Window.unboundedPreceding, -1)
+    return described.join(means, "trial").withColumns(
+        {
+            "decision": decision(F.col("cv_score"), F.max("cv_score").over(earlier)),
+            "is_chosen": F.row_number().over(Window.orderBy(F.desc("cv_score"), "trial_num")) == 1,
+        }
     )

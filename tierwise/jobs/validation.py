@@ -3,31 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.models.cascade import CascadeClassifier
+from tierwise.models.features import FeatureBuilder
 from tierwise.models.general import GeneralClassifier
 from tierwise.models.settings import STANDARD, ModelSettings
-from tierwise.models.validation import out_of_fold_predictions
-from tierwise.operators import evaluation, lookup
-from tierwise.plans.baseline import folded_texts
+from tierwise.models.validation import Fold, out_of_fold_predictions
+from tierwise.operators import baseline, evaluation
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, LABEL, TEXT
-from tierwise.session import materialize, scratch_folder
+from tierwise.session import materialize, scratch_folder, side_by_side
 from tierwise.sources.reports import report
-from tierwise.sources.run_log import log_run, run_record
+from tierwise.sources.run_log import log_run, require_log_folder, run_record
 from tierwise.sources.tables import write_table
 
 
-def stored_folds(inputs: Inputs) -> DataFrame:
-    """Check the labels, and store the enriched training visits with their folds."""
-    inputs.report_bad_labels()
-    return inputs.stored(inputs.folded)
+def predict_out_of_fold(folded: DataFrame, settings: ModelSettings = STANDARD) -> DataFrame:
+    """The general model's predictions, with features and trees fitted anew outside every fold.
 
-
-def predict_out_of_fold(folded: DataFrame, settings: ModelSettings) -> DataFrame:
-    """The general model's predictions, refitted per fold. Held-out rows only decide when it stops."""
-    return out_of_fold_predictions(folded, lambda held_out: GeneralClassifier(settings, validation=held_out))
+    The held-out rows only decide when boosting stops.
+    """
+    features = FeatureBuilder(settings.text).fit_outside_folds(folded)
+    return out_of_fold_predictions(
+        folded, lambda fold: GeneralClassifier(settings, validation=fold.held_out, features=features[fold.number])
+    )
 
 
-def score_and_log(predictions: DataFrame, log_dir: str, run_name: str | None = None, weight: str = "1") -> DataFrame:
+def score_and_log(
+    predictions: DataFrame, log_dir: str, run_name: str | None = None, weight: str | None = None
+) -> DataFrame:
     """Score out-of-fold predictions and append the run to the log, as the last thing that a run does."""
     scores = materialize(evaluation.fold_scores(predictions, weight))
     log_run(run_record(scores), log_dir, run_name)
@@ -36,8 +38,11 @@ def score_and_log(predictions: DataFrame, log_dir: str, run_name: str | None = N
 
 def write_error_tables(predictions: DataFrame, output_dir: str) -> int:
     """Write the errors per text, largest first, and per acuity pair. Report and return their number."""
-    write_table(evaluation.errors_by_text(predictions).orderBy("error_rank"), output_dir, "errors_by_complaint")
-    pairs = write_table(evaluation.confusion_pairs(predictions), output_dir, "confusion_pairs")
+    pairs, _ = side_by_side(
+        predictions.sparkSession,
+        lambda: write_table(evaluation.confusion_pairs(predictions), output_dir, "confusion_pairs"),
+        lambda: write_table(evaluation.errors_by_text(predictions).orderBy("error_rank"), output_dir, "errors_by_text"),
+    )
     (total,) = report(pairs.selectExpr("coalesce(sum(n_errors), 0) AS n_errors"), output_dir, "total_errors")
     return total.n_errors
 
@@ -54,15 +59,17 @@ def run_cross_validation(
     A stopped run logs nothing. Give a ``run_name`` to have a retry log once even if the first
     attempt failed after logging.
     """
-    predictions = predict_out_of_fold(stored_folds(Inputs(spark, input_dir)), settings)
-    return score_and_log(predictions, log_dir or scratch_folder(spark, "run-log"), run_name)
+    log_dir = log_dir or scratch_folder(spark, "run-log")
+    require_log_folder(spark, log_dir)
+    folded = Inputs(spark, input_dir).stored_training(with_folds=True)
+    return score_and_log(predict_out_of_fold(folded, settings), log_dir, run_name)
 
 
 def cross_validate_lookup(
     spark: SparkSession, input_dir: str, log_dir: str | None = None, run_name: str | None = None
 ) -> DataFrame:
     """Score the model-free lookup baseline on the same folds, and log the run."""
-    answers = lookup.out_of_fold_answers(folded_texts(spark, input_dir))
+    answers = baseline.out_of_fold_answers(Inputs(spark, input_dir).folded_texts)
     scores = score_and_log(answers, log_dir or scratch_folder(spark, "run-log"), run_name, weight="n_rows")
     return scores.drop("n_train").withColumnRenamed("accuracy", "fold_score")
 
@@ -71,8 +78,9 @@ def run_error_analysis(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: ModelSettings = STANDARD
 ) -> DataFrame:
     """Predict every training visit out of fold, and write which complaints and acuities go wrong."""
-    predictions = predict_out_of_fold(stored_folds(Inputs(spark, input_dir)), settings)
-    write_error_tables(predictions, output_dir or scratch_folder(spark, "errors"))
+    output_dir = output_dir or scratch_folder(spark, "errors")
+    predictions = predict_out_of_fold(Inputs(spark, input_dir).stored_training(output_dir, with_folds=True), settings)
+    write_error_tables(predictions, output_dir)
     return evaluation.with_error_flag(predictions.select(ID, "fold", TEXT, LABEL, "prediction"))
 
 
@@ -81,7 +89,13 @@ def cross_validate_cascade(
 ) -> DataFrame:
     """Measure the whole three-tier predictor, with every tier refitted in each fold."""
     output_dir = output_dir or scratch_folder(spark, "cascade-validation")
-    predictions = out_of_fold_predictions(stored_folds(Inputs(spark, input_dir)), CascadeClassifier(settings))
+    folded = Inputs(spark, input_dir).stored_training(output_dir, with_folds=True)
+    features = FeatureBuilder(settings.text).fit_outside_folds(folded)
+
+    def cascade(fold: Fold) -> CascadeClassifier:
+        return CascadeClassifier(settings, general=GeneralClassifier(settings, features=features[fold.number]))
+
+    predictions = out_of_fold_predictions(folded, cascade).withColumnRenamed("lookup_label", "lookup_acuity")
     report(evaluation.fold_scores(predictions), output_dir, "accuracy_per_fold")
     report(evaluation.accuracy_by(predictions, "tier"), output_dir, "accuracy_per_tier")
-    return predictions.selectExpr(ID, "fold", LABEL, "tier", "lookup_label AS lookup_acuity", "prediction")
+    return predictions.select(ID, "fold", LABEL, "tier", "lookup_acuity", "prediction")

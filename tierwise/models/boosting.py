@@ -1,32 +1,36 @@
 """Boosted trees for any number of classes, with early stopping on validation error.
 
-MLlib's boosting is binary and stops on a loss tolerance. This module trains one booster per class
-against the rest, and reads each tree's vote from the leaf that a row lands in. That gives the error
-after every round in one scan, and lets a model answer with its best rounds only.
+MLlib's boosting is binary. The sorted classes are therefore halved again and again, and one booster
+decides each division (nested dichotomies; Frank and Kramer, 2004). Five acuities need four boosters,
+each trained only on the rows of its own classes: half the work of one booster per class against the rest.
+
+MLlib also stops on a loss tolerance only. Here each tree's vote is read from the leaf that a row lands
+in, which gives the error after every round in one scan and lets a model answer with its best rounds.
 """
 
 import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import constant, double, quoted
-from tierwise.functions.numbers import measured
-from tierwise.session import concurrently, shared_folder
+from tierwise.functions.columns import constant, quoted
+from tierwise.functions.numbers import list_sum, measured
+from tierwise.session import concurrently, materialize
 from tierwise.sources import files
 
 INPUTS = "inputs"
 
 # MLlib takes only finite numbers. A missing value becomes the lowest, so one split can set it apart.
 _LOWEST, _HIGHEST = -1e30, 1e30
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 500_000
+MIN_TASK_ROWS, MAX_TASK_ROWS = 25_000, 500_000
 
 
 @dataclass(frozen=True)
@@ -76,20 +80,48 @@ class ErrorCurve(NamedTuple):
         return self
 
 
-def tree_values(columns: Sequence[str]) -> str:
-    """SQL for the array of these columns as finite doubles."""
-    values = (f"least(greatest({measured(quoted(name))}, {double(_LOWEST)}), {double(_HIGHEST)})" for name in columns)
-    return f"CAST(array({', '.join(values)}) AS array<double>)"
+class Division(NamedTuple):
+    """The question that one booster answers: is the class among the ``lower`` or the ``upper`` ones?"""
+
+    lower: tuple[int, ...]
+    upper: tuple[int, ...]
+
+    @classmethod
+    def of(cls, classes: Sequence[int]) -> "Division":
+        """The two halves of ``classes``."""
+        middle = len(classes) // 2
+        return cls(tuple(classes[:middle]), tuple(classes[middle:]))
+
+
+def divisions(classes: Sequence[int]) -> list[Division]:
+    """The divisions that lead from all classes down to single ones; none if there is only one."""
+    if len(classes) < 2:
+        return []
+    first = Division.of(classes)
+    return [first, *divisions(first.lower), *divisions(first.upper)]
 
 
-def arrange_for_training(rows: DataFrame, n_rows: int, row_id: str) -> DataFrame:
-    """Spread rows evenly over tasks worth starting, in an order that follows from the ids alone.
+def _decide(classes: Sequence[int], margins: dict[Division, Column]) -> Column:
+    if len(classes) == 1:
+        return F.lit(classes[0])
+    halves = Division.of(classes)
+    return F.when(margins[halves] > 0, _decide(halves.upper, margins)).otherwise(_decide(halves.lower, margins))
+
+
+def tree_values(columns: Sequence[str]) -> Column:
+    """The array of these columns as finite doubles."""
+    numbers = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
+    return F.transform(numbers, lambda value: F.least(F.greatest(measured(value), F.lit(_LOWEST)), F.lit(_HIGHEST)))
+
+
+def store_for_training(rows: DataFrame, n_rows: int, row_id: str) -> DataFrame:
+    """Store rows evenly over tasks worth starting, in an order that follows from the ids alone.
 
     Boosting runs a job per tree level, so both idle cores and tiny tasks cost hundreds of times.
     """
-    busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_TASK_ROWS))
-    n_tasks = max(1, busy, math.ceil(n_rows / _MAX_TASK_ROWS))
-    return rows.repartition(n_tasks, row_id).sortWithinPartitions(row_id)
+    busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
+    n_tasks = max(1, busy, math.ceil(n_rows / MAX_TASK_ROWS))
+    return materialize(rows.repartition(n_tasks, row_id).sortWithinPartitions(row_id))
 
 
 def _leaf_votes(booster: GBTClassificationModel) -> list[list[float]]:
@@ -101,13 +133,8 @@ def _leaf_votes(booster: GBTClassificationModel) -> list[list[float]]:
     ]
 
 
-def _boosted_classes(classes: Sequence[int]) -> Sequence[int]:
-    """The classes that need a booster: one is enough for two classes, and none for one."""
-    return classes if len(classes) > 2 else classes[:-1]
-
-
 class BoostedTrees(Model):
-    """Adds ``prediction``: the class with the most votes in the first ``n_rounds`` rounds."""
+    """Adds ``prediction``: the class that the boosters' first ``n_rounds`` rounds lead to."""
 
     def __init__(
         self,
@@ -121,108 +148,108 @@ class BoostedTrees(Model):
         self.boosters = list(boosters)
         self.n_rounds = n_rounds
         self.curve = curve
-
-    def with_votes(self, dataset: DataFrame) -> DataFrame:
-        """Add ``votes_<k>`` for booster k: what each round adds to its class's margin."""
-        for k, booster in enumerate(self.boosters):
-            table = constant(_leaf_votes(booster)[: self.n_rounds], "array<array<double>>")
-            dataset = (
-                booster.transform(dataset)
-                .withColumn("_leaves", vector_to_array("_leaves"))
-                .selectExpr("*", f"transform({table}, (tree, i) -> tree[int(_leaves[i])]) AS votes_{k}")
-                .drop("_leaves", "rawPrediction", "probability", "prediction")
-            )
+        self._vote_columns = {division: f"_votes_{place}" for place, division in enumerate(divisions(classes))}
+
+    @cached_property
+    def _vote_tables(self) -> list[Column]:
+        return [constant(_leaf_votes(booster)[: self.n_rounds], "array<array<double>>") for booster in self.boosters]
+
+    def _with_votes(self, dataset: DataFrame) -> DataFrame:
+        """Add an array for each booster: what every round adds to the margin of its upper classes."""
+        leaves = F.slice(vector_to_array("_leaves"), 1, self.n_rounds)
+        for name, booster, table in zip(self._vote_columns.values(), self.boosters, self._vote_tables, strict=True):
+            votes = F.zip_with(table, leaves, lambda tree, leaf: tree[leaf.cast("int")])
+            dataset = booster.transform(dataset).withColumn(name, votes).drop("_leaves", "_side")
         return dataset
 
-    def _winner(self, margins: list[str]) -> str:
-        listed = ", ".join(margins + ["0D"] * (len(self.classes) - len(margins)))
-        place = f"transform(array(array({listed})), margins -> int(array_position(margins, array_max(margins))))[0]"
-        return f"element_at({constant(self.classes, 'array<int>')}, {place})"
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        votes = [f"votes_{k}" for k in range(len(self.boosters))]
-        margins = [f"aggregate({name}, 0D, (total, vote) -> total + vote)" for name in votes]
-        return self.with_votes(dataset).selectExpr("*", f"{self._winner(margins)} AS prediction").drop(*votes)
-
-    def error_curve(self, labelled: DataFrame, label: str) -> ErrorCurve:
-        """The errors on ``labelled`` after every round."""
-        boosters = range(len(self.boosters))
-        running = "(sums, vote) -> array_append(sums, element_at(sums, -1) + vote)"
-        margins = [f"aggregate(votes_{k}, array(0D), {running}) AS margins_{k}" for k in boosters]
-        winner = self._winner([f"margins_{k}[round_num]" for k in boosters])
+        margins = {division: list_sum(F.col(name)) for division, name in self._vote_columns.items()}
+        predicted = self._with_votes(dataset).withColumn("prediction", _decide(self.classes, margins))
+        return predicted.drop(*self._vote_columns.values())
+
+    def error_curve(self, labelled: DataFrame, label: str, row_id: str) -> ErrorCurve:
+        """The errors on ``labelled`` after every round. Rows are shuffled before they are listed by round."""
+        so_far = Window.partitionBy(row_id).orderBy("round")
+        margins = {
+            division: F.sum(F.element_at(name, F.col("round"))).over(so_far)
+            for division, name in self._vote_columns.items()
+        }
         per_round = (
-            self.with_votes(labelled)
-            .selectExpr(quoted(label), *margins)
-            .selectExpr("*", f"explode(sequence(1, {self.n_rounds})) AS round_num")
-            .groupBy("round_num")
-            .agg(F.count("*").alias("n_valid"), F.expr(f"count_if({winner} != {quoted(label)}) AS n_wrong"))
+            self._with_votes(labelled.select(row_id, label, INPUTS).repartition(row_id))
+            .withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(self.n_rounds))))
+            .select("round", (_decide(self.classes, margins) != F.col(label)).alias("is_wrong"))
+            .groupBy("round")
+            .agg(F.count("*").alias("n_valid"), F.count_if("is_wrong").alias("n_wrong"))
         )
         rounds = sorted(per_round.collect())
         return ErrorCurve(rounds[0].n_valid if rounds else 0, [row.n_wrong for row in rounds])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the boosters in MLlib's format, with the classes and the number of rounds to use."""
-        concurrently(
-            spark,
-            lambda k: self.boosters[k].write().overwrite().save(files.join(folder, f"booster_{k}")),
-            range(len(self.boosters)),
-        )
+
+        def save_booster(place: int) -> None:
+            self.boosters[place].write().overwrite().save(files.join(folder, f"booster_{place}"))
+
+        concurrently(spark, save_booster, range(len(self.boosters)))
         files.write_json(spark, files.join(folder, "trees.json"), {"classes": self.classes, "rounds": self.n_rounds})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedTrees":
         """Read what :meth:`save` wrote."""
         state = files.read_json(spark, files.join(folder, "trees.json"))
-        paths = [files.join(folder, f"booster_{k}") for k, _ in enumerate(_boosted_classes(state["classes"]))]
+        paths = [files.join(folder, f"booster_{place}") for place in range(len(state["classes"]) - 1)]
         return cls(state["classes"], concurrently(spark, GBTClassificationModel.load, paths), state["rounds"])
 
 
-def fit_boosted_trees(
-    rows: DataFrame,
-    label: str,
-    classes: Sequence[int],
-    settings: TreeSettings,
-    validation: DataFrame | None = None,
-) -> BoostedTrees:
-    """Train on stored ``rows`` of ``inputs``, ``weight`` and a label that is one of ``classes``.
-
-    With ``validation`` rows, training stops once their error has not fallen for ``patience`` rounds,
-    and the model keeps the rounds up to the best. MLlib cannot resume a booster, so the number of
-    rounds is doubled until the stop is reached; the seed makes each attempt repeat the one before.
-    """
-    if validation is None:
-        return _fit_rounds(rows, label, classes, settings, settings.max_rounds)
-    n_rounds = settings.patience
-    while True:
-        n_rounds = min(2 * n_rounds, settings.max_rounds)
-        model = _fit_rounds(rows, label, classes, settings, n_rounds)
-        curve = model.error_curve(validation, label).until_stop(settings.patience)
-        if not curve.n_valid:
-            raise ValueError("Early stopping needs at least one validation row.")
-        if n_rounds == settings.max_rounds or len(curve.n_wrong) - curve.best_round >= settings.patience:
-            return BoostedTrees(classes, model.boosters, curve.best_round, curve)
-
-
-def _fit_rounds(
-    rows: DataFrame, label: str, classes: Sequence[int], settings: TreeSettings, n_rounds: int
-) -> BoostedTrees:
-    # MLlib cuts the lineage of its running predictions only if a checkpoint folder is set.
-    shared_folder(rows.sparkSession)
-
-    def against_rest(positive: int) -> GBTClassificationModel:
-        booster = GBTClassifier(
-            featuresCol=INPUTS,
-            labelCol="_target",
-            weightCol="weight",
-            leafCol="_leaves",
-            maxIter=n_rounds,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy=str(float(settings.feature_fraction)),
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-        )
-        return booster.fit(rows.selectExpr(INPUTS, "weight", f"double({quoted(label)} = {positive}) AS _target"))
+@dataclass(frozen=True)
+class TreeTrainer:
+    """Grows boosted trees on stored ``rows`` of an id, ``inputs``, ``weight`` and a label among ``classes``."""
+
+    rows: DataFrame
+    row_id: str
+    label: str
+    classes: Sequence[int]
+
+    def fit(self, settings: TreeSettings, validation: DataFrame | None = None) -> BoostedTrees:
+        """Train for ``max_rounds`` rounds.
+
+        With ``validation`` rows, training stops once their error has not fallen for ``patience`` rounds,
+        and the model keeps the rounds up to the best. MLlib cannot resume a booster, so the number of
+        rounds is doubled until the stop is reached; the seed makes each attempt repeat the one before.
+        """
+        if validation is None:
+            return self._fit_rounds(settings, settings.max_rounds)
+        n_rounds = settings.patience
+        while True:
+            n_rounds = min(2 * n_rounds, settings.max_rounds)
+            model = self._fit_rounds(settings, n_rounds)
+            curve = model.error_curve(validation, self.label, self.row_id).until_stop(settings.patience)
+            if not curve.n_valid:
+                raise ValueError("Early stopping needs at least one validation row.")
+            if n_rounds == settings.max_rounds or len(curve.n_wrong) - curve.best_round >= settings.patience:
+                return BoostedTrees(self.classes, model.boosters, curve.best_round, curve)
+
+    def _fit_rounds(self, settings: TreeSettings, n_rounds: int) -> BoostedTrees:
+        label = F.col(self.label)
+
+        def fit_booster(division: Division) -> GBTClassificationModel:
+            booster = GBTClassifier(
+                featuresCol=INPUTS,
+                labelCol="_is_upper",
+                weightCol="weight",
+                predictionCol="_side",
+                leafCol="_leaves",
+                maxIter=n_rounds,
+                maxDepth=settings.max_depth,
+                stepSize=settings.learning_rate,
+                minInstancesPerNode=settings.min_leaf_rows,
+                featureSubsetStrategy=str(float(settings.feature_fraction)),
+                maxBins=settings.max_bins,
+                seed=settings.seed,
+            )
+            own_rows = self.rows.where(label.isin(*division.lower, *division.upper))
+            fitted = booster.fit(own_rows.withColumn("_is_upper", label.isin(*division.upper).cast("double")))
+            return fitted.setRawPredictionCol("").setProbabilityCol("")
 
-    return BoostedTrees(classes, concurrently(rows.sparkSession, against_rest, _boosted_classes(classes)), n_rounds)
+        boosters = concurrently(self.rows.sparkSession, fit_booster, divisions(self.classes))
+        return BoostedTrees(self.classes, boosters, n_rounds)

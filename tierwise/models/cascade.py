@@ -6,8 +6,9 @@ from functools import reduce
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierwise.functions.literals import one_of, quoted
+from tierwise.functions.columns import quoted
 from tierwise.models.general import GeneralClassifier, GeneralModel
 from tierwise.models.lookup import Router, RouterModel
 from tierwise.models.settings import STANDARD, ModelSettings
@@ -24,9 +25,9 @@ _SAVED_AS = {SPECIALIST_TIER: ("specialist", SpecialistModel), GENERAL_TIER: ("g
 def _route(router: RouterModel, visits: DataFrame) -> DataFrame:
     """Route visits once for all tiers. Only those that need a model keep their columns, in ``_visit``."""
     roles, columns = router.roles, visits.columns
-    keys = [quoted(name) for name in (roles.id, roles.label) if name in columns]
-    visit = f"IF(tier = {LOOKUP_TIER}, NULL, struct({', '.join(map(quoted, columns))})) AS _visit"
-    return materialize(router.transform(visits).selectExpr(*keys, "tier", "lookup_label", visit))
+    keys = [name for name in (roles.id, roles.label) if name in columns]
+    visit = F.when(F.col("tier") != LOOKUP_TIER, F.struct(*map(quoted, columns)))
+    return materialize(router.transform(visits).select(*keys, "tier", "lookup_label", visit.alias("_visit")))
 
 
 class CascadeModel(Model):
@@ -46,16 +47,12 @@ class CascadeModel(Model):
 
     def score_routed(self, routed: DataFrame) -> DataFrame:
         """Predict visits that this cascade's router has already routed."""
-        keys = [quoted(name) for name in self.router.roles.carried(routed.columns)]
-        unmodelled = {LOOKUP_TIER, SPECIALIST_TIER, GENERAL_TIER} - set(self.models)
-        parts = [
-            routed.where(one_of("tier", sorted(unmodelled))).selectExpr(
-                *keys, "tier", "lookup_label", "lookup_label AS prediction"
-            )
-        ]
+        keys = self.router.roles.carried(routed.columns)
+        unmodelled = routed.where(~F.col("tier").isin(*self.models))
+        parts = [unmodelled.drop("_visit").withColumn("prediction", F.col("lookup_label"))]
         for tier, model in self.models.items():
-            scored = model.transform(routed.where(f"tier = {tier}").select("_visit.*"))
-            parts.append(scored.selectExpr(*keys, f"{tier} AS tier", "int(NULL) AS lookup_label", "int(prediction)"))
+            scored = model.transform(routed.where(F.col("tier") == tier).select("_visit.*"))
+            parts.append(scored.select(*keys, F.lit(tier), F.lit(None), F.col("prediction").cast("int")))
         return reduce(DataFrame.union, parts)
 
     def save(self, spark: SparkSession, folder: str) -> None:

@@ -1,18 +1,18 @@
-"""Replacing category values by how common they were in training."""
+"""Encoding category values by how common they were in training."""
 
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from tierwise.functions.literals import quoted
+from tierwise.functions.columns import count_true, named, quoted
 from tierwise.operators.categories import CODE_SUFFIX, CategoryCodes, category_shares
 from tierwise.roles import ID
 from tierwise.session import materialize
 
 
 class FrequencyEncoderModel(Model):
-    """Replaces each column by ``<column>_enc``: the value's training share, 0 if null or unseen.
+    """Adds ``<column>_enc`` for each column: the value's training share, 0 if it is null or unseen.
 
     ``shares`` grows with the data, so it stays a stored table.
     """
@@ -26,17 +26,12 @@ class FrequencyEncoderModel(Model):
         self._codes = CategoryCodes(shares, columns, "share")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.transform_counting(dataset).drop("n_unseen")
-
-    def transform_counting(self, dataset: DataFrame) -> DataFrame:
-        """Like ``transform``, with ``n_unseen``: how many of the row's values training never had."""
-        codes = [quoted(name) for name in self.output_columns]
-        unseen = [f"int({quoted(name)} IS NOT NULL AND {code} IS NULL)" for name, code in zip(self.columns, codes)]
-        return self._codes.attach(dataset, self.row_id).selectExpr(
-            *(quoted(name) for name in dataset.columns if name not in self.columns),
-            *(f"coalesce({code}, 0D) AS {code}" for code in codes),
-            f"{' + '.join(unseen) or 0} AS n_unseen",
-        )
+        return self._codes.attach(dataset, self.row_id).fillna(0.0, [quoted(name) for name in self.output_columns])
+
+    def n_unseen(self) -> Column:
+        """How many non-null values of a transformed row training never had."""
+        pairs = zip(self.columns, self.output_columns)
+        return count_true(named(name).isNotNull() & (named(code) == 0) for name, code in pairs)
 
 
 class FrequencyEncoder(Estimator):

@@ -4,21 +4,27 @@ from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import constant, quoted
+from tierwise.functions.columns import constant, named, quoted
+from tierwise.functions.numbers import measured
+from tierwise.functions.vectors import stored_entries
 from tierwise.models.encoder import FrequencyEncoder, FrequencyEncoderModel
 from tierwise.models.imputer import MedianImputer, MedianImputerModel
 from tierwise.models.tfidf import WEIGHTS, Term, TermWeighter, TermWeighterModel
-from tierwise.models.vectors import sparse_vector
+from tierwise.operators.categories import shares_outside_folds
 from tierwise.operators.enrich import derived_columns
-from tierwise.operators.terms import TextSettings
+from tierwise.operators.folds import N_FOLDS
+from tierwise.operators.medians import medians_outside_folds
+from tierwise.operators.terms import TextSettings, vocabularies_outside_folds
 from tierwise.roles import VISIT_ROLES, Roles
-from tierwise.session import concurrently
+from tierwise.session import concurrently, materialize, side_by_side
 from tierwise.sources import files
 
 VECTOR = "features"
+_NUMBER_ROLES = ("vital", "numeric", "flag")
 
 
 class FeatureModel(Model):
@@ -45,57 +51,36 @@ class FeatureModel(Model):
         self.weighter = weighter
         self._derived = derived_columns(self.numbers, roles)
         self.scalar_names = list(dict.fromkeys([*self.numbers, *self._derived, *encoder.output_columns]))
-        self.feature_names = self.scalar_names + [f"{WEIGHTS}_{i}" for i in range(len(weighter.terms))]
+        self.term_names = [f"{WEIGHTS}_{index}" for index in range(len(weighter.terms))]
+        self.feature_names = self.scalar_names + self.term_names
+
+    def _as_fitted(self, dataset: DataFrame) -> DataFrame:
+        """The table with every input that fitting saw, and with strings where it saw strings."""
+        types = dict(dataset.dtypes)
+        repairs = {name: F.lit(None).cast("double") for name in self.numbers if name not in types}
+        for name in [*self.encoder.columns, self.roles.text]:
+            if types.get(name) != "string":
+                repairs[name] = (named(name) if name in types else F.lit(None)).cast("string")
+        return dataset.withColumns(repairs) if repairs else dataset
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        available = set(dataset.columns)
-        carried = [quoted(name) for name in (self.roles.id, self.roles.label) if name in available]
-
-        def given(name: str) -> str:
-            return quoted(name) if name in available else "double(NULL)"
-
-        inputs = dataset.selectExpr(
-            *carried,
-            *(f"{given(name)} AS {quoted(name)}" for name in self.numbers),
-            *(f"string({given(name)}) AS {quoted(name)}" for name in [*self.encoder.columns, self.roles.text]),
-        )
-        filled = self.imputer.transform(self.encoder.transform(inputs))
-        derived = filled.withColumns({name: F.expr(value) for name, value in self._derived.items()})
-        features = map(quoted, [self.roles.text, *self.scalar_names, WEIGHTS])
-        return self.weighter.transform(derived).selectExpr(*carried, *features)
+        inputs = self._as_fitted(dataset)
+        scalars = self.imputer.transform(self.encoder.transform(inputs)).withColumns(self._derived)
+        carried = self.roles.carried(inputs.columns)
+        return self.weighter.transform(scalars).select(*carried, *map(quoted, self.scalar_names), WEIGHTS)
 
     def assemble(self, features: DataFrame) -> DataFrame:
-        """Add ``features``: one sparse vector per row, with NaN for a missing value.
-
-        The column's metadata names every position, as MLlib expects.
-        """
-        width = len(self.scalar_names)
-        scalars = ", ".join(f"coalesce(double({quoted(name)}), double('NaN'))" for name in self.scalar_names)
-        positions = constant(list(range(width)), "array<int>")
-        vector = sparse_vector(
-            len(self.feature_names),
-            f"concat(filter({positions}, i -> _scalars[i] != 0), transform({WEIGHTS}.indices, i -> i + {width}))",
-            f"concat(filter(_scalars, value -> value != 0), {WEIGHTS}.values)",
-        )
-        named = [{"idx": i, "name": name} for i, name in enumerate(self.feature_names)]
-        metadata = {"ml_attr": {"num_attrs": len(named), "attrs": {"numeric": named}}}
-        return (
-            features.selectExpr("*", f"CAST(array({scalars}) AS array<double>) AS _scalars")
-            .select("*", vector.alias(VECTOR, metadata=metadata))
-            .drop("_scalars")
-        )
+        """Add ``features``: one vector per row, with NaN for a missing value and a name for every position."""
+        columns = [quoted(name) for name in self.scalar_names] + ([WEIGHTS] if self.term_names else [])
+        return VectorAssembler(inputCols=columns, outputCol=VECTOR, handleInvalid="keep").transform(features)
 
     def entries(self, assembled: DataFrame) -> DataFrame:
         """One row per id and non-zero feature. A missing value is not zero: it is listed as null."""
-        row_id = quoted(self.roles.id)
+        name = constant(self.feature_names, "array<string>")[F.col("index")]
         return (
-            assembled.select(row_id, F.unwrap_udt(VECTOR).alias("vector"))
-            .selectExpr(row_id, "inline(arrays_zip(vector.indices, vector.values)) AS (i, value)")
-            .selectExpr(
-                row_id,
-                f"{constant(self.feature_names, 'array<string>')}[i] AS feature_name",
-                "nanvl(value, NULL) AS feature_value",
-            )
+            assembled.select(self.roles.id, F.inline(stored_entries(F.col(VECTOR))))
+            .where(F.col("value") != 0)
+            .select(self.roles.id, name.alias("feature_name"), measured(F.col("value")).alias("feature_value"))
         )
 
     def with_max_terms(self, max_terms: int) -> "FeatureModel":
@@ -111,7 +96,7 @@ class FeatureModel(Model):
             "categories": self.encoder.columns,
             "medians": self.imputer.medians,
             "max_words": self.weighter.max_words,
-            "terms": [term._asdict() for term in self.weighter.terms],
+            "terms": [entry._asdict() for entry in self.weighter.terms],
         }
         files.write_json(spark, files.join(folder, "features.json"), state)
 
@@ -126,7 +111,7 @@ class FeatureModel(Model):
             state["numbers"],
             MedianImputerModel(state["medians"]),
             FrequencyEncoderModel(shares, state["categories"], roles.id),
-            TermWeighterModel(roles.text, [Term(**term) for term in state["terms"]], state["max_words"]),
+            TermWeighterModel(roles.text, [Term(**entry) for entry in state["terms"]], state["max_words"]),
         )
 
 
@@ -142,14 +127,40 @@ class FeatureBuilder(Estimator):
         self.text = text
         self.roles = roles
 
+    def _with_text(self, dataset: DataFrame) -> DataFrame:
+        return dataset if self.roles.text in dataset.columns else dataset.withColumn(self.roles.text, F.lit(""))
+
     def _fit(self, dataset: DataFrame) -> FeatureModel:
-        roles, schema = self.roles, dataset.schema
-        if roles.text not in schema.names:
-            dataset = dataset.withColumn(roles.text, F.lit(""))
+        roles, rows = self.roles, self._with_text(dataset)
         parts = [
             MedianImputer(roles.vitals),
-            FrequencyEncoder(roles.columns(schema, "category"), roles.id),
+            FrequencyEncoder(roles.columns(rows.schema, "category"), roles.id),
             TermWeighter(roles.text, self.text),
         ]
-        fitted = concurrently(dataset.sparkSession, lambda part: part.fit(dataset), parts)
-        return FeatureModel(roles, roles.columns(schema, "vital", "numeric", "flag"), *fitted)
+        fitted = concurrently(rows.sparkSession, lambda part: part.fit(rows), parts)
+        return FeatureModel(roles, roles.columns(rows.schema, *_NUMBER_ROLES), *fitted)
+
+    def fit_outside_folds(self, folded: DataFrame, n_folds: int = N_FOLDS) -> dict[int, FeatureModel]:
+        """For each fold, the model that ``fit`` gives on the other folds, from as few scans as a single fit."""
+        roles, spark, rows = self.roles, folded.sparkSession, self._with_text(folded)
+        schema = rows.drop("fold").schema
+        categories = roles.columns(schema, "category")
+        medians, shares, terms = side_by_side(
+            spark,
+            lambda: medians_outside_folds(rows, roles.columns(schema, "vital"), n_folds),
+            lambda: materialize(shares_outside_folds(rows, categories, n_folds)),
+            lambda: vocabularies_outside_folds(rows, roles.text, n_folds, self.text).collect(),
+        )
+
+        def model(fold: int) -> FeatureModel:
+            own_shares = shares.withColumn("share", F.element_at("shares", fold)).drop("shares")
+            own_terms = [Term(row.term, row.n_occurrences, row.idf) for row in terms if row.fold == fold]
+            return FeatureModel(
+                roles,
+                roles.columns(schema, *_NUMBER_ROLES),
+                MedianImputerModel(medians[fold]),
+                FrequencyEncoderModel(own_shares.where(F.col("share") > 0), categories, roles.id),
+                TermWeighterModel(roles.text, own_terms, self.text.max_words),
+            )
+
+        return dict(zip(medians, concurrently(spark, model, medians)))

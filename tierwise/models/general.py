@@ -6,27 +6,55 @@ therefore condenses the term weights into one score per class, and the trees wei
 against the other features. ``ModelSettings.score_text`` turns that step off.
 """
 
-from typing import NamedTuple
+from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.models.boosting import INPUTS, BoostedTrees, arrange_for_training, fit_boosted_trees, tree_values
+from tierwise.functions.columns import evaluated_once
+from tierwise.models.boosting import INPUTS, BoostedTrees, TreeTrainer, store_for_training, tree_values
 from tierwise.models.features import FeatureBuilder, FeatureModel
 from tierwise.models.settings import STANDARD, ModelSettings
 from tierwise.models.tfidf import WEIGHTS
-from tierwise.models.vectors import sparse_vector
-from tierwise.operators.labels import training_rows, with_class_weights
+from tierwise.operators.labels import balanced_weight, class_index, class_sizes, training_rows
 from tierwise.roles import VISIT_ROLES, Roles
-from tierwise.session import materialize
+from tierwise.session import materialize, side_by_side
 from tierwise.sources import files
 
 # The regression's passes over the data, and its L2 penalty relative to the loss of a single row.
 _TEXT_ITERATIONS = 30
 _TEXT_PENALTY = 0.1
+_TEXT_SCORES = "_text_scores"
+
+
+def fit_text_scorer(rows: DataFrame, features: FeatureModel, sizes: Mapping[int, int]) -> LogisticRegressionModel:
+    """Learn each class's probability from the term weights, with equal total weight for every class.
+
+    Rows with the same text and label enter once, weighted by their number, which changes no result.
+    """
+    roles, label = features.roles, F.col(features.roles.label)
+    examples = features.weighter.transform(rows.groupBy(roles.text, roles.label).count()).select(
+        WEIGHTS,
+        class_index(label, list(sizes)).alias("class_index"),
+        (F.col("count") * balanced_weight(label, sizes)).alias("weight"),
+    )
+    regression = LogisticRegression(
+        featuresCol=WEIGHTS,
+        labelCol="class_index",
+        weightCol="weight",
+        probabilityCol=_TEXT_SCORES,
+        predictionCol="_text_class",
+        rawPredictionCol="",
+        family="multinomial",
+        standardization=False,
+        regParam=_TEXT_PENALTY / sum(sizes.values()),
+        maxIter=_TEXT_ITERATIONS,
+    )
+    return regression.fit(materialize(examples))
 
 
 class TreeInputs(Model):
@@ -38,38 +66,27 @@ class TreeInputs(Model):
         self.group = group
         self.text_scorer = text_scorer
         self.scalar_names = [] if group == "text_only" else features.scalar_names
-        self.n_terms = 0 if group == "no_text" else len(features.weighter.terms)
+        self.term_names = [] if group == "no_text" else features.term_names
 
     @property
     def names(self) -> list[str]:
         """The name of every position of the vector."""
         if self.text_scorer:
-            scored = self.features.roles.labels[: self.text_scorer.numClasses]
-            return self.scalar_names + [f"text_score_{label}" for label in scored]
-        return self.scalar_names + [f"{WEIGHTS}_{i}" for i in range(self.n_terms)]
-
-    def blocks(self, visits: DataFrame) -> DataFrame:
-        """The features in two blocks: the array ``_scalars`` and, if used, the sparse vector ``_text``."""
-        features = self.features.transform(visits)
+            return self.scalar_names + [f"text_score_{index}" for index in range(self.text_scorer.numClasses)]
+        return self.scalar_names + self.term_names
+
+    @cached_property
+    def _vector(self) -> Column:
+        blocks = [tree_values(self.scalar_names)] if self.scalar_names else []
+        if self.term_names:
+            blocks.append(vector_to_array(_TEXT_SCORES if self.text_scorer else WEIGHTS))
         # Trees need at least one input, even if it is a constant.
-        columns = [F.expr(tree_values(self.scalar_names) if self.names else "array(0D)").alias("_scalars")]
-        if self.n_terms:
-            columns.append(sparse_vector(self.n_terms, f"{WEIGHTS}.indices", f"{WEIGHTS}.values").alias("_text"))
-        return features.select(*self.features.roles.carried(features.columns), *columns)
-
-    def combine(self, blocks: DataFrame) -> DataFrame:
-        """Replace the two blocks by ``inputs``."""
-        values = F.col("_scalars")
-        if self.text_scorer:
-            blocks = self.text_scorer.transform(blocks)
-            values = F.concat(values, vector_to_array("probability"))
-        elif self.n_terms:
-            values = F.concat(values, vector_to_array("_text"))
-        combined = blocks.withColumn(INPUTS, array_to_vector(values))
-        return combined.drop("_scalars", "_text", "rawPrediction", "probability", "prediction")
+        return array_to_vector(F.concat(*blocks) if blocks else F.array(F.lit(0.0)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.combine(self.blocks(dataset))
+        features = self.features.transform(dataset)
+        scored = self.text_scorer.transform(features) if self.text_scorer else features
+        return scored.select(*self.features.roles.carried(dataset.columns), evaluated_once(self._vector).alias(INPUTS))
 
 
 class GeneralModel(Model):
@@ -85,32 +102,31 @@ class GeneralModel(Model):
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the fitted features, the text scorer and the trees."""
-        self.inputs.features.save(spark, files.join(folder, "features"))
-        self.trees.save(spark, files.join(folder, "trees"))
-        if self.inputs.text_scorer:
-            self.inputs.text_scorer.write().overwrite().save(files.join(folder, "text_scorer"))
-        state = {"feature_group": self.inputs.group, "scores_text": self.inputs.text_scorer is not None}
+        scorer = self.inputs.text_scorer
+        side_by_side(
+            spark,
+            lambda: self.inputs.features.save(spark, files.join(folder, "features")),
+            lambda: scorer.write().overwrite().save(files.join(folder, "text_scorer")) if scorer else None,
+            lambda: self.trees.save(spark, files.join(folder, "trees")),
+        )
+        state = {"feature_group": self.inputs.group, "scores_text": scorer is not None}
         files.write_json(spark, files.join(folder, "general.json"), state)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "GeneralModel":
         """Read what :meth:`save` wrote."""
         state = files.read_json(spark, files.join(folder, "general.json"))
-        scorer = LogisticRegressionModel.load(files.join(folder, "text_scorer")) if state["scores_text"] else None
-        inputs = TreeInputs(FeatureModel.load(spark, files.join(folder, "features")), state["feature_group"], scorer)
-        return cls(inputs, BoostedTrees.load(spark, files.join(folder, "trees")))
-
-
-class TrainingSet(NamedTuple):
-    """All that is fitted before the trees, and the stored, weighted rows to grow them on."""
-
-    inputs: TreeInputs
-    rows: DataFrame
-    classes: list[int]
+        features, scorer, trees = side_by_side(
+            spark,
+            lambda: FeatureModel.load(spark, files.join(folder, "features")),
+            lambda: LogisticRegressionModel.load(files.join(folder, "text_scorer")) if state["scores_text"] else None,
+            lambda: BoostedTrees.load(spark, files.join(folder, "trees")),
+        )
+        return cls(TreeInputs(features, state["feature_group"], scorer), trees)
 
 
 class GeneralClassifier(Estimator):
-    """Fits features and trees on enriched visits, with equal total weight for every class.
+    """Fits features and trees on stored, enriched visits, with equal total weight for every class.
 
     Rows with a bad label are set aside. ``validation`` visits decide when boosting stops, and
     nothing else. ``features`` that are already fitted on the same rows are reused.
@@ -129,33 +145,24 @@ class GeneralClassifier(Estimator):
         self.validation = validation
         self.features = features
 
-    def prepare(self, dataset: DataFrame) -> TrainingSet:
+    def prepare(self, dataset: DataFrame) -> tuple[TreeInputs, TreeTrainer]:
         """Do the part of the fit that tree settings have no bearing on."""
-        roles = self.roles
+        roles, settings = self.roles, self.settings
         rows = training_rows(dataset, roles)
-        class_sizes = dict(rows.groupBy(roles.label).count().collect())
-        if not class_sizes:
+        if not (sizes := class_sizes(rows, roles)):
             raise ValueError("There are no rows with a valid label to train on.")
-        n_rows = sum(class_sizes.values())
-
-        features = self.features or FeatureBuilder(self.settings.text, roles).fit(rows)
-        inputs = TreeInputs(features, self.settings.feature_group)
-        blocks = with_class_weights(materialize(inputs.blocks(arrange_for_training(rows, n_rows, roles.id))), roles)
-        if self.settings.score_text and inputs.n_terms and len(class_sizes) > 1:
-            scorer = LogisticRegression(
-                featuresCol="_text",
-                labelCol="class_index",
-                weightCol="weight",
-                family="multinomial",
-                standardization=False,
-                regParam=_TEXT_PENALTY / n_rows,
-                maxIter=_TEXT_ITERATIONS,
-            )
-            inputs = TreeInputs(features, inputs.group, scorer.fit(blocks))
-        stored = materialize(inputs.combine(blocks).select(INPUTS, "weight", roles.label))
-        return TrainingSet(inputs, stored, sorted(class_sizes))
+
+        features = self.features or FeatureBuilder(settings.text, roles).fit(rows)
+        inputs = TreeInputs(features, settings.feature_group)
+        if settings.score_text and inputs.term_names and len(sizes) > 1:
+            inputs = TreeInputs(features, settings.feature_group, fit_text_scorer(rows, features, sizes))
+
+        weight = balanced_weight(F.col(roles.label), sizes)
+        examples = inputs.transform(rows).select(roles.id, roles.label, INPUTS, weight.alias("weight"))
+        stored = store_for_training(examples, sum(sizes.values()), roles.id)
+        return inputs, TreeTrainer(stored, roles.id, roles.label, list(sizes))
 
     def _fit(self, dataset: DataFrame) -> GeneralModel:
-        inputs, rows, classes = self.prepare(dataset)
+        inputs, trainer = self.prepare(dataset)
         stop_on = None if self.validation is None else inputs.transform(training_rows(self.validation, self.roles))
-        return GeneralModel(inputs, fit_boosted_trees(rows, self.roles.label, classes, self.settings.general, stop_on))
+        return GeneralModel(inputs, trainer.fit(self.settings.general, stop_on))

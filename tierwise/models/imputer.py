@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import double, quoted
+from tierwise.functions.columns import count_true, named
 from tierwise.functions.numbers import measured
 from tierwise.operators.medians import exact_medians
 
@@ -20,20 +20,14 @@ class MedianImputerModel(Model):
     def __init__(self, medians: dict[str, float | None]):
         super().__init__()
         self.medians = medians
+        self._filled = {name: F.ifnull(measured(named(name)), F.lit(median)) for name, median in medians.items()}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(
-            {
-                name: F.expr(f"coalesce({measured(quoted(name))}, {double(median)})")
-                for name, median in self.medians.items()
-            }
-        )
+        return dataset.withColumns(self._filled)
 
-    def transform_counting(self, dataset: DataFrame) -> DataFrame:
-        """Like ``transform``, with ``n_filled``: how many of the row's values received a median."""
-        fillable = [name for name, median in self.medians.items() if median is not None]
-        gaps = [f"int({measured(quoted(name))} IS NULL)" for name in fillable]
-        return self.transform(dataset.selectExpr("*", f"{' + '.join(gaps) or 0} AS n_filled"))
+    def n_filled(self) -> Column:
+        """How many values of a row that is not yet transformed will receive a median."""
+        return count_true(measured(named(name)).isNull() for name, median in self.medians.items() if median is not None)
 
 
 class MedianImputer(Estimator):
@@ -44,6 +38,5 @@ class MedianImputer(Estimator):
         self.columns = columns
 
     def _fit(self, dataset: DataFrame) -> MedianImputerModel:
-        available = set(dataset.columns)
-        medians = exact_medians(dataset, {name: quoted(name) for name in self.columns if name in available})
+        medians = exact_medians(dataset, [name for name in self.columns if name in dataset.columns])
         return MedianImputerModel({name: median.value for name, median in medians.items()})

@@ -4,12 +4,11 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import quoted
-from tierwise.operators.joins import KeyedTable
-from tierwise.operators.labels import training_rows
+from tierwise.operators.joins import KeyedTable, row_bytes
+from tierwise.operators.labels import class_sizes
 from tierwise.operators.lookup import GENERAL_TIER, SPECIALIST_TIER, build_lookup
 from tierwise.roles import VISIT_ROLES, Roles
-from tierwise.session import materialize
+from tierwise.session import materialize, side_by_side
 
 
 class RouterModel(Model):
@@ -22,16 +21,18 @@ class RouterModel(Model):
         super().__init__()
         self.entries = entries
         self.roles = roles
-        routes = entries.selectExpr(quoted(roles.text), "tier", "lookup_label", "n_rows AS n_seen")
-        self._routes = KeyedTable.measure(routes, [roles.text])
+        routes = entries.select(roles.text, "tier", "lookup_label", F.col("n_rows").alias("n_seen"))
+        n_bytes = dict(routes.groupBy("tier").agg(F.sum(row_bytes(routes))).collect())
+        ambiguous = routes.where(F.col("tier") == SPECIALIST_TIER).select(roles.text, "tier")
+        self._routes = KeyedTable(routes, [roles.text], sum(n_bytes.values()))
+        self._ambiguous = KeyedTable(ambiguous, [roles.text], n_bytes.get(SPECIALIST_TIER, 0))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self._routes.attach(dataset, self.roles.id).fillna({"tier": GENERAL_TIER, "n_seen": 0})
 
     def ambiguous(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose text has had several labels. Only such entries are joined."""
-        texts = self.entries.where(f"tier = {SPECIALIST_TIER}").selectExpr(quoted(self.roles.text), "true AS _found")
-        return KeyedTable.measure(texts, [self.roles.text]).attach(rows, self.roles.id).where("_found").drop("_found")
+        return self._ambiguous.attach(rows, self.roles.id).where(F.isnotnull("tier")).drop("tier")
 
 
 class Router(Estimator):
@@ -65,8 +66,7 @@ class LookupBaseline(Estimator):
         self.roles = roles
 
     def _fit(self, dataset: DataFrame) -> LookupBaselineModel:
-        roles = self.roles
-        cells = materialize(training_rows(dataset, roles).groupBy(roles.text, roles.label).count())
-        sizes = dict(cells.groupBy(roles.label).sum("count").collect())
-        router = RouterModel(materialize(build_lookup(cells, roles, weight="count")), roles)
-        return LookupBaselineModel(router, max(sorted(sizes), key=sizes.get, default=None))
+        router, sizes = side_by_side(
+            dataset.sparkSession, lambda: Router(self.roles).fit(dataset), lambda: class_sizes(dataset, self.roles)
+        )
+        return LookupBaselineModel(router, max(sizes, key=sizes.get, default=None))

@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import constant, quoted
+from tierwise.functions.columns import constant, evaluated_once, sum_or_zero
+from tierwise.functions.numbers import list_sum
+from tierwise.functions.vectors import map_stored_values, stored_entries, stored_values
 from tierwise.operators.terms import TextSettings, vocabulary, with_terms
+from tierwise.session import small_table
 
 WEIGHTS = "tfidf"
 
@@ -17,13 +20,17 @@ WEIGHTS = "tfidf"
 class Term(NamedTuple):
     """One entry of a vocabulary."""
 
-    text: str
+    term: str
     n_occurrences: int
     idf: float
 
 
+# MLlib refuses an empty vocabulary. The empty string is never a term, so this stand-in matches nothing.
+_NO_TERM = Term("", 0, 1.0)
+
+
 class TermWeighterModel(Model):
-    """Adds ``tfidf``, a struct of the ``indices`` and ``values`` of the text's vocabulary terms.
+    """Adds ``tfidf``, a sparse vector with one place per term, in code-point order.
 
     The vocabulary is bounded, so all work stays inside the row and nothing is shuffled.
     """
@@ -33,38 +40,39 @@ class TermWeighterModel(Model):
         self.text = text
         self.terms = sorted(terms)
         self.max_words = max_words
-        # MLlib refuses an empty vocabulary; the empty string is never a term, so it matches nothing.
-        self._counter = CountVectorizerModel.from_vocabulary(
-            [term.text for term in self.terms] or [""], inputCol="_terms", outputCol="_counts"
-        )
+        self._names = [entry.term for entry in self.terms or [_NO_TERM]]
+        self._idf = [entry.idf for entry in self.terms or [_NO_TERM]]
+        self._counter = CountVectorizerModel.from_vocabulary(self._names, inputCol="_terms", outputCol="_counts")
 
     def _count(self, dataset: DataFrame) -> DataFrame:
-        counted = self._counter.transform(with_terms(dataset, self.text, self.max_words))
-        return counted.withColumn("_counts", F.unwrap_udt("_counts"))
+        # Copied, because fits that run side by side share this model.
+        return self._counter.copy().transform(with_terms(dataset, self.text, self.max_words))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        idf = constant([term.idf for term in self.terms], "array<double>")
-        unit_length = "transform(_raw, weight -> weight / _norm)"
-        return (
-            self._count(dataset)
-            .selectExpr("*", f"zip_with(_counts.indices, _counts.values, (i, n) -> (1 + ln(n)) * {idf}[i]) AS _raw")
-            .selectExpr("*", "sqrt(aggregate(_raw, 0D, (total, weight) -> total + weight * weight)) AS _norm")
-            .selectExpr("*", f"struct(_counts.indices AS indices, {unit_length} AS values) AS {WEIGHTS}")
-            .drop("_terms", "_counts", "_raw", "_norm")
+        # 1 + ln(1) is 1, so the counts of a text without a repeated term need no change.
+        counts = F.col("_counts")
+        has_repeats = F.array_max(stored_values(counts)) > 1
+        damped = F.when(has_repeats, map_stored_values(counts, lambda count: 1 + F.ln(count))).otherwise(counts)
+        weigh = PipelineModel(
+            [
+                ElementwiseProduct(scalingVec=self._idf, inputCol="_counts", outputCol="_scaled"),
+                Normalizer(inputCol="_scaled", outputCol=WEIGHTS),
+            ]
         )
+        counted = self._count(dataset).withColumn("_counts", evaluated_once(damped))
+        return weigh.transform(counted).drop("_terms", "_counts", "_scaled")
 
     def entries(self, dataset: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The long form: one row per text and vocabulary term, with ``term_index`` and ``weight``."""
-        keys = [quoted(key) for key in keys]
-        names = constant([term.text for term in self.terms], "array<string>")
+        term = constant(self._names, "array<string>")[F.col("term_index")]
         return (
             self.transform(dataset)
-            .selectExpr(*keys, f"inline(arrays_zip({WEIGHTS}.indices, {WEIGHTS}.values)) AS (term_index, weight)")
-            .selectExpr(*keys, f"{names}[term_index] AS term", "term_index", "weight")
+            .select(*keys, F.inline(stored_entries(F.col(WEIGHTS))).alias("term_index", "weight"))
+            .select(*keys, term.alias("term"), "term_index", "weight")
         )
 
     def _commonest_first(self) -> list[Term]:
-        return sorted(self.terms, key=lambda term: (-term.n_occurrences, term.text))
+        return sorted(self.terms, key=lambda entry: (-entry.n_occurrences, entry.term))
 
     def cut(self, max_terms: int) -> "TermWeighterModel":
         """The model that fitting with a smaller ``max_terms`` would have given."""
@@ -72,24 +80,27 @@ class TermWeighterModel(Model):
 
     def coverage(self, dataset: DataFrame, sizes: Sequence[int]) -> DataFrame:
         """How many rows and term occurrences the vocabulary captures when cut at each size. One scan."""
-        rank_of = {term.text: rank for rank, term in enumerate(self._commonest_first())}
-        ranks = constant([rank_of[term.text] for term in self.terms], "array<int>")
-        texts = self._count(dataset.groupBy(quoted(self.text)).agg(F.expr("count(*) AS copies"))).selectExpr(
-            "copies",
-            "size(_terms) AS n_occurrences",
-            f"zip_with(_counts.indices, _counts.values, (i, n) -> struct({ranks}[i] AS rank, n AS n)) AS known",
+        rank_of = {entry.term: rank for rank, entry in enumerate(self._commonest_first())}
+        ranks = constant([rank_of[entry.term] for entry in self.terms], "array<int>")
+        kept = F.filter("known", lambda entry: ranks[entry["index"]] < F.col("max_terms"))
+        copies, captured = F.col("count"), F.col("captured")
+        per_text = (
+            self._count(dataset.groupBy(self.text).count())
+            .select(copies, F.size("_terms").alias("n_occurrences"), stored_entries(F.col("_counts")).alias("known"))
+            .withColumn("max_terms", F.explode(F.lit(list(sizes))))
+            .select("max_terms", copies, "n_occurrences", list_sum(kept["value"]).alias("captured"))
+        )
+        every_size = small_table(dataset.sparkSession, [(size,) for size in sizes], "max_terms int")
+        return (
+            per_text.unionByName(every_size, allowMissingColumns=True)
+            .groupBy("max_terms")
+            .agg(
+                F.least("max_terms", F.lit(len(self.terms))).alias("n_terms"),
+                sum_or_zero(F.when(captured > 0, copies)).alias("n_covered_visits"),
+                sum_or_zero(F.when(captured == 0, copies)).alias("n_empty_visits"),
+                F.try_divide(F.sum(copies * captured), F.sum(copies * F.col("n_occurrences"))).alias("occurrence_share"),
+            )
         )
-
-        def figures(size: int) -> str:
-            captured = f"aggregate(known, 0L, (total, term) -> total + IF(term.rank < {size}, bigint(term.n), 0))"
-            return f"""struct(
-                {size} AS max_terms,
-                {min(size, len(self.terms))} AS n_terms,
-                coalesce(sum(IF({captured} > 0, copies, 0)), 0) AS n_covered_visits,
-                coalesce(sum(IF({captured} > 0, 0, copies)), 0) AS n_empty_visits,
-                try_divide(sum({captured} * copies), sum(n_occurrences * copies)) AS occurrence_share)"""
-
-        return texts.selectExpr(f"array({', '.join(map(figures, sizes))}) AS sizes").selectExpr("inline_outer(sizes)")
 
 
 class TermWeighter(Estimator):
@@ -101,5 +112,5 @@ class TermWeighter(Estimator):
         self.settings = settings
 
     def _fit(self, dataset: DataFrame) -> TermWeighterModel:
-        chosen = vocabulary(dataset, self.text, self.settings).select("term", "n_occurrences", "idf")
+        chosen = vocabulary(dataset, self.text, self.settings).select(*Term._fields)
         return TermWeighterModel(self.text, [Term(*row) for row in chosen.collect()], self.settings.max_words)

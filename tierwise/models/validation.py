@@ -2,38 +2,61 @@
 
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tierwise.models.boosting import MAX_TASK_ROWS
 from tierwise.operators.folds import split_fold
 from tierwise.session import concurrently, materialize
 
-# Each running fit caches its own copy of its training rows, so this bounds the executors' storage.
-FITS_AT_ONCE = 6
+_MAX_FITS_AT_ONCE = 6
 
 
-def for_each_fold(folded: DataFrame, evaluate: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """The stored results of ``evaluate(rows outside, rows inside)`` for every non-empty fold.
+class Fold(NamedTuple):
+    """One turn of a cross-validation: the rows to fit on, and the rows to predict."""
+
+    number: int
+    fitting: DataFrame
+    held_out: DataFrame
+
+
+def fits_at_once(spark: SparkSession, n_rows: int) -> int:
+    """How many fits on ``n_rows`` rows should overlap.
+
+    Small fits leave cores idle. A large one fills the cluster alone, and more would only add cached copies.
+    """
+    capacity = spark.sparkContext.defaultParallelism * MAX_TASK_ROWS
+    return max(1, min(_MAX_FITS_AT_ONCE, capacity // max(n_rows, 1)))
+
+
+def for_each_fold(folded: DataFrame, evaluate: Callable[[Fold], DataFrame]) -> DataFrame:
+    """The stored results of ``evaluate`` for every non-empty fold, each marked with its ``fold``.
 
     ``folded`` is read many times, so it should be stored.
     """
+    spark = folded.sparkSession
+    sizes = dict(folded.groupBy("fold").count().collect())
 
-    def run(fold: int) -> DataFrame:
-        return materialize(evaluate(*split_fold(folded, fold)).selectExpr("*", f"{fold} AS fold"))
+    def run(number: int) -> DataFrame:
+        result = evaluate(Fold(number, *split_fold(folded, number)))
+        return materialize(result).withColumn("fold", F.lit(number))
 
-    folds = sorted(row.fold for row in folded.select("fold").distinct().collect()) or [1]
-    return reduce(DataFrame.unionByName, concurrently(folded.sparkSession, run, folds, FITS_AT_ONCE))
+    # A table without rows still takes one turn, which gives the result its columns.
+    results = concurrently(spark, run, sorted(sizes) or [1], fits_at_once(spark, sum(sizes.values())))
+    return reduce(DataFrame.unionByName, results)
 
 
-def out_of_fold_predictions(folded: DataFrame, estimator: Estimator | Callable[[DataFrame], Estimator]) -> DataFrame:
+def out_of_fold_predictions(folded: DataFrame, estimator: Estimator | Callable[[Fold], Estimator]) -> DataFrame:
     """Predict every row, with its ``fold``, by a model fitted anew on the other folds.
 
-    For early stopping, pass a function that makes the estimator from the held-out rows.
+    For early stopping or features fitted beforehand, pass a function that makes each fold's estimator.
     """
 
-    def predict(fitting: DataFrame, held_out: DataFrame) -> DataFrame:
-        chosen = estimator if isinstance(estimator, Estimator) else estimator(held_out)
-        return chosen.fit(fitting).transform(held_out)
+    def predict(fold: Fold) -> DataFrame:
+        chosen = estimator if isinstance(estimator, Estimator) else estimator(fold)
+        return chosen.fit(fold.fitting).transform(fold.held_out)
 
     return for_each_fold(folded, predict)

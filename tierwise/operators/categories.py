@@ -5,46 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import constant, quoted, string
+from tierwise.functions.columns import constant, named, quoted
+from tierwise.operators.folds import count_outside_folds, outside_columns
 from tierwise.operators.joins import KeyedTable, row_bytes
-from tierwise.session import materialize
 
 CODE_SUFFIX = "_enc"
 # A column whose codes take no more room than this, some fifty values, needs no join.
 INLINE_BYTES = 8 * 2**10
+_KEYS = ("column_name", "category_value")
 
 
 def category_values(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    """One row of ``column_name`` and ``category_value`` for each non-null value of ``columns``."""
-    pairs = ", ".join(f"{string(name)}, string({quoted(name)})" for name in columns) or "'', string(NULL)"
-    stacked = f"stack({max(len(columns), 1)}, {pairs}) AS (column_name, category_value)"
-    return rows.selectExpr(*keep, stacked).where("category_value IS NOT NULL AND column_name IS NOT NULL")
+    """One row of ``column_name`` and ``category_value`` for each non-null value of the string ``columns``."""
+    values = [quoted(name) for name in columns] or [F.lit(None).cast("string").alias("none")]
+    return rows.unpivot(list(keep), values, *_KEYS).where(F.isnotnull("category_value"))
 
 
 def category_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each exact value's ``n_rows`` and ``share`` of its column's non-null values, in one scan."""
-    counts = (
-        category_values(rows, columns).groupBy("column_name", "category_value").agg(F.expr("count(*) AS n_rows"))
-    )
-    totals = counts.groupBy("column_name").agg(F.expr("sum(n_rows) AS total"))
-    return counts.join(F.broadcast(totals), "column_name").selectExpr(
-        "column_name", "category_value", "n_rows", "n_rows / total AS share"
-    )
+    counts = category_values(rows, columns).groupBy(*_KEYS).agg(F.count("*").alias("n_rows"))
+    column_totals = counts.groupBy("column_name").agg(F.sum("n_rows").alias("total"))
+    share = F.col("n_rows") / F.col("total")
+    return counts.join(F.broadcast(column_totals), "column_name").select(*_KEYS, "n_rows", share.alias("share"))
 
 
 def shares_outside_folds(folded: DataFrame, columns: Sequence[str], n_folds: int) -> DataFrame:
     """Each value's ``shares``: element k is its share among the rows outside fold k. One scan."""
-    outside = ", ".join(f"count_if(fold != {k + 1})" for k in range(n_folds))
-    summed = ", ".join(f"sum(outside[{k}])" for k in range(n_folds))
-    counts = (
-        category_values(folded, columns, "fold")
-        .groupBy("column_name", "category_value")
-        .agg(F.expr(f"array({outside}) AS outside"))
-    )
-    totals = counts.groupBy("column_name").agg(F.expr(f"array({summed}) AS totals"))
-    return counts.join(F.broadcast(totals), "column_name").selectExpr(
-        "column_name", "category_value", "zip_with(outside, totals, (n, total) -> try_divide(n, total)) AS shares"
-    )
+    outside = outside_columns(n_folds).values()
+    counts = category_values(folded, columns, "fold").groupBy(*_KEYS).agg(*count_outside_folds(n_folds))
+    column_totals = counts.groupBy("column_name").agg(*(F.sum(name).alias(f"total_{name}") for name in outside))
+    shares = F.array(*(F.try_divide(name, f"total_{name}") for name in outside))
+    return counts.join(F.broadcast(column_totals), "column_name").select(*_KEYS, shares.alias("shares"))
 
 
 class CategoryCodes:
@@ -55,34 +46,29 @@ class CategoryCodes:
     """
 
     def __init__(self, stored: DataFrame, columns: Sequence[str], code: str):
-        self._table = stored.selectExpr("column_name", "category_value", f"{quoted(code)} AS code")
-        sizes = self._table.groupBy("column_name").agg(F.expr(f"sum({row_bytes(self._table)})"))
-        self._joined = {name: n_bytes for name, n_bytes in sorted(sizes.collect()) if n_bytes > INLINE_BYTES}
-        self._inlined = {name: {} for name in columns if name not in self._joined}
-        for name, value, found in self._table.where(F.col("column_name").isin(*self._inlined)).collect():
-            self._inlined[name][value] = found
+        table = stored.select(*_KEYS, code)
+        sizes = dict(table.groupBy("column_name").agg(F.sum(row_bytes(table))).collect())
+        few = {name: {} for name in columns if sizes.get(name, 0) <= INLINE_BYTES}
+        for name, value, found in table.where(F.col("column_name").isin(*few)).collect():
+            few[name][value] = found
+
+        def entries(name: str) -> DataFrame:
+            return table.where(F.col("column_name") == name).drop("column_name").toDF(name, name + CODE_SUFFIX)
+
+        map_type = f"map<string, {dict(table.dtypes)[code]}>"
+        self._inlined = {name + CODE_SUFFIX: constant(codes, map_type)[named(name)] for name, codes in few.items()}
+        self._joined = [KeyedTable(entries(name), [name], sizes[name]) for name in columns if name not in few]
 
     def attach(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add ``<column>_enc`` for every column. It is null for a null or unknown value."""
-        map_type = f"map<string, {dict(self._table.dtypes)['code']}>"
-        coded = rows.selectExpr(
-            "*",
-            *(
-                f"{constant(codes, map_type)}[{quoted(name)}] AS {quoted(name + CODE_SUFFIX)}"
-                for name, codes in self._inlined.items()
-            ),
-        )
-        for name, n_bytes in self._joined.items():
-            entries = self._table.where(f"column_name = {string(name)}").drop("column_name")
-            table = KeyedTable(entries.toDF(name, name + CODE_SUFFIX), [name], n_bytes)
+        coded = rows
+        for table in self._joined:
             coded = table.attach(coded, row_id, key_source=rows)
-        return coded
+        return coded.withColumns(self._inlined)
 
 
-def encode_from_other_folds(folded: DataFrame, columns: Sequence[str], n_folds: int, row_id: str) -> DataFrame:
-    """Add ``<column>_enc``: the value's share outside the row's own ``fold``, or 0 if it has none."""
-    codes = CategoryCodes(materialize(shares_outside_folds(folded, columns, n_folds)), columns, "shares")
+def encode_by_fold(folded: DataFrame, shares: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
+    """Add ``<column>_enc``, from stored :func:`shares_outside_folds`; 0 for a value no other fold has."""
     names = [name + CODE_SUFFIX for name in columns]
-    return codes.attach(folded, row_id).withColumns(
-        {name: F.expr(f"coalesce(element_at({quoted(name)}, fold), 0D)") for name in names}
-    )
+    own_share = {name: F.coalesce(F.element_at(named(name), F.col("fold")), F.lit(0.0)) for name in names}
+    return CategoryCodes(shares, columns, "shares").attach(folded, row_id).withColumns(own_share)

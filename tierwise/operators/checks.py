@@ -2,10 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import one_of, quoted, string
+from tierwise.functions.columns import sum_or_zero
 from tierwise.roles import VISIT_ROLES, Roles
 from tierwise.session import small_table
 
@@ -14,7 +14,8 @@ class CheckFailed(ValueError):
     """A strict check found violations. The message holds its findings."""
 
 
-def _conclude(findings: DataFrame, strict: bool, problem: str) -> DataFrame:
+def _conclude(findings: DataFrame, passed: Column, strict: bool, problem: str) -> DataFrame:
+    findings = findings.withColumn("passed", passed)
     if not strict:
         return findings
     row = findings.first()
@@ -26,39 +27,41 @@ def _conclude(findings: DataFrame, strict: bool, problem: str) -> DataFrame:
 
 def check_label_range(visits: DataFrame, strict: bool = False, roles: Roles = VISIT_ROLES) -> DataFrame:
     """Count the labels that are null or out of range, and report the range found."""
-    label, low, high = quoted(roles.label), min(roles.labels), max(roles.labels)
-    findings = visits.selectExpr(
-        "count(*) AS n_rows",
-        f"count_if({label} IS NULL) AS n_null",
-        f"count_if({label} < {low}) AS n_below",
-        f"count_if({label} > {high}) AS n_above",
-        f"min({label}) AS min_label",
-        f"max({label}) AS max_label",
-    ).selectExpr("*", "n_null + n_below + n_above = 0 AS passed")
-    return _conclude(findings, strict, f"Labels must lie between {low} and {high}")
+    label, low, high = F.col(roles.label), min(roles.labels), max(roles.labels)
+    findings = visits.agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(label.isNull()).alias("n_null"),
+        F.count_if(label < low).alias("n_below"),
+        F.count_if(label > high).alias("n_above"),
+        F.min(label).alias("min_label"),
+        F.max(label).alias("max_label"),
+    )
+    passed = F.col("n_null") + F.col("n_below") + F.col("n_above") == 0
+    return _conclude(findings, passed, strict, f"Labels must lie between {low} and {high}")
 
 
 def check_predictions(
     predictions: DataFrame, column: str = "prediction", strict: bool = False, roles: Roles = VISIT_ROLES
 ) -> DataFrame:
     """Count the rows that are unresolved, or predicted as something that is no label."""
-    is_label = one_of(quoted(column), roles.labels)
-    findings = predictions.selectExpr(
-        "count(*) AS n_rows",
-        f"count_if({quoted(column)} IS NULL) AS n_unresolved",
-        f"count_if(NOT {is_label}) AS n_out_of_range",
-        f"count_if({is_label}) AS n_valid",
-    ).selectExpr("*", "n_valid = n_rows AS passed")
-    return _conclude(findings, strict, "Predictions are unresolved or out of range")
-
-
-def _rows_per_id(tables: list[DataFrame], row_id: str) -> DataFrame:
-    """Each id with ``n_<i>``, its number of rows in table i. One shuffle, and no join."""
+    is_label = F.col(column).isin(*roles.labels)
+    findings = predictions.agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull(column)).alias("n_unresolved"),
+        F.count_if(~is_label).alias("n_out_of_range"),
+        F.count_if(is_label).alias("n_valid"),
+    )
+    passed = F.col("n_valid") == F.col("n_rows")
+    return _conclude(findings, passed, strict, "Predictions are unresolved or out of range")
+
+
+def _rows_per_id(tables: dict[str, DataFrame], row_id: str) -> DataFrame:
+    """Each id with its number of rows in each table, under that table's name. One shuffle, and no join."""
     tagged = [
-        table.selectExpr(f"{quoted(row_id) if row_id in table.columns else 'NULL'} AS id", f"{place} AS source")
-        for place, table in enumerate(tables)
+        table.select(row_id if row_id in table.columns else F.lit(None), F.lit(place)).toDF("id", "source")
+        for place, table in enumerate(tables.values())
     ]
-    counts = [F.expr(f"count_if(source = {place}) AS n_{place}") for place in range(len(tables))]
+    counts = [F.count_if(F.col("source") == place).alias(name) for place, name in enumerate(tables)]
     return reduce(DataFrame.union, tagged).groupBy("id").agg(*counts)
 
 
@@ -66,35 +69,38 @@ def check_against_template(
     export: DataFrame, template: DataFrame, strict: bool = False, roles: Roles = VISIT_ROLES
 ) -> DataFrame:
     """Compare column names, their order and row counts. Ids on one side only are just reported."""
-    findings = _rows_per_id([export, template], roles.id).selectExpr(
-        f"{export.columns == template.columns} AS columns_match",
-        "coalesce(sum(n_0), 0) AS n_export",
-        "coalesce(sum(n_1), 0) AS n_template",
-        "count_if(n_1 = 0) AS n_only_export",
-        "count_if(n_0 = 0) AS n_only_template",
-    ).selectExpr("*", "columns_match AND n_export = n_template AS passed")
-    return _conclude(findings, strict, "The export does not fit the template")
+    findings = _rows_per_id({"export": export, "template": template}, roles.id).agg(
+        F.lit(export.columns == template.columns).alias("columns_match"),
+        sum_or_zero("export").alias("n_export"),
+        sum_or_zero("template").alias("n_template"),
+        F.count_if(F.col("template") == 0).alias("n_only_export"),
+        F.count_if(F.col("export") == 0).alias("n_only_template"),
+    )
+    passed = F.col("columns_match") & (F.col("n_export") == F.col("n_template"))
+    return _conclude(findings, passed, strict, "The export does not fit the template")
 
 
 def check_side_table_keys(
     sides: dict[str, DataFrame], train: DataFrame, test: DataFrame, roles: Roles = VISIT_ROLES
 ) -> DataFrame:
     """Per side table: its repeated ids, its ids without a visit, and the visits that it lacks."""
+    in_train, in_test = F.col("_train"), F.col("_test")
+
+    def findings(name: str) -> Column:
+        in_side = F.col(name)
+        return F.struct(
+            F.lit(name).alias("side_table"),
+            sum_or_zero(in_side).alias("n_rows"),
+            F.count_if(in_side > 0).alias("n_ids"),
+            F.count_if(in_side > 1).alias("n_repeated_ids"),
+            F.count_if((in_side > 0) & (in_train + in_test == 0)).alias("n_orphan_ids"),
+            sum_or_zero(F.when(in_side == 0, in_train)).alias("n_train_unmatched"),
+            sum_or_zero(F.when(in_side == 0, in_test)).alias("n_test_unmatched"),
+        )
 
-    def findings(name: str, n: str) -> str:
-        return f"""struct(
-            {string(name)} AS side_table,
-            coalesce(sum({n}), 0) AS n_rows,
-            count_if({n} > 0) AS n_ids,
-            count_if({n} > 1) AS n_repeated_ids,
-            count_if({n} > 0 AND n_0 + n_1 = 0) AS n_orphan_ids,
-            coalesce(sum(IF({n} = 0, n_0, 0)), 0) AS n_train_unmatched,
-            coalesce(sum(IF({n} = 0, n_1, 0)), 0) AS n_test_unmatched)"""
-
-    listed = ", ".join(findings(name, f"n_{place}") for place, name in enumerate(sides, 2))
     return (
-        _rows_per_id([train, test, *sides.values()], roles.id)
-        .selectExpr(f"array({listed}) AS sides")
-        .selectExpr("inline_outer(sides)")
-        .selectExpr("*", "n_repeated_ids = 0 AS is_unique")
+        _rows_per_id({"_train": train, "_test": test} | sides, roles.id)
+        .agg(F.array(*map(findings, sides)).alias("sides"))
+        .select(F.inline_outer("sides"))
+        .withColumn("is_unique", F.col("n_repeated_ids") == 0)
     )

@@ -1,10 +1,13 @@
 """Side tables and derived columns of a visit."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import quoted
+from tierwise.functions.columns import named
 from tierwise.functions.numbers import measured, sum_present
+from tierwise.operators.joins import touched
 from tierwise.roles import VISIT_ROLES, Roles
 
 
@@ -15,13 +18,12 @@ def attach_side_table(rows: DataFrame, side: DataFrame, key: str, marker: str |
     column ``marker`` says whether there was a side row. A side table grows with the visits,
     so it is never broadcast; further side tables reuse the same partitioning.
     """
-    added = [name for name in side.columns if name != key]
-    if clashing := sorted(set(added) & set(rows.columns)):
+    if clashing := sorted(set(side.columns) & set(rows.columns) - {key}):
         raise ValueError(f"The side table repeats the columns {clashing}.")
-    unique = side.dropDuplicates([key]).selectExpr("*", "true AS _found")
-    found = [f"_found IS NOT NULL AS {quoted(marker)}"] if marker else []
-    joined = rows.join(unique.hint("merge"), key, "left")
-    return joined.selectExpr(*map(quoted, rows.columns + added), *found)
+    unique = side.dropDuplicates([key]).hint("merge")
+    if marker is None:
+        return rows.join(unique, key, "left")
+    return rows.join(unique.withColumn(marker, F.lit(True)), key, "left").withColumn(marker, F.isnotnull(marker))
 
 
 def with_text(visits: DataFrame, complaints: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
@@ -48,26 +50,31 @@ def enrich(
     return visits
 
 
+def side_rows_of(visits: DataFrame, side: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
+    """The part of a side table that a stored batch of visits needs.
+
+    For a small batch Spark filters the side table as it scans; for a large one, copies collapse first.
+    """
+    return touched(side.dropDuplicates([roles.id]), visits, roles.id)
+
+
 def stack_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     """Both tables in one, told apart by ``split``. Columns that one lacks are null there."""
-    return train.selectExpr("'train' AS split", "*").unionByName(
-        test.selectExpr("'test' AS split", "*"), allowMissingColumns=True
+    return train.withColumn("split", F.lit("train")).unionByName(
+        test.withColumn("split", F.lit("test")), allowMissingColumns=True
     )
 
 
-def derived_columns(columns: list[str], roles: Roles = VISIT_ROLES) -> dict[str, str]:
-    """SQL, by name, for those products and that flag total which ``columns`` has the inputs of."""
+def derived_columns(columns: Sequence[str], roles: Roles = VISIT_ROLES) -> dict[str, Column]:
+    """The interaction products, null where a factor is, and the number of raised flags, by name.
+
+    One whose inputs are not among ``columns`` is left out.
+    """
     derived = {
-        name: f"{measured(quoted(first))} * {measured(quoted(second))}"
+        name: measured(named(first)) * measured(named(second))
         for name, first, second in roles.products
         if first in columns and second in columns
     }
-    if flags := [quoted(name) for name in columns if name.startswith(roles.flag_prefix)]:
-        derived[roles.flag_total] = f"int({sum_present(flags)})"
+    if flags := [named(name) for name in columns if name.startswith(roles.flag_prefix)]:
+        derived[roles.flag_total] = sum_present(flags).cast("int")
     return derived
-
-
-def with_derived(rows: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
-    """Add the interaction products, null where a factor is, and the number of raised flags."""
-    derived = derived_columns(rows.columns, roles)
-    return rows.withColumns({name: F.expr(value) for name, value in derived.items()})

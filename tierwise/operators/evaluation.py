@@ -3,62 +3,67 @@
 Where a table holds counted groups instead of single rows, ``weight`` names the count.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import quoted
+from tierwise.functions.columns import sum_or_zero
 from tierwise.operators.ordering import row_number, with_running
 from tierwise.roles import VISIT_ROLES, Roles
 
 
+def _is_error(roles: Roles) -> Column:
+    return F.coalesce(F.col("prediction") != F.col(roles.label), F.lit(True))
+
+
+def _count(weight: str | None, condition: Column | None = None) -> Column:
+    amount = F.col(weight) if weight else F.lit(1)
+    return sum_or_zero(amount if condition is None else F.when(condition, amount))
+
+
 def with_error_flag(predictions: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
     """Add ``is_error``, which is true unless the prediction equals the label."""
-    return predictions.withColumn("is_error", F.expr(f"(prediction = {quoted(roles.label)}) IS NOT TRUE"))
+    return predictions.withColumn("is_error", _is_error(roles))
 
 
-def accuracy_by(predictions: DataFrame, *groups: str, weight: str = "1", roles: Roles = VISIT_ROLES) -> DataFrame:
+def accuracy_by(
+    predictions: DataFrame, *groups: str, weight: str | None = None, roles: Roles = VISIT_ROLES
+) -> DataFrame:
     """``n_valid``, ``n_correct`` and their ratio ``accuracy``, per group or overall."""
     return (
-        with_error_flag(predictions, roles)
-        .groupBy(*groups)
-        .agg(
-            F.expr(f"coalesce(sum({weight}), 0) AS n_valid"),
-            F.expr(f"coalesce(sum(IF(is_error, 0, {weight})), 0) AS n_correct"),
-        )
-        .selectExpr("*", "try_divide(n_correct, n_valid) AS accuracy")
+        predictions.groupBy(*groups)
+        .agg(_count(weight).alias("n_valid"), _count(weight, ~_is_error(roles)).alias("n_correct"))
+        .withColumn("accuracy", F.try_divide("n_correct", "n_valid"))
     )
 
 
-def fold_scores(predictions: DataFrame, weight: str = "1", roles: Roles = VISIT_ROLES) -> DataFrame:
+def fold_scores(predictions: DataFrame, weight: str | None = None, roles: Roles = VISIT_ROLES) -> DataFrame:
     """Each fold's accuracy, with the plain mean and population standard deviation over all folds."""
-    return accuracy_by(predictions, "fold", weight=weight, roles=roles).selectExpr(
+    all_folds = Window.partitionBy()
+    return accuracy_by(predictions, "fold", weight=weight, roles=roles).select(
         "fold",
-        "sum(n_valid) OVER () - n_valid AS n_train",
+        (F.sum("n_valid").over(all_folds) - F.col("n_valid")).alias("n_train"),
         "n_valid",
         "n_correct",
         "accuracy",
-        "avg(accuracy) OVER () AS cv_score",
-        "stddev_pop(accuracy) OVER () AS cv_std",
+        F.avg("accuracy").over(all_folds).alias("cv_score"),
+        F.stddev_pop("accuracy").over(all_folds).alias("cv_std"),
     )
 
 
-def errors_by_text(predictions: DataFrame, weight: str = "1", roles: Roles = VISIT_ROLES) -> DataFrame:
+def errors_by_text(predictions: DataFrame, weight: str | None = None, roles: Roles = VISIT_ROLES) -> DataFrame:
     """Every non-null text with an error, ranked from 1 by ``n_errors`` and then by text."""
     counts = (
-        with_error_flag(predictions, roles)
-        .where(f"{quoted(roles.text)} IS NOT NULL")
-        .groupBy(roles.text)
-        .agg(F.expr(f"sum(IF(is_error, {weight}, 0)) AS n_errors"), F.expr(f"sum({weight}) AS n_rows"))
-        .where("n_errors > 0")
+        predictions.groupBy(roles.text)
+        .agg(_count(weight, _is_error(roles) & F.isnotnull(roles.text)).alias("n_errors"), _count(weight).alias("n_rows"))
+        .where(F.col("n_errors") > 0)
     )
     return with_running(counts, {"error_rank": row_number()}, [F.desc("n_errors"), roles.text])
 
 
-def confusion_pairs(predictions: DataFrame, weight: str = "1", roles: Roles = VISIT_ROLES) -> DataFrame:
+def confusion_pairs(predictions: DataFrame, weight: str | None = None, roles: Roles = VISIT_ROLES) -> DataFrame:
     """``n_errors`` for every pair of a true and a different predicted acuity that occurs."""
     return (
-        with_error_flag(predictions, roles)
-        .where("is_error")
+        predictions.where(_is_error(roles))
         .groupBy(F.col(roles.label).alias("true_acuity"), F.col("prediction").alias("predicted_acuity"))
-        .agg(F.expr(f"sum({weight}) AS n_errors"))
+        .agg(_count(weight).alias("n_errors"))
     )

@@ -1,9 +1,9 @@
 """Repeatable stratified folds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import quoted
+from tierwise.functions.columns import quoted
 from tierwise.operators.labels import training_rows
 from tierwise.roles import VISIT_ROLES, Roles
 
@@ -12,37 +12,44 @@ SEED = 42
 _BUCKET_DIGITS = 3
 
 
-def assign_folds(
-    visits: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED, roles: Roles = VISIT_ROLES
-) -> DataFrame:
+def assign_folds(visits: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED, roles: Roles = VISIT_ROLES) -> DataFrame:
     """The rows with a valid label, each with a ``fold`` from 1 to ``n_folds``.
 
     Rows are ordered by label and then by the MD5 of ``<seed>:<id>``, and dealt out in turn, so fold
     sizes differ by at most one, overall and within each label. No label is sorted in one task:
     the hash's leading digits cut it into 4,096 even buckets, and a row's place is its place in
-    its bucket plus the sizes of all earlier buckets.
+    its bucket plus the sizes of all earlier buckets. Only those sizes are broadcast.
     """
     if n_folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
-    label, row_id = quoted(roles.label), quoted(roles.id)
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(roles.id).cast("string")))
     hashed = (
         training_rows(visits, roles)
-        .selectExpr("*", f"md5(concat('{seed:d}:', {row_id})) AS _hash")
-        .selectExpr("*", f"int(conv(left(_hash, {_BUCKET_DIGITS}), 16, 10)) AS _bucket")
+        .withColumn("_hash", digest)
+        .withColumn("_bucket", F.substring("_hash", 1, _BUCKET_DIGITS))
     )
-    offsets = (
-        hashed.groupBy(label, "_bucket")
-        .count()
-        .selectExpr(label, "_bucket", f"sum(count) OVER (ORDER BY {label}, _bucket) - count AS _offset")
-    )
-    place = f"row_number() OVER (PARTITION BY {label}, _bucket ORDER BY _hash, {row_id}) - 1"
+    bucket = ["_bucket", roles.label]
+    rows_before = F.sum("count").over(Window.orderBy(roles.label, "_bucket")) - F.col("count")
+    offsets = hashed.groupBy(*bucket).count().select(*bucket, rows_before.alias("_offset"))
+    fold = (F.col("_offset") + F.col("_place") - 1) % n_folds + 1
     return (
-        hashed.selectExpr("*", f"{place} AS _place")
-        .join(F.broadcast(offsets), [roles.label, "_bucket"], "left")
-        .selectExpr(*map(quoted, visits.columns), f"int((_offset + _place) % {n_folds:d}) + 1 AS fold")
+        hashed.withColumn("_place", F.row_number().over(Window.partitionBy(*bucket).orderBy("_hash", roles.id)))
+        .join(F.broadcast(offsets), bucket, "left")
+        .select(*map(quoted, visits.columns), fold.cast("int").alias("fold"))
     )
 
 
 def split_fold(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     """The rows outside and inside one fold, without the ``fold`` column, which is no feature."""
-    return folded.where(f"fold != {fold:d}").drop("fold"), folded.where(f"fold = {fold:d}").drop("fold")
+    inside = F.col("fold") == fold
+    return folded.where(~inside).drop("fold"), folded.where(inside).drop("fold")
+
+
+def count_outside_folds(n_folds: int) -> list[Column]:
+    """One aggregate ``outside_<k>`` per fold: the group's rows that lie in the other folds."""
+    return [F.count_if(F.col("fold") != fold).alias(name) for fold, name in outside_columns(n_folds).items()]
+
+
+def outside_columns(n_folds: int) -> dict[int, str]:
+    """The names of those aggregates, by fold."""
+    return {fold: f"outside_{fold}" for fold in range(1, n_folds + 1)}

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import quoted
+from tierwise.functions.columns import quoted, sum_or_zero
 from tierwise.session import materialize
 
 BROADCAST_BYTES = 32 * 2**20
@@ -15,17 +15,15 @@ ROWS_PER_SALT = 50_000
 MAX_SALTED_KEYS = 100_000
 
 
-def row_bytes(frame: DataFrame) -> str:
-    """SQL for the size of a row of scalars and number arrays in a hash table, erring upwards."""
-    sizes = ["32"]
+def row_bytes(frame: DataFrame) -> Column:
+    """The size of a row of scalars and number arrays in a hash table, erring upwards."""
+    size = F.lit(32 + 24 * len(frame.columns)).cast("bigint")
     for name, kind in frame.dtypes:
         if kind == "string":
-            sizes.append(f"16 + 2L * coalesce(octet_length({quoted(name)}), 0)")
+            size += F.zeroifnull(F.octet_length(quoted(name)))
         elif kind.startswith("array"):
-            sizes.append(f"24 + 8L * coalesce(array_size({quoted(name)}), 0)")
-        else:
-            sizes.append("8")
-    return " + ".join(sizes)
+            size += 8 * F.zeroifnull(F.array_size(quoted(name)))
+    return size
 
 
 @dataclass(frozen=True)
@@ -36,15 +34,11 @@ class KeyedTable:
     keys: Sequence[str]
     n_bytes: int
 
-    @classmethod
-    def measure(cls, stored: DataFrame, keys: Sequence[str]) -> "KeyedTable":
-        """Wrap a table that is cheap to read again."""
-        return cls(stored, keys, stored.selectExpr(f"sum({row_bytes(stored)})").first()[0] or 0)
-
     @classmethod
     def build(cls, frame: DataFrame, keys: Sequence[str]) -> "KeyedTable":
-        """Compute ``frame`` once and wrap it."""
-        return cls.measure(materialize(frame), keys)
+        """Compute ``frame`` once and measure it."""
+        stored = materialize(frame)
+        return cls(stored, keys, stored.agg(sum_or_zero(row_bytes(stored))).first()[0])
 
     def attach(self, rows: DataFrame, row_id: str, key_source: DataFrame | None = None) -> DataFrame:
         """Left-join this table to ``rows``: by broadcast while it is small, else with salting."""
@@ -65,18 +59,28 @@ def salted_join(
     common = (
         (rows if key_source is None else key_source)
         .groupBy(digest.alias("_digest"))
-        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts"))
-        .where("_salts > 1")
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_digest")
         .limit(MAX_SALTED_KEYS)
     )
     # Stored, so that both sides are certain to see the same number of salts for a key.
     common = F.broadcast(materialize(common))
+    n_salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(frame: DataFrame, salt: str) -> DataFrame:
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
         marked = frame.withColumn("_digest", digest).join(common, "_digest", "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_digest", "_salts")
+        return marked.withColumn("_salt", salt).drop("_digest", "_salts")
+
+    split = salted(rows, F.pmod(F.xxhash64(row_id), n_salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return split.join(copied.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
-    spread = salted(rows, f"pmod(xxhash64({quoted(row_id)}), coalesce(_salts, 1))")
-    copied = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+def touched(stored: DataFrame, incoming: DataFrame, *keys: str) -> DataFrame:
+    """The stored rows whose key is incoming.
+
+    Spark can broadcast a small delivery into this semi-join, but not into the outer joins that
+    follow, so narrowing first spares the stored table a shuffle.
+    """
+    return stored.join(incoming.select(*keys), list(keys), "left_semi")

@@ -1,15 +1,16 @@
 """Which rows may be trained on, and how much each of them counts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import constant, one_of, quoted
 from tierwise.roles import VISIT_ROLES, Roles
 
 
-def has_valid_label(roles: Roles = VISIT_ROLES) -> str:
-    """SQL that is true for rows whose label is one of the known classes."""
-    return one_of(quoted(roles.label), roles.labels)
+def has_valid_label(roles: Roles = VISIT_ROLES) -> Column:
+    """Whether the row's label is one of the known classes; null if it has none."""
+    return F.col(roles.label).isin(*roles.labels)
 
 
 def training_rows(visits: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
@@ -19,19 +20,29 @@ def training_rows(visits: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
 
 def badly_labelled(visits: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
     """The rows that training sets aside, because their label is null or unknown."""
-    return visits.where(f"{has_valid_label(roles)} IS NOT TRUE")
+    return visits.where(F.col(roles.label).isNull() | ~has_valid_label(roles))
+
+
+def class_sizes(visits: DataFrame, roles: Roles = VISIT_ROLES) -> dict[int, int]:
+    """The number of training rows of every class that occurs, in ascending order of class."""
+    return dict(sorted(training_rows(visits, roles).groupBy(roles.label).count().collect()))
+
+
+def class_index(label: Column, classes: Sequence[int]) -> Column:
+    """The label's place among ``classes``, from 0."""
+    return (F.array_position(F.lit(list(classes)), label) - 1).cast("int")
+
+
+def balanced_weight(label: Column, sizes: Mapping[int, int]) -> Column:
+    """The weight that gives every class the same total, with all weights adding up to the rows."""
+    per_class = sum(sizes.values()) / max(len(sizes), 1)
+    weights = [F.when(label == value, per_class / size) for value, size in sizes.items()]
+    return F.coalesce(*weights, F.lit(0.0))
 
 
 def with_class_weights(visits: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
-    """The training rows with ``class_index``, from 0, and the ``weight`` that balances the classes.
-
-    Every class gets the same total weight, and all weights add up to the number of rows.
-    """
-    label = quoted(roles.label)
-    rows = training_rows(visits, roles)
-    per_class = rows.groupBy(label).count().selectExpr(
-        label,
-        f"int(array_position({constant(roles.labels, 'array<int>')}, {label})) - 1 AS class_index",
-        "sum(count) OVER () / (count(*) OVER () * count) AS weight",
+    """The training rows with ``class_index``, from 0, and the ``weight`` that balances the classes."""
+    label = F.col(roles.label)
+    return training_rows(visits, roles).withColumns(
+        {"class_index": class_index(label, roles.labels), "weight": balanced_weight(label, class_sizes(visits, roles))}
     )
-    return rows.join(F.broadcast(per_class), roles.label)

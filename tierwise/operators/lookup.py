@@ -4,11 +4,10 @@ Everything here starts from *label counts*: one row per non-null text, with the
 training rows under each label. Counts add up, so they can be merged and corrected incrementally.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import quoted
-from tierwise.operators.joins import KeyedTable
+from tierwise.functions.columns import count_true, quoted, sum_or_zero
 from tierwise.operators.labels import training_rows
 from tierwise.roles import VISIT_ROLES, Roles
 
@@ -18,60 +17,61 @@ LOOKUP_TIER, SPECIALIST_TIER, GENERAL_TIER = 1, 2, 3
 
 def count_columns(roles: Roles = VISIT_ROLES) -> dict[int, str]:
     """The name of the column that counts each label."""
-    return {label: f"n_label_{label}".replace("-", "minus_") for label in roles.labels}
+    return {label: f"n_label_{label}" for label in roles.labels}
 
 
-def label_counts(rows: DataFrame, roles: Roles = VISIT_ROLES, weight: str = "1") -> DataFrame:
+def label_counts(rows: DataFrame, roles: Roles = VISIT_ROLES, weight: str | None = None) -> DataFrame:
     """Label counts of the training rows among ``rows``. A ``weight`` of -1 takes a row back."""
-    return (
-        training_rows(rows, roles)
-        .where(f"{quoted(roles.text)} IS NOT NULL")
-        .groupBy(roles.text)
-        .agg(
-            *(
-                F.expr(f"sum(IF({quoted(roles.label)} = {label}, {weight}, 0)) AS {name}")
-                for label, name in count_columns(roles).items()
-            )
-        )
-    )
+    label, amount = F.col(roles.label), F.col(weight) if weight else F.lit(1)
+    counts = [sum_or_zero(F.when(label == value, amount)).alias(name) for value, name in count_columns(roles).items()]
+    return training_rows(rows, roles).where(F.isnotnull(roles.text)).groupBy(roles.text).agg(*counts)
 
 
 def add_label_counts(counts: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
     """Merge label counts that may have several rows for a text."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in count_columns(roles).values()]
-    return counts.groupBy(roles.text).agg(*sums)
+    return counts.groupBy(roles.text).agg(*(F.sum(name).alias(name) for name in count_columns(roles).values()))
 
 
 def lookup_entries(counts: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
     """Label counts with ``n_rows``, ``n_labels``, ``tier`` and, in tier 1, the ``lookup_label``."""
-    columns = count_columns(roles)
-    only_label = " ".join(f"WHEN {name} > 0 THEN {label}" for label, name in columns.items())
-    return counts.selectExpr(
-        quoted(roles.text),
-        *columns.values(),
-        " + ".join(columns.values()) + " AS n_rows",
-        " + ".join(f"int({name} > 0)" for name in columns.values()) + " AS n_labels",
-    ).selectExpr(
-        "*",
-        f"CASE n_labels WHEN 0 THEN {GENERAL_TIER} WHEN 1 THEN {LOOKUP_TIER} ELSE {SPECIALIST_TIER} END AS tier",
-        f"IF(n_labels = 1, CASE {only_label} END, NULL) AS lookup_label",
+    sizes = {label: F.col(name) for label, name in count_columns(roles).items()}
+    occurs = {label: size > 0 for label, size in sizes.items()}
+    n_labels = F.col("n_labels")
+    first_label = F.coalesce(*(F.when(seen, label) for label, seen in occurs.items()))
+    return counts.withColumns({"n_rows": sum(sizes.values()), "n_labels": count_true(occurs.values())}).withColumns(
+        {"tier": tier_of(n_labels), "lookup_label": F.when(n_labels == 1, first_label)}
     )
 
 
-def build_lookup(rows: DataFrame, roles: Roles = VISIT_ROLES, weight: str = "1") -> DataFrame:
+def entry_schema(roles: Roles = VISIT_ROLES) -> str:
+    """The columns of :func:`lookup_entries`, for tables that store them."""
+    counts = ", ".join(f"{quoted(name)} bigint" for name in count_columns(roles).values())
+    return f"{roles.text} string, {counts}, n_rows bigint, n_labels int, tier int, lookup_label int"
+
+
+def tier_of(n_labels: Column) -> Column:
+    """The tier that answers for a text with this many different training labels."""
+    return F.when(n_labels == 1, LOOKUP_TIER).when(n_labels > 1, SPECIALIST_TIER).otherwise(GENERAL_TIER)
+
+
+def build_lookup(rows: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
     """The lookup entries of labelled rows. Texts compare exactly, and one row is enough."""
-    return lookup_entries(label_counts(rows, roles, weight), roles)
+    return lookup_entries(label_counts(rows, roles), roles)
+
+
+def _percentage(part: Column | str, whole: Column | str) -> Column:
+    return 100 * F.try_divide(part, whole)
 
 
 def ambiguity_summary(entries: DataFrame) -> DataFrame:
     """How many texts have one label and how many have several, also as percentages of all texts."""
-    return entries.selectExpr(
-        "count(*) AS n_texts", "count_if(n_labels = 1) AS n_unambiguous", "count_if(n_labels > 1) AS n_ambiguous"
-    ).selectExpr(
-        "*",
-        "try_divide(100D * n_unambiguous, n_texts) AS pct_unambiguous",
-        "try_divide(100D * n_ambiguous, n_texts) AS pct_ambiguous",
+    counts = entries.agg(
+        F.count("*").alias("n_texts"),
+        F.count_if(F.col("n_labels") == 1).alias("n_unambiguous"),
+        F.count_if(F.col("n_labels") > 1).alias("n_ambiguous"),
     )
+    kinds = ("unambiguous", "ambiguous")
+    return counts.withColumns({f"pct_{kind}": _percentage(f"n_{kind}", "n_texts") for kind in kinds})
 
 
 def route_groups(groups: DataFrame, entries: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
@@ -80,35 +80,32 @@ def route_groups(groups: DataFrame, entries: DataFrame, roles: Roles = VISIT_ROL
     return groups.join(known, roles.text, "left").fillna({"tier": GENERAL_TIER})
 
 
-def _every_tier(spark: SparkSession) -> DataFrame:
-    return spark.range(LOOKUP_TIER, GENERAL_TIER + 1, 1, 1).selectExpr("int(id) AS tier")
-
-
-def sum_by_tier(routed: DataFrame, **amounts: str) -> DataFrame:
-    """Exactly one row per tier, with the sum of each SQL amount; 0 for an empty tier."""
+def sum_by_tier(routed: DataFrame, **amounts: Column) -> DataFrame:
+    """Exactly one row per tier, with the sum of each amount; 0 for an empty tier."""
+    tiers = routed.sparkSession.range(LOOKUP_TIER, GENERAL_TIER + 1, numPartitions=1)
     return (
-        routed.selectExpr("tier", *(f"{amount} AS {name}" for name, amount in amounts.items()))
-        .unionByName(_every_tier(routed.sparkSession), allowMissingColumns=True)
+        routed.select("tier", *(amount.alias(name) for name, amount in amounts.items()))
+        .unionByName(tiers.select(F.col("id").cast("int").alias("tier")), allowMissingColumns=True)
         .groupBy("tier")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in amounts))
+        .agg(*(sum_or_zero(name).alias(name) for name in amounts))
     )
 
 
 def with_percentage(per_tier: DataFrame) -> DataFrame:
     """Add ``pct_rows`` to the three rows of :func:`sum_by_tier`."""
-    return per_tier.selectExpr("*", "try_divide(100D * n_rows, sum(n_rows) OVER ()) AS pct_rows")
+    return per_tier.withColumn("pct_rows", _percentage("n_rows", F.sum("n_rows").over(Window.partitionBy())))
 
 
 def tier_coverage(rows: DataFrame, entries: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
     """The rows, texts and percentage that each tier would answer. Only text totals are joined."""
     routed = route_groups(rows.groupBy(roles.text).count(), entries, roles)
-    return with_percentage(sum_by_tier(routed, n_rows="count", n_texts=f"int({quoted(roles.text)} IS NOT NULL)"))
+    return with_percentage(sum_by_tier(routed, n_rows=F.col("count"), n_texts=F.isnotnull(roles.text).cast("int")))
 
 
 def unseen_texts(rows: DataFrame, entries: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
     """The non-null texts without an entry, each with its ``n_rows`` and the least id among them."""
     return (
-        rows.where(f"{quoted(roles.text)} IS NOT NULL")
+        rows.where(F.isnotnull(roles.text))
         .groupBy(roles.text)
         .agg(F.count("*").alias("n_rows"), F.min(roles.id).alias(f"first_{roles.id}"))
         .join(entries, roles.text, "left_anti")
@@ -118,20 +115,18 @@ def unseen_texts(rows: DataFrame, entries: DataFrame, roles: Roles = VISIT_ROLES
 def tier_agreement(labelled: DataFrame, entries: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
     """Per tier, how many newly labelled rows have a label that their text has had before."""
     routed = route_groups(labelled.groupBy(roles.text, roles.label).count(), entries, roles)
-    seen = " ".join(f"WHEN {label} THEN {name} > 0" for label, name in count_columns(roles).items())
-    agreeing = f"IF(CASE {quoted(roles.label)} {seen} END, count, 0)"
-    return sum_by_tier(routed, n_visits="count", n_agreeing=agreeing).selectExpr(
-        "*", "try_divide(n_agreeing, n_visits) AS agreement"
-    )
+    label, count = F.col(roles.label), F.col("count")
+    times_seen = F.coalesce(*(F.when(label == value, F.col(name)) for value, name in count_columns(roles).items()))
+    per_tier = sum_by_tier(routed, n_visits=count, n_agreeing=F.when(times_seen > 0, count))
+    return per_tier.withColumn("agreement", F.try_divide("n_agreeing", "n_visits"))
 
 
 def routing_changes(old: DataFrame, new: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
     """The texts whose tier or answer differs between two sets of entries."""
 
     def side(entries: DataFrame, age: str) -> DataFrame:
-        return entries.selectExpr(
-            quoted(roles.text), f"tier AS {age}_tier", f"lookup_label AS {age}_label", f"n_rows AS {age}_rows"
-        )
+        routes = entries.select(roles.text, "tier", "lookup_label", "n_rows")
+        return routes.toDF(roles.text, f"{age}_tier", f"{age}_label", f"{age}_rows")
 
     return (
         side(old, "old")
@@ -139,48 +134,3 @@ def routing_changes(old: DataFrame, new: DataFrame, roles: Roles = VISIT_ROLES)
         .fillna({"old_tier": GENERAL_TIER, "old_rows": 0, "new_tier": GENERAL_TIER, "new_rows": 0})
         .where("old_tier != new_tier OR old_label IS DISTINCT FROM new_label")
     )
-
-
-def out_of_fold_answers(folded: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
-    """Cross-validate the lookup baseline for all folds at once.
-
-    One row per text, fold and label, with its ``n_rows`` and the ``prediction`` that the other
-    folds give: the text's only label there (``from_lookup``), else their commonest label, the
-    lowest on a tie. Rows are counted first, so no window holds more than folds x labels of them.
-    """
-    text, label = quoted(roles.text), quoted(roles.label)
-    cells = folded.groupBy(text, "fold", label).agg(F.expr("count(*) AS n_rows"))
-
-    def outside(value: int, *group: str) -> str:
-        rows = f"sum(IF({label} = {value}, n_rows, 0))"
-        everywhere = f"PARTITION BY {', '.join(group)}" if group else ""
-        return f"{rows} OVER ({everywhere}) - {rows} OVER (PARTITION BY {', '.join([*group, 'fold'])})"
-
-    def candidates(*group: str) -> str:
-        listed = ", ".join(f"struct({outside(v, *group)} AS n, {-v} AS negated)" for v in roles.labels)
-        return f"filter(array({listed}), candidate -> candidate.n > 0)"
-
-    fallbacks = (
-        cells.groupBy("fold", label)
-        .agg(F.expr("sum(n_rows) AS n_rows"))
-        .selectExpr("fold", f"-array_max({candidates()}).negated AS fallback")
-        .distinct()
-    )
-    return (
-        cells.selectExpr("*", f"{candidates(text)} AS known")
-        .selectExpr("*", f"{text} IS NOT NULL AND size(known) = 1 AS from_lookup")
-        .join(F.broadcast(fallbacks), "fold", "left")
-        .selectExpr(
-            text, "fold", label, "n_rows", "IF(from_lookup, -get(known, 0).negated, fallback) AS prediction", "from_lookup"
-        )
-    )
-
-
-def with_out_of_fold_answer(folded: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
-    """Add ``prediction`` and ``from_lookup`` to every row. ``folded`` is read twice."""
-    # Null texts get an answer too, so the join key is a pair in which they equal each other.
-    text, label = quoted(roles.text), quoted(roles.label)
-    key = [f"{text} IS NULL AS _no_text", f"coalesce({text}, '') AS _text"]
-    answers = out_of_fold_answers(folded, roles).selectExpr(*key, "fold", label, "prediction", "from_lookup")
-    table = KeyedTable.build(answers, ["_no_text", "_text", "fold", roles.label])
-    return table.attach(folded.selectExpr("*", *key), roles.id).drop("_no_text", "_text")

@@ -1,124 +1,157 @@
 """Exact medians in bounded memory.
 
 Spark's ``median`` holds every distinct value of a column in one task, and MLlib's ``Imputer`` is
-approximate. Here a quantile sketch first brackets the middle of each column. A bracket that closes
-on one value is the answer; otherwise a second scan counts only the values inside it.
+approximate. Here a first scan counts the values in narrow buckets, and finds the bucket in which the
+middle lies. For rounded measurements that bucket holds a single value, which is the answer.
+Otherwise a second scan ranks only the values inside it.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple, TypeVar
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import constant, double, quoted, string
+from tierwise.functions.columns import constant, named, quoted
 from tierwise.functions.numbers import measured
 from tierwise.operators.ordering import running_total, with_running
 from tierwise.session import small_table
 
-# The sketch misplaces a quantile by at most 1 / SKETCH_ACCURACY of the values.
-SKETCH_ACCURACY = 5_000
-_MARGIN = 3 / SKETCH_ACCURACY
-
-Key = TypeVar("Key")
+# Buckets are 0.14% wide, and however the values lie there are at most about two million.
+_BUCKETS_PER_DOUBLING = 512
+_BELOW_LEAST_EXPONENT = 1100
+# The sketch of the approximate median misplaces it by at most 1 / SKETCH_ACCURACY of the values.
+SKETCH_ACCURACY = 4_000
 
 
 class Median(NamedTuple):
     """How many values a column has and lacks, and their median."""
 
-    n_values: int
-    n_missing: int
-    value: float | None
+    n_values: int = 0
+    n_missing: int = 0
+    value: float | None = None
 
 
-class _Bracket(NamedTuple):
-    n_values: int
-    low: float
-    high: float
+def _values(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    stacked = rows.unpivot(list(groups), [quoted(name) for name in columns], "column_name", "value")
+    return stacked.withColumn("value", measured(F.col("value")))
 
 
-def exact_medians(rows: DataFrame, values: Mapping[Key, str]) -> dict[Key, Median]:
-    """The median of each SQL expression, ignoring null and NaN, in at most two scans for all of them.
+def _bucket(value: Column) -> Column:
+    """A number that never falls as the value grows, and that nearly equal values share."""
+    magnitude = F.rint((F.log2(F.abs(value)) + _BELOW_LEAST_EXPONENT) * _BUCKETS_PER_DOUBLING)
+    return F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
 
-    An even count gives the mean of the middle two values.
-    """
-    if not values:
-        return {}
-    numbers = rows.selectExpr(*(f"{measured(value)} AS v{i}" for i, value in enumerate(values.values())))
-    around_middle = f"array({0.5 - _MARGIN}, {0.5 + _MARGIN})"
-    n_rows, *sketches = numbers.selectExpr(
-        "count(*)",
-        *(
-            f"struct(count(v{i}), percentile_approx(v{i}, {around_middle}, {SKETCH_ACCURACY}))"
-            for i in range(len(values))
-        ),
-    ).first()
-
-    found, unsettled = {}, {}
-    for i, (n_values, ends) in enumerate(sketches):
-        # Among few values the margin is less than a row wide, and could miss one of the middle two.
-        low, high = ends if n_values >= SKETCH_ACCURACY else (float("-inf"), float("inf"))
-        if low == high:
-            found[i] = low
-        elif n_values:
-            unsettled[i] = _Bracket(n_values, low, high)
-    if unsettled:
-        found |= _middle_values(numbers, unsettled)
-    return {key: Median(sketches[i][0], n_rows - sketches[i][0], found.get(i)) for i, key in enumerate(values)}
-
-
-def _middle_values(numbers: DataFrame, brackets: dict[int, _Bracket]) -> dict[int, float]:
-    # Raising the smaller values to the bracket's low end keeps their count and moves no middle value.
-    clamped = ", ".join(
-        f"{i}, {bracket.n_values}L, "
-        f"IF(v{i} <= {double(bracket.high)}, greatest(v{i}, {double(bracket.low)}), NULL)"
-        for i, bracket in brackets.items()
+
+def _middle_ranges(values: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: the range ``low`` to ``high`` around the middle, and the values below and inside it."""
+    n, series = F.col("n"), Window.partitionBy(*keys)
+    buckets = values.groupBy(*keys, _bucket(F.col("value")).alias("bucket")).agg(
+        F.count("value").alias("n"),
+        F.count("*").alias("n_rows"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
     )
+    reach, half = F.sum(n).over(series.orderBy("bucket")), F.sum(n).over(series) / 2
+    is_middle = F.col("is_middle")
+    return (
+        buckets.withColumns({"n_below": reach - n, "is_middle": half.between(reach - n, reach)})
+        .groupBy(*keys)
+        .agg(
+            F.sum(n).alias("n_values"),
+            F.sum(F.col("n_rows") - n).alias("n_missing"),
+            F.min(F.when(is_middle, F.col("low"))).alias("low"),
+            F.max(F.when(is_middle, F.col("high"))).alias("high"),
+            F.min(F.when(is_middle, F.col("n_below"))).alias("n_below"),
+            F.sum(F.when(is_middle, n)).alias("n_inside"),
+        )
+    )
+
+
+def _middle_values(values: DataFrame, ranges: DataFrame, keys: list[str], max_inside: int) -> DataFrame:
+    """Per key of ``ranges``: the two middle values as ``low`` and ``high``, equal for an odd count."""
+    value = F.col("value")
     counts = (
-        numbers.selectExpr(f"stack({len(brackets)}, {clamped}) AS (i, n_values, value)")
-        .where("value IS NOT NULL")
-        .groupBy("i", "n_values", "value")
+        values.join(F.broadcast(ranges), keys)
+        .where(value.between(F.col("low"), F.col("high")))
+        .groupBy(*keys, "n_values", "n_below", "value")
         .count()
     )
-    widest = SKETCH_ACCURACY + int(3 * _MARGIN * max(bracket.n_values for bracket in brackets.values()))
-    ranked = with_running(counts, {"reach": running_total("count")}, ["value"], ["i"], max_group_rows=widest)
-    middles = ranked.groupBy("i").agg(
-        F.expr("min(value) FILTER (WHERE 2 * reach >= n_values)"),
-        F.expr("min(value) FILTER (WHERE 2 * reach > n_values)"),
+    ranked = with_running(counts, {"reach": running_total("count")}, ["value"], keys, max_group_rows=max_inside)
+    reach, half = F.col("n_below") + F.col("reach"), F.col("n_values") / 2
+    return ranked.groupBy(*keys).agg(
+        F.min(F.when(reach >= half, value)).alias("low"), F.min(F.when(reach > half, value)).alias("high")
     )
-    return {i: lower if lower == upper else lower / 2 + upper / 2 for i, lower, upper in middles.collect()}
+
+
+def grouped_medians(rows: DataFrame, columns: Sequence[str], groups: Sequence[str]) -> dict[tuple, Median]:
+    """The median of every column in each of a few groups, by ``(column, *group)``. At most two scans.
+
+    Null and NaN are ignored, and an even count gives the mean of the middle two values.
+    """
+    if not columns:
+        return {}
+    keys = ["column_name", *groups]
+    range_table = _middle_ranges(_values(rows, columns, groups), keys)
+    ranges = {row[: len(keys)]: row for row in range_table.collect()}
+    middles = dict(ranges)
+    if unsettled := [row for row in ranges.values() if row.low != row.high]:
+        values = _values(rows, sorted({row.column_name for row in unsettled}), groups)
+        wanted = small_table(rows.sparkSession, unsettled, range_table.schema)
+        found = _middle_values(values, wanted, keys, max(row.n_inside for row in unsettled))
+        middles |= {row[: len(keys)]: row for row in found.collect()}
+    return {
+        key: Median(ranges[key].n_values, ranges[key].n_missing, _midpoint(row.low, row.high))
+        for key, row in middles.items()
+    }
+
+
+def _midpoint(low: float | None, high: float | None) -> float | None:
+    return low if low == high else low / 2 + high / 2
+
+
+def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
+    """The median of each column over all rows."""
+    found = grouped_medians(rows, columns, ())
+    return {name: found.get((name,), Median()) for name in columns}
+
+
+def medians_outside_folds(folded: DataFrame, columns: Sequence[str], n_folds: int) -> dict[int, dict]:
+    """For each fold, every column's median among the rows of the other folds."""
+    folds = list(range(1, n_folds + 1))
+    fitting = folded.withColumn("fold", F.explode(F.array_remove(F.lit(folds), F.col("fold"))))
+    found = grouped_medians(fitting, columns, ["fold"])
+    return {fold: {name: found.get((name, fold), Median()).value for name in columns} for fold in folds}
+
+
+def fill_by_fold(folded: DataFrame, medians: dict[int, dict]) -> DataFrame:
+    """Fill each missing value with the median that :func:`medians_outside_folds` gave the row's ``fold``."""
+
+    def filled(name: str) -> Column:
+        by_fold = constant([of_fold[name] for of_fold in medians.values()], "array<double>")
+        return F.coalesce(measured(named(name)), F.element_at(by_fold, F.col("fold")))
+
+    return folded.withColumns({name: filled(name) for name in medians[1]})
 
 
 def median_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, with its numbers of present and missing values and its exact median."""
-    medians = exact_medians(rows, {name: quoted(name) for name in columns})
     return small_table(
         rows.sparkSession,
-        [(name, *median) for name, median in medians.items()],
+        [(name, *median) for name, median in exact_medians(rows, columns).items()],
         "column_name string, n_values bigint, n_missing bigint, median_value double",
     )
 
 
 def approximate_median_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column, with a median from a single scan whose rank is off by 0.02% at most."""
-    figures = []
-    for name in columns:
-        value = measured(quoted(name))
-        figures.append(
-            f"struct({string(name)} AS column_name, count({value}) AS n_values, "
-            f"percentile_approx({value}, 0.5, {SKETCH_ACCURACY}) AS approx_median)"
+    """One row per column, with a median from a single scan whose rank is off by 0.025% at most."""
+    values = _values(rows, columns)
+    every_column = small_table(rows.sparkSession, [(name, None) for name in columns], values.schema)
+    return (
+        values.union(every_column)
+        .groupBy("column_name")
+        .agg(
+            F.count("value").alias("n_values"),
+            F.percentile_approx("value", 0.5, SKETCH_ACCURACY).alias("approx_median"),
         )
-    return rows.selectExpr(f"array({', '.join(figures)}) AS figures").selectExpr("inline_outer(figures)")
-
-
-def fill_from_other_folds(folded: DataFrame, columns: Sequence[str], n_folds: int) -> DataFrame:
-    """Fill each missing value with the column's exact median outside the row's own ``fold``."""
-    folds = range(1, n_folds + 1)
-    outside = {(name, k): f"IF(fold != {k}, {quoted(name)}, NULL)" for name in columns for k in folds}
-    medians = exact_medians(folded, outside)
-
-    def filled(name: str) -> str:
-        by_fold = constant([medians[name, k].value for k in folds], "array<double>")
-        return f"coalesce({measured(quoted(name))}, element_at({by_fold}, fold))"
-
-    return folded.withColumns({name: F.expr(filled(name)) for name in columns})
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import quoted
+from tierwise.operators.joins import touched
 from tierwise.operators.lookup import add_label_counts, label_counts, lookup_entries
 from tierwise.operators.ordering import latest_rows
 from tierwise.roles import VISIT_ROLES, Roles
@@ -14,40 +14,27 @@ def winners(delivered: DataFrame, key: str) -> DataFrame:
     return latest_rows(delivered, [key], ["line_id"])
 
 
-def touched(stored: DataFrame, incoming: DataFrame, *keys: str) -> DataFrame:
-    """The stored rows whose key is incoming.
-
-    Spark can broadcast a small delivery into this semi-join, but not into the outer joins that
-    follow, so narrowing first spares the stored table a shuffle.
-    """
-    return stored.join(incoming.select(*keys).distinct(), list(keys), "left_semi")
-
-
 def with_merge_action(incoming: DataFrame, stored: DataFrame, key: str, compared: str | None = None) -> DataFrame:
     """Mark incoming rows as ``inserted`` or ``updated``; as ``kept`` if ``compared`` stays the same."""
-    old = touched(stored, incoming, key).selectExpr(quoted(key), f"struct({quoted(compared or key)} AS value) AS _old")
-    unchanged = f"_old.value <=> {quoted(compared)}" if compared else "false"
-    action = f"CASE WHEN _old IS NULL THEN 'inserted' WHEN {unchanged} THEN 'kept' ELSE 'updated' END"
-    return incoming.join(old, key, "left").withColumn("merge_action", F.expr(action)).drop("_old")
+    old = touched(stored, incoming, key).select(key, F.struct(compared or key).alias("_old"))
+    unchanged = F.col("_old")[compared].eqNullSafe(F.col(compared)) if compared else F.lit(False)
+    action = F.when(F.isnull("_old"), "inserted").when(unchanged, "kept").otherwise("updated")
+    return incoming.join(old, key, "left").withColumn("merge_action", action).drop("_old")
 
 
 def amend_pairs(stored: DataFrame, labels: DataFrame, texts: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
     """The id, label and text of every id with a delivered label or text; the other half stays as stored."""
-    row_id, label, text = map(quoted, (roles.id, roles.label, roles.text))
-    delivered = labels.selectExpr(row_id, f"struct({label} AS value) AS _label").join(
-        texts.selectExpr(row_id, f"struct({text} AS value) AS _text"), roles.id, "full"
-    )
-    ids = labels.select(roles.id).union(texts.select(roles.id))
-    return delivered.join(touched(stored, ids, roles.id), roles.id, "left").selectExpr(
-        row_id,
-        f"IF(_label IS NULL, {label}, _label.value) AS {label}",
-        f"IF(_text IS NULL, {text}, _text.value) AS {text}",
-    )
+    halves = {roles.label: labels, roles.text: texts}
+    # A struct tells a delivered null from a half that was not delivered.
+    new_label, new_text = (rows.select(roles.id, F.struct(name).alias(f"_new_{name}")) for name, rows in halves.items())
+    known = touched(stored, labels.select(roles.id).union(texts.select(roles.id)), roles.id)
+    amended = [F.coalesce(f"_new_{name}", F.struct(name))[name].alias(name) for name in halves]
+    return new_label.join(new_text, roles.id, "full").join(known, roles.id, "left").select(roles.id, *amended)
 
 
 def count_changes(before: DataFrame, after: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
     """How the label counts change when the rows ``before`` are replaced by the rows ``after``."""
-    signed = before.selectExpr("*", "-1 AS _sign").unionByName(after.selectExpr("*", "1 AS _sign"))
+    signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
     return label_counts(signed, roles, weight="_sign")
 
 

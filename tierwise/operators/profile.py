@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, DoubleType, FloatType, IntegerType, ShortType
+from pyspark.sql.types import StructField
 
-from tierwise.functions.literals import constant, one_of, quoted, string
+from tierwise.functions.columns import quoted, sum_or_zero
 from tierwise.functions.numbers import finite, present
 from tierwise.functions.text import mentions
 from tierwise.operators.labels import training_rows
@@ -15,16 +15,11 @@ from tierwise.operators.ordering import first_rows
 from tierwise.roles import FEATURE_ROLES, VISIT_ROLES, Roles
 from tierwise.session import small_table
 
-_EXACT_AS_DOUBLE = (ByteType, ShortType, IntegerType, FloatType, DoubleType)
-
 
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
     """The numbers of rows and columns of each named table."""
-    shapes = [
-        table.selectExpr(f"{string(name)} AS table_name", "count(*) AS n_rows", f"{len(table.columns)} AS n_columns")
-        for name, table in tables.items()
-    ]
-    return reduce(DataFrame.union, shapes)
+    shapes = [table.agg(F.lit(name), F.count("*"), F.lit(len(table.columns))) for name, table in tables.items()]
+    return reduce(DataFrame.union, shapes).toDF("table_name", "n_rows", "n_columns")
 
 
 def preview(rows: DataFrame, count: int = 3, roles: Roles = VISIT_ROLES) -> DataFrame:
@@ -32,30 +27,29 @@ def preview(rows: DataFrame, count: int = 3, roles: Roles = VISIT_ROLES) -> Data
     return rows.orderBy(roles.id).limit(count)
 
 
-def class_distribution(rows: DataFrame, column: str) -> DataFrame:
-    """Rows and share of each non-null value, with the largest class marked; the lowest on a tie."""
-    label = quoted(column)
-    counts = rows.where(f"{label} IS NOT NULL").groupBy(label).agg(F.expr("count(*) AS n_rows"))
-    return counts.selectExpr(
-        "*",
-        "n_rows / sum(n_rows) OVER () AS share",
-        f"row_number() OVER (ORDER BY n_rows DESC, {label}) = 1 AS is_largest",
+def class_distribution(rows: DataFrame, label: str) -> DataFrame:
+    """Rows and share of each non-null class, with the largest class marked; the lowest on a tie."""
+    counts = rows.where(F.isnotnull(label)).groupBy(label).agg(F.count("*").alias("n_rows"))
+    return counts.withColumns(
+        {
+            "share": F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy()),
+            "is_largest": F.row_number().over(Window.orderBy(F.desc("n_rows"), label)) == 1,
+        }
     )
 
 
 def missing_rates(rows: DataFrame) -> DataFrame:
     """Each column's number and share of null or NaN values, ranked from the emptiest. One scan."""
-    counts = ", ".join(
-        f"struct({string(field.name)} AS column_name, count({present(field)}) AS n_present)" for field in rows.schema
-    )
+    counts = [F.count(present(field)).alias(field.name) for field in rows.schema]
+    n_missing = F.col("_n_rows") - F.col("n_present")
     return (
-        rows.selectExpr("count(*) AS n_rows", f"array({counts}) AS counts")
-        .selectExpr("n_rows", "inline_outer(counts)")
-        .selectExpr(
+        rows.agg(F.count("*").alias("_n_rows"), *counts)
+        .unpivot("_n_rows", None, "column_name", "n_present")
+        .select(
             "column_name",
-            "row_number() OVER (ORDER BY n_present, column_name) AS missing_rank",
-            "n_rows - n_present AS n_missing",
-            "try_divide(n_rows - n_present, n_rows) AS missing_rate",
+            F.row_number().over(Window.orderBy("n_present", "column_name")).alias("missing_rank"),
+            n_missing.alias("n_missing"),
+            F.try_divide(n_missing, "_n_rows").alias("missing_rate"),
         )
     )
 
@@ -65,56 +59,54 @@ def most_missing(rows: DataFrame, count: int = 15) -> DataFrame:
     return missing_rates(rows).where(F.col("missing_rank") <= count)
 
 
+def _value_counts(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """One row per column and distinct value, for columns of one type: its ``count``, and ``is_missing``."""
+    cells = rows.unpivot([], [quoted(field.name) for field in fields], "column_name", "value")
+    counts = cells.groupBy("column_name", present(cells.schema["value"]).alias("value")).count()
+    return counts.select("column_name", "count", F.isnull("value").alias("is_missing"))
+
+
 def describe_columns(rows: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
-    """Each column's role, and its exact numbers of missing and of distinct values. One scan."""
-    fields = rows.schema.fields
-    cells = ", ".join(
-        f"{place}, double({present(field)}), string(NULL)"
-        if isinstance(field.dataType, _EXACT_AS_DOUBLE)
-        else f"{place}, double(NULL), string({present(field)})"
-        for place, field in enumerate(fields)
-    )
+    """Each column's role, and its exact numbers of missing and of distinct values.
+
+    Columns of one type are counted together, and each such scan reads only those columns.
+    """
+    by_type = {}
+    for field in rows.schema:
+        by_type.setdefault(field.dataType, []).append(field)
+    is_missing = F.col("is_missing")
     counts = (
-        rows.selectExpr(f"stack({len(fields)}, {cells}) AS (place, number, text)")
-        .groupBy("place", "number", "text")
-        .count()
-        .selectExpr("place", "count", "number IS NULL AND text IS NULL AS is_missing")
-        .groupBy("place")
-        .agg(F.expr("sum(IF(is_missing, count, 0)) AS n_missing"), F.expr("count_if(NOT is_missing) AS n_distinct"))
+        reduce(DataFrame.union, [_value_counts(rows, fields) for fields in by_type.values()])
+        .groupBy("column_name")
+        .agg(F.sum(F.when(is_missing, F.col("count"))).alias("n_missing"), F.count_if(~is_missing).alias("n_distinct"))
     )
     described = small_table(
         rows.sparkSession,
-        [(place, field.name, roles.role_of(field)) for place, field in enumerate(fields)],
-        "place int, column_name string, column_role string",
-    )
-    return described.join(counts, "place", "left").selectExpr(
-        "column_name",
-        "column_role",
-        f"{one_of('column_role', FEATURE_ROLES)} AS is_feature",
-        "coalesce(n_missing, 0) AS n_missing",
-        "coalesce(n_distinct, 0) AS n_distinct",
+        [(field.name, roles.role_of(field), roles.role_of(field) in FEATURE_ROLES) for field in rows.schema],
+        "column_name string, column_role string, is_feature boolean",
     )
+    return described.join(counts, "column_name", "left").fillna(0)
 
 
 def class_examples(rows: DataFrame, count: int = 3, roles: Roles = VISIT_ROLES) -> DataFrame:
     """The first few non-null texts of each class, by id."""
-    texts = training_rows(rows, roles).where(f"{quoted(roles.text)} IS NOT NULL")
+    texts = training_rows(rows, roles).where(F.isnotnull(roles.text))
     examples = first_rows(texts, count, [roles.id], [roles.label], "example_num")
     return examples.select(roles.label, "example_num", roles.id, roles.text)
 
 
 def cohort(rows: DataFrame, pattern: str, roles: Roles = VISIT_ROLES) -> DataFrame:
-    """The training rows whose text matches a regular expression anywhere, in any case."""
-    return training_rows(rows, roles).where(mentions(quoted(roles.text), pattern))
+    """The rows whose text matches a regular expression anywhere, in any case."""
+    return rows.where(mentions(F.col(roles.text), pattern))
 
 
-def cohort_profile(rows: DataFrame, pattern: str, roles: Roles = VISIT_ROLES) -> DataFrame:
-    """Per class: the cohort's rows, their different texts and their share of the cohort."""
+def cohort_profile(members: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
+    """Per class: a cohort's rows, their different texts and their share of the cohort."""
     return (
-        cohort(rows, pattern, roles)
-        .groupBy(roles.label)
+        members.groupBy(roles.label)
         .agg(F.count("*").alias("n_rows"), F.count_distinct(roles.text).alias("n_texts"))
-        .selectExpr("*", "sum(n_rows) OVER () AS cohort_rows", "n_rows / sum(n_rows) OVER () AS share")
+        .withColumn("cohort_rows", F.sum("n_rows").over(Window.partitionBy()))
+        .withColumn("share", F.col("n_rows") / F.col("cohort_rows"))
     )
 
 
@@ -125,32 +117,28 @@ def class_histograms(
 
     Every class and column has its own range; a constant one is widened by 0.5 at both ends. The
     last bin includes the maximum, and empty bins are listed. The first scan finds the ranges, one
-    row per class, and the second counts.
+    row per class and column, and the second counts.
     """
-    label, places = quoted(roles.label), range(len(columns))
-    values = rows.where(one_of(label, labels)).selectExpr(
-        label, *(f"{finite(quoted(name))} AS v{i}" for i, name in enumerate(columns))
-    )
-    margins = [f"IF(min(v{i}) = max(v{i}), 0.5D, 0D)" for i in places]
-    ends = ", ".join(f"struct(min(v{i}) - {margins[i]} AS lo, max(v{i}) + {margins[i]} AS hi)" for i in places)
-    ranges = values.groupBy(label).agg(F.expr(f"array({ends}) AS ranges"))
-
-    cells = ", ".join(f"{i}, v{i}, ranges[{i}].lo, ranges[{i}].hi" for i in places)
-    bin_num = f"int(least({n_bins}, 1 + floor(try_divide({n_bins} * (v - lo), hi - lo))))"
-    filled_bins = (
-        values.join(F.broadcast(ranges), roles.label)
-        .selectExpr(label, f"stack({len(columns)}, {cells}) AS (place, v, lo, hi)")
-        .where("v IS NOT NULL")
-        .groupBy(label, "place", F.expr(bin_num).alias("bin_num"))
-        .agg(F.count("*").alias("n"), F.min("lo").alias("lo"), F.min("hi").alias("hi"))
-        .groupBy(label, "place", "lo", "hi")
-        .agg(F.expr("map_from_entries(collect_list(struct(bin_num, n))) AS counts"))
+    keys = [roles.label, "column_name"]
+    value, low, high, bin_num = F.col("value"), F.col("low"), F.col("high"), F.col("bin_num")
+    values = (
+        rows.where(F.col(roles.label).isin(*labels))
+        .unpivot(roles.label, [quoted(name) for name in columns], "column_name", "value")
+        .withColumn("value", finite(value))
+        .where(value.isNotNull())
     )
-    return filled_bins.selectExpr("*", f"explode(sequence(1, {n_bins})) AS bin_num").selectExpr(
-        label,
-        f"{constant(list(columns), 'array<string>')}[place] AS column_name",
-        "bin_num",
-        f"lo + (bin_num - 1) * (hi - lo) / {n_bins} AS bin_low",
-        f"lo + bin_num * (hi - lo) / {n_bins} AS bin_high",
-        "coalesce(counts[bin_num], 0) AS n_rows",
+    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
+    ranges = values.groupBy(*keys).agg((F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high"))
+
+    own_bin = F.least(F.lit(n_bins), 1 + F.floor(F.try_divide(n_bins * (value - low), high - low)))
+    counts = values.join(F.broadcast(ranges), keys).groupBy(*keys, low, high, own_bin.alias("own_bin")).count()
+    return (
+        counts.withColumn("bin_num", F.explode(F.sequence(F.lit(1), F.lit(n_bins))))
+        .groupBy(
+            *keys,
+            bin_num,
+            (low + (bin_num - 1) * (high - low) / n_bins).alias("bin_low"),
+            (low + bin_num * (high - low) / n_bins).alias("bin_high"),
+        )
+        .agg(sum_or_zero(F.when(F.col("own_bin") == bin_num, F.col("count"))).alias("n_rows"))
     )

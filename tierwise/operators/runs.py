@@ -6,10 +6,10 @@ empty ``group_by`` for a log that is a single experiment. No experiment has to f
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import string
+from tierwise.functions.columns import sum_or_zero
 from tierwise.functions.numbers import finite, list_deviation, list_mean, measured
 from tierwise.operators import ordering
 
@@ -19,48 +19,48 @@ PENDING = "pending_keep_or_revert"
 
 BY_EXPERIMENT = ("experiment_id",)
 _ORDER = ("logged_at", "run_id")
-_AUDIT_TOLERANCE = "0.000001D"
+_AUDIT_TOLERANCE = 0.000001
+_DISPLAY_FORMATS = {"n_runs": "%,d", "best_score": "%.4f", "latest_score": "%.4f", "latest_delta": "%+.4f"}
 
 
 def cv_runs(records: DataFrame) -> DataFrame:
     """The cross-validation records, with NaN scores read as null."""
-    scores = {name: F.expr(measured(name)) for name in ("cv_score", "cv_std")}
+    scores = {name: measured(F.col(name)) for name in ("cv_score", "cv_std")}
     return records.where(F.col("run_type") == CV_RUN).withColumns(scores)
 
 
 def history(runs: DataFrame, group_by: Sequence[str] = BY_EXPERIMENT) -> DataFrame:
     """Every run with its ``run_num``, its change in score, and whether it has the best score."""
-    described = ("logged_at", "cv_score", "cv_std", "run_status")
+    described, score = ("logged_at", "cv_score", "cv_std", "run_status"), F.col("cv_score")
     running = {
         "run_num": ordering.row_number(),
         "score_before": ordering.previous("cv_score"),
         "best_score": ordering.group_max("cv_score"),
     }
-    return ordering.with_running(runs.select("run_id", *group_by, *described), running, _ORDER, group_by).selectExpr(
+    return ordering.with_running(runs.select("run_id", *group_by, *described), running, _ORDER, group_by).select(
         "run_id",
         *group_by,
         "run_num",
         *described,
-        "cv_score - score_before AS score_delta",
-        "(cv_score = best_score) IS TRUE AS is_best",
+        (score - F.col("score_before")).alias("score_delta"),
+        F.coalesce(score == F.col("best_score"), F.lit(False)).alias("is_best"),
     )
 
 
+def decision(score: Column, best_before: Column) -> Column:
+    """``keep`` for a score that beats every earlier one, else ``revert``; so also for a tie."""
+    return F.when(score.isNotNull() & (best_before.isNull() | (score > best_before)), "keep").otherwise("revert")
+
+
 def keep_or_revert(runs: DataFrame, group_by: Sequence[str] = BY_EXPERIMENT) -> DataFrame:
-    """Decide each pending run: keep it only if it beat every earlier score."""
-    scores = runs.select(*group_by, *_ORDER, "cv_score", "run_status")
-    improved = "cv_score IS NOT NULL AND (best_before IS NULL OR cv_score > best_before)"
+    """Decide each pending run against the best score of all earlier runs, whatever their status."""
+    scores = runs.select(*group_by, *_ORDER, "cv_score", (F.col("run_status") == PENDING).alias("is_pending"))
+    score, best_before = F.col("cv_score"), F.col("best_before")
     return (
         ordering.with_running(scores, {"best_before": ordering.max_before("cv_score")}, _ORDER, group_by)
-        .where(f"run_status = {string(PENDING)}")
-        .selectExpr(
-            "run_id",
-            *group_by,
-            "cv_score",
-            "best_before",
-            "cv_score - best_before AS gain",
-            f"IF({improved}, 'keep', 'revert') AS decision",
-        )
+        .where("is_pending")
+        .select("run_id", *group_by, score, best_before)
+        .withColumns({"gain": score - best_before, "decision": decision(score, best_before)})
     )
 
 
@@ -70,80 +70,85 @@ def as_tallies(runs: DataFrame, group_by: Sequence[str] = BY_EXPERIMENT) -> Data
     A tally is all that the headline figures need: a count, the best score and the last two runs.
     Tallies merge in any order, which lets a batch query and a stream share one definition.
     """
-    return runs.selectExpr(
-        *group_by, "1L AS n_runs", "cv_score AS best_score", "array(struct(logged_at, run_id, cv_score)) AS last_runs"
+    return runs.select(
+        *group_by,
+        F.lit(1).cast("bigint").alias("n_runs"),
+        F.col("cv_score").alias("best_score"),
+        F.array(F.struct(*_ORDER, "cv_score")).alias("last_runs"),
     )
 
 
 def merge_tallies(tallies: DataFrame, group_by: Sequence[str] = BY_EXPERIMENT) -> DataFrame:
-    """One tally per group, with ``last_runs`` newest first."""
-    totals = [F.expr("coalesce(sum(n_runs), 0) AS n_runs"), F.expr("max(best_score) AS best_score")]
-    candidates = tallies.selectExpr(*group_by, "inline(last_runs)")
-    newest = ordering.first_rows(candidates, 2, [F.desc(name) for name in _ORDER], group_by, "age")
+    """One tally per group, with ``last_runs`` newest first. Every column named ``n_...`` is added up."""
+    totals = [sum_or_zero(name).alias(name) for name in tallies.columns if name.startswith("n_")]
+    totals.append(F.max("best_score").alias("best_score"))
+    candidates = tallies.select(*group_by, F.inline("last_runs"))
+    last_two = ordering.first_rows(candidates, 2, [F.desc(name) for name in _ORDER], group_by, "age")
+    newest = last_two.select(*group_by, F.struct(*_ORDER, "cv_score").alias("run"))
     return (
-        tallies.groupBy(*group_by)
-        .agg(*totals)
-        .unionByName(newest.selectExpr(*group_by, "struct(logged_at, run_id, cv_score) AS run"), True)
+        tallies.unionByName(newest, allowMissingColumns=True)
         .groupBy(*group_by)
-        .agg(*totals, F.expr("sort_array(collect_list(run), false) AS last_runs"))
+        .agg(*totals, F.sort_array(F.collect_list("run"), asc=False).alias("last_runs"))
     )
 
 
 def headline(tallies: DataFrame) -> DataFrame:
     """Turn the last runs of merged tallies into the latest run's id, time, score and change."""
-    latest, before = "get(last_runs, 0)", "get(last_runs, 1)"
-    return tallies.selectExpr(
-        "*",
-        f"{latest}.run_id AS latest_run_id",
-        f"{latest}.logged_at AS latest_at",
-        f"{latest}.cv_score AS latest_score",
-        f"{latest}.cv_score - {before}.cv_score AS latest_delta",
-    ).drop("last_runs")
+    latest, before = F.get("last_runs", 0), F.get("last_runs", 1)
+    figures = {
+        "latest_run_id": latest["run_id"],
+        "latest_at": latest["logged_at"],
+        "latest_score": latest["cv_score"],
+        "latest_delta": latest["cv_score"] - before["cv_score"],
+    }
+    return tallies.withColumns(figures).drop("last_runs")
 
 
 def summary(runs: DataFrame, group_by: Sequence[str] = BY_EXPERIMENT) -> DataFrame:
     """The headline figures of every experiment that has a run."""
-    return headline(merge_tallies(as_tallies(runs, group_by), group_by)).where("n_runs > 0")
+    return headline(merge_tallies(as_tallies(runs, group_by), group_by)).where(F.col("n_runs") > 0)
 
 
 def with_display_labels(figures: DataFrame) -> DataFrame:
     """Add the headline figures as a tracker shows them: four decimals, a signed change, separators."""
-
-    def shown(pattern: str, column: str) -> str:
-        return f"IF({column} IS NULL, NULL, format_string('{pattern}', {column})) AS {column}_label"
-
-    return figures.selectExpr(
-        "*",
-        shown("%,d", "n_runs"),
-        shown("%.4f", "best_score"),
-        shown("%.4f", "latest_score"),
-        shown("%+.4f", "latest_delta"),
+    return figures.withColumns(
+        {
+            f"{name}_label": F.when(F.isnotnull(name), F.format_string(pattern, name))
+            for name, pattern in _DISPLAY_FORMATS.items()
+        }
     )
 
 
 def latest_folds(runs: DataFrame, group_by: Sequence[str] = BY_EXPERIMENT) -> DataFrame:
     """One row per fold of the latest run. If it has no fold scores, no earlier run stands in."""
-    latest = ordering.latest_rows(runs, group_by, _ORDER)
-    return latest.selectExpr(*group_by, "run_id", "posexplode(fold_scores) AS (place, fold_score)").selectExpr(
-        *group_by, "place + 1 AS fold", "run_id", "concat('Fold ', place + 1) AS fold_label", "fold_score"
+    fold = F.col("place") + 1
+    label = F.format_string("Fold %d", fold)
+    return (
+        ordering.latest_rows(runs, group_by, _ORDER)
+        .select(*group_by, "run_id", F.posexplode("fold_scores").alias("place", "fold_score"))
+        .select(*group_by, fold.alias("fold"), "run_id", label.alias("fold_label"), "fold_score")
     )
 
 
 def audit(runs: DataFrame, group_by: Sequence[str] = BY_EXPERIMENT) -> DataFrame:
     """The runs whose logged mean or deviation does not follow from their complete fold scores."""
-    complete = f"array_size(fold_scores) > 0 AND forall(fold_scores, score -> {finite('score')} IS NOT NULL)"
+    scores = F.col("fold_scores")
+
+    def differs(logged: str, recomputed: str) -> Column:
+        return F.isnull(logged) | (F.abs(F.col(logged) - F.col(recomputed)) > _AUDIT_TOLERANCE)
+
     return (
-        runs.where(complete)
-        .selectExpr("*", "size(fold_scores) AS n_folds", f"{list_mean('fold_scores')} AS fold_mean")
-        .selectExpr("*", f"{list_deviation('fold_scores', 'fold_mean')} AS fold_std")
-        .selectExpr(
+        runs.where((F.array_size(scores) > 0) & F.forall(scores, lambda score: finite(score).isNotNull()))
+        .withColumn("fold_mean", list_mean(scores))
+        .withColumn("fold_std", list_deviation(scores, F.col("fold_mean")))
+        .select(
             "run_id",
             *group_by,
-            "n_folds",
+            F.size(scores).alias("n_folds"),
             "fold_mean",
             "fold_std",
-            f"(abs(cv_score - fold_mean) <= {_AUDIT_TOLERANCE}) IS NOT TRUE AS score_differs",
-            f"(abs(cv_std - fold_std) <= {_AUDIT_TOLERANCE}) IS NOT TRUE AS std_differs",
+            differs("cv_score", "fold_mean").alias("score_differs"),
+            differs("cv_std", "fold_std").alias("std_differs"),
         )
         .where("score_differs OR std_differs")
     )

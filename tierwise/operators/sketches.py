@@ -2,28 +2,31 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.literals import quoted
-from tierwise.operators.terms import with_terms
+from tierwise.functions.columns import sum_or_zero
+from tierwise.operators.terms import term_occurrences
 
 # 2 ** 14 registers give a relative standard error of 0.8%.
 _HLL_PRECISION = 14
+# A frequent-items sketch with m counters is off by at most 3.5 / m of all occurrences.
+_ERROR_PER_COUNTER = 3.5
+_MERGING_TASKS = 256
 
 
 def approximate_distinct_texts(rows: DataFrame, text: str, group: str) -> DataFrame:
     """Rows with a text and an estimate of their different texts, per group and (``is_total``) overall."""
     # Texts are hashed first, because the sketch would ignore the empty string.
-    digest = F.expr(f"IF({quoted(text)} IS NULL, NULL, xxhash64({quoted(text)}))")
+    digest = F.when(F.isnotnull(text), F.xxhash64(text))
     groups = rows.groupBy(group).agg(
-        F.count(digest).alias("n_rows"), F.hll_sketch_agg(digest, _HLL_PRECISION).alias("sketch")
+        F.count(text).alias("n_rows"), F.hll_sketch_agg(digest, _HLL_PRECISION).alias("sketch")
     )
-    total = groups.selectExpr("true AS is_total", "coalesce(sum(n_rows), 0) AS n_rows", "hll_union_agg(sketch) AS sketch")
+    total = groups.agg(sum_or_zero("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch"))
     return (
-        groups.selectExpr("false AS is_total", "*")
-        .unionByName(total, allowMissingColumns=True)
-        .selectExpr("is_total", quoted(group), "n_rows", "hll_sketch_estimate(sketch) AS approx_texts")
+        groups.withColumn("is_total", F.lit(False))
+        .unionByName(total.withColumn("is_total", F.lit(True)), allowMissingColumns=True)
+        .select("is_total", group, "n_rows", F.hll_sketch_estimate("sketch").alias("approx_texts"))
     )
 
 
@@ -32,17 +35,24 @@ def approximate_frequent_terms(
 ) -> DataFrame:
     """Every term with at least ``min_share`` of all term occurrences, from one scan that shuffles no term.
 
-    An estimate is never too low, and too high by at most ``max_error`` of all occurrences,
-    so a term that close below the threshold may be reported as well.
+    An estimate is never too low, and too high by at most ``max_error`` of all occurrences, so a term
+    that close below the threshold may be reported as well. Each task fills a sketch, and the sketches
+    are merged in two steps, so that no task has to read all of them.
     """
-    n_tracked = math.ceil(3.5 / max_error)
-    n_reported = math.ceil(1 / (min_share - max_error))
+    n_counters = F.lit(math.ceil(_ERROR_PER_COUNTER / max_error))
+    n_possible = F.lit(math.ceil(1 / (min_share - max_error)))
+
+    def top_k(step: str, column: str, size: Column) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(column), size)
+
     return (
-        with_terms(rows, text)
-        .selectExpr("explode_outer(_terms) AS term")
-        .where("term IS NOT NULL")
-        .selectExpr("count(*) AS total_occurrences", f"approx_top_k(term, {n_reported}, {n_tracked}) AS top")
-        .selectExpr("total_occurrences", "inline(top) AS (term, approx_occurrences)")
-        .where(F.col("approx_occurrences") / F.col("total_occurrences") >= min_share)
-        .select("term", "total_occurrences", "approx_occurrences")
+        term_occurrences(rows, text)
+        .withColumn("merger", F.spark_partition_id() % _MERGING_TASKS)
+        .groupBy("merger")
+        .agg(F.count("*").alias("n"), top_k("accumulate", "term", n_counters).alias("sketch"))
+        .groupBy(F.lit(True))
+        .agg(F.sum("n").alias("total_occurrences"), top_k("combine", "sketch", n_counters).alias("sketch"))
+        .select("total_occurrences", F.inline(top_k("estimate", "sketch", n_possible)))
+        .where(F.col("count") / F.col("total_occurrences") >= min_share)
+        .select(F.col("item").alias("term"), "total_occurrences", F.col("count").alias("approx_occurrences"))
     )

@@ -4,77 +4,85 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions import text as text_functions
-from tierwise.functions.literals import quoted
+from tierwise.functions.text import ngrams, tokens
+from tierwise.operators.folds import count_outside_folds, outside_columns
 from tierwise.session import materialize
 
 
 @dataclass(frozen=True)
 class TextSettings:
-    """A vocabulary holds the ``max_terms`` commonest terms of up to ``max_words`` words
-    that occur in at least ``min_docs`` texts."""
+    """How a vocabulary is chosen.
+
+    It holds the ``max_terms`` commonest terms of up to ``max_words`` words that occur in at least
+    ``min_docs`` texts. If ``texts_repeat``, equal texts are grouped and split into terms only once;
+    for long, mostly different texts that shuffle costs more than it saves. The result is the same.
+    """
 
     max_terms: int = 2000
     max_words: int = 2
     min_docs: int = 2
+    texts_repeat: bool = True
 
 
 def with_terms(rows: DataFrame, text: str, max_words: int = TextSettings.max_words) -> DataFrame:
     """Add ``_terms``: every occurrence of a word or word sequence in the row's whole text."""
-    return (
-        rows.selectExpr("*", f"{text_functions.tokens(quoted(text))} AS _tokens")
-        .selectExpr("*", f"{text_functions.ngrams('_tokens', max_words)} AS _terms")
-        .drop("_tokens")
-    )
+    tokenized = rows.withColumn("_terms", tokens(F.col(text)))
+    return tokenized.withColumn("_terms", ngrams(F.col("_terms"), max_words))
 
 
-def term_counts(rows: DataFrame, row_id: str, text: str, max_words: int = TextSettings.max_words) -> DataFrame:
+def term_occurrences(rows: DataFrame, text: str, *keep: str) -> DataFrame:
+    """One row for every occurrence of a word or word pair, in ``term``."""
+    # A plain explode would make Spark split every text once more, to filter out the empty ones.
+    return with_terms(rows, text).select(*keep, F.explode_outer("_terms").alias("term")).where(F.isnotnull("term"))
+
+
+def term_counts(rows: DataFrame, row_id: str, text: str) -> DataFrame:
     """One row per text and distinct ``term``, with its ``n_words`` and ``term_count``."""
-    return (
-        with_terms(rows, text, max_words)
-        .selectExpr(quoted(row_id), "explode_outer(_terms) AS term")
-        .where("term IS NOT NULL")
-        .groupBy(quoted(row_id), "term")
-        .count()
-        .selectExpr(quoted(row_id), "term", "size(split(term, ' ')) AS n_words", "count AS term_count")
-    )
+    counts = term_occurrences(rows, text, row_id).groupBy(row_id, "term").agg(F.count("*").alias("term_count"))
+    n_words = F.when(F.col("term").contains(" "), 2).otherwise(1)
+    return counts.select(row_id, "term", n_words.alias("n_words"), "term_count")
 
 
-def _term_statistics(texts: DataFrame, weights: Sequence[str], max_words: int) -> DataFrame:
-    """Each term's ``counts``: its ``n_docs`` and ``n_occurrences`` under each weighting of the texts."""
+def _term_statistics(texts: DataFrame, text: str, weights: Sequence[str], max_words: int) -> DataFrame:
+    """Each term's ``n_docs`` and ``n_occurrences``, as one struct for each weighting of the texts."""
     # A text's distinct terms, which count documents, are listed ahead of all its occurrences.
     # That gives both figures without grouping by text and term, which would shuffle every word.
     listed = (
-        with_terms(texts, "text", max_words)
-        .selectExpr(*weights, "_terms", "array_distinct(_terms) AS _distinct")
-        .selectExpr(*weights, "size(_distinct) AS n_distinct", "concat(_distinct, _terms) AS _listed")
-        .selectExpr(*weights, "n_distinct", "posexplode_outer(_listed) AS (place, term)")
-        .where("term IS NOT NULL")
+        with_terms(texts, text, max_words)
+        .withColumn("_distinct", F.array_distinct("_terms"))
+        .select(*weights, F.size("_distinct").alias("n_distinct"), F.concat("_distinct", "_terms").alias("_listed"))
+        .select(*weights, "n_distinct", F.posexplode_outer("_listed").alias("place", "term"))
+        .where(F.isnotnull("term"))
     )
-    counts = ", ".join(
-        f"struct(sum(IF(place < n_distinct, {weight}, 0)) AS n_docs, "
-        f"sum(IF(place < n_distinct, 0, {weight})) AS n_occurrences)"
-        for weight in weights
+    counts_document = F.col("place") < F.col("n_distinct")
+    return listed.groupBy("term").agg(
+        *(
+            F.struct(
+                F.sum(F.when(counts_document, F.col(weight))).alias("n_docs"),
+                F.sum(F.when(~counts_document, F.col(weight))).alias("n_occurrences"),
+            ).alias(weight)
+            for weight in weights
+        )
     )
-    return listed.groupBy("term").agg(F.expr(f"array({counts}) AS counts"))
 
 
-def _choose_terms(statistics: DataFrame, n_texts: DataFrame, settings: TextSettings) -> DataFrame:
-    """The vocabulary, given term statistics and a one-cell table with the number of texts."""
+def _choose_terms(statistics: DataFrame, texts: DataFrame, weight: str, settings: TextSettings) -> DataFrame:
+    """The vocabulary under one weighting of the texts. Only the chosen terms meet in one task."""
     return (
-        statistics.where(f"n_docs >= {settings.min_docs:d}")
+        statistics.select("term", f"{weight}.*")
+        .where(F.col("n_docs") >= settings.min_docs)
         .orderBy(F.desc("n_occurrences"), "term")
         .limit(settings.max_terms)
-        .withColumn("n_texts", n_texts.scalar())
-        .selectExpr(
+        .withColumn("n_texts", texts.agg(F.sum(weight)).scalar())
+        .select(
             "term",
-            "row_number() OVER (ORDER BY term) - 1 AS term_index",
+            (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index"),
             "n_docs",
             "n_occurrences",
-            "ln((1 + n_texts) / (1 + n_docs)) + 1 AS idf",
+            (F.ln((1 + F.col("n_texts")) / (1 + F.col("n_docs"))) + 1).alias("idf"),
         )
     )
 
@@ -82,32 +90,23 @@ def _choose_terms(statistics: DataFrame, n_texts: DataFrame, settings: TextSetti
 def vocabulary(rows: DataFrame, text: str, settings: TextSettings = TextSettings()) -> DataFrame:
     """The terms with most occurrences, ties by term, numbered from 0 in code-point order.
 
-    ``idf`` is smoothed, and counts every row as a document. Equal texts are split into terms once.
+    ``idf`` is smoothed, and counts every row as a document, even one without terms.
     """
-    texts = rows.groupBy(F.col(quoted(text)).alias("text")).agg(F.expr("count(*) AS copies"))
-    statistics = _term_statistics(texts, ["copies"], settings.max_words).selectExpr("term", "inline_outer(counts)")
-    return _choose_terms(statistics, texts.selectExpr("sum(copies)"), settings)
+    texts = rows.groupBy(text).count() if settings.texts_repeat else rows.select(text, F.lit(1).alias("count"))
+    return _choose_terms(_term_statistics(texts, text, ["count"], settings.max_words), texts, "count", settings)
 
 
 def vocabularies_outside_folds(
     folded: DataFrame, text: str, n_folds: int, settings: TextSettings = TextSettings()
 ) -> DataFrame:
     """For each ``fold``, the vocabulary of the rows outside it. Terms are counted once for all folds."""
-    weights = [f"outside_{k}" for k in range(1, n_folds + 1)]
-    texts = materialize(
-        folded.groupBy(F.col(quoted(text)).alias("text")).agg(
-            *(F.expr(f"count_if(fold != {k}) AS {weight}") for k, weight in enumerate(weights, 1))
-        )
-    )
-    statistics = materialize(
-        _term_statistics(texts, weights, settings.max_words).where(
-            f"array_max(counts.n_docs) >= {settings.min_docs:d}"
-        )
-    )
-
-    def outside(k: int) -> DataFrame:
-        own = statistics.selectExpr("term", f"counts[{k - 1}] AS own").select("term", "own.*")
-        chosen = _choose_terms(own, texts.selectExpr(f"sum(outside_{k})"), settings)
-        return chosen.selectExpr(f"{k} AS fold", "*")
-
-    return reduce(DataFrame.unionByName, map(outside, range(1, n_folds + 1)))
+    weights = outside_columns(n_folds)
+    texts = materialize(folded.groupBy(text).agg(*count_outside_folds(n_folds)))
+    most_docs = F.greatest(*(f"{weight}.n_docs" for weight in weights.values()))
+    statistics = _term_statistics(texts, text, list(weights.values()), settings.max_words)
+    candidates = materialize(statistics.where(most_docs >= settings.min_docs))
+    vocabularies = [
+        _choose_terms(candidates, texts, weight, settings).select(F.lit(fold).alias("fold"), "*")
+        for fold, weight in weights.items()
+    ]
+    return reduce(DataFrame.union, vocabularies)

@@ -1,10 +1,12 @@
 """Folds, and the cross-validation of the lookup baseline, which every model has to beat."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tierwise.models.lookup import LookupBaseline
 from tierwise.models.validation import out_of_fold_predictions
-from tierwise.operators import evaluation, lookup
+from tierwise.operators import baseline, evaluation
+from tierwise.operators.lookup import LOOKUP_TIER
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, LABEL, TEXT
 from tierwise.session import materialize
@@ -16,42 +18,39 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per fold and acuity, the rows that are held out and the rows that are left to fit on."""
-    counts = Inputs(spark, data_dir).folded.groupBy("fold", LABEL).count()
-    return counts.selectExpr(
-        "fold", LABEL, f"sum(count) OVER (PARTITION BY {LABEL}) - count AS n_train", "count AS n_valid"
-    )
+    """Per fold and acuity, the rows that are left to fit on and the rows that are held out."""
+    counts = Inputs(spark, data_dir).folded.groupBy("fold", LABEL).agg(F.count("*").alias("n_valid"))
+    n_train = F.sum("n_valid").over(Window.partitionBy(LABEL)) - F.col("n_valid")
+    return counts.select("fold", LABEL, n_train.alias("n_train"), "n_valid")
 
 
-def folded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every training visit's id, fold, text and acuity."""
-    inputs = Inputs(spark, data_dir)
-    return inputs.with_text(inputs.folded).select(ID, "fold", TEXT, LABEL)
+def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baseline.out_of_fold_answers(Inputs(spark, data_dir).folded_texts)
 
 
 def lookup_oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training visit with the baseline's out-of-fold prediction and an error flag."""
-    predicted = lookup.with_out_of_fold_answer(materialize(folded_texts(spark, data_dir)))
-    return evaluation.with_error_flag(predicted.select(ID, "fold", TEXT, LABEL, "prediction", "from_lookup"))
+    predicted = baseline.with_out_of_fold_answer(materialize(Inputs(spark, data_dir).folded_texts))
+    from_lookup = (F.col("tier") == LOOKUP_TIER).alias("from_lookup")
+    return evaluation.with_error_flag(predicted.select(ID, "fold", TEXT, LABEL, "prediction", from_lookup))
 
 
 def lookup_errors_by_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts behind the baseline's out-of-fold errors, ranked."""
-    return evaluation.errors_by_text(lookup.out_of_fold_answers(folded_texts(spark, data_dir)), weight="n_rows")
+    return evaluation.errors_by_text(_answers(spark, data_dir), weight="n_rows")
 
 
 def lookup_confusion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's out-of-fold errors by true and predicted acuity."""
-    return evaluation.confusion_pairs(lookup.out_of_fold_answers(folded_texts(spark, data_dir)), weight="n_rows")
+    return evaluation.confusion_pairs(_answers(spark, data_dir), weight="n_rows")
 
 
 def lookup_accuracy_by_acuity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's out-of-fold accuracy for each true acuity, which shows whom it fails."""
-    answers = lookup.out_of_fold_answers(folded_texts(spark, data_dir))
-    return evaluation.accuracy_by(answers, LABEL, weight="n_rows")
+    return evaluation.accuracy_by(_answers(spark, data_dir), LABEL, weight="n_rows")
 
 
 def lookup_accuracy_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's accuracy per fold and tier: what the specialist and the general model must beat."""
-    predictions = out_of_fold_predictions(materialize(folded_texts(spark, data_dir)), LookupBaseline())
+    predictions = out_of_fold_predictions(materialize(Inputs(spark, data_dir).folded_texts), LookupBaseline())
     return evaluation.accuracy_by(predictions, "fold", "tier")

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.functions.columns import quoted
 from tierwise.models.encoder import FrequencyEncoder
 from tierwise.models.features import FeatureBuilder
 from tierwise.models.imputer import MedianImputer
 from tierwise.operators import categories, enrich, labels, medians
 from tierwise.operators.folds import N_FOLDS
 from tierwise.plans.inputs import Inputs
-from tierwise.roles import FEATURE_ROLES, ID, LABEL, TEXT, VISIT_ROLES
-from tierwise.session import materialize_columns
+from tierwise.roles import FEATURE_ROLES, ID, LABEL, PRODUCTS, TEXT, VISIT_ROLES, VITALS
+from tierwise.session import materialize, materialize_columns, side_by_side
 
 
 def _columns(rows: DataFrame, *roles: str) -> list[str]:
@@ -28,7 +29,7 @@ def leak_free_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched training rows as id, raw feature columns and label: no outcomes, site or nurse."""
     inputs = Inputs(spark, data_dir)
     enriched = inputs.enriched(inputs.training)
-    return enriched.select(ID, *_columns(enriched, *FEATURE_ROLES), LABEL)
+    return enriched.select(ID, *map(quoted, _columns(enriched, *FEATURE_ROLES)), LABEL)
 
 
 def vital_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,17 +47,18 @@ def approx_vital_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vitals of the test visits, with training medians in the gaps."""
     inputs = Inputs(spark, data_dir)
-    imputer = MedianImputer(VISIT_ROLES.vitals).fit(inputs.training)
-    return imputer.transform_counting(inputs.visits_test.select(ID, *imputer.medians))
+    imputer = MedianImputer(VITALS).fit(inputs.training)
+    return imputer.transform(inputs.visits_test.select(ID, *imputer.medians, imputer.n_filled().alias("n_filled")))
 
 
 def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interaction products, taken after filling the vitals, and the illness burden of all visits."""
     inputs = Inputs(spark, data_dir)
-    factors = {name for _, *pair in VISIT_ROLES.products for name in pair}
-    imputer = MedianImputer([name for name in VISIT_ROLES.vitals if name in factors]).fit(inputs.training)
+    factors = {name for _, *pair in PRODUCTS for name in pair}
+    imputer = MedianImputer([name for name in VITALS if name in factors]).fit(inputs.training)
     visits = enrich.enrich(enrich.stack_splits(inputs.training, inputs.visits_test), None, inputs.patient_history)
-    return enrich.with_derived(imputer.transform(visits)).select("split", ID, *enrich.derived_columns(visits.columns))
+    derived = enrich.derived_columns(visits.columns)
+    return imputer.transform(visits).withColumns(derived).select("split", ID, *derived)
 
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,18 +71,19 @@ def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of the test visits, replaced by how common each value was in training."""
     inputs = Inputs(spark, data_dir)
     encoder = FrequencyEncoder(_columns(inputs.training, "category")).fit(inputs.training)
-    return encoder.transform_counting(inputs.visits_test.select(ID, *encoder.columns))
+    encoded = encoder.transform(inputs.visits_test)
+    return encoded.select(ID, *map(quoted, encoder.output_columns), encoder.n_unseen().alias("n_unseen"))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of every training visit that makes all acuities count equally."""
-    return labels.with_class_weights(Inputs(spark, data_dir).visits_train).select(ID, LABEL, "class_index", "weight")
+    return labels.with_class_weights(Inputs(spark, data_dir).visits_train.select(ID, LABEL))
 
 
 def feature_matrix_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero entries of the test visits' complete feature vectors, by feature name."""
     inputs = Inputs(spark, data_dir)
-    model = FeatureBuilder().fit(inputs.stored(inputs.training))
+    model = FeatureBuilder().fit(inputs.enriched(inputs.training))
     return model.entries(model.assemble(model.transform(inputs.enriched(inputs.visits_test))))
 
 
@@ -88,7 +91,11 @@ def out_of_fold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training visit, filled and encoded with the medians and shares of the other folds."""
     folded = Inputs(spark, data_dir).folded
     vitals, names = _columns(folded, "vital"), _columns(folded, "category")
-    rows = materialize_columns(folded.select(ID, "fold", *vitals, *names))
-    filled = medians.fill_from_other_folds(rows, vitals, N_FOLDS)
-    encoded = categories.encode_from_other_folds(filled, names, N_FOLDS, ID)
-    return encoded.select(ID, "fold", *vitals, *(name + categories.CODE_SUFFIX for name in names))
+    rows = materialize_columns(folded.select(ID, "fold", *vitals, *map(quoted, names)))
+    fill_values, shares = side_by_side(
+        spark,
+        lambda: medians.medians_outside_folds(rows, vitals, N_FOLDS),
+        lambda: materialize(categories.shares_outside_folds(rows, names, N_FOLDS)),
+    )
+    encoded = categories.encode_by_fold(medians.fill_by_fold(rows, fill_values), shares, names, ID)
+    return encoded.select(ID, "fold", *vitals, *(quoted(name + categories.CODE_SUFFIX) for name in names))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.models.features import FeatureBuilder
 from tierwise.models.general import GeneralClassifier
 from tierwise.models.settings import FEATURE_GROUPS, STANDARD, ModelSettings
-from tierwise.models.validation import FITS_AT_ONCE
+from tierwise.models.validation import fits_at_once
 from tierwise.operators.folds import split_fold
+from tierwise.operators.labels import class_sizes
 from tierwise.plans.inputs import Inputs
 from tierwise.plans.text import VOCABULARY_SIZES
 from tierwise.roles import ID, LABEL
@@ -18,9 +19,7 @@ HELD_OUT_FOLD = 1
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    inputs = Inputs(spark, data_dir)
-    inputs.report_bad_labels()
-    return split_fold(inputs.stored(inputs.folded), HELD_OUT_FOLD)
+    return split_fold(Inputs(spark, data_dir).stored_training(with_folds=True), HELD_OUT_FOLD)
 
 
 def holdout_train_predict(spark: SparkSession, data_dir: str, settings: ModelSettings = STANDARD) -> DataFrame:
@@ -51,27 +50,27 @@ def vocabulary_size_sweep(spark: SparkSession, data_dir: str, settings: ModelSet
     def score(size: int) -> tuple:
         features = largest.with_max_terms(size)
         curve = GeneralClassifier(settings, validation=held_out, features=features).fit(fitting).trees.curve
-        return size, len(features.weighter.terms), n_train, curve.n_valid, curve.best_n_correct, curve.best_accuracy
+        return size, len(features.term_names), n_train, curve.n_valid, curve.best_n_correct, curve.best_accuracy
 
     schema = "max_terms int, n_terms int, n_train bigint, n_valid bigint, n_correct bigint, accuracy double"
-    return small_table(spark, concurrently(spark, score, VOCABULARY_SIZES, FITS_AT_ONCE), schema)
+    return small_table(spark, concurrently(spark, score, VOCABULARY_SIZES, fits_at_once(spark, n_train)), schema)
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str, settings: ModelSettings = STANDARD) -> DataFrame:
     """What the complaint text adds: held-out accuracy with it, on it alone, and without it."""
     fitting, held_out = _split(spark, data_dir)
     features = FeatureBuilder(settings.text).fit(fitting)
-    n_train = fitting.count()
-    baseline = held_out.groupBy(LABEL).count().selectExpr("max(count) / sum(count)").first()[0]
+    n_train, held_out_sizes = fitting.count(), class_sizes(held_out)
 
     def score(group: str) -> tuple:
         classifier = GeneralClassifier(replace(settings, feature_group=group), validation=held_out, features=features)
         curve = classifier.fit(fitting).trees.curve
+        baseline = max(held_out_sizes.values()) / curve.n_valid
         return group, n_train, curve.n_valid, baseline, curve.best_n_correct, curve.best_accuracy
 
     return small_table(
         spark,
-        concurrently(spark, score, FEATURE_GROUPS, FITS_AT_ONCE),
+        concurrently(spark, score, FEATURE_GROUPS, fits_at_once(spark, n_train)),
         "feature_group string, n_train bigint, n_valid bigint, baseline_accuracy double, "
         "n_correct bigint, accuracy double",
     )

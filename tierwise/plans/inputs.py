@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from tierwise.operators import enrich
 from tierwise.operators.checks import check_label_range
 from tierwise.operators.folds import assign_folds
-from tierwise.operators.labels import has_valid_label, training_rows
+from tierwise.operators.labels import badly_labelled, has_valid_label, training_rows
 from tierwise.operators.lookup import build_lookup
-from tierwise.roles import VISIT_ROLES
-from tierwise.session import materialize_columns
-from tierwise.sources import schemas
+from tierwise.roles import ID, LABEL, VISIT_ROLES
+from tierwise.session import materialize_columns, side_by_side
+from tierwise.sources import files, schemas
 from tierwise.sources.csv import parse_delivery
 from tierwise.sources.lines import ParsedLines
-from tierwise.sources.tables import Tables
+from tierwise.sources.tables import Tables, write_table
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,11 @@ class Inputs(Tables):
         """The training visits with their cross-validation ``fold``."""
         return assign_folds(self.visits_train)
 
+    @cached_property
+    def folded_texts(self) -> DataFrame:
+        """Every training visit's id, acuity, fold and complaint text."""
+        return self.with_text(self.folded.select(ID, LABEL, "fold"))
+
     @cached_property
     def lookup(self) -> DataFrame:
         """The lookup entry of every complaint text of the training visits."""
@@ -48,24 +53,38 @@ class Inputs(Tables):
         """The delivered complaints."""
         return parse_delivery(self.complaint_csv_lines, schemas.COMPLAINTS)
 
-    def report_bad_labels(self) -> None:
-        """Check the labels, and warn about the rows that training will set aside."""
-        found = check_label_range(self.visits_train).first()
-        if not found.passed:
-            n_bad = found.n_null + found.n_below + found.n_above
-            log.warning(
-                "Setting aside %d of %d visits with a null or invalid label; labels run from %s to %s.",
-                n_bad, found.n_rows, found.min_label, found.max_label,
-            )
-
     def with_text(self, visits: DataFrame) -> DataFrame:
         """Visits with their complaint text."""
         return enrich.with_text(visits, self.chief_complaints)
 
     def enriched(self, visits: DataFrame) -> DataFrame:
-        """Visits with their complaint text and history flags."""
+        """Visits with their complaint text and history flags. Spark skips a join whose columns go unused."""
         return enrich.enrich(visits, self.chief_complaints, self.patient_history)
 
-    def stored(self, visits: DataFrame) -> DataFrame:
-        """Enriched visits without the columns that no model may see, joined once for many readers."""
-        return materialize_columns(self.enriched(visits).drop(*VISIT_ROLES.leakage, *VISIT_ROLES.dropped))
+    def set_aside_bad_labels(self, output_dir: str | None = None) -> None:
+        """Check the labels, and warn about the visits that training leaves out.
+
+        Given a folder, also write their ids and labels to ``quarantine/bad_labels``.
+        """
+        found = check_label_range(self.visits_train).first()
+        if not found.passed:
+            message = "Setting aside %d of %d visits with a null or invalid label; labels run from %s to %s."
+            n_bad = found.n_null + found.n_below + found.n_above
+            log.warning(message, n_bad, found.n_rows, found.min_label, found.max_label)
+        if output_dir:
+            set_aside = badly_labelled(self.visits_train).select(ID, LABEL)
+            write_table(set_aside, files.join(output_dir, "quarantine"), "bad_labels")
+
+    def stored_training(self, output_dir: str | None = None, with_folds: bool = False) -> DataFrame:
+        """The enriched training visits, joined once for many readers, after setting bad labels aside.
+
+        Columns that no model may see are left out. Folds are dealt on ids alone and then joined
+        like a side table, so that the wide rows are shuffled only once.
+        """
+        rows = self.enriched(self.training).drop(*VISIT_ROLES.leakage, *VISIT_ROLES.dropped)
+        if with_folds:
+            rows = rows.join(self.folded.select(ID, "fold").hint("merge"), ID)
+        stored, _ = side_by_side(
+            self.spark, lambda: materialize_columns(rows), lambda: self.set_aside_bad_labels(output_dir)
+        )
+        return stored

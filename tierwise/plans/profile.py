@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.operators import checks, profile, sketches
+from tierwise.operators.enrich import with_text
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ACUITIES, ID, LABEL, TEXT, VITALS
 from tierwise.session import materialize
@@ -36,8 +37,8 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's share of missing values in training and in test visits, to show drift."""
     inputs = Inputs(spark, data_dir)
-    train = profile.missing_rates(inputs.visits_train).selectExpr("column_name", "missing_rate AS train_rate")
-    test = profile.missing_rates(inputs.visits_test).selectExpr("column_name", "missing_rate AS test_rate")
+    train = profile.missing_rates(inputs.visits_train).select("column_name", F.col("missing_rate").alias("train_rate"))
+    test = profile.missing_rates(inputs.visits_test).select("column_name", F.col("missing_rate").alias("test_rate"))
     return train.join(test, "column_name", "left")
 
 
@@ -63,16 +64,20 @@ def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.class_histograms(Inputs(spark, data_dir).visits_train, VITALS + SCORES, ACUITIES)
 
 
+def _cohort(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
+    """The training visits whose complaint matches. Other complaints are dropped before any shuffle."""
+    inputs = Inputs(spark, data_dir)
+    return with_text(inputs.training, profile.cohort(inputs.chief_complaints, pattern)).where(F.isnotnull(TEXT))
+
+
 def cohort_visits(spark: SparkSession, data_dir: str, pattern: str = DIAGNOSIS) -> DataFrame:
     """The training visits whose complaint mentions a diagnosis, with their text and deciding scores."""
-    inputs = Inputs(spark, data_dir)
-    return profile.cohort(inputs.with_text(inputs.training), pattern).select(ID, LABEL, TEXT, *BORDER_SCORES)
+    return _cohort(spark, data_dir, pattern).select(ID, LABEL, TEXT, *BORDER_SCORES)
 
 
 def cohort_profile(spark: SparkSession, data_dir: str, pattern: str = DIAGNOSIS) -> DataFrame:
     """The visits whose complaint mentions a diagnosis, counted by acuity."""
-    inputs = Inputs(spark, data_dir)
-    return profile.cohort_profile(inputs.with_text(inputs.training), pattern)
+    return profile.cohort_profile(_cohort(spark, data_dir, pattern))
 
 
 def cohort_histograms(spark: SparkSession, data_dir: str, pattern: str = DIAGNOSIS) -> DataFrame:

@@ -1,6 +1,7 @@
 """How far the complaint text alone settles the acuity, and which tier answers each new visit."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwise.models.lookup import Router
 from tierwise.operators import lookup
@@ -11,7 +12,7 @@ from tierwise.roles import ID, LABEL, TEXT
 
 def acuities_per_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training text with its numbers of visits and of different acuities."""
-    return Inputs(spark, data_dir).lookup.selectExpr(TEXT, "n_rows", "n_labels AS n_acuities")
+    return Inputs(spark, data_dir).lookup.select(TEXT, "n_rows", F.col("n_labels").alias("n_acuities"))
 
 
 def ambiguity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,15 +22,15 @@ def ambiguity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first tier's answers: the acuity of every text that has only ever had one."""
-    settled = Inputs(spark, data_dir).lookup.where(f"tier = {LOOKUP_TIER}")
-    return settled.selectExpr(TEXT, f"lookup_label AS {LABEL}", "n_rows")
+    settled = Inputs(spark, data_dir).lookup.where(F.col("tier") == LOOKUP_TIER)
+    return settled.select(TEXT, F.col("lookup_label").alias(LABEL), "n_rows")
 
 
 def ambiguous_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that have had several acuities, with how their visits divide."""
-    by_acuity = [f"{name} AS n_acuity_{acuity}" for acuity, name in lookup.count_columns().items()]
-    ambiguous = Inputs(spark, data_dir).lookup.where(f"tier = {SPECIALIST_TIER}")
-    return ambiguous.selectExpr(TEXT, "n_labels AS n_acuities", "n_rows", *by_acuity)
+    by_acuity = [F.col(name).alias(f"n_acuity_{acuity}") for acuity, name in lookup.count_columns().items()]
+    ambiguous = Inputs(spark, data_dir).lookup.where(F.col("tier") == SPECIALIST_TIER)
+    return ambiguous.select(TEXT, F.col("n_labels").alias("n_acuities"), "n_rows", *by_acuity)
 
 
 def _routed_test_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +40,14 @@ def _routed_test_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascade_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tier of every test visit, with the lookup's answer and the training rows behind it."""
-    return _routed_test_visits(spark, data_dir).selectExpr(ID, "tier", "lookup_label AS lookup_acuity", "n_seen")
+    routed = _routed_test_visits(spark, data_dir)
+    return routed.select(ID, "tier", F.col("lookup_label").alias("lookup_acuity"), "n_seen")
 
 
 def settled_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test visits that the lookup answers, with their text and that answer."""
-    settled = _routed_test_visits(spark, data_dir).where(f"tier = {LOOKUP_TIER}")
-    return settled.selectExpr(ID, TEXT, "lookup_label AS prediction")
+    settled = _routed_test_visits(spark, data_dir).where(F.col("tier") == LOOKUP_TIER)
+    return settled.select(ID, TEXT, F.col("lookup_label").alias("prediction"))
 
 
 def ambiguous_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def ambiguous_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test visits that fall to the general model, because their text is new or missing."""
-    return _routed_test_visits(spark, data_dir).where(f"tier = {GENERAL_TIER}").select(ID, TEXT)
+    return _routed_test_visits(spark, data_dir).where(F.col("tier") == GENERAL_TIER).select(ID, TEXT)
 
 
 def tier_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

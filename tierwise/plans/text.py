@@ -8,6 +8,7 @@ from tierwise.operators.enrich import stack_splits
 from tierwise.operators.folds import N_FOLDS
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, TEXT
+from tierwise.session import spread
 
 # The vocabulary sizes worth comparing.
 VOCABULARY_SIZES = (50, 150, 300, 500, 1000, 2000)
@@ -34,12 +35,8 @@ def complaint_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same term weighting, fitted on and applied to whole long documents."""
-    documents = Inputs(spark, data_dir).documents.select("doc_id", "text")
-    weighter = TermWeighter("text").fit(documents)
-    # Splitting text costs far more than reading it, so a table in a few files is first spread out.
-    cores = spark.sparkContext.defaultParallelism
-    if len(documents.inputFiles()) < cores:
-        documents = documents.repartition(max(cores, documents.rdd.getNumPartitions()), "doc_id")
+    documents = spread(Inputs(spark, data_dir).documents, "doc_id")
+    weighter = TermWeighter("text", terms.TextSettings(texts_repeat=False)).fit(documents)
     return weighter.entries(documents, ["doc_id"])
 
 
@@ -53,8 +50,7 @@ def vocabulary_coverage_by_size(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fold_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of every cross-validation fold, each without the rows that it will score."""
-    inputs = Inputs(spark, data_dir)
-    return terms.vocabularies_outside_folds(inputs.with_text(inputs.folded), TEXT, N_FOLDS)
+    return terms.vocabularies_outside_folds(Inputs(spark, data_dir).folded_texts, TEXT, N_FOLDS)
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:

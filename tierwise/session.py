@@ -1,10 +1,11 @@
 """The Spark session, and the shared folder in which intermediate results outlive executors."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,12 +20,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_folder_lock = threading.Lock()
+
 
 def build_session(name: str = "tierwise", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master, memory and partitions are left to the cluster."""
     defaults = {
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Cross-validation repeats a few hundred generated classes in every fold.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Noting the Python line of every column makes wide projections several times slower to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
@@ -35,13 +42,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tierwise-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _folder_lock:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if folder is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+            folder = files.join(tempfile.gettempdir(), f"tierwise-{uuid.uuid4().hex}")
+            files.make_temporary_folder(spark, folder)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
@@ -59,13 +68,22 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_columns(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, for wide tables whose readers want few columns."""
+    """Like :func:`materialize`, but as Parquet: readers can skip columns, and Spark knows the size."""
     spark = frame.sparkSession
     path = files.join(scratch_folder(spark, "table"), "rows")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def spread(table: DataFrame, row_id: str) -> DataFrame:
+    """Give every core a share of a table that lies in few files, ahead of costly work on each row.
+
+    A table with a file for every core, as any large one has, is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, row_id) if len(table.inputFiles()) < cores else table
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few computed figures, built without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -83,3 +101,8 @@ def concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent steps whose Spark jobs overlap."""
+    return concurrently(spark, lambda step: step(), steps)

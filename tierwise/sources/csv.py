@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
 from tierwise.functions import csv_fields
-from tierwise.functions.literals import constant, quoted, string
+from tierwise.functions.columns import constant, evaluated_once, named, quoted
 from tierwise.functions.times import TIME_FORMAT
 from tierwise.sources.lines import ParsedLines
 
@@ -38,24 +38,23 @@ def read_csv(spark: SparkSession, path: str, declared: StructType, multiline: bo
     ``multiline`` allows line breaks inside quotes, at the price of one task per file.
     """
     raw = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST").csv(path)
-    names = raw.columns
-    fields = raw.selectExpr(*(csv_fields.unless_missing(quoted(name)) for name in names)).toDF(*names)
+    fields = raw.withColumns({name: csv_fields.unless_missing(named(name)) for name in raw.columns})
     types = {field.name: field.dataType for field in declared}
-    if undeclared := [name for name in names if name not in types]:
-        listed = fields.selectExpr(f"array({', '.join(map(quoted, undeclared))}) AS fields")
+    if undeclared := [name for name in raw.columns if name not in types]:
+        listed = fields.select(F.array(*map(quoted, undeclared)).alias("fields"))
         for column in infer_types(listed, undeclared).collect():
             types[column.column_name] = DataType.fromDDL(column.inferred_type)
-    return fields.selectExpr(*(_convert_or_fail(name, types[name]) for name in names)).toDF(*names)
+    return fields.withColumns({name: _convert_or_fail(name, types[name]) for name in raw.columns})
 
 
-def _convert_or_fail(name: str, data_type: DataType) -> str:
-    field = quoted(name)
+def _convert_or_fail(name: str, data_type: DataType) -> Column:
+    field = named(name)
     if not isinstance(data_type, NumericType):
-        return f"try_cast({field} AS {data_type.simpleString()})"
+        return field.try_cast(data_type)
     # Data-frame tools write whole numbers as 3.0 once a column has a gap.
-    digits = f"regexp_replace({field}, '[.]0*$', '')" if isinstance(data_type, IntegralType) else field
-    failure = f"raise_error(concat({string(f'Malformed number in {name}: ')}, {field}))"
-    return f"IF({field} IS NULL, NULL, coalesce({csv_fields.convert(digits, data_type)}, {failure}))"
+    digits = F.regexp_replace(field, r"\.0*$", "") if isinstance(data_type, IntegralType) else field
+    failure = F.raise_error(F.concat(F.lit(f"Malformed number in {name}: "), field))
+    return F.when(field.isNotNull(), F.coalesce(csv_fields.convert(digits, data_type), failure))
 
 
 def split_delivery(lines: DataFrame, first_column: str) -> DataFrame:
@@ -63,10 +62,10 @@ def split_delivery(lines: DataFrame, first_column: str) -> DataFrame:
 
     Blank lines are skipped, and so are headers, which start with ``first_column``.
     """
-    data = lines.where(f"trim(line_text) != '' AND NOT startswith(line_text, {string(first_column + ',')})")
-    fields = f"transform({csv_fields.split_fields('line_text')}, f -> {csv_fields.unless_missing('f')})"
-    # Exploding a one-element array keeps later filters from repeating the split for every field.
-    return data.selectExpr("*", f"explode(array({fields})) AS fields")
+    line = F.col("line_text")
+    fields = F.transform(csv_fields.split_fields(line), csv_fields.unless_missing)
+    data = lines.where((F.trim(line) != "") & ~line.startswith(f"{first_column},"))
+    return data.withColumn("fields", evaluated_once(fields))
 
 
 def parse_delivery(lines: DataFrame, schema: StructType) -> ParsedLines:
@@ -75,22 +74,20 @@ def parse_delivery(lines: DataFrame, schema: StructType) -> ParsedLines:
     A line is rejected for broken quoting, a wrong field count, a missing id or a malformed number.
     Any other malformed value, such as an impossible time, only becomes null.
     """
-    values = [
-        f"{csv_fields.convert(f'get(fields, {place})', field.dataType)} AS {quoted(field.name)}"
-        for place, field in enumerate(schema)
-    ]
-    faults = {
-        "fields IS NULL": "broken quoting",
-        f"size(fields) != {len(schema)}": "wrong number of fields",
-        "get(fields, 0) IS NULL": f"missing {schema.names[0]}",
-    }
-    for place, field in enumerate(schema):
+    row_id = schema.names[0]
+    texts = {name: F.get("fields", place) for place, name in enumerate(schema.names)}
+    values = {field.name: csv_fields.convert(texts[field.name], field.dataType) for field in schema}
+    reason = (
+        F.when(F.isnull("fields"), "broken quoting")
+        .when(F.size("fields") != len(schema), "wrong number of fields")
+        .when(F.isnull(row_id), f"missing {row_id}")
+    )
+    for field in schema:
         if isinstance(field.dataType, NumericType):
-            lost = f"{quoted(field.name)} IS NULL AND get(fields, {place}) IS NOT NULL"
-            faults[lost] = f"malformed number in {field.name}"
-    reason = " ".join(f"WHEN {fault} THEN {string(text)}" for fault, text in faults.items())
-    typed = split_delivery(lines, schema.names[0]).selectExpr("*", *values)
-    return ParsedLines(typed.selectExpr("*", f"explode(array(CASE {reason} END)) AS reason").drop("fields"))
+            is_lost = F.isnull(field.name) & F.isnotnull(texts[field.name])
+            reason = reason.when(is_lost, f"malformed number in {field.name}")
+    typed = split_delivery(lines, row_id).withColumns(values)
+    return ParsedLines(typed.withColumn("reason", evaluated_once(reason)).drop("fields"))
 
 
 def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -99,27 +96,33 @@ def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
     One stray word makes a column a string, and one gap makes whole numbers doubles.
     Records with another number of fields than ``names`` do not count.
     """
-    kinds = ("missing", "integer", "decimal", "other")
-    kind = f"""CASE WHEN field IS NULL THEN 'missing'
-                    WHEN {csv_fields.is_integer("field")} THEN 'integer'
-                    WHEN {csv_fields.is_number("field")} THEN 'decimal'
-                    ELSE 'other' END"""
+    field, place = F.col("field"), F.col("place")
+    kinds = ("n_missing", "n_integer", "n_decimal", "n_other")
+    kind = (
+        F.when(field.isNull(), "n_missing")
+        .when(csv_fields.is_integer(field), "n_integer")
+        .when(csv_fields.is_number(field), "n_decimal")
+        .otherwise("n_other")
+    )
     seen = (
-        records.where(f"size(fields) = {len(names)}")
-        .selectExpr("posexplode(fields) AS (place, field)")
-        .selectExpr("place", f"{kind} AS kind")
+        records.where(F.size("fields") == len(names))
+        .select(F.posexplode("fields").alias("place", "field"))
+        .select(place, kind.alias("kind"))
+    )
+    every_place = records.sparkSession.range(0, len(names), numPartitions=1).select(F.col("id").cast("int"))
+    inferred_type = (
+        F.when(F.col("n_other") > 0, "string")
+        .when(F.col("n_decimal") + F.col("n_missing") > 0, "double")
+        .otherwise("bigint")
     )
-    every_place = records.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS place", "'' AS kind")
     return (
-        seen.unionByName(every_place)
-        .groupBy("place")
-        .agg(*(F.expr(f"count_if(kind = '{name}') AS n_{name}") for name in kinds))
-        .selectExpr(
-            f"{constant(list(names), 'array<string>')}[place] AS column_name",
-            "place + 1 AS field_number",
-            *(f"n_{name}" for name in kinds),
-            """CASE WHEN n_other > 0 THEN 'string'
-                    WHEN n_decimal + n_missing > 0 THEN 'double'
-                    ELSE 'bigint' END AS inferred_type""",
+        seen.unionByName(every_place.toDF("place"), allowMissingColumns=True)
+        .groupBy(place)
+        .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
+        .select(
+            constant(list(names), "array<string>")[place].alias("column_name"),
+            (place + 1).alias("field_number"),
+            *kinds,
+            inferred_type.alias("inferred_type"),
         )
     )

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.session import materialize, materialize_columns, small_table
@@ -25,9 +25,8 @@ def is_line_table(path: str) -> bool:
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """The rows of Spark's text source, each with its file and the file split it came from."""
-    return text.selectExpr(
-        "_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start", "value AS line_text"
-    )
+    origin = [f"_metadata.{name}" for name in ("file_path", "file_name", "file_block_start")]
+    return text.select(*origin, F.col("value").alias("line_text"))
 
 
 def number_lines(located: DataFrame, first_id: int = 1) -> DataFrame:
@@ -42,8 +41,8 @@ def number_lines(located: DataFrame, first_id: int = 1) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))
         .select(*split, (F.sum("n_lines").over(Window.orderBy(*split)) - F.col("last")).alias("shift"))
     )
-    line_id = f"position + shift + {first_id - 1}L AS line_id"
-    return lines.join(offsets, split).selectExpr(line_id, "file_name", "line_text")
+    line_id = F.col("position") + F.col("shift") + (first_id - 1)
+    return lines.join(offsets, split).select(line_id.alias("line_id"), "file_name", "line_text")
 
 
 @dataclass(frozen=True)
@@ -55,21 +54,25 @@ class ParsedLines:
     @property
     def accepted(self) -> DataFrame:
         """``line_id`` and the typed values of the sound lines."""
-        return self.frame.where("reason IS NULL").drop("file_name", "line_text", "reason")
+        return self.frame.where(F.isnull("reason")).drop("file_name", "line_text", "reason")
 
     @property
     def rejected(self) -> DataFrame:
         """The other lines as they came, with the reason."""
-        return self.frame.where("reason IS NOT NULL").select("line_id", "file_name", "line_text", "reason")
+        return self.frame.where(F.isnotnull("reason")).select(*schemas.REJECTED_LINES.names)
+
+    def select(self, *columns: str) -> "ParsedLines":
+        """The same lines and verdicts, with only some of the typed values."""
+        return ParsedLines(self.frame.select(*schemas.REJECTED_LINES.names, *columns))
 
-    def require(self, condition: str, reason: str) -> "ParsedLines":
-        """Also turn away the lines for which the SQL ``condition`` is not true."""
-        unmet = F.when(~F.expr(condition).eqNullSafe(True), reason)
+    def require(self, condition: Column, reason: str) -> "ParsedLines":
+        """Also turn away the lines for which ``condition`` is not true."""
+        unmet = F.when(~condition.eqNullSafe(True), reason)
         return ParsedLines(self.frame.withColumn("reason", F.coalesce("reason", unmet)))
 
     def quarantine(self, path: str) -> DataFrame:
         """Write the rejected lines to ``path`` and return the accepted ones, parsing only once."""
-        slim = self.frame.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
+        slim = self.frame.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
         parsed = ParsedLines(materialize_columns(slim))
         parsed.rejected.write.mode("overwrite").parquet(path)
         return parsed.accepted

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions import json_fields
-from tierwise.functions.literals import quoted, string
-from tierwise.functions.numbers import finite, rounded_score
+from tierwise.functions.columns import evaluated_once
+from tierwise.functions.numbers import finite
 from tierwise.functions.times import format_time, parse_time
 from tierwise.operators.runs import CV_RUN, PENDING
 from tierwise.session import small_table
 from tierwise.sources import files
 from tierwise.sources.lines import ParsedLines, is_line_table, read_lines
 
-# The keys of a record, and their types.
+# The keys of a record and their types, and the decimal places of a logged score.
 RECORD_KEYS = {
     "timestamp": "string",
     "cv_score": "double",
@@ -28,7 +28,7 @@ RECORD_KEYS = {
     "type": "string",
     "status": "string",
 }
-RECORD_COLUMNS = ("logged_at", "cv_score", "cv_std", "fold_scores", "run_type", "run_status")
+SCORE_PLACES = 6
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -36,7 +36,7 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 
     That is a JSON Lines file, a folder of them, or an input folder with the table ``run_log_lines``.
     """
-    if not is_line_table(path) and files.matching(spark, files.join(path, "*.parquet")):
+    if not is_line_table(path) and files.any_match(spark, files.join(path, "*.parquet")):
         path = files.join(path, "run_log_lines.parquet")
     return read_lines(spark, path, missing_ok=True)
 
@@ -47,20 +47,24 @@ def parse_log(lines: DataFrame) -> ParsedLines:
     A record is one JSON object with a real ``timestamp``; any other line is rejected.
     A value of the wrong type only nulls its own column.
     """
-    # Exploding a one-element array keeps later filters from parsing the line again.
-    record = f"explode(array({json_fields.parse_object('line_text', RECORD_KEYS)})) AS record"
-    typed = lines.where(F.col("line_text").rlike(r"\S")).selectExpr("*", record).selectExpr(
-        "*",
-        f"{parse_time(json_fields.as_string('record.timestamp'))} AS logged_at",
-        f"{json_fields.as_number('record.cv_score')} AS cv_score",
-        f"{json_fields.as_number('record.cv_std')} AS cv_std",
-        f"{json_fields.as_number_list('record.fold_scores')} AS fold_scores",
-        f"{json_fields.as_string('record.type')} AS run_type",
-        f"{json_fields.as_string('record.status')} AS run_status",
-        "record.type IS NOT NULL AS has_type",
+    line, record = F.col("line_text"), F.col("record")
+    values = {
+        "logged_at": parse_time(json_fields.as_string(record["timestamp"])),
+        "cv_score": json_fields.as_number(record["cv_score"]),
+        "cv_std": json_fields.as_number(record["cv_std"]),
+        "fold_scores": json_fields.as_number_list(record["fold_scores"]),
+        "run_type": json_fields.as_string(record["type"]),
+        "run_status": json_fields.as_string(record["status"]),
+        "has_type": record["type"].isNotNull(),
+    }
+    reason = F.when(record.isNull(), "not a JSON object").when(F.isnull("logged_at"), "bad timestamp")
+    return ParsedLines(
+        lines.where(line.rlike(r"\S"))
+        .withColumn("record", evaluated_once(json_fields.parse_object(line, RECORD_KEYS)))
+        .withColumns(values)
+        .withColumn("reason", reason)
+        .drop("record")
     )
-    reason = "CASE WHEN record IS NULL THEN 'not a JSON object' WHEN logged_at IS NULL THEN 'bad timestamp' END"
-    return ParsedLines(typed.selectExpr("*", f"{reason} AS reason").drop("record"))
 
 
 def as_json_lines(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -68,57 +72,56 @@ def as_json_lines(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
     JSON has no NaN or infinity, so those become null, also inside lists.
     """
-    values = {name: quoted(name) for name in extra} | {
-        "timestamp": format_time("logged_at"),
-        "cv_score": finite("cv_score"),
-        "cv_std": finite("cv_std"),
-        "fold_scores": f"transform(fold_scores, score -> {finite('score')})",
-        "type": "run_type",
-        "status": "run_status",
-    }
-    fields = ", ".join(f"{string(key)}, {value}" for key, value in values.items())
-    return records.selectExpr(
-        *map(quoted, extra), f"to_json(named_struct({fields}), map('ignoreNullFields', 'false')) AS line_text"
+    record = F.struct(
+        *extra,
+        format_time(F.col("logged_at")).alias("timestamp"),
+        finite(F.col("cv_score")).alias("cv_score"),
+        finite(F.col("cv_std")).alias("cv_std"),
+        F.transform("fold_scores", finite).alias("fold_scores"),
+        F.col("run_type").alias("type"),
+        F.col("run_status").alias("status"),
     )
+    return records.select(*extra, F.to_json(record, {"ignoreNullFields": "false"}).alias("line_text"))
 
 
 def run_record(scores: DataFrame, logged_at: datetime | None = None) -> DataFrame:
-    """The pending cross-validation record for a table of ``fold`` and ``accuracy``, to six places."""
-    in_order = "sort_array(collect_list(struct(fold, accuracy)))"
-    return scores.selectExpr(
-        f"timestamp_ntz '{logged_at or datetime.now():%Y-%m-%d %H:%M:%S}' AS logged_at",
-        f"{rounded_score('avg(accuracy)')} AS cv_score",
-        f"{rounded_score('stddev_pop(accuracy)')} AS cv_std",
-        f"transform({in_order}, one -> {rounded_score('one.accuracy')}) AS fold_scores",
-        f"{string(CV_RUN)} AS run_type",
-        f"{string(PENDING)} AS run_status",
+    """The pending cross-validation record for a table of ``fold`` and ``accuracy``, in local time."""
+    in_order = F.sort_array(F.collect_list(F.struct("fold", F.bround("accuracy", SCORE_PLACES).alias("score"))))
+    return scores.agg(
+        F.lit((logged_at or datetime.now()).isoformat(timespec="seconds")).cast("timestamp_ntz").alias("logged_at"),
+        F.bround(F.avg("accuracy"), SCORE_PLACES).alias("cv_score"),
+        F.bround(F.stddev_pop("accuracy"), SCORE_PLACES).alias("cv_std"),
+        in_order["score"].alias("fold_scores"),
+        F.lit(CV_RUN).alias("run_type"),
+        F.lit(PENDING).alias("run_status"),
     )
 
 
-def _require_folder(spark: SparkSession, log_dir: str) -> None:
+def require_log_folder(spark: SparkSession, log_dir: str) -> None:
+    """Fail unless records can be appended at ``log_dir``. A long job should ask before it starts."""
     if files.is_file(spark, log_dir):
         raise NotADirectoryError(f"{log_dir} is a file. Put it in a folder of its own, and log to that folder.")
 
 
 def append_records(records: DataFrame, log_dir: str, extra: Sequence[str] = ()) -> None:
     """Append any number of records as new files, creating the log if it is missing."""
-    _require_folder(records.sparkSession, log_dir)
+    require_log_folder(records.sparkSession, log_dir)
     as_json_lines(records, extra).select("line_text").write.mode("append").text(log_dir)
 
 
 def log_run(record: DataFrame, log_dir: str, run_name: str | None = None, extra: Sequence[str] = ()) -> None:
     """Append a single record, all at once. A ``run_name`` that the log already has is not logged again."""
     spark = record.sparkSession
-    _require_folder(spark, log_dir)
+    require_log_folder(spark, log_dir)
     key = uuid.uuid5(uuid.NAMESPACE_OID, run_name) if run_name else uuid.uuid4()
-    if not files.matching(spark, files.join(log_dir, f"run-*-{key}.jsonl")):
+    if not files.any_match(spark, files.join(log_dir, f"run-*-{key}.jsonl")):
         line = as_json_lines(record, extra).first().line_text
         files.publish_text(spark, files.join(log_dir, f"run-{datetime.now():%Y%m%d%H%M%S%f}-{key}.jsonl"), line + "\n")
 
 
 def read_clean_log(spark: SparkSession, path: str, extra: dict[str, str] | None = None) -> DataFrame:
     """A log that this library wrote, by its JSON keys. A broken line fails; a missing log is empty."""
-    schema = ", ".join(f"{quoted(key)} {kind}" for key, kind in ((extra or {}) | RECORD_KEYS).items())
+    schema = ", ".join(f"{key} {kind}" for key, kind in ((extra or {}) | RECORD_KEYS).items())
     if not files.exists(spark, path):
         return small_table(spark, [], schema)
     return spark.read.schema(schema).json(path, mode="FAILFAST")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierwise.functions.literals import quoted
 from tierwise.sources import files, schemas
 from tierwise.sources.csv import read_csv
 from tierwise.sources.lines import read_lines
@@ -81,7 +80,7 @@ class Tables:
         table = self.spark.read.parquet(path)
         stored = dict(table.dtypes)
         casts = {
-            field.name: F.col(quoted(field.name)).cast(field.dataType)
+            field.name: F.col(field.name).cast(field.dataType)
             for field in declared
             if field.name in stored and stored[field.name] != field.dataType.simpleString()
         }

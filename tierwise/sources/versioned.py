@@ -8,10 +8,11 @@ nothing. One job writes a table at a time. Old folders are never removed here.
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tierwise.functions.literals import quoted
+from tierwise.functions.columns import quoted
 from tierwise.operators.ordering import latest_rows
 from tierwise.session import small_table
 from tierwise.sources import files
@@ -57,7 +58,7 @@ class AppendedTable(NumberedFolders):
     def append(self, version: int, rows: DataFrame) -> None:
         """Add a batch, unless it has been added already."""
         if not self.has(version):
-            rows.selectExpr(*map(quoted, self.schema.names)).write.mode("overwrite").parquet(self.path(version))
+            rows.select(*map(quoted, self.schema.names)).write.mode("overwrite").parquet(self.path(version))
             self.finish(version)
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
@@ -97,7 +98,7 @@ class VersionedTable:
         rows = self._snapshots.read(snapshot)
         if not change_sets:
             return rows
-        current = self._last_changes(change_sets).where("NOT _deleted").drop("_deleted")
+        current = self._last_changes(change_sets).where(~F.col("_deleted")).drop("_deleted")
         return current.unionByName(rows.join(self._changes.read(change_sets), self.keys, "left_anti"))
 
     def _last_changes(self, versions: Sequence[int]) -> DataFrame:
@@ -112,11 +113,13 @@ class VersionedTable:
         """Make ``rows`` the whole table, unless this version exists."""
         self._snapshots.append(version, rows)
 
-    def upsert(self, version: int, rows: DataFrame, delete_where: str = "false") -> None:
+    def upsert(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or replace ``rows`` by key, unless this version exists.
 
-        A row that meets the SQL condition ``delete_where`` removes its key instead.
+        A row that meets the condition ``delete_where`` removes its key instead.
         """
-        self._changes.append(version, rows.selectExpr("*", f"{version}L AS _version", f"{delete_where} AS _deleted"))
+        deleted = F.lit(False) if delete_where is None else delete_where
+        marked = rows.withColumns({"_version": F.lit(version).cast("bigint"), "_deleted": deleted})
+        self._changes.append(version, marked)
         if len(self._parts(version + 1)[1]) >= MAX_CHANGE_SETS:
             self.replace(version, self.read(version + 1))

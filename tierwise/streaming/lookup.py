@@ -1,14 +1,15 @@
 """Keeping the lookup current, and watching how much of the arriving text it still answers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.operators import lookup, merge
-from tierwise.operators.enrich import with_text
+from tierwise.operators.enrich import side_rows_of, with_text
+from tierwise.operators.joins import touched
 from tierwise.operators.labels import badly_labelled
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, LABEL, TEXT
-from tierwise.session import materialize_columns, small_table
+from tierwise.session import materialize_columns, side_by_side
 from tierwise.sources import files, schemas
 from tierwise.sources.tables import Tables
 from tierwise.sources.versioned import AppendedTable, VersionedTable
@@ -17,6 +18,14 @@ from tierwise.streaming.runner import Schedule
 _DAY_COUNTS = "recorded_day date, tier int, n_complaints bigint"
 
 
+def fixed_lookup(inputs: Inputs, output_dir: str) -> DataFrame:
+    """The lookup as it was when a stream first started, so that a restart routes by the same one."""
+    stored = AppendedTable(inputs.spark, files.join(output_dir, "fixed_lookup"), lookup.entry_schema())
+    if not stored.has(0):
+        stored.append(0, inputs.lookup)
+    return stored.read([0])
+
+
 def maintain_lookup(
     spark: SparkSession, input_dir: str, visits_dir: str, output_dir: str, schedule: Schedule = Schedule()
 ) -> DataFrame:
@@ -25,19 +34,20 @@ def maintain_lookup(
     Texts come from the complaints in ``input_dir``. A batch upserts only the texts that it has,
     and the ids of its visits with a bad label go to ``bad_labels``.
     """
-    no_entries = lookup.build_lookup(small_table(spark, [], f"{TEXT} string, {LABEL} int"))
-    entries = VersionedTable(spark, files.join(output_dir, "lookup"), no_entries.schema, [TEXT])
+    entries = VersionedTable(spark, files.join(output_dir, "lookup"), lookup.entry_schema(), [TEXT])
     set_aside = AppendedTable(spark, files.join(output_dir, "bad_labels"), f"{ID} string, {LABEL} int")
 
-    def update(batch: DataFrame, number: int) -> None:
-        visits = materialize_columns(batch)
-        set_aside.append(number, badly_labelled(visits))
-        complaints = merge.touched(Tables(spark, input_dir).chief_complaints, visits, ID)
+    def count(visits: DataFrame, number: int) -> None:
+        complaints = side_rows_of(visits, Tables(spark, input_dir).chief_complaints)
         counts = materialize_columns(lookup.label_counts(with_text(visits, complaints)))
         entries.upsert(number, merge.updated_entries(entries.read(before=number), counts))
 
+    def update(visits: DataFrame, number: int) -> None:
+        side_by_side(spark, lambda: count(visits, number), lambda: set_aside.append(number, badly_labelled(visits)))
+
     schedule.run(schedule.arrivals(spark, visits_dir, schemas.LABELLED_VISITS).select(ID, LABEL), update, output_dir)
-    return entries.read().selectExpr(TEXT, "n_rows", "n_labels AS n_acuities", "tier", "lookup_label AS lookup_acuity")
+    current = entries.read().select(TEXT, "n_rows", "n_labels", "tier", "lookup_label")
+    return current.withColumnsRenamed({"n_labels": "n_acuities", "lookup_label": "lookup_acuity"})
 
 
 def watch_daily_coverage(
@@ -49,25 +59,23 @@ def watch_daily_coverage(
     to a labelled visit. A late one corrects its own stored day.
     """
     inputs = Inputs(spark, input_dir)
-    entries = materialize_columns(inputs.lookup)
+    entries = fixed_lookup(inputs, output_dir)
     keys = ["recorded_day", "tier"]
     days = VersionedTable(spark, files.join(output_dir, "days"), _DAY_COUNTS, keys)
 
-    def total(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*keys).agg(F.sum("n_complaints").alias("n_complaints"))
-
     def update(batch: DataFrame, number: int) -> None:
         complaints = materialize_columns(batch)
-        unlabelled = complaints.join(merge.touched(inputs.visits_train, complaints, ID), ID, "left_anti")
+        unlabelled = complaints.join(touched(inputs.visits_train, complaints, ID), ID, "left_anti")
         per_text = unlabelled.groupBy("recorded_day", TEXT).agg(F.count("*").alias("n_complaints"))
-        arrived = total(lookup.route_groups(per_text, merge.touched(entries, complaints, TEXT)))
-        known = merge.touched(days.read(before=number), complaints, "recorded_day")
-        days.upsert(number, total(known.unionByName(arrived)))
+        arrived = lookup.route_groups(per_text, touched(entries, per_text, TEXT)).select(*keys, "n_complaints")
+        known = touched(days.read(before=number), complaints.select("recorded_day").distinct(), "recorded_day")
+        days.upsert(number, known.unionByName(arrived).groupBy(*keys).agg(F.sum("n_complaints").alias("n_complaints")))
 
     dated = (
         schedule.arrivals(spark, complaints_dir, schemas.COMPLAINTS)
-        .where("recorded_at IS NOT NULL")
-        .selectExpr(ID, TEXT, "date(recorded_at) AS recorded_day")
+        .where(F.isnotnull("recorded_at"))
+        .select(ID, TEXT, F.col("recorded_at").cast("date").alias("recorded_day"))
     )
     schedule.run(dated.dropDuplicates([ID]), update, output_dir)
-    return days.read().selectExpr("*", "n_complaints / sum(n_complaints) OVER (PARTITION BY recorded_day) AS day_share")
+    day_total = F.sum("n_complaints").over(Window.partitionBy("recorded_day"))
+    return days.read().withColumn("day_share", F.col("n_complaints") / day_total)

@@ -1,8 +1,10 @@
 """Headline figures of experiments, kept current as their records arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierwise.operators import merge, runs
+from tierwise.operators import runs
+from tierwise.operators.joins import touched
 from tierwise.session import materialize, materialize_columns, small_table
 from tierwise.sources import files, lines, schemas
 from tierwise.sources.run_log import parse_log
@@ -31,7 +33,7 @@ def track_experiments(
 
     def update(batch: DataFrame, number: int) -> None:
         arrived = materialize_columns(runs.merge_tallies(batch))
-        known = merge.touched(tallies.read(before=number), arrived, *runs.BY_EXPERIMENT)
+        known = touched(tallies.read(before=number), arrived, *runs.BY_EXPERIMENT)
         tallies.upsert(number, runs.merge_tallies(known.unionByName(arrived)))
 
     records = schedule.arrivals(spark, runs_dir, schemas.EXPERIMENT_RUNS)
@@ -54,14 +56,13 @@ def track_run_log(spark: SparkSession, log_path: str, output_dir: str, schedule:
             batch = lines.number_lines(batch, first_id=number * _LINE_IDS_PER_BATCH + 1)
         parsed = lines.ParsedLines(materialize(parse_log(batch).frame))
         quarantine.append(number, parsed.rejected)
-        known = figures.read(before=number)
-        outcomes = parsed.frame.selectExpr("bigint(reason IS NULL)", "bigint(reason IS NOT NULL)")
-        counts = known.select("n_records", "n_rejected").union(outcomes).selectExpr(
-            "struct(coalesce(sum(n_records), 0) AS n_records, coalesce(sum(n_rejected), 0) AS n_rejected)"
+        outcomes = parsed.frame.select(
+            F.isnull("reason").cast("bigint").alias("n_records"),
+            F.isnotnull("reason").cast("bigint").alias("n_rejected"),
         )
         arrived = runs.as_tallies(runs.cv_runs(parsed.accepted.withColumnRenamed("line_id", "run_id")), group_by=())
-        tally = runs.merge_tallies(arrived.union(known.select(*arrived.columns)), group_by=())
-        figures.replace(number, tally.withColumn("counts", counts.scalar()).select("counts.*", "*"))
+        tallies = figures.read(before=number).unionByName(outcomes.unionByName(arrived, allowMissingColumns=True))
+        figures.replace(number, runs.merge_tallies(tallies, group_by=()))
 
     if is_numbered:
         stream = schedule.arrivals(spark, log_path, schemas.LINES)

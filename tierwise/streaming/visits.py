@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.jobs.predictor import load_predictor
-from tierwise.models.lookup import Router
-from tierwise.operators import merge
+from tierwise.models.lookup import RouterModel
 from tierwise.operators.checks import check_predictions
-from tierwise.operators.enrich import enrich
+from tierwise.operators.enrich import enrich, side_rows_of
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, TEXT
-from tierwise.session import materialize, materialize_columns
+from tierwise.session import materialize
 from tierwise.sources import files, schemas
 from tierwise.sources.tables import Tables
 from tierwise.sources.versioned import AppendedTable
+from tierwise.streaming.lookup import fixed_lookup
 from tierwise.streaming.runner import Schedule
 
 _ROUTED = f"{ID} string, recorded_at timestamp_ntz, tier int, lookup_acuity int"
@@ -32,8 +32,7 @@ def route_arrivals(
     The lookup comes from the training tables in ``input_dir``. Either side may come first, by any
     delay, so waiting rows and the ids of seen complaints stay in Spark's state store for good.
     """
-    inputs = Inputs(spark, input_dir)
-    router = Router().fit(inputs.with_text(inputs.training))
+    router = RouterModel(fixed_lookup(Inputs(spark, input_dir), output_dir))
     routed = AppendedTable(spark, files.join(output_dir, "routed_visits"), _ROUTED)
 
     def route(pairs: DataFrame, number: int) -> None:
@@ -63,9 +62,9 @@ def predict_arrivals(
     predictor = load_predictor(spark, model_dir)
     predictions = AppendedTable(spark, files.join(output_dir, "predictions"), _PREDICTED)
 
-    def score(batch: DataFrame, number: int) -> None:
-        visits, tables = materialize_columns(batch), Tables(spark, input_dir)
-        sides = [merge.touched(side, visits, ID) for side in (tables.chief_complaints, tables.patient_history)]
+    def score(visits: DataFrame, number: int) -> None:
+        tables = Tables(spark, input_dir)
+        sides = [side_rows_of(visits, side) for side in (tables.chief_complaints, tables.patient_history)]
         scored = materialize(predictor.transform(enrich(visits, *sides)))
         check_predictions(scored, strict=True)
         predictions.append(number, scored.withColumnRenamed("lookup_label", "lookup_acuity"))
