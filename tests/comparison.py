@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -38,3 +39,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         elif not got.equals(wanted):
             pairs = zip(got.to_pylist(), wanted.to_pylist())
             raise AssertionError(f"{name} differs: {next(pair for pair in pairs if pair[0] != pair[1])}")
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples, sorted with nulls first."""
+    rows = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -47,6 +47,10 @@ class TreeSettings:
     patience: int = 50
     seed: int = 42
 
+    def __post_init__(self):
+        if min(self.max_rounds, self.max_depth, self.patience) < 1:
+            raise ValueError("Rounds, depth and patience must be at least 1.")
+
 
 class ErrorCurve(NamedTuple):
     """How many of ``n_valid`` rows are misclassified after each round, up to the stop."""

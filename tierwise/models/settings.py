@@ -35,3 +35,4 @@ class ModelSettings:
 # MLlib gives the first tree full weight, so few rounds come close to the accuracy of many.
 STANDARD = ModelSettings()
 THOROUGH = STANDARD.with_general(max_rounds=1000).with_specialist(max_rounds=500)
+PRESETS = {"standard": STANDARD, "thorough": THOROUGH}

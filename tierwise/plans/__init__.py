@@ -1 +1,17 @@
-"""Named read-only queries. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
+"""Queries: functions of a session and an input folder that return a DataFrame and write no output."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+
+def catalogue() -> dict[str, Callable]:
+    """Every query of this package, by name."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -118,7 +118,7 @@ class VersionedTable:
 
         A row that meets the condition ``delete_where`` removes its key instead.
         """
-        deleted = F.lit(False) if delete_where is None else delete_where
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         marked = rows.withColumns({"_version": F.lit(version).cast("bigint"), "_deleted": deleted})
         self._changes.append(version, marked)
         if len(self._parts(version + 1)[1]) >= MAX_CHANGE_SETS:
