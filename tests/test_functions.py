@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -52,6 +53,11 @@ def test_longer_word_sequences(expect):
     expect(lambda value: text.ngrams(text.tokens(value), 3), {"aa bb cc": expected, "aa": ["aa"]})
 
 
+def test_runs_of_equal_values_are_counted(apply):
+    arrays = [[], ["a"], ["a", "b"], ["a", "a"], ["a", "b", "b", "b", "c", "d", "d"]]
+    assert apply(text.run_lengths, arrays, "array<string>") == [list(Counter(values).items()) for values in arrays]
+
+
 def test_mentions_ignore_case_and_never_match_null(expect):
     expect(lambda value: text.mentions(value, "œd[eè]me"), {"un ŒDÈME": True, "oedema": False, None: False})
 
@@ -60,7 +66,7 @@ def test_missing_and_infinite_numbers(apply):
     values = [1.5, NAN, None, math.inf]
     assert apply(numbers.measured, values, "double") == [1.5, None, None, math.inf]
     assert apply(numbers.finite, values, "double") == [1.5, None, None, None]
-    assert apply(lambda value: numbers.sum_present([value, F.lit(1)]), values[:3], "double") == [2.5, 1, 1]
+    assert apply(lambda value: numbers.sum_present(F.array(value, F.lit(1))), values[:3], "double") == [2.5, 1, 1]
 
 
 def test_deviation_is_that_of_the_population(apply):

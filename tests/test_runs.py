@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparison import rows_of
 from tierwise.jobs.dashboard import build_dashboard
-from tierwise.jobs.ingest import ingest_run_log
+from tierwise.jobs.ingest import ingest_run_log, write_run_log
 from tierwise.plans import runs as run_queries
 from tierwise.sources import run_log
 
@@ -50,6 +50,15 @@ def test_logging_keeps_earlier_lines_and_logs_a_named_run_once(spark, scores, tm
     assert rows_of(run_log.read_clean_log(spark, str(tmp_path)), "cv_score") == [(0.5,), (0.833333,), (0.833333,)]
 
 
+def test_appending_stored_records_again_adds_only_what_is_missing(spark, odd_dir, tmp_path):
+    run_ids = rows_of(write_run_log(spark, odd_dir, str(tmp_path)), "run_id")
+    lost, *kept = sorted(tmp_path.glob("part-*"))
+    contents = [part.read_bytes() for part in kept]
+    lost.unlink()
+    assert rows_of(write_run_log(spark, odd_dir, str(tmp_path)), "run_id") == run_ids
+    assert [part.read_bytes() for part in kept] == contents
+
+
 def test_dashboard_of_a_single_log_file(spark, tmp_path):
     lines = [
         record(1, 0.5, type="cv_run"),

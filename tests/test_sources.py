@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -96,6 +97,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert str(shared) in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_briefly_stored_table_is_removed_afterwards(spark):
+    with session.materialized(spark.range(3)) as stored:
+        folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+        assert stored.count() == 3
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds a dot or a backtick."""
-    return name if name.isidentifier() else "`" + name.replace("`", "``") + "`"
+    return name if name.isascii() and name.isidentifier() else "`" + name.replace("`", "``") + "`"
 
 
 def named(name: str) -> Column:

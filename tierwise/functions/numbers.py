@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from tierwise.functions.columns import named
+from tierwise.functions.columns import named, quoted
 
 
 def measured(value: Column) -> Column:
@@ -27,10 +27,17 @@ def present(field: StructField) -> Column:
     return F.nanvl(value, F.lit(None)) if isinstance(field.dataType, (DoubleType, FloatType)) else value
 
 
-def sum_present(values: Iterable[Column]) -> Column:
-    """The sum across columns, in which a missing value counts 0."""
-    zero = F.lit(0.0)
-    return sum((F.nanvl(F.ifnull(value.cast("double"), zero), zero) for value in values), zero)
+def as_doubles(columns: Iterable[str]) -> Column:
+    """Number and boolean columns as one array of doubles.
+
+    Treating many columns as an array keeps the generated code short enough for the JVM to compile.
+    """
+    return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in columns) + ")")
+
+
+def sum_present(values: Column) -> Column:
+    """The sum of an array, in which a missing value counts 0."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.coalesce(measured(value), F.lit(0.0)))
 
 
 def list_sum(values: Column) -> Column:

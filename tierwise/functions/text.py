@@ -23,6 +23,18 @@ def ngrams(words: Column, max_words: int) -> Column:
     return F.concat(*by_length)
 
 
+def run_lengths(ordered: Column) -> Column:
+    """A sorted array as ``(term, term_count)`` structs, one for each run of equal values."""
+    size = F.size(ordered)
+    continues = F.zip_with(ordered, F.slice(ordered, 2, size), lambda value, following: value.eqNullSafe(following))
+    ends = F.array_remove(F.transform(continues, lambda goes_on, place: F.when(goes_on, 0).otherwise(place + 1)), 0)
+    starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
+    lengths = F.zip_with(starts, ends, lambda start, end: end - start)
+    values = F.array_distinct(ordered)
+    counts = F.when(F.size(values) == size, F.array_repeat(F.lit(1), size)).otherwise(lengths)
+    return F.arrays_zip(values.alias("term"), counts.alias("term_count"))
+
+
 def mentions(text: Column, pattern: str) -> Column:
     """Whether a regular expression occurs in the text, in any case. Null text never matches."""
     return text.isNotNull() & text.rlike(f"(?iu){pattern}")

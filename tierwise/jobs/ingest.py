@@ -3,6 +3,8 @@
 Each load replaces its own outputs, so a rerun adds no copies.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tierwise.sources.csv import parse_delivery
 from tierwise.sources.lines import ParsedLines
 from tierwise.sources.tables import Tables, write_table
 
-# Where a stored table is cut when it is turned into a log.
+# The days on which a new instalment begins when stored records are turned into a log.
 INSTALMENT_STARTS = ("2025-07-01",)
 
 
@@ -39,11 +41,21 @@ def ingest_run_log(spark: SparkSession, log_path: str, output_dir: str | None =
     return _ingest(spark, ParsedLines(records), output_dir, "run_records")
 
 
-def write_run_log(spark: SparkSession, input_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Append the stored experiment records to a log, period by period, and read the whole log back."""
-    records, log_dir = Tables(spark, input_dir).experiment_runs, log_dir or scratch_folder(spark, "run-log")
+def write_run_log(
+    spark: SparkSession,
+    input_dir: str,
+    log_dir: str | None = None,
+    instalment_starts: Sequence[str] = INSTALMENT_STARTS,
+) -> DataFrame:
+    """Append the stored experiment records to a log, period by period, and read the whole log back.
+
+    Records that the log already has are left out, so a stopped run can simply be repeated.
+    """
+    records = Tables(spark, input_dir).experiment_runs
+    log_dir = log_dir or files.join(scratch_folder(spark, "run-log"), "log")
     ids = {"run_id": "bigint", "experiment_id": "bigint"}
-    for start in INSTALMENT_STARTS:
+    records = records.join(run_log.read_clean_log(spark, log_dir, ids), "run_id", "left_anti")
+    for start in instalment_starts:
         is_earlier = F.col("logged_at") < F.lit(start).cast("timestamp_ntz")
         run_log.append_records(records.where(is_earlier), log_dir, list(ids))
         records = records.where(~is_earlier)

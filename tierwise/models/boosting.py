@@ -21,8 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.columns import constant, quoted
-from tierwise.functions.numbers import list_sum, measured
+from tierwise.functions.columns import constant
+from tierwise.functions.numbers import as_doubles, list_sum, measured
 from tierwise.session import concurrently, materialize
 from tierwise.sources import files
 
@@ -114,8 +114,8 @@ def _decide(classes: Sequence[int], margins: dict[Division, Column]) -> Column:
 
 def tree_values(columns: Sequence[str]) -> Column:
     """The array of these columns as finite doubles."""
-    numbers = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
-    return F.transform(numbers, lambda value: F.least(F.greatest(measured(value), F.lit(_LOWEST)), F.lit(_HIGHEST)))
+    lowest, highest = F.lit(_LOWEST), F.lit(_HIGHEST)
+    return F.transform(as_doubles(columns), lambda value: F.least(F.greatest(measured(value), lowest), highest))
 
 
 def store_for_training(rows: DataFrame, n_rows: int, row_id: str) -> DataFrame:

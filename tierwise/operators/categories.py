@@ -70,5 +70,5 @@ class CategoryCodes:
 def encode_by_fold(folded: DataFrame, shares: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
     """Add ``<column>_enc``, from stored :func:`shares_outside_folds`; 0 for a value no other fold has."""
     names = [name + CODE_SUFFIX for name in columns]
-    own_share = {name: F.coalesce(F.element_at(named(name), F.col("fold")), F.lit(0.0)) for name in names}
+    own_share = {name: F.coalesce(F.get(named(name), F.col("fold") - 1), F.lit(0.0)) for name in names}
     return CategoryCodes(shares, columns, "shares").attach(folded, row_id).withColumns(own_share)

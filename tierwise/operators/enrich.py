@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.columns import named
-from tierwise.functions.numbers import measured, sum_present
+from tierwise.functions.columns import named, quoted
+from tierwise.functions.numbers import as_doubles, measured, sum_present
 from tierwise.operators.joins import touched
 from tierwise.roles import VISIT_ROLES, Roles
 
@@ -18,12 +18,13 @@ def attach_side_table(rows: DataFrame, side: DataFrame, key: str, marker: str |
     column ``marker`` says whether there was a side row. A side table grows with the visits,
     so it is never broadcast; further side tables reuse the same partitioning.
     """
-    if clashing := sorted(set(side.columns) & set(rows.columns) - {key}):
+    added = [name for name in side.columns if name != key]
+    if clashing := sorted(set(added) & set(rows.columns)):
         raise ValueError(f"The side table repeats the columns {clashing}.")
-    unique = side.dropDuplicates([key]).hint("merge")
-    if marker is None:
-        return rows.join(unique, key, "left")
-    return rows.join(unique.withColumn(marker, F.lit(True)), key, "left").withColumn(marker, F.isnotnull(marker))
+    # As one struct the columns are picked by a single aggregate, which also sorts them for the join.
+    unique = side.select(key, F.struct(*map(quoted, added)).alias("_side")).dropDuplicates([key])
+    found = [F.isnotnull("_side").alias(marker)] if marker else []
+    return rows.join(unique.hint("merge"), key, "left").select("*", "_side.*", *found).drop("_side")
 
 
 def with_text(visits: DataFrame, complaints: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
@@ -75,6 +76,6 @@ def derived_columns(columns: Sequence[str], roles: Roles = VISIT_ROLES) -> dict[
         for name, first, second in roles.products
         if first in columns and second in columns
     }
-    if flags := [named(name) for name in columns if name.startswith(roles.flag_prefix)]:
-        derived[roles.flag_total] = sum_present(flags).cast("int")
+    if flags := [name for name in columns if name.startswith(roles.flag_prefix)]:
+        derived[roles.flag_total] = sum_present(as_doubles(flags)).cast("int")
     return derived

@@ -129,7 +129,7 @@ def fill_by_fold(folded: DataFrame, medians: dict[int, dict]) -> DataFrame:
 
     def filled(name: str) -> Column:
         by_fold = constant([of_fold[name] for of_fold in medians.values()], "array<double>")
-        return F.coalesce(measured(named(name)), F.element_at(by_fold, F.col("fold")))
+        return F.coalesce(measured(named(name)), F.get(by_fold, F.col("fold") - 1))
 
     return folded.withColumns({name: filled(name) for name in medians[1]})
 

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.text import ngrams, tokens
+from tierwise.functions.text import ngrams, run_lengths, tokens
 from tierwise.operators.folds import count_outside_folds, outside_columns
 from tierwise.session import materialize
 
@@ -33,23 +33,28 @@ def with_terms(rows: DataFrame, text: str, max_words: int = TextSettings.max_wor
     return tokenized.withColumn("_terms", ngrams(F.col("_terms"), max_words))
 
 
-def term_occurrences(rows: DataFrame, text: str, *keep: str) -> DataFrame:
+def term_occurrences(rows: DataFrame, text: str) -> DataFrame:
     """One row for every occurrence of a word or word pair, in ``term``."""
     # A plain explode would make Spark split every text once more, to filter out the empty ones.
-    return with_terms(rows, text).select(*keep, F.explode_outer("_terms").alias("term")).where(F.isnotnull("term"))
+    return with_terms(rows, text).select(F.explode_outer("_terms").alias("term")).where(F.isnotnull("term"))
 
 
-def term_counts(rows: DataFrame, row_id: str, text: str) -> DataFrame:
-    """One row per text and distinct ``term``, with its ``n_words`` and ``term_count``."""
-    counts = term_occurrences(rows, text, row_id).groupBy(row_id, "term").agg(F.count("*").alias("term_count"))
-    n_words = F.when(F.col("term").contains(" "), 2).otherwise(1)
-    return counts.select(row_id, "term", n_words.alias("n_words"), "term_count")
+def term_counts(rows: DataFrame, text: str, keep: Sequence[str], max_words: int = TextSettings.max_words) -> DataFrame:
+    """One row per text and distinct ``term``, with its ``term_count``. They are counted inside the row."""
+    return (
+        with_terms(rows, text, max_words)
+        .withColumn("_terms", F.sort_array("_terms"))
+        .withColumn("_counts", run_lengths(F.col("_terms")))
+        .select(*keep, F.inline_outer("_counts"))
+        .where(F.isnotnull("term"))
+        .withColumn("term_count", F.col("term_count").cast("bigint"))
+    )
 
 
 def _term_statistics(texts: DataFrame, text: str, weights: Sequence[str], max_words: int) -> DataFrame:
     """Each term's ``n_docs`` and ``n_occurrences``, as one struct for each weighting of the texts."""
     # A text's distinct terms, which count documents, are listed ahead of all its occurrences.
-    # That gives both figures without grouping by text and term, which would shuffle every word.
+    # That gives both figures without first counting within each text, which would sort its terms.
     listed = (
         with_terms(texts, text, max_words)
         .withColumn("_distinct", F.array_distinct("_terms"))
@@ -58,15 +63,14 @@ def _term_statistics(texts: DataFrame, text: str, weights: Sequence[str], max_wo
         .where(F.isnotnull("term"))
     )
     counts_document = F.col("place") < F.col("n_distinct")
-    return listed.groupBy("term").agg(
-        *(
-            F.struct(
-                F.sum(F.when(counts_document, F.col(weight))).alias("n_docs"),
-                F.sum(F.when(~counts_document, F.col(weight))).alias("n_occurrences"),
-            ).alias(weight)
-            for weight in weights
-        )
-    )
+
+    def figures(weight: str) -> Column:
+        return F.struct(
+            F.sum(F.when(counts_document, F.col(weight))).alias("n_docs"),
+            F.sum(F.when(~counts_document, F.col(weight))).alias("n_occurrences"),
+        ).alias(weight)
+
+    return listed.groupBy("term").agg(*map(figures, weights))
 
 
 def _choose_terms(statistics: DataFrame, texts: DataFrame, weight: str, settings: TextSettings) -> DataFrame:

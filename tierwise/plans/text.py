@@ -1,6 +1,7 @@
 """Terms, vocabularies and term weights of complaints and of long documents."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwise.models.tfidf import TermWeighter
 from tierwise.operators import sketches, terms
@@ -17,7 +18,9 @@ VOCABULARY_SIZES = (50, 150, 300, 500, 1000, 2000)
 def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and word pairs of every training complaint, counted."""
     inputs = Inputs(spark, data_dir)
-    return terms.term_counts(inputs.with_text(inputs.training), ID, TEXT)
+    counts = terms.term_counts(inputs.with_text(inputs.training), TEXT, keep=[ID])
+    n_words = F.when(F.col("term").contains(" "), 2).otherwise(1)
+    return counts.select(ID, "term", n_words.alias("n_words"), "term_count")
 
 
 def complaint_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 import tempfile
 import threading
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tierwise.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -28,6 +29,9 @@ def build_session(name: str = "tierwise", settings: dict[str, str] | None = None
     defaults = {
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Streams remember every visit's id, which must not have to fit on the executors' heaps.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Cross-validation repeats a few hundred generated classes in every fold.
         "spark.sql.codegen.cache.maxEntries": "2000",
         # Noting the Python line of every column makes wide projections several times slower to build.
@@ -47,8 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
         if folder is None:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-            folder = files.join(tempfile.gettempdir(), f"tierwise-{uuid.uuid4().hex}")
-            files.make_temporary_folder(spark, folder)
+            folder = files.TemporaryFolder(spark, tempfile.gettempdir(), "tierwise").path
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder
@@ -56,9 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder. It is removed when the application ends."""
-    folder = files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -67,12 +68,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _through_parquet(frame: DataFrame, folder: str) -> DataFrame:
+    path = files.join(folder, "rows")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize_columns(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: readers can skip columns, and Spark knows the size."""
-    spark = frame.sparkSession
-    path = files.join(scratch_folder(spark, "table"), "rows")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _through_parquet(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize_columns`, but for one block only, so that a long stream leaves nothing behind."""
+    with files.TemporaryFolder(frame.sparkSession, shared_folder(frame.sparkSession), "batch") as folder:
+        yield _through_parquet(frame, folder)
 
 
 def spread(table: DataFrame, row_id: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,13 +43,24 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away with the application. It must not exist yet."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a unique name inside ``parent``.
+
+    It goes away with the application or, if used in a ``with`` statement, at the end of the block.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = join(parent, f"{purpose}-{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -73,7 +85,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small JSON document."""
-    write_text(spark, path, json.dumps(value, indent=1))
+    write_text(spark, path, json.dumps(value, indent=1, default=str))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

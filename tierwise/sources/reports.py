@@ -4,6 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, Row
 
+from tierwise.functions.columns import named, quoted
+from tierwise.functions.numbers import finite
 from tierwise.sources import files
 
 log = logging.getLogger(__name__)
@@ -13,7 +15,8 @@ MAX_REPORT_ROWS = 1_000
 
 def report(table: DataFrame, output_dir: str, name: str) -> list[Row]:
     """Log a table of a few rows, save it as ``output_dir/reports/<name>.json``, and return its rows."""
-    rows = table.orderBy(*range(1, len(table.columns) + 1)).take(MAX_REPORT_ROWS + 1)
+    as_json = table.withColumns({name: finite(named(name)) for name, kind in table.dtypes if kind == "double"})
+    rows = as_json.orderBy(*map(quoted, table.columns)).take(MAX_REPORT_ROWS + 1)
     if len(rows) > MAX_REPORT_ROWS:
         raise ValueError(f"{name} has too many rows for a report; write it as a table.")
     records = [row.asDict() for row in rows]

@@ -86,11 +86,17 @@ class VersionedTable:
         return max(self._snapshots.versions() + self._changes.versions(), default=-1) + 1
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot, as a list of one or none, and the change sets after it."""
-        limit = float("inf") if before is None else before
-        snapshot = [version for version in self._snapshots.versions() if version < limit][-1:]
-        start = max(snapshot, default=-1)
-        return snapshot, [version for version in self._changes.versions() if start < version < limit]
+        """The last snapshot, as a list of one or none, and the change sets after it.
+
+        Looking backwards costs the same however many versions a long stream has left.
+        """
+        change_sets = []
+        for version in reversed(range(self.next_version() if before is None else before)):
+            if self._snapshots.has(version):
+                return [version], change_sets
+            if self._changes.has(version):
+                change_sets.append(version)
+        return [], change_sets
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the table had before a version."""

@@ -9,11 +9,11 @@ from tierwise.operators.joins import touched
 from tierwise.operators.labels import badly_labelled
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, LABEL, TEXT
-from tierwise.session import materialize_columns, side_by_side
+from tierwise.session import materialized, side_by_side
 from tierwise.sources import files, schemas
 from tierwise.sources.tables import Tables
 from tierwise.sources.versioned import AppendedTable, VersionedTable
-from tierwise.streaming.runner import Schedule
+from tierwise.streaming.runner import Schedule, first_arrivals
 
 _DAY_COUNTS = "recorded_day date, tier int, n_complaints bigint"
 
@@ -39,8 +39,8 @@ def maintain_lookup(
 
     def count(visits: DataFrame, number: int) -> None:
         complaints = side_rows_of(visits, Tables(spark, input_dir).chief_complaints)
-        counts = materialize_columns(lookup.label_counts(with_text(visits, complaints)))
-        entries.upsert(number, merge.updated_entries(entries.read(before=number), counts))
+        with materialized(lookup.label_counts(with_text(visits, complaints))) as counts:
+            entries.upsert(number, merge.updated_entries(entries.read(before=number), counts))
 
     def update(visits: DataFrame, number: int) -> None:
         side_by_side(spark, lambda: count(visits, number), lambda: set_aside.append(number, badly_labelled(visits)))
@@ -63,19 +63,22 @@ def watch_daily_coverage(
     keys = ["recorded_day", "tier"]
     days = VersionedTable(spark, files.join(output_dir, "days"), _DAY_COUNTS, keys)
 
-    def update(batch: DataFrame, number: int) -> None:
-        complaints = materialize_columns(batch)
+    def changed_days(complaints: DataFrame, stored: DataFrame) -> DataFrame:
         unlabelled = complaints.join(touched(inputs.visits_train, complaints, ID), ID, "left_anti")
         per_text = unlabelled.groupBy("recorded_day", TEXT).agg(F.count("*").alias("n_complaints"))
         arrived = lookup.route_groups(per_text, touched(entries, per_text, TEXT)).select(*keys, "n_complaints")
-        known = touched(days.read(before=number), complaints.select("recorded_day").distinct(), "recorded_day")
-        days.upsert(number, known.unionByName(arrived).groupBy(*keys).agg(F.sum("n_complaints").alias("n_complaints")))
+        known = touched(stored, complaints.select("recorded_day").distinct(), "recorded_day")
+        return known.unionByName(arrived).groupBy(*keys).agg(F.sum("n_complaints").alias("n_complaints"))
+
+    def update(batch: DataFrame, number: int) -> None:
+        with materialized(batch) as complaints:
+            days.upsert(number, changed_days(complaints, days.read(before=number)))
 
     dated = (
         schedule.arrivals(spark, complaints_dir, schemas.COMPLAINTS)
         .where(F.isnotnull("recorded_at"))
         .select(ID, TEXT, F.col("recorded_at").cast("date").alias("recorded_day"))
     )
-    schedule.run(dated.dropDuplicates([ID]), update, output_dir)
+    schedule.run(first_arrivals(dated, ID), update, output_dir)
     day_total = F.sum("n_complaints").over(Window.partitionBy("recorded_day"))
     return days.read().withColumn("day_share", F.col("n_complaints") / day_total)

@@ -5,9 +5,11 @@ batch's effect under that number, at most once, which makes it exactly-once from
 No job sets a watermark: no row is ever too late to count.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -15,6 +17,20 @@ from pyspark.sql.types import StructType
 from tierwise.sources import files
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row of each key, however often and however late its copies arrive.
+
+    Spark's streaming deduplication sends every copy to the key's task. Copies that lie close
+    together are therefore dropped before the shuffle, so that a flood of them overloads no task.
+    """
+
+    def drop_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(pc.index_in(chunk[key].unique(), chunk[key]))
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
+
+
 @dataclass(frozen=True)
 class Schedule:
     """How a stream runs.

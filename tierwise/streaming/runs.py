@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierwise.operators import runs
 from tierwise.operators.joins import touched
-from tierwise.session import materialize, materialize_columns, small_table
+from tierwise.session import materialized, small_table
 from tierwise.sources import files, lines, schemas
 from tierwise.sources.run_log import parse_log
 from tierwise.sources.versioned import AppendedTable, VersionedTable
@@ -32,15 +32,23 @@ def track_experiments(
     )
 
     def update(batch: DataFrame, number: int) -> None:
-        arrived = materialize_columns(runs.merge_tallies(batch))
-        known = touched(tallies.read(before=number), arrived, *runs.BY_EXPERIMENT)
-        tallies.upsert(number, runs.merge_tallies(known.unionByName(arrived)))
+        with materialized(runs.merge_tallies(batch)) as arrived:
+            known = touched(tallies.read(before=number), arrived, *runs.BY_EXPERIMENT)
+            tallies.upsert(number, runs.merge_tallies(known.unionByName(arrived)))
 
     records = schedule.arrivals(spark, runs_dir, schemas.EXPERIMENT_RUNS)
     schedule.run(runs.as_tallies(runs.cv_runs(records)), update, output_dir)
     return runs.headline(tallies.read()).drop("latest_at")
 
 
+def _line_tallies(parsed: lines.ParsedLines) -> DataFrame:
+    outcomes = parsed.frame.select(
+        F.isnull("reason").cast("bigint").alias("n_records"), F.isnotnull("reason").cast("bigint").alias("n_rejected")
+    )
+    logged = runs.cv_runs(parsed.accepted.withColumnRenamed("line_id", "run_id"))
+    return outcomes.unionByName(runs.as_tallies(logged, group_by=()), allowMissingColumns=True)
+
+
 def track_run_log(spark: SparkSession, log_path: str, output_dir: str, schedule: Schedule = Schedule()) -> DataFrame:
     """Follow a growing raw log and keep the tracker's one row of figures current.
 
@@ -54,15 +62,11 @@ def track_run_log(spark: SparkSession, log_path: str, output_dir: str, schedule:
     def update(batch: DataFrame, number: int) -> None:
         if not is_numbered:
             batch = lines.number_lines(batch, first_id=number * _LINE_IDS_PER_BATCH + 1)
-        parsed = lines.ParsedLines(materialize(parse_log(batch).frame))
-        quarantine.append(number, parsed.rejected)
-        outcomes = parsed.frame.select(
-            F.isnull("reason").cast("bigint").alias("n_records"),
-            F.isnotnull("reason").cast("bigint").alias("n_rejected"),
-        )
-        arrived = runs.as_tallies(runs.cv_runs(parsed.accepted.withColumnRenamed("line_id", "run_id")), group_by=())
-        tallies = figures.read(before=number).unionByName(outcomes.unionByName(arrived, allowMissingColumns=True))
-        figures.replace(number, runs.merge_tallies(tallies, group_by=()))
+        with materialized(parse_log(batch).frame) as stored:
+            parsed = lines.ParsedLines(stored)
+            quarantine.append(number, parsed.rejected)
+            tallies = figures.read(before=number).unionByName(_line_tallies(parsed))
+            figures.replace(number, runs.merge_tallies(tallies, group_by=()))
 
     if is_numbered:
         stream = schedule.arrivals(spark, log_path, schemas.LINES)

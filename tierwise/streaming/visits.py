@@ -8,12 +8,12 @@ from tierwise.operators.checks import check_predictions
 from tierwise.operators.enrich import enrich, side_rows_of
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, TEXT
-from tierwise.session import materialize
+from tierwise.session import materialized
 from tierwise.sources import files, schemas
 from tierwise.sources.tables import Tables
 from tierwise.sources.versioned import AppendedTable
 from tierwise.streaming.lookup import fixed_lookup
-from tierwise.streaming.runner import Schedule
+from tierwise.streaming.runner import Schedule, first_arrivals
 
 _ROUTED = f"{ID} string, recorded_at timestamp_ntz, tier int, lookup_acuity int"
 _PREDICTED = f"{ID} string, tier int, lookup_acuity int, prediction int"
@@ -35,14 +35,14 @@ def route_arrivals(
     router = RouterModel(fixed_lookup(Inputs(spark, input_dir), output_dir))
     routed = AppendedTable(spark, files.join(output_dir, "routed_visits"), _ROUTED)
 
-    def route(pairs: DataFrame, number: int) -> None:
+    def route(batch: DataFrame, number: int) -> None:
         # Stored first: the join's state advances only if the batch is read, even one already written.
-        pairs = materialize(pairs)
-        routed.append(number, router.transform(pairs).withColumnRenamed("lookup_label", "lookup_acuity"))
+        with materialized(batch) as pairs:
+            routed.append(number, router.transform(pairs).withColumnRenamed("lookup_label", "lookup_acuity"))
 
     visits = schedule.arrivals(spark, visits_dir, schemas.NEW_VISITS).select(ID)
     complaints = schedule.arrivals(spark, complaints_dir, schemas.COMPLAINTS).select(ID, TEXT, "recorded_at")
-    schedule.run(visits.join(complaints.dropDuplicates([ID]), ID), route, output_dir)
+    schedule.run(visits.join(first_arrivals(complaints, ID), ID), route, output_dir)
     return routed.read()
 
 
@@ -65,9 +65,9 @@ def predict_arrivals(
     def score(visits: DataFrame, number: int) -> None:
         tables = Tables(spark, input_dir)
         sides = [side_rows_of(visits, side) for side in (tables.chief_complaints, tables.patient_history)]
-        scored = materialize(predictor.transform(enrich(visits, *sides)))
-        check_predictions(scored, strict=True)
-        predictions.append(number, scored.withColumnRenamed("lookup_label", "lookup_acuity"))
+        with materialized(predictor.transform(enrich(visits, *sides))) as scored:
+            check_predictions(scored, strict=True)
+            predictions.append(number, scored.withColumnRenamed("lookup_label", "lookup_acuity"))
 
     schedule.run(schedule.arrivals(spark, visits_dir, schemas.NEW_VISITS), score, output_dir)
     return predictions.read()
