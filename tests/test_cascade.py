@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tierwise.jobs.predictor import describe_predictor, load_predictor, save_predictor
-from tierwise.models.cascade import CascadeClassifier
+from tierwise.models.cascade import CascadeClassifier, CascadeModel
 from tierwise.models.general import GeneralClassifier
+from tierwise.models.lookup import Router
 from tierwise.models.settings import STANDARD
 from tierwise.models.specialist import SpecialistClassifier
 from tierwise.models.validation import fits_at_once
+from tierwise.operators.checks import CheckFailed
 from tierwise.roles import ID, LABEL, TEXT
 from tierwise.session import materialize
 
@@ -68,7 +70,7 @@ def test_the_specialist_answers_2_if_it_never_saw_a_critical_visit(table, labels
 
 
 def test_trees_can_split_on_single_term_weights(training):
-    model = GeneralClassifier(replace(SETTINGS, score_text=False)).fit(training)
+    model = GeneralClassifier(replace(SETTINGS, text_scorer=None)).fit(training)
     assert model.inputs.names == model.inputs.features.feature_names
     valid = training.where(F.col(LABEL) > 0)
     assert model.transform(valid).where(F.col("prediction") != F.col(LABEL)).isEmpty()
@@ -79,8 +81,11 @@ def test_the_general_model_needs_a_valid_label(table):
         GeneralClassifier().fit(visits(table, [("cut", 1, 0)]))
 
 
-def test_an_unfinished_save_is_not_loaded(spark, tmp_path):
-    (tmp_path / "0000000000").mkdir()
+def test_a_save_that_predicts_differently_is_never_loaded(spark, training, tmp_path, monkeypatch):
+    fresh, damaged = (CascadeModel(Router().fit(rows), {}) for rows in (training, training.where(F.col(LABEL) != 3)))
+    monkeypatch.setattr(fresh, "save", damaged.save)
+    with pytest.raises(CheckFailed, match="differently"):
+        save_predictor(spark, fresh, str(tmp_path), verify_on=training)
     with pytest.raises(FileNotFoundError, match="no saved predictor"):
         load_predictor(spark, str(tmp_path))
 

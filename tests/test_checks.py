@@ -31,7 +31,8 @@ def test_predictions_must_be_resolved_and_in_range(table):
 
 def test_differing_ids_do_not_fail_the_template_check(table):
     template = table(SCHEMA, [("0", 3), ("stale", 3)])
-    assert checks.check_against_template(labelled(table, 1, 2), template, strict=True).first() == (True, 2, 2, 1, 1, True)
+    findings = checks.check_against_template(labelled(table, 1, 2), template, strict=True)
+    assert findings.first() == (True, 2, 2, 1, 1, True)
 
 
 def test_column_order_and_row_count_fail_the_template_check(table):

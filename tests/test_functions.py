@@ -125,7 +125,8 @@ def test_a_line_must_be_exactly_one_json_object(expect):
 def test_a_wrongly_typed_json_value_is_null(apply, read, accepted):
     values = list(dict.fromkeys([*accepted, "1", '"1"', "[]", "true", "null", "{}", '[1, "2"]', "[[1]]", "[true]"]))
     lines = [f'{{"a": {value}}}' for value in values]
-    assert apply(lambda line: read(json_fields.parse_object(line, ["a"])["a"]), lines) == list(map(accepted.get, values))
+    found = apply(lambda line: read(json_fields.parse_object(line, ["a"])["a"]), lines)
+    assert found == [accepted.get(value) for value in values]
 
 
 def test_vector_entries_are_read_and_changed_in_place(spark):

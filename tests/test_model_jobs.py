@@ -17,6 +17,8 @@ from tierwise.roles import ID, LABEL, TEXT
 from tierwise.sources import schemas
 from tierwise.sources.run_log import read_clean_log
 
+pytestmark = pytest.mark.slow
+
 SMALL_TREES = STANDARD.with_general(max_rounds=2, max_depth=3).with_specialist(max_rounds=2)
 
 

@@ -10,7 +10,8 @@ from tierwise.roles import ID, LABEL
 
 def test_the_lowest_class_wins_a_tie(table):
     rows = table(f"{LABEL} int", [(4,), (4,), (2,), (2,), (9,), (None,)])
-    assert rows_of(profile.class_distribution(rows, LABEL)) == [(2, 2, 0.4, True), (4, 2, 0.4, False), (9, 1, 0.2, False)]
+    classes = profile.class_distribution(rows, LABEL)
+    assert rows_of(classes) == [(2, 2, 0.4, True), (4, 2, 0.4, False), (9, 1, 0.2, False)]
 
 
 def test_only_null_and_nan_are_missing(table):

@@ -75,7 +75,8 @@ def test_dashboard_of_a_single_log_file(spark, tmp_path):
         return rows_of(spark.read.parquet(str(tmp_path / name)), *columns)
 
     assert rows_of(numbered, "run_num", "line_id", "is_best") == [(1, 1, False), (2, 5, True), (3, 2, False)]
-    assert written("headline", "n_runs", "best_score", "latest_score", "latest_delta_label") == [(3, 0.9, 0.7, "-0.2000")]
+    assert written("headline", "n_runs", "best_score", "latest_score") == [(3, 0.9, 0.7)]
+    assert written("headline", "latest_delta_label") == [("-0.2000",)]
     assert written("latest_folds", "fold_label", "fold_score") == [("Fold 1", 0.6), ("Fold 2", 0.8)]
     assert written("quarantine/run_log") == [(4, "log.jsonl", lines[3], "not a JSON object")]
 

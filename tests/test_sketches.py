@@ -61,7 +61,7 @@ def test_the_empty_text_is_a_text_and_null_is_none(table):
 
 
 def test_approximate_vital_medians(spark, odd_dir):
-    statement = "SELECT column_name, list(v) FILTER (v NOT NULL) FROM numbers WHERE split = 'train' AND is_vital GROUP BY 1"
+    statement = "SELECT column_name, list(v) FROM numbers WHERE split = 'train' AND is_vital AND v NOT NULL GROUP BY 1"
     values = dict(exact(statement, odd_dir))
     estimates = features.approx_vital_medians(spark, odd_dir).collect()
     assert len(estimates) == len(values) == 12

@@ -115,7 +115,8 @@ def test_late_and_repeated_complaints_count_once_on_their_own_day(spark, table,
     deliver(("a", "cut", SKIPPED_TIME), ("d", None, SKIPPED_TIME))
     crash(job, after_storing=True)
     deliver(("d", None, SKIPPED_TIME))
-    assert rows_of(job()) == [(date(2025, 3, 9), 1, 1, 0.5), (date(2025, 3, 9), 3, 1, 0.5), (date(2025, 12, 31), 2, 1, 1)]
+    early, last = date(2025, 3, 9), date(2025, 12, 31)
+    assert rows_of(job()) == [(early, 1, 1, 0.5), (early, 3, 1, 0.5), (last, 2, 1, 1)]
 
 
 def test_either_side_of_a_pair_may_wait_across_a_restart(spark, table, input_dir, tmp_path, crash):
@@ -125,7 +126,8 @@ def test_either_side_of_a_pair_may_wait_across_a_restart(spark, table, input_dir
         arrive(table(schemas.COMPLAINTS, rows * 2), tmp_path / "complaints")
 
     def job():
-        return visits.route_arrivals(spark, input_dir, *(str(tmp_path / name) for name in ("visits", "complaints", "out")))
+        folders = [str(tmp_path / name) for name in ("visits", "complaints", "out")]
+        return visits.route_arrivals(spark, input_dir, *folders)
 
     deliver("abx", {"a": "cut", "c": None, "y": "cut"})
     assert rows_of(job(), ID, "tier", "lookup_acuity") == [("a", 1, 4)]
@@ -134,6 +136,7 @@ def test_either_side_of_a_pair_may_wait_across_a_restart(spark, table, input_dir
     assert rows_of(job(), ID, "tier", "lookup_acuity") == [("a", 1, 4), ("b", 2, None), ("c", 3, None)]
 
 
+@pytest.mark.slow
 def test_streamed_predictions_equal_those_of_one_batch(spark, odd_dir, tmp_path, crash):
     model_dir, inputs = str(tmp_path / "model"), Inputs(spark, odd_dir)
     train_predictor(spark, odd_dir, model_dir, STANDARD.with_general(max_rounds=1).with_specialist(max_rounds=1))

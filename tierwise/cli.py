@@ -70,7 +70,9 @@ def _add_model_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _model_settings(options: argparse.Namespace) -> ModelSettings:
-    settings = replace(PRESETS[options.preset], score_text=not options.direct_terms)
+    settings = PRESETS[options.preset]
+    if options.direct_terms:
+        settings = replace(settings, text_scorer=None)
     if options.rounds is not None:
         settings = settings.with_general(max_rounds=options.rounds)
     if options.specialist_rounds is not None:

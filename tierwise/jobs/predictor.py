@@ -1,23 +1,40 @@
 """Fit the three tiers once and save them; score later batches without the training data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions.columns import sum_or_zero
 from tierwise.jobs.submission import publish
 from tierwise.models.cascade import CascadeClassifier, CascadeModel
 from tierwise.models.settings import STANDARD, ModelSettings
+from tierwise.operators.checks import CheckFailed
 from tierwise.operators.lookup import LOOKUP_TIER, SPECIALIST_TIER, count_columns
 from tierwise.plans.inputs import Inputs
-from tierwise.session import scratch_folder, small_table
+from tierwise.session import concurrently, scratch_folder, small_table
 from tierwise.sources.versioned import NumberedFolders
 
 
-def save_predictor(spark: SparkSession, model: CascadeModel, model_dir: str) -> None:
-    """Save a predictor as the next version in ``model_dir``, so that running readers keep theirs."""
+def _predict_alike(first: CascadeModel, second: CascadeModel, visits: DataFrame) -> bool:
+    """Whether two predictors give every visit the same answer. Only checksums are compared, so nothing is joined."""
+
+    def checksum(model: CascadeModel) -> Row:
+        return model.transform(visits).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+
+    return len(set(concurrently(visits.sparkSession, checksum, [first, second]))) == 1
+
+
+def save_predictor(
+    spark: SparkSession, model: CascadeModel, model_dir: str, verify_on: DataFrame | None = None
+) -> None:
+    """Save a predictor as the next version in ``model_dir``, so that running readers keep theirs.
+
+    With ``verify_on``, the version counts only if it predicts those visits the same once it is loaded again.
+    """
     folders = NumberedFolders(spark, model_dir)
     version = max(folders.versions(), default=-1) + 1
     model.save(spark, folders.path(version))
+    if verify_on is not None and not _predict_alike(model, CascadeModel.load(spark, folders.path(version)), verify_on):
+        raise CheckFailed(f"The predictor saved in {folders.path(version)} predicts differently from the fitted one.")
     folders.finish(version)
 
 
@@ -47,19 +64,25 @@ def describe_predictor(spark: SparkSession, model: CascadeModel) -> DataFrame:
     )
 
 
-def train_predictor(spark: SparkSession, input_dir: str, model_dir: str, settings: ModelSettings = STANDARD) -> None:
+def train_predictor(
+    spark: SparkSession, input_dir: str, model_dir: str, settings: ModelSettings = STANDARD, verify: bool = False
+) -> CascadeModel:
     """Fit all three tiers on the training visits and save them."""
     training = Inputs(spark, input_dir).stored_training(model_dir)
-    save_predictor(spark, CascadeClassifier(settings).fit(training), model_dir)
+    model = CascadeClassifier(settings).fit(training)
+    save_predictor(spark, model, model_dir, verify_on=training if verify else None)
+    return model
 
 
 def fit_predictor(
     spark: SparkSession, input_dir: str, model_dir: str | None = None, settings: ModelSettings = STANDARD
 ) -> DataFrame:
-    """Fit and save lookup, specialist and general model, and describe the state as it loads again."""
+    """Fit and save lookup, specialist and general model, and verify that they load again unchanged.
+
+    Returns the specialist's medians and the sizes of the lookup and of the specialist's cohort.
+    """
     model_dir = model_dir or scratch_folder(spark, "predictor")
-    train_predictor(spark, input_dir, model_dir, settings)
-    return describe_predictor(spark, load_predictor(spark, model_dir))
+    return describe_predictor(spark, train_predictor(spark, input_dir, model_dir, settings, verify=True))
 
 
 def predict_with_saved(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.functions.columns import sum_or_zero
 from tierwise.models.cascade import CascadeClassifier
 from tierwise.models.features import FeatureBuilder
 from tierwise.models.general import GeneralClassifier
@@ -43,7 +44,7 @@ def write_error_tables(predictions: DataFrame, output_dir: str) -> int:
         lambda: write_table(evaluation.confusion_pairs(predictions), output_dir, "confusion_pairs"),
         lambda: write_table(evaluation.errors_by_text(predictions).orderBy("error_rank"), output_dir, "errors_by_text"),
     )
-    (total,) = report(pairs.selectExpr("coalesce(sum(n_errors), 0) AS n_errors"), output_dir, "total_errors")
+    (total,) = report(pairs.agg(sum_or_zero("n_errors").alias("n_errors")), output_dir, "total_errors")
     return total.n_errors
 
 

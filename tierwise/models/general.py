@@ -3,7 +3,7 @@
 MLlib's trees store every row densely and can test only a handful of terms each, which makes 2,000
 sparse term weights both slow and weak as direct inputs. By default a multinomial regression
 therefore condenses the term weights into one score per class, and the trees weigh those scores
-against the other features. ``ModelSettings.score_text`` turns that step off.
+against the other features. ``ModelSettings.text_scorer`` can turn that step off.
 """
 
 from collections.abc import Mapping
@@ -18,20 +18,19 @@ from pyspark.sql import functions as F
 from tierwise.functions.columns import evaluated_once
 from tierwise.models.boosting import INPUTS, BoostedTrees, TreeTrainer, store_for_training, tree_values
 from tierwise.models.features import FeatureBuilder, FeatureModel
-from tierwise.models.settings import STANDARD, ModelSettings
+from tierwise.models.settings import STANDARD, ModelSettings, ScorerSettings
 from tierwise.models.tfidf import WEIGHTS
 from tierwise.operators.labels import balanced_weight, class_index, class_sizes, training_rows
 from tierwise.roles import VISIT_ROLES, Roles
 from tierwise.session import materialize, side_by_side
 from tierwise.sources import files
 
-# The regression's passes over the data, and its L2 penalty relative to the loss of a single row.
-_TEXT_ITERATIONS = 30
-_TEXT_PENALTY = 0.1
 _TEXT_SCORES = "_text_scores"
 
 
-def fit_text_scorer(rows: DataFrame, features: FeatureModel, sizes: Mapping[int, int]) -> LogisticRegressionModel:
+def fit_text_scorer(
+    rows: DataFrame, features: FeatureModel, sizes: Mapping[int, int], settings: ScorerSettings
+) -> LogisticRegressionModel:
     """Learn each class's probability from the term weights, with equal total weight for every class.
 
     Rows with the same text and label enter once, weighted by their number, which changes no result.
@@ -51,8 +50,8 @@ def fit_text_scorer(rows: DataFrame, features: FeatureModel, sizes: Mapping[int,
         rawPredictionCol="",
         family="multinomial",
         standardization=False,
-        regParam=_TEXT_PENALTY / sum(sizes.values()),
-        maxIter=_TEXT_ITERATIONS,
+        regParam=settings.penalty / sum(sizes.values()),
+        maxIter=settings.max_iterations,
     )
     return regression.fit(materialize(examples))
 
@@ -154,8 +153,8 @@ class GeneralClassifier(Estimator):
 
         features = self.features or FeatureBuilder(settings.text, roles).fit(rows)
         inputs = TreeInputs(features, settings.feature_group)
-        if settings.score_text and inputs.term_names and len(sizes) > 1:
-            inputs = TreeInputs(features, settings.feature_group, fit_text_scorer(rows, features, sizes))
+        if settings.text_scorer and inputs.term_names and len(sizes) > 1:
+            inputs = TreeInputs(features, inputs.group, fit_text_scorer(rows, features, sizes, settings.text_scorer))
 
         weight = balanced_weight(F.col(roles.label), sizes)
         examples = inputs.transform(rows).select(roles.id, roles.label, INPUTS, weight.alias("weight"))

@@ -8,6 +8,15 @@ from tierwise.operators.terms import TextSettings
 FEATURE_GROUPS = ("all", "text_only", "no_text")
 
 
+@dataclass(frozen=True)
+class ScorerSettings:
+    """How the regression that turns term weights into one score per class is fitted."""
+
+    max_iterations: int = 50
+    # The L2 penalty, relative to the loss of a single row.
+    penalty: float = 0.1
+
+
 @dataclass(frozen=True)
 class ModelSettings:
     """Features and trees of the general model, and the trees of the specialist."""
@@ -16,8 +25,8 @@ class ModelSettings:
     general: TreeSettings = TreeSettings(max_rounds=10, max_depth=6, feature_fraction=0.8)
     specialist: TreeSettings = TreeSettings(max_rounds=20, max_depth=4)
     feature_group: str = "all"
-    # Whether term weights reach the trees as one score per class, or as one input per term.
-    score_text: bool = True
+    # With None, every term weight is an input of the trees.
+    text_scorer: ScorerSettings | None = ScorerSettings()
 
     def __post_init__(self):
         if self.feature_group not in FEATURE_GROUPS:

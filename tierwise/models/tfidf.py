@@ -86,7 +86,7 @@ class TermWeighterModel(Model):
         copies, captured = F.col("count"), F.col("captured")
         per_text = (
             self._count(dataset.groupBy(self.text).count())
-            .select(copies, F.size("_terms").alias("n_occurrences"), stored_entries(F.col("_counts")).alias("known"))
+            .select(copies, F.size("_terms").alias("total"), stored_entries(F.col("_counts")).alias("known"))
             .withColumn("max_terms", F.explode(F.lit(list(sizes))))
             .select("max_terms", copies, "n_occurrences", list_sum(kept["value"]).alias("captured"))
         )
@@ -98,7 +98,7 @@ class TermWeighterModel(Model):
                 F.least("max_terms", F.lit(len(self.terms))).alias("n_terms"),
                 sum_or_zero(F.when(captured > 0, copies)).alias("n_covered_visits"),
                 sum_or_zero(F.when(captured == 0, copies)).alias("n_empty_visits"),
-                F.try_divide(F.sum(copies * captured), F.sum(copies * F.col("n_occurrences"))).alias("occurrence_share"),
+                F.try_divide(F.sum(copies * captured), F.sum(copies * F.col("total"))).alias("occurrence_share"),
             )
         )
 

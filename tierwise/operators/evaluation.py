@@ -52,9 +52,10 @@ def fold_scores(predictions: DataFrame, weight: str | None = None, roles: Roles
 
 def errors_by_text(predictions: DataFrame, weight: str | None = None, roles: Roles = VISIT_ROLES) -> DataFrame:
     """Every non-null text with an error, ranked from 1 by ``n_errors`` and then by text."""
+    n_errors = _count(weight, _is_error(roles) & F.isnotnull(roles.text))
     counts = (
         predictions.groupBy(roles.text)
-        .agg(_count(weight, _is_error(roles) & F.isnotnull(roles.text)).alias("n_errors"), _count(weight).alias("n_rows"))
+        .agg(n_errors.alias("n_errors"), _count(weight).alias("n_rows"))
         .where(F.col("n_errors") > 0)
     )
     return with_running(counts, {"error_rank": row_number()}, [F.desc("n_errors"), roles.text])

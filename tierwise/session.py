@@ -87,12 +87,13 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(table: DataFrame, row_id: str) -> DataFrame:
-    """Give every core a share of a table that lies in few files, ahead of costly work on each row.
+    """Give every core a share of a small table that lies in few files, ahead of costly work on each row.
 
-    A table with a file for every core, as any large one has, is not shuffled.
+    Such a table may be a single row group, which only one task can read. A larger one is not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, row_id) if len(table.inputFiles()) < cores else table
+    is_small = table.rdd.getNumPartitions() <= 2 * cores and len(table.inputFiles()) < cores
+    return table.repartition(cores, row_id) if is_small else table
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
