@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -20,8 +21,7 @@ def examples(table, rows):
 
 
 def trainer(table, rows) -> TreeTrainer:
-    stored = boosting.store_for_training(examples(table, rows), len(rows), "id")
-    return TreeTrainer(stored, "id", "label", sorted({row[0] for row in rows}))
+    return TreeTrainer(examples(table, rows), "id", "label", Counter(row[0] for row in rows))
 
 
 def noisy_rows(seed: int) -> list[tuple]:

@@ -6,6 +6,7 @@ from tests.comparison import rows_of
 from tests.samples import delivery, visit_line, write_tables
 from tierwise.jobs import deliveries, ingest
 from tierwise.operators import lookup, merge
+from tierwise.plans.routing import lookup_table
 from tierwise.roles import ID, LABEL, TEXT
 from tierwise.sources.versioned import VersionedTable
 
@@ -70,6 +71,13 @@ def test_the_same_complaints_a_second_time_change_nothing(spark, deliver, tmp_pa
     assert second == [(*row[:3], "kept") for row in first]
 
 
+def test_other_jobs_read_what_was_merged_into_their_input_folder(spark, deliver):
+    folder = deliver("input", {"b": 4, "e": 1}, {"c": "itch", "e": "burn"})
+    deliveries.upsert_training_visits(spark, folder, folder)
+    deliveries.upsert_complaints(spark, folder, folder)
+    assert rows_of(lookup_table(spark, folder)) == [("cough", 4, 2), ("itch", 5, 1)]
+
+
 def test_a_lookup_refresh_survives_a_stop_and_counts_a_delivery_once(spark, deliver, tmp_path, monkeypatch):
     folder, store = deliver("input", {"b": 4, "e": 1}, {"c": "itch", "e": "burn"}), tmp_path / "store"
 

@@ -84,7 +84,7 @@ def _model_settings(options: argparse.Namespace) -> ModelSettings:
 
 def _add_command(commands, name: str, function: Callable[..., DataFrame]) -> None:
     """Add a command whose positional arguments are the function's paths, with options for the rest."""
-    description = inspect.getdoc(function)
+    description = inspect.getdoc(function).replace("``", "")
     parser = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
     parser.set_defaults(function=function)
     for parameter in inspect.signature(function).parameters.values():
@@ -151,5 +151,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     if options.save:
         result.write.parquet(options.save)
         result = spark.read.schema(result.schema).parquet(options.save)
-    result.show(options.show, truncate=60)
+    result.orderBy(*result.columns[:2]).show(options.show, truncate=60)
     return 0

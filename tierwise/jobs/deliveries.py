@@ -2,6 +2,7 @@
 
 A table is copied from the input folder into the store the first time. After that, a delivery writes
 only the rows that it changes, as a new version; see :mod:`tierwise.sources.versioned`.
+If the input folder itself is the store, all other jobs read the merged tables from then on.
 """
 
 from pyspark.sql import DataFrame, SparkSession

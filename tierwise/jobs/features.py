@@ -43,7 +43,10 @@ def fit_features(
 def apply_features(
     spark: SparkSession, input_dir: str, state_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Write ``test_features`` using a saved ``feature_state``; without one, it is fitted first."""
+    """Write ``test_features`` using a saved ``feature_state``. Nothing is fitted on the test visits.
+
+    If no state is given, one is first fitted on the training visits and saved.
+    """
     inputs, output_dir = Inputs(spark, input_dir), output_dir or scratch_folder(spark, "features")
     if state_dir is None:
         state_dir = files.join(output_dir, STATE)

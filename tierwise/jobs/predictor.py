@@ -88,7 +88,10 @@ def fit_predictor(
 def predict_with_saved(
     spark: SparkSession, input_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Score and export the test visits with a saved predictor; without one, it is trained first."""
+    """Score and export the test visits with the latest saved predictor, without the training data.
+
+    If no model folder is given, a predictor is first trained and saved.
+    """
     if model_dir is None:
         model_dir = scratch_folder(spark, "predictor")
         train_predictor(spark, input_dir, model_dir)

@@ -1,6 +1,7 @@
 """The whole study, from the input files to the export."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwise.jobs import validation
 from tierwise.jobs.predictor import save_predictor
@@ -41,7 +42,8 @@ def run_study(
         spark, lambda: run_profile(spark, input_dir, output_dir), analyse_errors, fit_and_export
     )
     scores = validation.score_and_log(out_of_fold, files.join(output_dir, "run_log"))
-    overall = scores.selectExpr("max(cv_score) AS score", "max(cv_std) AS std", "sum(n_valid - n_correct) AS errors")
+    n_errors = F.sum("n_valid") - F.sum("n_correct")
+    overall = scores.agg(F.max("cv_score").alias("score"), F.max("cv_std").alias("std"), n_errors.alias("errors"))
     summary = stack_sections(
         profile,
         as_section("fold_accuracy", scores, "fold", "accuracy"),

@@ -7,7 +7,7 @@ from tierwise.models.cascade import CascadeClassifier
 from tierwise.models.features import FeatureBuilder
 from tierwise.models.general import GeneralClassifier
 from tierwise.models.settings import STANDARD, ModelSettings
-from tierwise.models.validation import Fold, out_of_fold_predictions
+from tierwise.models.validation import Fold, for_each_fold, out_of_fold_predictions
 from tierwise.operators import baseline, evaluation
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, LABEL, TEXT
@@ -23,9 +23,11 @@ def predict_out_of_fold(folded: DataFrame, settings: ModelSettings = STANDARD) -
     The held-out rows only decide when boosting stops.
     """
     features = FeatureBuilder(settings.text).fit_outside_folds(folded)
-    return out_of_fold_predictions(
-        folded, lambda fold: GeneralClassifier(settings, validation=fold.held_out, features=features[fold.number])
-    )
+
+    def predict(fold: Fold) -> DataFrame:
+        return GeneralClassifier(settings, features=features[fold.number]).predict_held_out(fold.fitting, fold.held_out)
+
+    return for_each_fold(folded, predict)
 
 
 def score_and_log(

@@ -10,7 +10,7 @@ in, which gives the error after every round in one scan and lets a model answer
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -30,7 +30,7 @@ INPUTS = "inputs"
 
 # MLlib takes only finite numbers. A missing value becomes the lowest, so one split can set it apart.
 _LOWEST, _HIGHEST = -1e30, 1e30
-MIN_TASK_ROWS, MAX_TASK_ROWS = 25_000, 500_000
+MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 500_000
 
 
 @dataclass(frozen=True)
@@ -118,14 +118,10 @@ def tree_values(columns: Sequence[str]) -> Column:
     return F.transform(as_doubles(columns), lambda value: F.least(F.greatest(measured(value), lowest), highest))
 
 
-def store_for_training(rows: DataFrame, n_rows: int, row_id: str) -> DataFrame:
-    """Store rows evenly over tasks worth starting, in an order that follows from the ids alone.
-
-    Boosting runs a job per tree level, so both idle cores and tiny tasks cost hundreds of times.
-    """
-    busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
-    n_tasks = max(1, busy, math.ceil(n_rows / MAX_TASK_ROWS))
-    return materialize(rows.repartition(n_tasks, row_id).sortWithinPartitions(row_id))
+def _n_tasks(spark: SparkSession, n_rows: int) -> int:
+    """Boosting runs a job per tree level, so both idle cores and tiny tasks cost hundreds of times."""
+    worth_starting = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
+    return max(1, worth_starting, math.ceil(n_rows / MAX_TASK_ROWS))
 
 
 def _leaf_votes(booster: GBTClassificationModel) -> list[list[float]]:
@@ -205,14 +201,20 @@ class BoostedTrees(Model):
         return cls(state["classes"], concurrently(spark, GBTClassificationModel.load, paths), state["rounds"])
 
 
-@dataclass(frozen=True)
 class TreeTrainer:
-    """Grows boosted trees on stored ``rows`` of an id, ``inputs``, ``weight`` and a label among ``classes``."""
+    """Grows boosted trees on rows of an id, ``inputs``, ``weight`` and a label, given each class's size.
+
+    The rows are stored once, evenly spread and in an order that follows from the ids alone.
+    """
 
-    rows: DataFrame
-    row_id: str
-    label: str
-    classes: Sequence[int]
+    def __init__(self, rows: DataFrame, row_id: str, label: str, sizes: Mapping[int, int]):
+        n_tasks = _n_tasks(rows.sparkSession, sum(sizes.values()))
+        examples = rows.select(row_id, label, INPUTS, "weight")
+        self.rows = materialize(examples.repartition(n_tasks, row_id).sortWithinPartitions(row_id))
+        self.row_id = row_id
+        self.label = label
+        self.sizes = sizes
+        self.classes = sorted(sizes)
 
     def fit(self, settings: TreeSettings, validation: DataFrame | None = None) -> BoostedTrees:
         """Train for ``max_rounds`` rounds.
@@ -234,7 +236,7 @@ class TreeTrainer:
                 return BoostedTrees(self.classes, model.boosters, curve.best_round, curve)
 
     def _fit_rounds(self, settings: TreeSettings, n_rounds: int) -> BoostedTrees:
-        label = F.col(self.label)
+        spark, label = self.rows.sparkSession, F.col(self.label)
 
         def fit_booster(division: Division) -> GBTClassificationModel:
             booster = GBTClassifier(
@@ -251,9 +253,11 @@ class TreeTrainer:
                 maxBins=settings.max_bins,
                 seed=settings.seed,
             )
-            own_rows = self.rows.where(label.isin(*division.lower, *division.upper))
+            members = division.lower + division.upper
+            n_tasks = _n_tasks(spark, sum(self.sizes[member] for member in members))
+            own_rows = self.rows.where(label.isin(*members)).coalesce(n_tasks)
             fitted = booster.fit(own_rows.withColumn("_is_upper", label.isin(*division.upper).cast("double")))
             return fitted.setRawPredictionCol("").setProbabilityCol("")
 
-        boosters = concurrently(self.rows.sparkSession, fit_booster, divisions(self.classes))
+        boosters = concurrently(spark, fit_booster, divisions(self.classes))
         return BoostedTrees(self.classes, boosters, n_rounds)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions.columns import evaluated_once
-from tierwise.models.boosting import INPUTS, BoostedTrees, TreeTrainer, store_for_training, tree_values
+from tierwise.models.boosting import INPUTS, BoostedTrees, TreeTrainer, tree_values
 from tierwise.models.features import FeatureBuilder, FeatureModel
 from tierwise.models.settings import STANDARD, ModelSettings, ScorerSettings
 from tierwise.models.tfidf import WEIGHTS
@@ -156,12 +156,16 @@ class GeneralClassifier(Estimator):
         if settings.text_scorer and inputs.term_names and len(sizes) > 1:
             inputs = TreeInputs(features, inputs.group, fit_text_scorer(rows, features, sizes, settings.text_scorer))
 
-        weight = balanced_weight(F.col(roles.label), sizes)
-        examples = inputs.transform(rows).select(roles.id, roles.label, INPUTS, weight.alias("weight"))
-        stored = store_for_training(examples, sum(sizes.values()), roles.id)
-        return inputs, TreeTrainer(stored, roles.id, roles.label, list(sizes))
+        examples = inputs.transform(rows).withColumn("weight", balanced_weight(F.col(roles.label), sizes))
+        return inputs, TreeTrainer(examples, roles.id, roles.label, sizes)
 
     def _fit(self, dataset: DataFrame) -> GeneralModel:
         inputs, trainer = self.prepare(dataset)
         stop_on = None if self.validation is None else inputs.transform(training_rows(self.validation, self.roles))
         return GeneralModel(inputs, trainer.fit(self.settings.general, stop_on))
+
+    def predict_held_out(self, fitting: DataFrame, held_out: DataFrame) -> DataFrame:
+        """Fit with ``held_out`` as validation visits and predict them, computing their features only once."""
+        inputs, trainer = self.prepare(fitting)
+        examples = materialize(inputs.transform(held_out))
+        return trainer.fit(self.settings.general, training_rows(examples, self.roles)).transform(examples).drop(INPUTS)

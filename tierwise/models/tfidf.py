@@ -88,7 +88,7 @@ class TermWeighterModel(Model):
             self._count(dataset.groupBy(self.text).count())
             .select(copies, F.size("_terms").alias("total"), stored_entries(F.col("_counts")).alias("known"))
             .withColumn("max_terms", F.explode(F.lit(list(sizes))))
-            .select("max_terms", copies, "n_occurrences", list_sum(kept["value"]).alias("captured"))
+            .select("max_terms", copies, "total", list_sum(kept["value"]).alias("captured"))
         )
         every_size = small_table(dataset.sparkSession, [(size,) for size in sizes], "max_terms int")
         return (

@@ -30,16 +30,22 @@ def preview(rows: DataFrame, count: int = 3, roles: Roles = VISIT_ROLES) -> Data
 def class_distribution(rows: DataFrame, label: str) -> DataFrame:
     """Rows and share of each non-null class, with the largest class marked; the lowest on a tie."""
     counts = rows.where(F.isnotnull(label)).groupBy(label).agg(F.count("*").alias("n_rows"))
-    return counts.withColumns(
-        {
-            "share": F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy()),
-            "is_largest": F.row_number().over(Window.orderBy(F.desc("n_rows"), label)) == 1,
-        }
+    # Unchecked labels can take any number of values, so the classes do not meet in one window.
+    largest = F.min_by(label, F.struct(-F.col("n_rows"), label))
+    overall = counts.agg(F.struct(F.sum("n_rows").alias("total"), largest.alias("largest"))).scalar()
+    return counts.withColumn("overall", overall).select(
+        label,
+        "n_rows",
+        (F.col("n_rows") / F.col("overall.total")).alias("share"),
+        (F.col(label) == F.col("overall.largest")).alias("is_largest"),
     )
 
 
 def missing_rates(rows: DataFrame) -> DataFrame:
-    """Each column's number and share of null or NaN values, ranked from the emptiest. One scan."""
+    """Each column's number and share of null or NaN values, ranked from the emptiest.
+
+    One scan reduces the table to a row per column, and only those rows are ranked.
+    """
     counts = [F.count(present(field)).alias(field.name) for field in rows.schema]
     n_missing = F.col("_n_rows") - F.col("n_present")
     return (

@@ -24,9 +24,7 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def holdout_train_predict(spark: SparkSession, data_dir: str, settings: ModelSettings = STANDARD) -> DataFrame:
     """Fit features and model on one split, with early stopping, and predict the held-out visits."""
-    fitting, held_out = _split(spark, data_dir)
-    model = GeneralClassifier(settings, validation=held_out).fit(fitting)
-    return model.transform(held_out).select(ID, LABEL, "prediction")
+    return GeneralClassifier(settings).predict_held_out(*_split(spark, data_dir)).select(ID, LABEL, "prediction")
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str, settings: ModelSettings = STANDARD) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH points AS (SELECT * FROM numbers WHERE split = 'train' AND isfinite(v)),
 ranges AS (
-    SELECT triage_acuity, column_name, if(min(v) = max(v), 0.5, 0) AS margin, min(v) - margin AS lo, max(v) + margin AS hi
+    SELECT triage_acuity, column_name, if(min(v) = max(v), 0.5, 0) AS margin, min(v) - margin AS lo,
+           max(v) + margin AS hi
     FROM points GROUP BY 1, 2
 ),
 counts AS (

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT generate_subscripts(f, 1) AS field_number, unnest(f) AS x FROM sound_csv_lines WHERE kind = 'visit' AND len(f) = 41
+    SELECT generate_subscripts(f, 1) AS field_number, unnest(f) AS x
+    FROM sound_csv_lines WHERE kind = 'visit' AND len(f) = 41
 ),
 names AS (SELECT column_name, (row_number() OVER ())::INT AS field_number FROM (DESCRIBE visits_train))
 SELECT column_name, names.field_number, count(cells.field_number) - count(x) AS n_missing,

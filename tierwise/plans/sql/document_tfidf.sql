@@ -3,12 +3,14 @@ WITH words AS (
 ),
 counts AS (
     SELECT doc_id, term, count(*) AS n
-    FROM (SELECT doc_id, unnest(w || [pair[1] || ' ' || pair[2] FOR pair IN list_zip(w, w[2:], true)]) AS term FROM words)
+    FROM (SELECT doc_id, unnest(w || [pair[1] || ' ' || pair[2] FOR pair IN list_zip(w, w[2:], true)]) AS term
+          FROM words)
     GROUP BY ALL
 ),
 kept AS (
     SELECT *, (row_number() OVER (ORDER BY term) - 1)::INT AS term_index
-    FROM (SELECT term, count(*) AS n_docs FROM counts GROUP BY 1 HAVING n_docs >= 2 ORDER BY sum(n) DESC, term LIMIT 2000)
+    FROM (SELECT term, count(*) AS n_docs
+          FROM counts GROUP BY 1 HAVING n_docs >= 2 ORDER BY sum(n) DESC, term LIMIT 2000)
 )
 SELECT doc_id, term, term_index, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS weight
 FROM (

@@ -1,14 +1,18 @@
 WITH vitals AS (
-    SELECT patient_id, fold, column_name, v FROM numbers JOIN folded USING (patient_id) WHERE split = 'train' AND is_vital
+    SELECT patient_id, fold, column_name, v
+    FROM numbers JOIN folded USING (patient_id) WHERE split = 'train' AND is_vital
 ),
 choices AS (
-    SELECT patient_id, fold, column_name, category_value FROM categories JOIN folded USING (patient_id) WHERE split = 'train'
+    SELECT patient_id, fold, column_name, category_value
+    FROM categories JOIN folded USING (patient_id) WHERE split = 'train'
 ),
 outside_medians AS (
-    SELECT k.fold, column_name, median(v) AS median_value FROM fold_numbers k JOIN vitals f ON f.fold <> k.fold GROUP BY ALL
+    SELECT k.fold, column_name, median(v) AS median_value
+    FROM fold_numbers k JOIN vitals f ON f.fold <> k.fold GROUP BY ALL
 ),
 outside_shares AS (
-    SELECT k.fold, column_name, category_value, count(*) / sum(count(*)) OVER (PARTITION BY k.fold, column_name) AS share
+    SELECT k.fold, column_name, category_value,
+           count(*) / sum(count(*)) OVER (PARTITION BY k.fold, column_name) AS share
     FROM fold_numbers k JOIN choices f ON f.fold <> k.fold WHERE category_value IS NOT NULL GROUP BY 1, 2, 3
 )
 FROM (

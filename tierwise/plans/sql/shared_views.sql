@@ -10,7 +10,8 @@ both_splits AS (
     SELECT 'train' AS split, * FROM train_texts UNION ALL BY NAME SELECT 'test' AS split, * FROM test_texts
 ),
 folded AS (
-    SELECT *, ((row_number() OVER (ORDER BY triage_acuity, md5('42:' || patient_id), patient_id) - 1) % 5 + 1)::INT AS fold
+    SELECT *, ((row_number() OVER (ORDER BY triage_acuity, md5('42:' || patient_id), patient_id) - 1) % 5 + 1)::INT
+               AS fold
     FROM train_texts
 ),
 fold_numbers AS (SELECT unnest(range(1, 6))::INT AS fold),

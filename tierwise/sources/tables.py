@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierwise.roles import ID
 from tierwise.sources import files, schemas
 from tierwise.sources.csv import read_csv
 from tierwise.sources.lines import read_lines
+from tierwise.sources.versioned import VersionedTable
 
 
 class Tables:
     """Reads each table from ``<name>.parquet`` or, failing that, from headed ``<name>.csv``.
 
     Declared columns get their declared types. A table may lack some of them or bring others:
-    features are chosen from the columns that are there.
+    features are chosen from the columns that are there. If deliveries were merged into this
+    folder, the merged visits and complaints are read in place of the original files.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -25,6 +28,8 @@ class Tables:
     @cached_property
     def visits_train(self) -> DataFrame:
         """One row per labelled visit."""
+        if merged := self._merged("visits_train"):
+            return merged.read()
         return self._read(schemas.LABELLED_VISITS, "visits_train", "train")
 
     @cached_property
@@ -35,6 +40,8 @@ class Tables:
     @cached_property
     def chief_complaints(self) -> DataFrame:
         """The complaint text of each visit. Rows with the same id are copies."""
+        if merged := self._merged("chief_complaints"):
+            return merged.read()
         return self._read(schemas.COMPLAINTS, "chief_complaints", multiline=True)
 
     @cached_property
@@ -67,6 +74,9 @@ class Tables:
         """The raw lines of a delivery of complaints."""
         return read_lines(self.spark, self._find("complaint_csv_lines.parquet", "complaint_csv"))
 
+    def _merged(self, name: str) -> VersionedTable | None:
+        return VersionedTable.find(self.spark, files.join(self.folder, name), [ID])
+
     def _find(self, *names: str) -> str:
         for name in names:
             if files.exists(self.spark, path := files.join(self.folder, name)):

@@ -81,6 +81,12 @@ class VersionedTable:
         self._changes = AppendedTable(spark, files.join(folder, "changes"), StructType([*self.schema, *_CHANGE_FIELDS]))
         self.keys = list(keys)
 
+    @classmethod
+    def find(cls, spark: SparkSession, folder: str, keys: Sequence[str]) -> "VersionedTable | None":
+        """The table in ``folder`` if it began with a snapshot and that is finished, else None."""
+        snapshots = NumberedFolders(spark, files.join(folder, "snapshots"))
+        return cls(spark, folder, spark.read.parquet(snapshots.path(0)).schema, keys) if snapshots.has(0) else None
+
     def next_version(self) -> int:
         """The number after the last finished version; 0 for a new table."""
         return max(self._snapshots.versions() + self._changes.versions(), default=-1) + 1
