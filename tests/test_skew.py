@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, run_sql
 from tierwise import plans, specs
 from tierwise.operators import categories, joins, ordering
+from tierwise.session import setting
 
 N_ROWS = 12_000
 
@@ -14,9 +15,8 @@ N_ROWS = 12_000
 @pytest.fixture
 def uncoalesced(spark):
     """Keeps Spark from merging the small partitions, which a large table would not have."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        yield
 
 
 @pytest.fixture

@@ -56,11 +56,8 @@ def test_a_missing_table_is_named(spark, tmp_path):
 def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
     for name in "ba":
         (tmp_path / name).write_text("".join(f"{name}{n}\n" for n in range(300)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
-    try:
+    with session.setting(spark, "spark.sql.files.maxPartitionBytes", 400):
         numbered = rows_of(lines.read_lines(spark, str(tmp_path)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     in_order = [(name, f"{name}{n}") for name in "ab" for n in range(300)]
     assert numbered == [(number, *line) for number, line in enumerate(in_order, 1)]
 

@@ -127,13 +127,15 @@ def test_either_side_of_a_pair_may_wait_across_a_restart(spark, table, input_dir
 
     def job():
         folders = [str(tmp_path / name) for name in ("visits", "complaints", "out")]
-        return visits.route_arrivals(spark, input_dir, *folders)
+        return visits.route_arrivals(spark, input_dir, *folders, Schedule(partitions=2))
 
     deliver("abx", {"a": "cut", "c": None, "y": "cut"})
     assert rows_of(job(), ID, "tier", "lookup_acuity") == [("a", 1, 4)]
     deliver("c", {"a": "cut", "b": "red eye"})
     crash(job, after_storing=True)
     assert rows_of(job(), ID, "tier", "lookup_acuity") == [("a", 1, 4), ("b", 2, None), ("c", 3, None)]
+    assert {path.name for path in (tmp_path / "out" / "progress" / "state").glob("*/[0-9]*")} == {"0", "1"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 @pytest.mark.slow

@@ -95,6 +95,7 @@ def _add_command(commands, name: str, function: Callable[..., DataFrame]) -> Non
         elif parameter.name == "schedule":
             parser.add_argument("--every", help="keep running, and look for new files this often, e.g. '30 seconds'")
             parser.add_argument("--files-per-batch", type=int, default=Schedule.files_per_batch)
+            parser.add_argument("--partitions", type=int, help="partitions of the stream's state; about one per core")
         elif parameter.name == "run_name":
             parser.add_argument("--run-name", help="log at most one record under this name, however often retried")
         elif parameter.name == "pattern":
@@ -125,7 +126,7 @@ def _arguments(options: argparse.Namespace) -> dict:
     if "settings" in wanted:
         arguments["settings"] = _model_settings(options)
     if "schedule" in wanted:
-        arguments["schedule"] = Schedule(options.files_per_batch, options.every)
+        arguments["schedule"] = Schedule(options.files_per_batch, options.every, options.partitions)
     return arguments
 
 

@@ -11,6 +11,8 @@ from tierwise.session import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 50_000
+# Splitting a key further than this would only copy its table row more often.
+MAX_SALTS = 65_536
 # A key outside the commonest 100,000 holds under 0.001% of the rows, and is joined unsplit.
 MAX_SALTED_KEYS = 100_000
 
@@ -59,7 +61,7 @@ def salted_join(
     common = (
         (rows if key_source is None else key_source)
         .groupBy(digest.alias("_digest"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_digest")
         .limit(MAX_SALTED_KEYS)

@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tierwise.session import setting
 from tierwise.sources import files
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """One row of each key, however often and however late its copies arrive.
@@ -37,10 +40,14 @@ class Schedule:
 
     By default it works through the files that have arrived and then stops, to resume at the next
     call. With an interval such as ``"30 seconds"`` in ``every``, it keeps looking for new ones.
+
+    Every partition of a stream's state is saved after every batch, so a stream usually wants fewer
+    ``partitions`` than the session's shuffles have: about one per core. It keeps those of its first start.
     """
 
     files_per_batch: int = 1000
     every: str | None = None
+    partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that keeps to this batch size."""
@@ -54,7 +61,9 @@ class Schedule:
         """Pass each batch and its number to ``on_batch``. Progress is kept in ``output_dir``."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
-        query = writer.option("checkpointLocation", files.join(output_dir, "progress")).start()
+        spark = stream.sparkSession
+        with setting(spark, _PARTITIONS, self.partitions or spark.conf.get(_PARTITIONS)):
+            query = writer.option("checkpointLocation", files.join(output_dir, "progress")).start()
         try:
             query.awaitTermination()
         finally:
