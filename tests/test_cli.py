@@ -39,6 +39,8 @@ def test_failed_checks_and_missing_inputs_set_the_exit_code(csv_dir, caplog):
     assert cli.main(["query", "check_label_range", csv_dir, "--strict"]) == 1
     assert "min_label=0" in caplog.text
     assert cli.main(["query", "run_summary", csv_dir]) == 1
+    assert cli.main(["query", "preview", csv_dir, "--save", csv_dir]) == 1
+    assert cli.main(["stream-log", f"{csv_dir}/no-log", f"{csv_dir}/out"]) == 1
 
 
 @pytest.mark.parametrize("options", [["--rounds", "0"], ["--conf", "no-value"], ["--preset", "none"]])

@@ -24,6 +24,7 @@ from tierwise.jobs import (
 from tierwise.models.settings import PRESETS, ModelSettings
 from tierwise.operators.checks import CheckFailed
 from tierwise.session import build_session
+from tierwise.sources import files
 from tierwise.streaming import lookup, runs, visits
 from tierwise.streaming.runner import Schedule
 
@@ -145,8 +146,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
     try:
+        if options.save and files.exists(spark, options.save):
+            raise FileExistsError(f"{options.save} exists already.")
         result = options.function(spark, **arguments)
-    except (CheckFailed, FileNotFoundError, NotADirectoryError) as problem:
+    except (CheckFailed, FileExistsError, FileNotFoundError, NotADirectoryError) as problem:
         log.error("%s", problem)
         return 1
     if options.save:

@@ -54,11 +54,12 @@ def salted_join(
 ) -> DataFrame:
     """``rows LEFT JOIN table``, with the rows of every common key, null included, split by ``row_id``.
 
-    Only the table rows of common keys are copied, once per salt. Keys are counted in
-    ``key_source``, if the same keys are cheaper to read there than in ``rows``.
+    Only the table rows of common keys are copied, once per salt. Keys are counted exactly, so both
+    sides agree on the salts, and within the same query, so the shuffles behind ``rows`` are reused.
+    They are counted in ``key_source`` if the same keys are cheaper to read there.
     """
     digest = F.xxhash64(*map(quoted, keys))
-    common = (
+    common = F.broadcast(
         (rows if key_source is None else key_source)
         .groupBy(digest.alias("_digest"))
         .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
@@ -66,8 +67,6 @@ def salted_join(
         .orderBy(F.desc("_salts"), "_digest")
         .limit(MAX_SALTED_KEYS)
     )
-    # Stored, so that both sides are certain to see the same number of salts for a key.
-    common = F.broadcast(materialize(common))
     n_salts = F.coalesce("_salts", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:

@@ -49,13 +49,18 @@ class Schedule:
     every: str | None = None
     partitions: int | None = None
 
-    def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A stream reader that keeps to this batch size."""
+    def _reader(self, spark: SparkSession, folder: str) -> DataStreamReader:
+        if not files.exists(spark, folder):
+            raise FileNotFoundError(f"There is no folder {folder} to follow.")
         return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
     def arrivals(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         """The rows of the Parquet files that arrive in ``folder``, as a stream."""
-        return self.reader(spark).schema(schema).parquet(folder)
+        return self._reader(spark, folder).schema(schema).parquet(folder)
+
+    def arriving_text(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The lines of the text files that arrive in ``folder``, as a stream."""
+        return self._reader(spark, folder).text(folder)
 
     def run(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], output_dir: str) -> None:
         """Pass each batch and its number to ``on_batch``. Progress is kept in ``output_dir``."""

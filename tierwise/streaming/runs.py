@@ -71,7 +71,7 @@ def track_run_log(spark: SparkSession, log_path: str, output_dir: str, schedule:
     if is_numbered:
         stream = schedule.arrivals(spark, log_path, schemas.LINES)
     else:
-        stream = lines.locate_lines(schedule.reader(spark).text(log_path))
+        stream = lines.locate_lines(schedule.arriving_text(spark, log_path))
     schedule.run(stream, update, output_dir)
     tally = figures.read() if figures.next_version() else small_table(spark, [(0, 0, 0, None, [])], _LOG_TALLY)
     return runs.headline(tally).drop("latest_run_id")
