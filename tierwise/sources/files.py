@@ -63,16 +63,21 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, creating its folder."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder."""
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, creating its folder."""
+    write_bytes(spark, path, text.encode())
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small new file under a hidden name and rename it, so no reader sees it half done."""
     folder, name = posixpath.split(path)
