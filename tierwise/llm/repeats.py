@@ -6,7 +6,8 @@ parcels, at about six bytes each, to buckets of a fixed size. A hash is cut down
 one is ever missed, and callers decide exactly on these *suspects* alone.
 
 Every task keeps one entry of each hash and scatters the others, already marked. A hash that fills a third
-of the corpus therefore reaches its bucket once per sending task.
+of the corpus therefore reaches its bucket once per sending task. The marked entries travel back in parcels
+too, to a bucket of their document's id, where neighbouring positions merge.
 """
 
 import math
@@ -62,23 +63,27 @@ def _mark_repeats(entries: np.ndarray) -> np.ndarray:
     return order[later]
 
 
-def _send(entries: np.ndarray, span: int, fan_out: int) -> pa.Table:
-    """Deal entries that belong to ``span`` neighbouring buckets into ``fan_out`` narrower spans."""
+def _settle(entries: np.ndarray, span: int) -> np.ndarray:
+    """Mark repeats, and scatter all but one entry of each key over the ``span`` neighbouring buckets of its own."""
     settled = _mark_repeats(entries)
     keys = entries["key"][settled]
     entries["key"][settled] = keys - keys % (span << 32) + _shorten(keys + settled.astype(np.uint64), span)
+    return entries
+
 
+def _send(entries: np.ndarray, span: int, fan_out: int) -> pa.Table:
+    """Deal entries that belong to ``span`` neighbouring buckets into ``fan_out`` narrower spans."""
     width = span // fan_out
     regions = (entries["key"] >> 32) // width
     order = np.argsort((regions % fan_out).astype(np.uint16), kind="stable")
     heads = np.flatnonzero(starts_run(regions[order]))
-    parcels = [_pack(part) for part in np.split(entries.take(order), heads[1:])]
+    parcels = [_pack(part) for part in np.split(entries.take(order), heads)[1:]]
     # As many tasks share a span as it has buckets; which of them gets a parcel does not matter.
     destinations = [
         region * width + xxh3_64_intdigest(parcel) % width
         for region, parcel in zip(regions[order[heads]].tolist(), parcels, strict=True)
     ]
-    return pa.table({"destination": destinations, "parcel": parcels})
+    return pa.table({"destination": pa.array(destinations, pa.int64()), "parcel": pa.array(parcels, pa.binary())})
 
 
 def _entries(batches: Iterator[pa.RecordBatch], hasher: Hasher, n_buckets: int) -> Iterator[np.ndarray]:
@@ -97,19 +102,29 @@ def _entries(batches: Iterator[pa.RecordBatch], hasher: Hasher, n_buckets: int)
         yield np.frombuffer(gathered, _ENTRY)
 
 
-def _relay(span: int, fan_out: int) -> Callable[[pa.Table], pa.Table]:
-    return lambda parcels: _send(_unpack(parcels), span, fan_out)
-
-
-def _repeated_ranges(parcels: pa.Table) -> pa.Table:
-    entries = _unpack(parcels)
+def _homeward(entries: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The repeated ones among all entries of a bucket, now keyed by their document."""
     _mark_repeats(entries)
     found = entries[entries["repeated"]]
-    found = found[np.argsort(found["doc_id"])]
-    heads = np.flatnonzero(starts_run(found["doc_id"]))
-    starts = found["start"].astype(np.int64)
-    ranges = pa.ListArray.from_arrays(np.append(heads, len(found)), starts << 32 | starts + found["length"])
-    return pa.table({ID: found["doc_id"][heads], "ranges": ranges})
+    found["key"] = scramble(found["doc_id"].view(np.uint64)) % n_buckets << 32
+    return found
+
+
+def _merged_ranges(parcels: pa.Table) -> pa.Table:
+    found = _unpack(parcels)
+    found = found.take(np.lexsort([found["start"], found["doc_id"]]))
+    owners, starts = found["doc_id"], found["start"].astype(np.int64)
+    ends = starts + found["length"]
+    opens = starts_run(owners) | (starts != np.roll(ends, 1))
+    owners, ranges = owners[opens], starts[opens] << 32 | ends[np.roll(opens, -1)]
+    heads = np.flatnonzero(starts_run(owners))
+    return pa.table({ID: owners[heads], "suspects": pa.ListArray.from_arrays(np.append(heads, len(ranges)), ranges)})
+
+
+def _resend(parcels: DataFrame, change: Callable[[np.ndarray, int], np.ndarray], span: int, fan_out: int) -> DataFrame:
+    return parcels.groupBy("destination").applyInArrow(
+        lambda arrived: _send(change(_unpack(arrived), span), span, fan_out), _PARCELS
+    )
 
 
 def find_suspects(docs: DataFrame, hasher: Hasher) -> DataFrame:
@@ -119,18 +134,20 @@ def find_suspects(docs: DataFrame, hasher: Hasher) -> DataFrame:
     n_needed = max(2, texts.agg(sum_or_zero(F.octet_length(TEXT))).first()[0] / TEXT_BYTES_PER_BUCKET)
     n_shuffles = math.ceil(math.log(n_needed, MAX_FAN_OUT))
     fan_out = math.ceil(n_needed ** (1 / n_shuffles))
-    gather = partial(_entries, hasher=hasher, n_buckets=fan_out**n_shuffles)
+    n_buckets, *narrower = (fan_out**level for level in range(n_shuffles, 0, -1))
 
     def first_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in gather(batches):
-            yield from _send(entries, fan_out**n_shuffles, fan_out).to_batches()
+        for entries in _entries(batches, hasher, n_buckets):
+            yield from _send(_settle(entries, n_buckets), n_buckets, fan_out).to_batches()
 
     # The sort gives a task that is run again the same sendings, in whatever order its rows arrive.
     parcels = texts.sortWithinPartitions(ID, TEXT).mapInArrow(first_parcels, _PARCELS)
-    for level in range(n_shuffles - 1, 0, -1):
-        parcels = parcels.groupBy("destination").applyInArrow(_relay(fan_out**level, fan_out), _PARCELS)
-    found = parcels.groupBy("destination").applyInArrow(_repeated_ranges, f"{ID} long, ranges array<long>")
-    return found.groupBy(ID).agg(F.sort_array(F.flatten(F.collect_list("ranges"))).alias("suspects"))
+    for span in narrower:
+        parcels = _resend(parcels, _settle, span, fan_out)
+    parcels = _resend(parcels, _homeward, n_buckets, fan_out)
+    for span in narrower:
+        parcels = _resend(parcels, lambda entries, _: entries, span, fan_out)
+    return parcels.groupBy("destination").applyInArrow(_merged_ranges, f"{ID} long, suspects array<long>")
 
 
 def suspect_texts(docs: DataFrame, suspects: DataFrame) -> DataFrame:
