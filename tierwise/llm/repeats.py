@@ -54,18 +54,21 @@ def _unpack(parcels: pa.Table) -> np.ndarray:
     return np.frombuffer(bytearray().join(plane.reshape(_ENTRY.itemsize, -1).T.tobytes() for plane in planes), _ENTRY)
 
 
-def _mark_repeats(entries: np.ndarray) -> np.ndarray:
+def _mark_repeats(entries: np.ndarray, across_ids: bool) -> np.ndarray:
     """Mark the entries that share their key, and return the places of all but one for each key."""
     keys = entries["key"].copy()
     order = np.argsort(keys)
     later = np.flatnonzero(~starts_run(keys[order]))
+    if across_ids:
+        owners, runs = entries["doc_id"], np.cumsum(starts_run(keys[order[later]]))
+        later = later[np.isin(runs, runs[owners[order[later]] != owners[order[later - 1]]])]
     entries["repeated"][order[later]] = entries["repeated"][order[later - 1]] = True
     return order[later]
 
 
-def _settle(entries: np.ndarray, span: int) -> np.ndarray:
+def _settle(entries: np.ndarray, span: int, across_ids: bool) -> np.ndarray:
     """Mark repeats, and scatter all but one entry of each key over the ``span`` neighbouring buckets of its own."""
-    settled = _mark_repeats(entries)
+    settled = _mark_repeats(entries, across_ids)
     keys = entries["key"][settled]
     entries["key"][settled] = keys - keys % (span << 32) + _shorten(keys + settled.astype(np.uint64), span)
     return entries
@@ -102,9 +105,9 @@ def _entries(batches: Iterator[pa.RecordBatch], hasher: Hasher, n_buckets: int)
         yield np.frombuffer(gathered, _ENTRY)
 
 
-def _homeward(entries: np.ndarray, n_buckets: int) -> np.ndarray:
+def _homeward(entries: np.ndarray, n_buckets: int, across_ids: bool) -> np.ndarray:
     """The repeated ones among all entries of a bucket, now keyed by their document."""
-    _mark_repeats(entries)
+    _mark_repeats(entries, across_ids)
     found = entries[entries["repeated"]]
     found["key"] = scramble(found["doc_id"].view(np.uint64)) % n_buckets << 32
     return found
@@ -127,8 +130,11 @@ def _resend(parcels: DataFrame, change: Callable[[np.ndarray, int], np.ndarray],
     )
 
 
-def find_suspects(docs: DataFrame, hasher: Hasher) -> DataFrame:
-    """``doc_id`` and ``suspects``, the packed ranges whose hash may occur twice, for each id that has any."""
+def find_suspects(docs: DataFrame, hasher: Hasher, across_ids: bool = False) -> DataFrame:
+    """``doc_id`` and ``suspects``, the packed ranges whose hash may occur twice, for each id that has any.
+
+    With ``across_ids``, a hash must occur under two different ids.
+    """
     prepare_workers(docs.sparkSession)
     texts = docs.select(doc_id().alias(ID), text_bytes().alias(TEXT)).where(F.col(ID).isNotNull())
     n_needed = max(2, texts.agg(sum_or_zero(F.octet_length(TEXT))).first()[0] / TEXT_BYTES_PER_BUCKET)
@@ -138,13 +144,13 @@ def find_suspects(docs: DataFrame, hasher: Hasher) -> DataFrame:
 
     def first_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in _entries(batches, hasher, n_buckets):
-            yield from _send(_settle(entries, n_buckets), n_buckets, fan_out).to_batches()
+            yield from _send(_settle(entries, n_buckets, across_ids), n_buckets, fan_out).to_batches()
 
     # The sort gives a task that is run again the same sendings, in whatever order its rows arrive.
     parcels = texts.sortWithinPartitions(ID, TEXT).mapInArrow(first_parcels, _PARCELS)
     for span in narrower:
-        parcels = _resend(parcels, _settle, span, fan_out)
-    parcels = _resend(parcels, _homeward, n_buckets, fan_out)
+        parcels = _resend(parcels, partial(_settle, across_ids=across_ids), span, fan_out)
+    parcels = _resend(parcels, partial(_homeward, across_ids=across_ids), n_buckets, fan_out)
     for span in narrower:
         parcels = _resend(parcels, lambda entries, _: entries, span, fan_out)
     return parcels.groupBy("destination").applyInArrow(_merged_ranges, f"{ID} long, suspects array<long>")

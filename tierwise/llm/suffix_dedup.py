@@ -4,7 +4,7 @@ In a suffix array, all places of a string are neighbours. One array over the who
 that: it is enough that suffixes which begin alike are sorted by the same task.
 
 1. A suffix's *anchor* is the least hash of the half-length strings within its first ``min_bytes``. Suffixes that
-   agree on those bytes have the same anchor, so one with a unique anchor matches nothing and is not sorted.
+   agree on those bytes have the same anchor, so one whose anchor no other document has is not sorted.
 2. Consecutive suffixes with one anchor travel as one *fragment* of text, and equal fragments travel once.
 3. Spark deals the fragments by anchor into shards of a fixed size. An anchor that would overfill a shard, as
    at the edge of a very common line, is dealt suffix by suffix.
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.columns import sum_or_zero
-from tierwise.llm.corpus import ID, TEXT, text_bytes
+from tierwise.llm.corpus import ID, TEXT, doc_id, text_bytes, version
 from tierwise.llm.hashing import starts_run, window_hashes, window_minima
 from tierwise.llm.ranges import covered, marked_runs, packed_range, without
 from tierwise.llm.repeats import find_suspects, suspect_texts, with_verdicts
@@ -55,6 +55,18 @@ def _anchor_runs(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(anchors), np.concatenate([*bounds, [n_suffixes]])
 
 
+def _suspects(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """The suffixes whose anchor occurs under another id, and all those of an id that has several texts."""
+    everything = F.array(packed_range(F.lit(0), F.lit(2**31 - 1)))
+    versions = docs.groupBy(doc_id().alias(ID)).agg((F.min(version()) != F.max(version())).alias("has_several"))
+    return (
+        find_suspects(docs, partial(_anchor_runs, min_bytes=min_bytes), across_ids=True)
+        .union(versions.where(F.col("has_several") & F.col(ID).isNotNull()).select(ID, everything))
+        .groupBy(ID)
+        .agg(F.flatten(F.collect_list("suspects")).alias("suspects"))
+    )
+
+
 def _suspect_fragments(text: bytes, suspects: list[int], min_bytes: int) -> list[tuple]:
     anchors, bounds = _anchor_runs(text, min_bytes)
     runs = np.flatnonzero(np.logical_or.reduceat(covered(suspects, bounds[-1]), bounds[:-1]))
@@ -161,7 +173,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         return outcome.withField(TEXT, text)
 
     with workspace(spark) as store:
-        suspects = store(find_suspects(docs, partial(_anchor_runs, min_bytes=min_bytes)))
+        suspects = store(_suspects(docs, min_bytes))
         fragments = suspect_texts(docs, suspects).select(ID, "version", F.inline(cut_out(TEXT, "suspects")))
         balanced = _split_crowded(store(_from_earliest_document(fragments)), min_bytes, store)
         return with_verdicts(docs, suspects, _originals(balanced, min_bytes), result)
