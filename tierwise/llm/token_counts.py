@@ -5,104 +5,32 @@ distinct pre-token are counted once, and a document's count is the sum of freque
 pre-tokens, which would be the hot keys of that join, are broadcast; only the long tail is shuffled.
 """
 
-import json
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
-from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 from xxhash import xxh3_128_hexdigest
 
-from tierwise.llm.corpus import ID, TEXT, doc_id, text_bytes, version
-from tierwise.llm.runtime import in_batches, keep, prepare_workers, workspace
+from tierwise.llm.corpus import ID, TEXT, doc_id, text_bytes, version, whole_text
+from tierwise.llm.pre_tokens import PreTokenizer, pre_tokenizer, read_definition
+from tierwise.llm.runtime import keep, prepare_workers, workspace
 
 MAX_BROADCAST_KEYS = 300_000
 
-# The pattern by which byte-level tokenizers cut a text.
-_PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-_KEY_CHARACTERS = 32
-_TALLY_KEYS = 500_000
-_ENCODED_AT_ONCE = 2048
-
-
-class PreTokenizer:
-    """Cuts texts exactly as the tokenizer does, several times faster."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        longest_first = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
-        self._special = regex.compile(f"({longest_first or '(?!)'})")
-        self._seen: set[str] = set()
-        self._disputed: set[str] = set()
-
-    def _by_library(self, text: str) -> list[str]:
-        return [text[start:end] for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    def _is_undisputed(self, text: str) -> bool:
-        """The two regex engines may know different Unicode versions, so each new character is tried on both."""
-        characters = set(text)
-        for character in characters - self._seen:
-            probe = character.join(["a", "1", "!", "\n", ""])
-            if _PRE_TOKEN.findall(probe) != self._by_library(probe):
-                self._disputed.add(character)
-            self._seen.add(character)
-        return characters.isdisjoint(self._disputed)
-
-    def split(self, text: bytes) -> list[str]:
-        """The pre-tokens of a text. A special string is one of its own."""
-        decoded = text.decode(errors="replace")
-        cut = _PRE_TOKEN.findall if self._is_undisputed(decoded) else self._by_library
-        found = []
-        for place, part in enumerate(self._special.split(decoded)):
-            found += [part] if place % 2 else cut(part)
-        return found
-
-    def n_pieces(self, pre_tokens: list[str]) -> Iterator[int]:
-        """The number of tokens of each pre-token."""
-        for start in range(0, len(pre_tokens), _ENCODED_AT_ONCE):
-            some = pre_tokens[start : start + _ENCODED_AT_ONCE]
-            yield from map(len, self.tokenizer.encode_batch_fast(some, add_special_tokens=False))
-
-
-@lru_cache(maxsize=1)
-def _pre_tokenizer(definition: str) -> PreTokenizer:
-    return PreTokenizer(definition)
-
-
-def _read_definition(path: str) -> str:
-    definition = json.loads(Path(path).read_text(encoding="utf-8"))
-    splitter = definition["pre_tokenizer"] or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    strips = any(token[rule] for token in definition["added_tokens"] for rule in ("lstrip", "rstrip", "single_word"))
-    if not is_plain or splitter["add_prefix_space"] or definition["normalizer"] or strips:
-        raise ValueError(f"{path} is not a byte-level tokenizer that takes texts unchanged.")
-    return json.dumps(definition | {"truncation": None, "padding": None})
-
-
-def _key(pre_token: str) -> str:
-    """A join key of bounded size: the pre-token or, for a long one, a digest that is longer than any short one."""
-    return pre_token if len(pre_token) <= _KEY_CHARACTERS else "#" + xxh3_128_hexdigest(pre_token.encode())
-
-
-def _tallies(batches: Iterator[pa.RecordBatch], splitter: PreTokenizer) -> Iterator[Counter]:
-    tally = Counter()
-    for batch in batches:
-        for text in batch[0].to_pylist():
-            tally.update(splitter.split(text))
-        if len(tally) >= _TALLY_KEYS:
-            yield tally
-            tally.clear()
-    if tally:
-        yield tally
-
-
-def _commonest(vocabulary: DataFrame) -> dict[str, int]:
+_KEY_BYTES = 32
+
+
+def _keys(pre_tokens: pa.Array) -> pa.Array:
+    """Join keys of bounded size: the pre-token or, for a long one, a digest that is longer than any short one."""
+    is_long = pc.greater(pc.binary_length(pre_tokens), _KEY_BYTES)
+    digests = ["#" + xxh3_128_hexdigest(own.encode()) for own in pre_tokens.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(pre_tokens, is_long, pa.array(digests, pre_tokens.type))
+
+
+def _commonest(vocabulary: DataFrame) -> pa.Table:
     """The pieces of at most ``MAX_BROADCAST_KEYS`` keys: all that occur at least some power of two times."""
     magnitude = F.floor(F.log2("n_occurrences"))
     n_keys, cut = 0, -1
@@ -110,19 +38,22 @@ def _commonest(vocabulary: DataFrame) -> dict[str, int]:
         if (n_keys := n_keys + count) > MAX_BROADCAST_KEYS:
             cut = level
             break
-    chosen = vocabulary.where(magnitude > cut).select("key", "n_pieces").toArrow()
-    return dict(zip(chosen["key"].to_pylist(), chosen["n_pieces"].to_pylist(), strict=True))
-
-
-def _frequencies(text: bytes, splitter: PreTokenizer, common: dict[str, int]) -> tuple[int, list[tuple[str, int]]]:
-    """The tokens of the text's common pre-tokens, and the frequencies of its others."""
-    n_tokens, rare = 0, []
-    for pre_token, frequency in Counter(splitter.split(text)).items():
-        if n_pieces := common.get(key := _key(pre_token)):
-            n_tokens += frequency * n_pieces
-        else:
-            rare.append((key, frequency))
-    return n_tokens, rare
+    return vocabulary.where(magnitude > cut).select("key", "n_pieces").toArrow()
+
+
+def _frequencies(texts: pa.Array, splitter: PreTokenizer, common: pa.Table) -> pa.Array:
+    """For each text, the tokens of its common pre-tokens and the frequencies of its rare ones."""
+    pre_tokens, per_text = splitter.split(texts.to_pylist())
+    encoded, owners = pre_tokens.dictionary_encode(), np.repeat(np.arange(len(texts)), per_text)
+    keys, codes = _keys(encoded.dictionary), encoded.indices.to_numpy()
+    n_pieces = common["n_pieces"].take(pc.index_in(keys, common["key"])).fill_null(0).to_numpy()[codes]
+    pairs, frequencies = np.unique(owners[n_pieces == 0] << 32 | codes[n_pieces == 0], return_counts=True)
+    rare = pa.ListArray.from_arrays(
+        np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)),
+        pa.StructArray.from_arrays([keys.take(pairs & 0xFFFFFFFF), frequencies], ["key", "frequency"]),
+    )
+    n_common = np.bincount(owners, n_pieces, len(texts)).astype(np.int64)
+    return pa.StructArray.from_arrays([n_common, rare], ["n_common", "rare"])
 
 
 def _summed(counted: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -157,37 +88,38 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    definition = spark.sparkContext.broadcast(_read_definition(tokenizer_file))
+    definition = spark.sparkContext.broadcast(read_definition(tokenizer_file))
+    text = F.make_valid_utf8(whole_text())
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tally in _tallies(batches, _pre_tokenizer(definition.value)):
-            yield pa.record_batch({"pre_token": list(tally), "n_occurrences": list(tally.values())})
+        for batch in batches:
+            pre_tokens, _ = pre_tokenizer(definition.value).split(batch[TEXT].to_pylist())
+            yield pa.record_batch(pre_tokens.value_counts().flatten(), ["pre_token", "n_occurrences"])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pre_tokens = batch["pre_token"].to_pylist()
-            n_pieces = list(_pre_tokenizer(definition.value).n_pieces(pre_tokens))
-            yield pa.record_batch({"key": list(map(_key, pre_tokens)), "n_pieces": n_pieces, "n_occurrences": batch[1]})
+        for pre_tokens, n_occurrences in (batch.columns for batch in batches):
+            n_pieces = pre_tokenizer(definition.value).n_pieces(pre_tokens.to_pylist())
+            yield pa.record_batch({"key": _keys(pre_tokens), "n_pieces": n_pieces, "n_occurrences": n_occurrences})
 
     with workspace(spark) as store:
         vocabulary = store(
-            docs.select(text_bytes().alias(TEXT))
+            docs.select(text.alias(TEXT))
             .mapInArrow(occurrences, "pre_token string, n_occurrences long")
             .groupBy("pre_token")
             .agg(F.sum("n_occurrences").alias("n_occurrences"))
             .mapInArrow(pieces, "key string, n_pieces long, n_occurrences long")
         )
         common = spark.sparkContext.broadcast(_commonest(vocabulary))
-        frequencies = in_batches(
-            spark,
-            lambda text: _frequencies(text, _pre_tokenizer(definition.value), common.value),
-            "n_common long, rare array<struct<key: string, frequency: long>>",
-        )
+
+        @F.arrow_udf("n_common long, rare array<struct<key: string, frequency: long>>")
+        def frequencies(texts: pa.Array) -> pa.Array:
+            return _frequencies(texts, pre_tokenizer(definition.value), common.value)
+
         counted = docs.select(
             doc_id().alias(ID),
             version().alias("version"),
             F.length(text_bytes()).cast("long").alias("n_bytes"),
-            frequencies(text_bytes()).alias("counts"),
+            frequencies(text).alias("counts"),
         )
         counts = keep(_summed(counted, vocabulary))
     definition.destroy()
