@@ -63,7 +63,7 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def with_findings(rows: DataFrame, key: Column, findings: DataFrame, result: Callable[[Column], Column]) -> DataFrame:
-    """Add the fields of ``result(found)``, where ``found`` is the one row of ``findings`` with that ``key``, or null."""
+    """Add the fields of ``result(found)``, ``found`` being the one row of ``findings`` with that ``key``, or null."""
     name = _spare_name(rows)
     joined = rows.join(findings.select(F.struct("*").alias(name)), key == F.col(name)["key"], "left")
     return with_fields(joined, result(F.col(name))).drop(name)

@@ -86,8 +86,8 @@ def rule_spans(text: str, kinds: list[str]) -> Iterator[Span]:
 
 def candidate_spans(text: str, kinds: list[str]) -> list[Span]:
     """Every distinct span that some generator proposes."""
-    searches = [(kind, pattern) for kind, pattern in _GENERATORS if kind in kinds]
-    return sorted({Span(kind, *match.span()) for kind, own in searches for match in own.finditer(text, overlapped=True)})
+    searches = [(kind, pattern.finditer(text, overlapped=True)) for kind, pattern in _GENERATORS if kind in kinds]
+    return sorted({Span(kind, *match.span()) for kind, matches in searches for match in matches})
 
 
 def _format_features(kind: str, value: str) -> list[float]:

@@ -81,7 +81,7 @@ def _examples(text: bytes, n_examples: int) -> list[tuple]:
 
 
 def planted_examples(docs: DataFrame, n_examples: int = 24_000, max_documents: int = 2000) -> DataFrame:
-    """About ``n_examples`` short rows of ``text`` and true ``spans``, worded like at most ``max_documents`` documents."""
+    """About ``n_examples`` rows of ``text`` and true ``spans``, worded like at most ``max_documents`` texts."""
     texts = docs.select(row_key().alias("key"), text_bytes().alias("text"))
     texts = texts.union(docs.sparkSession.range(1).select("id", F.lit(b"")))
     plant = in_batches(

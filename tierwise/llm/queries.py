@@ -53,7 +53,8 @@ def _span_report(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
     by_rule = F.filter("spans", lambda span: span["by_rule"])
 
     def listing(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
