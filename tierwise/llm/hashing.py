@@ -36,7 +36,7 @@ def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
         if digit == "1":
             hashes = hashes[:-1] * _BASE + values[grown:]
             grown += 1
-    return scramble(hashes)
+    return hashes * _BASE
 
 
 def window_minima(values: np.ndarray, length: int) -> np.ndarray:

@@ -15,7 +15,7 @@ from tierwise.llm.hashing import scramble, starts_run, window_hashes, word_hashe
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     """The sorted 64-bit hashes of the text's distinct shingles. Fewer words than that are one shingle."""
     words = text.lower().split()
-    hashes = np.sort(window_hashes(word_hashes(words), min(shingle_words, len(words))))
+    hashes = np.sort(scramble(window_hashes(word_hashes(words), min(shingle_words, len(words)))))
     return hashes[starts_run(hashes)]
 
 

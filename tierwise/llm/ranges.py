@@ -12,6 +12,11 @@ def packed_range(start: Column, end: Column) -> Column:
     return F.shiftleft(start.cast("long"), 32) + end
 
 
+def range_bounds(packed: Column) -> tuple[Column, Column]:
+    """The start and end of such a range."""
+    return F.shiftright(packed, 32).cast("int"), packed.bitwiseAND(0xFFFFFFFF).cast("int")
+
+
 def covered(packed: Sequence[int] | None, length: int) -> np.ndarray:
     """Marks the positions below ``length`` that lie in any of the packed ranges."""
     length, ranges = max(length, 0), np.array(packed or (), np.int64)

@@ -3,9 +3,10 @@
 In a suffix array, all places of a string are neighbours. One array over the whole corpus is not needed for
 that: it is enough that suffixes which begin alike are sorted by the same task.
 
-1. A suffix's *anchor* is the least hash of the half-length strings within its first ``min_bytes``. Suffixes that
+1. A suffix's *anchor* is the least hash of the shorter strings within its first ``min_bytes``. Suffixes that
    agree on those bytes have the same anchor, so one whose anchor no other document has is not sorted.
-2. Consecutive suffixes with one anchor travel as one *fragment* of text, and equal fragments travel once.
+2. The other suffixes form stretches of text, which are cut into one *fragment* per anchor. Of equal stretches,
+   and again of equal fragments, only the earliest document's travels on, so no number of copies is too large.
 3. Spark deals the fragments by anchor into shards of a fixed size. An anchor that would overfill a shard, as
    at the edge of a very common line, is dealt suffix by suffix.
 4. Each shard's suffix array is built blockwise (:mod:`tierwise.llm.suffix_array`). Of neighbours with equal first
@@ -15,6 +16,7 @@ Hashes only route the work; every removal rests on a comparison of bytes.
 """
 
 import math
+from bisect import bisect
 from collections import defaultdict
 from functools import partial
 
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.columns import sum_or_zero
 from tierwise.llm.corpus import ID, TEXT, doc_id, text_bytes, version
 from tierwise.llm.hashing import starts_run, window_hashes, window_minima
-from tierwise.llm.ranges import covered, marked_runs, packed_range, without
+from tierwise.llm.ranges import covered, marked_runs, packed_range, range_bounds, without
 from tierwise.llm.repeats import find_suspects, suspect_texts, with_verdicts
 from tierwise.llm.runtime import Store, in_batches, workspace
 from tierwise.llm.suffix_array import SuffixSorter
@@ -35,20 +37,20 @@ from tierwise.operators.joins import KeyedTable
 SHARD_BYTES = 2 * 2**20
 ANCHOR_BYTES = SHARD_BYTES // 32
 
-# A long text is hashed in stretches that fit the processor's cache.
-_STRETCH = 2**15
+# A long text is hashed in chunks that fit the processor's cache.
+_CHUNK = 2**15
 _FRAGMENTS = "array<struct<anchor: long, bytes: binary, starts: array<int>>>"
 _CUT = "kept binary, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
 def _anchor_runs(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchors of the text's runs of suffixes, and the bounds between those runs."""
-    n_suffixes, half = max(len(text) - min_bytes + 1, 0), min_bytes // 2
+    n_suffixes, hashed = max(len(text) - min_bytes + 1, 0), min_bytes * 9 // 16
     values = np.frombuffer(text, np.uint8)
     anchors, bounds = [np.zeros(0, np.uint64)], []
-    for offset in range(0, n_suffixes, _STRETCH):
-        stretch = values[offset : offset + _STRETCH + min_bytes - 1].astype(np.uint64)
-        least = window_minima(window_hashes(stretch, half), min_bytes - half + 1)
+    for offset in range(0, n_suffixes, _CHUNK):
+        chunk = values[offset : offset + _CHUNK + min_bytes - 1].astype(np.uint64)
+        least = window_minima(window_hashes(chunk, hashed), min_bytes - hashed + 1)
         heads = np.flatnonzero(starts_run(least))
         anchors.append(least[heads])
         bounds.append(heads + offset)
@@ -57,7 +59,7 @@ def _anchor_runs(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _suspects(docs: DataFrame, min_bytes: int) -> DataFrame:
     """The suffixes whose anchor occurs under another id, and all those of an id that has several texts."""
-    everything = F.array(packed_range(F.lit(0), F.lit(2**31 - 1)))
+    everything = F.array(packed_range(F.lit(0), F.lit(2**31 - 1 - min_bytes)))
     versions = docs.groupBy(doc_id().alias(ID)).agg((F.min(version()) != F.max(version())).alias("has_several"))
     return (
         find_suspects(docs, partial(_anchor_runs, min_bytes=min_bytes), across_ids=True)
@@ -67,18 +69,34 @@ def _suspects(docs: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def _suspect_fragments(text: bytes, suspects: list[int], min_bytes: int) -> list[tuple]:
-    anchors, bounds = _anchor_runs(text, min_bytes)
-    runs = np.flatnonzero(np.logical_or.reduceat(covered(suspects, bounds[-1]), bounds[:-1]))
-    places = defaultdict(list)
-    for anchor, start, end in np.column_stack([anchors.view(np.int64)[runs], bounds[runs], bounds[runs + 1]]).tolist():
-        places[anchor, text[start : end + min_bytes - 1]].append(start)
-    return [(*fragment, starts) for fragment, starts in places.items()]
+def _from_earliest_document(pieces: DataFrame, *keys: str) -> DataFrame:
+    earliest = F.min(F.struct(ID, "version", "starts")).alias("earliest")
+    return pieces.groupBy(*keys).agg(earliest).select(*keys, "earliest.*")
 
 
-def _from_earliest_document(fragments: DataFrame) -> DataFrame:
-    earliest = F.min(F.struct(ID, "version", "starts")).alias("earliest")
-    return fragments.groupBy("anchor", "bytes").agg(earliest).select("anchor", "bytes", "earliest.*")
+def _distinct_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Per document, the ``bytes`` and ``starts`` of the suspect ``stretches`` that it is the earliest to have."""
+    start, end = range_bounds(F.col("range"))
+    stretches = (
+        texts.select(ID, "version", TEXT, F.explode("suspects").alias("range"))
+        .groupBy(ID, "version", F.substring(TEXT, start + 1, end - start + min_bytes - 1).alias("bytes"))
+        .agg(F.collect_set(start).alias("starts"))
+    )
+    distinct = _from_earliest_document(stretches, "bytes").where(F.length("bytes") >= min_bytes)
+    return distinct.groupBy(ID, "version").agg(F.collect_list(F.struct("bytes", "starts")).alias("stretches"))
+
+
+def _fragments(stretches: list[bytes], stretch_starts: list[list[int]], min_bytes: int) -> list[tuple]:
+    """The distinct fragments of one document's stretches, each with all its starts in the document."""
+    anchors, bounds = _anchor_runs(b"".join(stretches), min_bytes)
+    anchors, bounds = anchors.view(np.int64).tolist(), bounds.tolist()
+    places, origin = defaultdict(list), 0
+    for stretch, starts in zip(stretches, stretch_starts, strict=True):
+        for run in range(bisect(bounds, origin) - 1, bisect(bounds, origin + len(stretch) - min_bytes)):
+            first, end = max(bounds[run] - origin, 0), bounds[run + 1] - origin + min_bytes - 1
+            places[anchors[run], stretch[first:end]] += [start + first for start in starts]
+        origin += len(stretch)
+    return [(*fragment, starts) for fragment, starts in places.items()]
 
 
 def _split_crowded(fragments: DataFrame, min_bytes: int, store: Store) -> DataFrame:
@@ -93,7 +111,8 @@ def _split_crowded(fragments: DataFrame, min_bytes: int, store: Store) -> DataFr
         .agg(F.flatten(F.collect_list(F.transform("starts", lambda start: start + offset))).alias("starts"))
         .withColumn("anchor", F.xxhash64("bytes"))
     )
-    return marked.where(F.col("load").isNull()).drop("load").unionByName(store(_from_earliest_document(single)))
+    uncrowded = marked.where(F.col("load").isNull()).drop("load")
+    return uncrowded.unionByName(store(_from_earliest_document(single, "anchor", "bytes")))
 
 
 def _original_suffixes(shard: pa.Table, min_bytes: int) -> pa.Table:
@@ -164,7 +183,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if min_bytes < 2:
         raise ValueError("A match must have at least two bytes.")
     spark = docs.sparkSession
-    cut_out = in_batches(spark, partial(_suspect_fragments, min_bytes=min_bytes), _FRAGMENTS)
+    cut_out = in_batches(spark, partial(_fragments, min_bytes=min_bytes), _FRAGMENTS)
     cut = in_batches(spark, partial(_cut, min_bytes=min_bytes), _CUT)
 
     def result(suspects: Column, originals: Column) -> Column:
@@ -174,6 +193,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     with workspace(spark) as store:
         suspects = store(_suspects(docs, min_bytes))
-        fragments = suspect_texts(docs, suspects).select(ID, "version", F.inline(cut_out(TEXT, "suspects")))
-        balanced = _split_crowded(store(_from_earliest_document(fragments)), min_bytes, store)
+        stretches = store(_distinct_stretches(suspect_texts(docs, suspects), min_bytes))
+        fragments = stretches.select(ID, "version", F.inline(cut_out("stretches.bytes", "stretches.starts")))
+        balanced = _split_crowded(store(_from_earliest_document(fragments, "anchor", "bytes")), min_bytes, store)
         return with_verdicts(docs, suspects, _originals(balanced, min_bytes), result)
