@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.columns import constant
 from tierwise.llm.corpus import given, row_key, whole_text, with_findings
-from tierwise.llm.runtime import keep, workspace
+from tierwise.llm.runtime import keep, shuffle_partitions, workspace
 from tierwise.operators.joins import KeyedTable
 
 ITEM_ID = "item_id"
@@ -138,6 +138,7 @@ def _windows(hits: DataFrame, longest: int, similarity: float) -> DataFrame:
     """The ``size``, ``features``, ``weight`` and ``fingerprint`` of each window that could reach the threshold.
 
     Hits are gathered in overlapping stretches of twice the longest item, so no row grows with its document.
+    They are few bytes but much work, so Spark is kept from merging their partitions.
     """
     start, size, stretch = F.col("position"), F.col("size"), F.floor(F.col("position") / longest)
     starts_here = F.filter("nearby", lambda hit: F.floor(hit["position"] / longest) == F.col("stretch"))
@@ -145,6 +146,7 @@ def _windows(hits: DataFrame, longest: int, similarity: float) -> DataFrame:
     n_foreign = F.least(size, F.col("length") - start) - F.size("features")
     return (
         hits.withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
+        .repartition(shuffle_partitions(hits.sparkSession), "key", "stretch")
         .groupBy("key", "length", "stretch")
         .agg(F.collect_set(F.struct("position", "feature", "sizes")).alias("nearby"))
         .select("key", "length", "nearby", F.inline(starts_here))

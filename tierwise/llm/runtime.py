@@ -49,6 +49,11 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         yield lambda frame: write_and_read(frame, files.join(folder, str(next(numbers))))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the executors, and limit Arrow batches to 4 MB unless the session sets a limit."""
     if spark.conf.get(_BATCH_BYTES, None) is None:

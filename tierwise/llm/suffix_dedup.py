@@ -30,7 +30,7 @@ from tierwise.llm.corpus import ID, TEXT, doc_id, text_bytes, version
 from tierwise.llm.hashing import starts_run, window_hashes, window_minima
 from tierwise.llm.ranges import covered, marked_runs, packed_range, range_bounds, without
 from tierwise.llm.repeats import find_suspects, suspect_texts, with_verdicts
-from tierwise.llm.runtime import Store, in_batches, workspace
+from tierwise.llm.runtime import Store, in_batches, shuffle_partitions, workspace
 from tierwise.llm.suffix_array import SuffixSorter
 from tierwise.operators.joins import KeyedTable
 
@@ -141,8 +141,7 @@ def _original_suffixes(shard: pa.Table, min_bytes: int) -> pa.Table:
 
 def _originals(fragments: DataFrame, min_bytes: int) -> DataFrame:
     n_bytes = fragments.agg(sum_or_zero(F.length("bytes"))).first()[0]
-    n_partitions = int(fragments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(math.ceil(n_bytes / SHARD_BYTES), 8 * n_partitions)
+    n_shards = max(math.ceil(n_bytes / SHARD_BYTES), 8 * shuffle_partitions(fragments.sparkSession))
     start = F.col("start")
     return (
         fragments.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)))
