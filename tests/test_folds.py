@@ -4,7 +4,9 @@ from collections import Counter
 import pytest
 
 from tests.comparison import rows_of
+from tests.samples import write_tables
 from tierwise.operators import folds, labels
+from tierwise.plans.baseline import fold_sizes
 from tierwise.roles import ID, LABEL
 
 SCHEMA = f"{ID} string, {LABEL} int"
@@ -29,6 +31,11 @@ def test_a_split_is_disjoint_and_hides_the_fold(table):
     assert (rows_of(fitting), rows_of(held_out)) == ([("a",), ("c",)], [("b",)])
 
 
+def test_a_class_smaller_than_the_folds_is_listed_in_all_of_them(spark, data_dir, tmp_path):
+    folder = write_tables(data_dir, tmp_path, visits_train=[{ID: "a", LABEL: 1}, {ID: "b", LABEL: 1}])
+    assert rows_of(fold_sizes(spark, folder)) == [(1, 1, 1, 1), (2, 1, 1, 1), (3, 1, 2, 0), (4, 1, 2, 0), (5, 1, 2, 0)]
+
+
 def test_a_single_fold_is_refused(table):
     with pytest.raises(ValueError, match="two folds"):
         folds.assign_folds(table(SCHEMA, []), n_folds=1)

@@ -21,8 +21,20 @@ def test_only_null_and_nan_are_missing(table):
     assert described == [("a.x", "category", 2, 2), ("b", "numeric", 2, 1), ("c", "numeric", 0, 2)]
 
 
+def test_infinities_count_in_the_outer_bins(table):
+    values = [(1, -math.inf), (1, 0.0), (1, 5.0), (1, 15.0), (1, math.inf), (2, math.inf), (2, -math.inf), (2, NAN)]
+    bins = profile.class_histograms(table(f"{LABEL} int, v double", values), ["v"], [1, 2])
+    assert rows_of(bins.where("n_rows > 0").drop("column_name")) == [
+        (1, 1, 0.0, 1.0, 2),
+        (1, 6, 5.0, 6.0, 1),
+        (1, 15, 14.0, 15.0, 2),
+        (2, 1, None, None, 1),
+        (2, 15, None, None, 1),
+    ]
+
+
 def test_histograms_include_the_maximum_and_widen_a_constant_range(table):
-    rows = table(f"{LABEL} int, v double", [(1, 0.0), (1, 10.0), (1, NAN), (1, math.inf), (2, 7.0), (3, None)])
+    rows = table(f"{LABEL} int, v double", [(1, 0.0), (1, 10.0), (1, NAN), (2, 7.0), (3, None)])
     bins = profile.class_histograms(rows, ["v"], [1, 2, 3]).collect()
     assert len(bins) == 30
     assert {(row[LABEL], row.bin_num): row.n_rows for row in bins if row.n_rows} == {(1, 1): 1, (1, 15): 1, (2, 8): 1}

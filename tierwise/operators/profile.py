@@ -1,5 +1,6 @@
 """Descriptions of a labelled table: size, class balance, missing values, examples and histograms."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tierwise.functions.columns import quoted, sum_or_zero
-from tierwise.functions.numbers import finite, present
+from tierwise.functions.numbers import finite, measured, present
 from tierwise.functions.text import mentions
 from tierwise.operators.labels import training_rows
 from tierwise.operators.ordering import first_rows
@@ -119,24 +120,29 @@ def cohort_profile(members: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
 def class_histograms(
     rows: DataFrame, columns: Sequence[str], labels: Sequence[int], n_bins: int = 15, roles: Roles = VISIT_ROLES
 ) -> DataFrame:
-    """Equal-width histograms of the finite values of each column within each of ``labels``.
+    """Equal-width histograms of each column within each of ``labels``.
 
-    Every class and column has its own range; a constant one is widened by 0.5 at both ends. The
-    last bin includes the maximum, and empty bins are listed. The first scan finds the ranges, one
-    row per class and column, and the second counts.
+    Every class and column has its own range of finite values; a constant one is widened by 0.5 at
+    both ends. The last bin includes the maximum, infinities count in the outer bins, and empty bins are
+    listed. The first scan finds the ranges, one row per class and column, and the second counts.
     """
     keys = [roles.label, "column_name"]
     value, low, high, bin_num = F.col("value"), F.col("low"), F.col("high"), F.col("bin_num")
     values = (
         rows.where(F.col(roles.label).isin(*labels))
         .unpivot(roles.label, [quoted(name) for name in columns], "column_name", "value")
-        .withColumn("value", finite(value))
+        .withColumn("value", measured(value))
         .where(value.isNotNull())
     )
-    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    ranges = values.groupBy(*keys).agg((F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high"))
-
-    own_bin = F.least(F.lit(n_bins), 1 + F.floor(F.try_divide(n_bins * (value - low), high - low)))
+    least, greatest = F.min(finite(value)), F.max(finite(value))
+    margin = F.when(least == greatest, 0.5).otherwise(0.0)
+    ranges = values.groupBy(*keys).agg((least - margin).alias("low"), (greatest + margin).alias("high"))
+
+    own_bin = (
+        F.when(value == -math.inf, 1)
+        .when(value == math.inf, n_bins)
+        .otherwise(F.least(F.lit(n_bins), 1 + F.floor(F.try_divide(n_bins * (value - low), high - low))))
+    )
     counts = values.join(F.broadcast(ranges), keys).groupBy(*keys, low, high, own_bin.alias("own_bin")).count()
     return (
         counts.withColumn("bin_num", F.explode(F.sequence(F.lit(1), F.lit(n_bins))))

@@ -1,11 +1,14 @@
 """Folds, and the cross-validation of the lookup baseline, which every model has to beat."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.models.lookup import LookupBaseline
 from tierwise.models.validation import out_of_fold_predictions
 from tierwise.operators import baseline, evaluation
+from tierwise.operators.folds import N_FOLDS, split_fold
 from tierwise.operators.lookup import LOOKUP_TIER
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, LABEL, TEXT
@@ -19,9 +22,15 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold and acuity, the rows that are left to fit on and the rows that are held out."""
-    counts = Inputs(spark, data_dir).folded.groupBy("fold", LABEL).agg(F.count("*").alias("n_valid"))
-    n_train = F.sum("n_valid").over(Window.partitionBy(LABEL)) - F.col("n_valid")
-    return counts.select("fold", LABEL, n_train.alias("n_train"), "n_valid")
+    counts = materialize(Inputs(spark, data_dir).folded.groupBy("fold", LABEL).count().coalesce(1))
+
+    def both_sides(fold: int) -> DataFrame:
+        fitting, held_out = split_fold(counts, fold)
+        sides = fitting.select(LABEL, "count", F.lit(0)).union(held_out.select(LABEL, F.lit(0), "count"))
+        return sides.toDF(LABEL, "n_train", "n_valid").withColumn("fold", F.lit(fold))
+
+    turns = reduce(DataFrame.union, map(both_sides, range(1, N_FOLDS + 1)))
+    return turns.groupBy("fold", LABEL).agg(F.sum("n_train").alias("n_train"), F.sum("n_valid").alias("n_valid"))
 
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:

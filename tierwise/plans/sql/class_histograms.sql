@@ -1,11 +1,12 @@
-WITH points AS (SELECT * FROM numbers WHERE split = 'train' AND isfinite(v)),
+WITH points AS (SELECT *, if(isfinite(v), v, NULL) AS f FROM numbers WHERE split = 'train' AND NOT isnan(v)),
 ranges AS (
-    SELECT triage_acuity, column_name, if(min(v) = max(v), 0.5, 0) AS margin, min(v) - margin AS lo,
-           max(v) + margin AS hi
+    SELECT triage_acuity, column_name, if(min(f) = max(f), 0.5, 0) AS margin, min(f) - margin AS lo,
+           max(f) + margin AS hi
     FROM points GROUP BY 1, 2
 ),
 counts AS (
-    SELECT triage_acuity, column_name, least(15, 1 + floor(15 * (v - lo) / (hi - lo)))::INT AS bin_num, count(*) AS n
+    SELECT triage_acuity, column_name, count(*) AS n,
+           if(f IS NULL, if(v < 0, 1, 15), least(15, 1 + floor(15 * (f - lo) / (hi - lo))))::INT AS bin_num
     FROM points JOIN ranges USING (triage_acuity, column_name) GROUP BY ALL
 )
 SELECT triage_acuity, column_name, bin_num, lo + (bin_num - 1) * (hi - lo) / 15 AS bin_low,

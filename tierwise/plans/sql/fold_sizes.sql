@@ -1,3 +1,3 @@
-SELECT fold, triage_acuity, (sum(count(*)) OVER (PARTITION BY triage_acuity) - count(*))::BIGINT AS n_train,
-       count(*) AS n_valid
-FROM folded GROUP BY 1, 2
+SELECT k.fold, triage_acuity, count(*) FILTER (f.fold <> k.fold) AS n_train,
+       count(*) FILTER (f.fold = k.fold) AS n_valid
+FROM fold_numbers k, folded f GROUP BY 1, 2
