@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 from tierwise.functions import csv_fields
 from tierwise.functions.columns import constant, evaluated_once, named, quoted
 from tierwise.functions.times import TIME_FORMAT
+from tierwise.session import materialize_columns
 from tierwise.sources.lines import ParsedLines
 
 # Inner quotes are doubled, a backslash is an ordinary character, and fields are never trimmed.
@@ -18,6 +19,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -35,9 +37,16 @@ def read_csv(spark: SparkSession, path: str, declared: StructType, multiline: bo
 
     Columns take their ``declared`` type; that of any other is inferred from all its values.
     A malformed number stops the job, since dirty files belong in :func:`parse_delivery`.
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file.
+
+    Files are split among tasks. That is impossible if a quoted field holds a line break, which is therefore an
+    error unless ``multiline`` allows it. Only then is each file parsed by one task, and just once, into Parquet.
     """
-    raw = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST").csv(path)
+    lines = spark.read.text(path).where(F.col("value").contains('"'))
+    has_breaks = lines.where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).count() > 0
+    if has_breaks and not multiline:
+        raise ValueError(f"A quoted field in {path} holds a line break, or is never closed.")
+    raw = spark.read.options(**_DIALECT, multiLine=has_breaks, enforceSchema=False, mode="FAILFAST").csv(path)
+    raw = materialize_columns(raw) if has_breaks else raw
     fields = raw.withColumns({name: csv_fields.unless_missing(named(name)) for name in raw.columns})
     types = {field.name: field.dataType for field in declared}
     if undeclared := [name for name in raw.columns if name not in types]:
