@@ -29,13 +29,12 @@ def fit_features(
 ) -> DataFrame:
     """Fit medians, category shares and vocabulary; write ``feature_state`` and ``train_features``."""
     inputs, output_dir = Inputs(spark, input_dir), output_dir or scratch_folder(spark, "features")
-    training = inputs.enriched(inputs.training)
+    training = inputs.stored_training(output_dir)
     model = FeatureBuilder(settings.text).fit(training)
-    written, *_ = side_by_side(
+    written, _ = side_by_side(
         spark,
         lambda: _write_features(model, training, output_dir, "train_features"),
         lambda: model.save(spark, files.join(output_dir, STATE)),
-        lambda: inputs.set_aside_bad_labels(output_dir),
     )
     return written
 

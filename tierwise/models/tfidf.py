@@ -65,10 +65,15 @@ class TermWeighterModel(Model):
     def entries(self, dataset: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The long form: one row per text and vocabulary term, with ``term_index`` and ``weight``."""
         term = constant(self._names, "array<string>")[F.col("term_index")]
+        idf, counts = constant(self._idf, "array<double>"), stored_entries(F.col("_counts"))
+        scaled = F.transform(counts, lambda own: own.withField("value", (1 + F.ln(own["value"])) * idf[own["index"]]))
+        length = F.sqrt(list_sum(F.transform("_scaled.value", lambda value: value * value)))
         return (
-            self.transform(dataset)
-            .select(*keys, F.inline(stored_entries(F.col(WEIGHTS))).alias("term_index", "weight"))
-            .select(*keys, term.alias("term"), "term_index", "weight")
+            self._count(dataset)
+            .select(*keys, evaluated_once(scaled).alias("_scaled"))
+            .withColumn("_length", length)
+            .select(*keys, "_length", F.inline("_scaled").alias("term_index", "weight"))
+            .select(*keys, term.alias("term"), "term_index", (F.col("weight") / F.col("_length")).alias("weight"))
         )
 
     def _commonest_first(self) -> list[Term]:

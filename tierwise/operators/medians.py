@@ -6,7 +6,7 @@ middle lies. For rounded measurements that bucket holds a single value, which is
 Otherwise a second scan ranks only the values inside it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +23,9 @@ _BELOW_LEAST_EXPONENT = 1100
 # The sketch of the approximate median misplaces it by at most 1 / SKETCH_ACCURACY of the values.
 SKETCH_ACCURACY = 4_000
 
+# Moves rows from their own group to those that they count for. It is applied only once the rows are few.
+Regroup = Callable[[DataFrame], DataFrame]
+
 
 class Median(NamedTuple):
     """How many values a column has and lacks, and their median."""
@@ -43,15 +46,18 @@ def _bucket(value: Column) -> Column:
     return F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
 
 
-def _middle_ranges(values: DataFrame, keys: list[str]) -> DataFrame:
+def _middle_ranges(values: DataFrame, keys: list[str], regroup: Regroup) -> DataFrame:
     """Per key: the range ``low`` to ``high`` around the middle, and the values below and inside it."""
     n, series = F.col("n"), Window.partitionBy(*keys)
-    buckets = values.groupBy(*keys, _bucket(F.col("value")).alias("bucket")).agg(
+    counted = values.groupBy(*keys, _bucket(F.col("value")).alias("bucket")).agg(
         F.count("value").alias("n"),
         F.count("*").alias("n_rows"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
+    buckets = regroup(counted).groupBy(*keys, "bucket").agg(
+        F.sum(n).alias("n"), F.sum("n_rows").alias("n_rows"), F.min("low").alias("low"), F.max("high").alias("high")
+    )
     reach, half = F.sum(n).over(series.orderBy("bucket")), F.sum(n).over(series) / 2
     is_middle = F.col("is_middle")
     return (
@@ -68,12 +74,17 @@ def _middle_ranges(values: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _middle_values(values: DataFrame, ranges: DataFrame, keys: list[str], max_inside: int) -> DataFrame:
+def _middle_values(
+    values: DataFrame, ranges: DataFrame, keys: list[str], max_inside: int, regroup: Regroup
+) -> DataFrame:
     """Per key of ``ranges``: the two middle values as ``low`` and ``high``, equal for an odd count."""
     value = F.col("value")
+    is_inside = value.between(F.col("low"), F.col("high"))
+    widest = ranges.groupBy("column_name").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     counts = (
-        values.join(F.broadcast(ranges), keys)
-        .where(value.between(F.col("low"), F.col("high")))
+        regroup(values.join(F.broadcast(widest), "column_name").where(is_inside).drop("low", "high"))
+        .join(F.broadcast(ranges), keys)
+        .where(is_inside)
         .groupBy(*keys, "n_values", "n_below", "value")
         .count()
     )
@@ -84,7 +95,9 @@ def _middle_values(values: DataFrame, ranges: DataFrame, keys: list[str], max_in
     )
 
 
-def grouped_medians(rows: DataFrame, columns: Sequence[str], groups: Sequence[str]) -> dict[tuple, Median]:
+def grouped_medians(
+    rows: DataFrame, columns: Sequence[str], groups: Sequence[str], regroup: Regroup = lambda rows: rows
+) -> dict[tuple, Median]:
     """The median of every column in each of a few groups, by ``(column, *group)``. At most two scans.
 
     Null and NaN are ignored, and an even count gives the mean of the middle two values.
@@ -92,13 +105,13 @@ def grouped_medians(rows: DataFrame, columns: Sequence[str], groups: Sequence[st
     if not columns:
         return {}
     keys = ["column_name", *groups]
-    range_table = _middle_ranges(_values(rows, columns, groups), keys)
+    range_table = _middle_ranges(_values(rows, columns, groups), keys, regroup)
     ranges = {row[: len(keys)]: row for row in range_table.collect()}
     middles = dict(ranges)
     if unsettled := [row for row in ranges.values() if row.low != row.high]:
         values = _values(rows, sorted({row.column_name for row in unsettled}), groups)
         wanted = small_table(rows.sparkSession, unsettled, range_table.schema)
-        found = _middle_values(values, wanted, keys, max(row.n_inside for row in unsettled))
+        found = _middle_values(values, wanted, keys, max(row.n_inside for row in unsettled), regroup)
         middles |= {row[: len(keys)]: row for row in found.collect()}
     return {
         key: Median(ranges[key].n_values, ranges[key].n_missing, _midpoint(row.low, row.high))
@@ -119,8 +132,8 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
 def medians_outside_folds(folded: DataFrame, columns: Sequence[str], n_folds: int) -> dict[int, dict]:
     """For each fold, every column's median among the rows of the other folds."""
     folds = list(range(1, n_folds + 1))
-    fitting = folded.withColumn("fold", F.explode(F.array_remove(F.lit(folds), F.col("fold"))))
-    found = grouped_medians(fitting, columns, ["fold"])
+    other_folds = F.explode(F.array_remove(F.lit(folds), F.col("fold")))
+    found = grouped_medians(folded, columns, ["fold"], lambda rows: rows.withColumn("fold", other_folds))
     return {fold: {name: found.get((name, fold), Median()).value for name in columns} for fold in folds}
 
 

@@ -9,7 +9,7 @@ from tierwise.operators.enrich import stack_splits
 from tierwise.operators.folds import N_FOLDS
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, TEXT
-from tierwise.session import spread
+from tierwise.session import materialize_columns, spread
 
 # The vocabulary sizes worth comparing.
 VOCABULARY_SIZES = (50, 150, 300, 500, 1000, 2000)
@@ -32,8 +32,8 @@ def complaint_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term weights of training and test complaints, under the training vocabulary."""
     inputs = Inputs(spark, data_dir)
-    weighter = TermWeighter(TEXT).fit(inputs.with_text(inputs.training))
-    return weighter.entries(inputs.with_text(stack_splits(inputs.training, inputs.visits_test)), ["split", ID])
+    texts = materialize_columns(inputs.with_text(stack_splits(inputs.training, inputs.visits_test).select("split", ID)))
+    return TermWeighter(TEXT).fit(texts.where(F.col("split") == "train")).entries(texts, ["split", ID])
 
 
 def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
