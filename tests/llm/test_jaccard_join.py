@@ -9,12 +9,13 @@ from hypothesis import strategies as st
 
 from tests.llm import corpora
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, bag, edited, least_reachable, prose, with_clashing_columns
-from tierwise.llm import jaccard_join
+from tierwise.llm import components, jaccard_join
 from tierwise.llm.components import connected_components
 from tierwise.llm.hashing import scramble
 from tierwise.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tierwise.llm.parity_sketch import Threshold, block_keys, parity_sketch
 from tierwise.llm.runtime import workspace
+from tierwise.session import setting
 
 ROWS = [
     # Exactly at the thresholds: 18 of 20 three-word shingles, and 16 of 20 five-word ones.
@@ -47,8 +48,8 @@ def by_brute_force(rows, width, percent):
     for (left, first), (right, second) in combinations(sets.items(), 2):
         if (shared := len(first & second)) and 100 * shared >= percent * (len(first) + len(second) - shared):
             links.append((left, right))
-    components = least_reachable(list(sets), links)
-    return Counter((doc_id, len(shingles(text)), components.get(doc_id)) for doc_id, text in rows)
+    least = least_reachable(list(sets), links)
+    return Counter((doc_id, len(shingles(text)), least.get(doc_id)) for doc_id, text in rows)
 
 
 @pytest.mark.parametrize("width, percent, tile", [(3, 90, jaccard_join.TILE_SHINGLES), (5, 80, 800)])
@@ -82,10 +83,11 @@ def test_sketches_never_rule_out_a_similar_pair(shared, only_left, only_right, s
         assert all((first == second).sum() > threshold.n_spare(len(own), band) for own in (left, right))
 
 
-def test_components_of_paths_and_hubs(spark, table):
+def test_components_of_paths_and_hubs(spark, table, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 10)
     path = Random(1).sample(range(100, 130), 30)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(200, 300)), (5, 5), (7, 6), (6, 7)]
-    with workspace(spark) as store:
+    with workspace(spark) as store, setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         found = dict(connected_components(table("node long, parent long", links), store).collect())
     expected = least_reachable([node for link in links for node in link], links)
     assert found == {node: least for node, least in expected.items() if node != least}

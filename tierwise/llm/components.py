@@ -1,11 +1,46 @@
 """Connected components of a graph of any size (after Liu and Tarjan, 2019)."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.runtime import Store
+from tierwise.llm.runtime import Store, prepare_workers
 from tierwise.operators.joins import salted_join
 
+EDGES_PER_TASK = 250_000
+
+
+def unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Given each row's least connected row in ``labels``, add these links."""
+    while (apart := labels[left] != labels[right]).any():
+        left, right = labels[left[apart]], labels[right[apart]]
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while ((above := labels[labels]) != labels).any():
+            labels[:] = above
+
+
+def _as_stars(edges: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(edges, return_inverse=True)
+    labels = np.arange(len(nodes))
+    unite(labels, *ends.reshape(2, -1))
+    return pa.record_batch({"node": nodes, "parent": nodes[labels]}).filter(nodes[labels] != nodes)
+
+
+def _flatten_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges that a task has, a bounded number at a time, by stars that connect the same nodes."""
+    held = []
+    for batch in batches:
+        held.append(np.stack([batch["node"], batch["parent"]]))
+        if sum(edges.shape[1] for edges in held) > EDGES_PER_TASK:
+            yield _as_stars(np.hstack(held))
+            held = []
+    if held:
+        yield _as_stars(np.hstack(held))
+
 
 def _pointing_down(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
@@ -32,9 +67,14 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """``node`` and ``component_id``, the least id that it reaches, for every node that is not itself that least.
 
     ``links`` joins ``node`` and ``parent``, in either direction. The edges never become more, paths halve in
-    every step, and joins are salted, so a component may hold any share of the nodes.
+    every step, and joins are salted, so a component may hold any share of the nodes. Between steps, each task
+    flattens the edges that it happens to hold, which needs no shuffle and saves steps.
     """
-    edges = store(_pointing_down(links))
-    while not _are_stars(edges):
-        edges = store(_pointing_down(_contract(edges)))
-    return edges.withColumnRenamed("parent", "component_id")
+    prepare_workers(links.sparkSession)
+    while True:
+        edges = store(_pointing_down(links))
+        n_tasks = max(1, math.ceil(edges.count() / EDGES_PER_TASK))
+        edges = store(edges.coalesce(n_tasks).mapInArrow(_flatten_locally, "node long, parent long"))
+        if _are_stars(edges):
+            return edges.withColumnRenamed("parent", "component_id")
+        links = _contract(edges)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.columns import sum_or_zero
-from tierwise.llm.components import connected_components
+from tierwise.llm.components import connected_components, unite
 from tierwise.llm.runtime import keep, prepare_workers, workspace
 from tierwise.operators.joins import salted_join
 
@@ -97,15 +97,6 @@ def _screen(tiles: pa.Table, threshold: float) -> pa.Table:
     return tiles.select(["width", "low", "high"]).take(np.zeros_like(nodes)).append_column("node", pa.array(nodes))
 
 
-def _unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Given each row's least connected row in ``labels``, add these links."""
-    while (apart := labels[left] != labels[right]).any():
-        left, right = labels[left[apart]], labels[right[apart]]
-        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
-        while ((above := labels[labels]) != labels).any():
-            labels[:] = above
-
-
 def _confirm(cell: pa.Table, threshold: float) -> pa.Table:
     """Each vector's number of links in this pair of tiles, and the least vector that they connect it with."""
     cell = cell.sort_by("node")
@@ -122,7 +113,7 @@ def _confirm(cell: pa.Table, threshold: float) -> pa.Table:
             left, right = left[linked], right[linked]
             np.add.at(n_links, left, copies[right])
             np.add.at(n_links, right, copies[left])
-            _unite(labels, left, right)
+            unite(labels, left, right)
     return pa.table({"node": nodes, "parent": nodes[labels], "n_links": n_links}).filter(n_links > 0)
 
 
