@@ -7,7 +7,6 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tests.comparison import rows_of
 from tests.samples import NAN
 from tierwise.models import boosting
 from tierwise.models.boosting import INPUTS, BoostedTrees, ErrorCurve, TreeSettings, TreeTrainer
@@ -52,14 +51,15 @@ def test_the_stop_comes_after_patience_rounds_without_a_lower_error():
 
 def test_leaf_votes_give_the_boosters_own_answers(table, binary):
     others = examples(table, noisy_rows(2))
-    own = binary.boosters[0].transform(others).select("id", F.col(binary.boosters[0].getPredictionCol()) + 1)
-    assert rows_of(binary.transform(others), "id", "prediction") == rows_of(own)
+    (booster,) = binary.boosters
+    for row in booster.with_margin(booster.with_votes(others, "votes", 4), "margin", 4).collect():
+        assert sum(row.votes) == pytest.approx(row.margin)
 
 
 def test_the_curve_equals_scoring_models_trained_for_fewer_rounds(table, binary):
     others, source = examples(table, noisy_rows(2)), trainer(table, noisy_rows(1))
     separately = [n_wrong(source.fit(replace(SETTINGS, max_rounds=rounds)), others) for rounds in (1, 2, 3, 4)]
-    assert binary.error_curve(others, "label", "id") == (400, separately)
+    assert binary.error_curve(others, "label") == (400, separately)
     assert len(set(separately)) > 1
 
 
@@ -67,10 +67,38 @@ def test_training_stops_early_and_keeps_the_best_round(table):
     others = examples(table, noisy_rows(2))
     model = trainer(table, noisy_rows(1)).fit(replace(SETTINGS, max_rounds=1000, patience=2), validation=others)
     assert len(model.curve.n_wrong) == model.n_rounds + 2
-    assert model.boosters[0].getNumTrees <= 32
+    assert model.boosters[0].model.getNumTrees < 3 * len(model.curve.n_wrong)
     assert n_wrong(model, others) == min(model.curve.n_wrong)
 
 
+def test_training_rows_can_decide_their_own_stop(table):
+    model = trainer(table, noisy_rows(1)).fit_to_own_stop(replace(SETTINGS, max_rounds=1000, patience=2))
+    assert model.boosters[0].model.getNumTrees == model.n_rounds < 100
+    assert n_wrong(model, examples(table, noisy_rows(2))) < 120
+
+
+def test_only_inputs_that_could_fill_no_leaf_are_withheld(table):
+    def positions(n_nonzero: int) -> list[int]:
+        rows = [(1, 1.0, 0.0)] * 50 + [(2, 1.0, 1.0)] * n_nonzero
+        return trainer(table, rows).fit(replace(SETTINGS, max_rounds=1)).boosters[0].positions
+
+    assert (positions(19), positions(20)) == ([0], [0, 1])
+
+
+def test_the_model_follows_from_the_rows_and_not_from_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "VALUES_PER_TASK", 50_000)
+    x, y, noise = (F.xxhash64("id", F.lit(seed)) / 2.0**63 for seed in range(3))
+    columns = {"label": (x + y + noise > 0).cast("int"), INPUTS: array_to_vector(F.array(x, y)), "weight": F.lit(1.0)}
+
+    def nodes(n_cores: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        rows = spark.range(0, 60_000, numPartitions=n_cores).withColumns(columns)
+        sizes = dict(rows.groupBy("label").count().collect())
+        return TreeTrainer(rows, "id", "label", sizes).fit(SETTINGS).boosters[0].nodes
+
+    assert nodes(1) == nodes(4)
+
+
 def test_a_planted_rule_with_missing_and_infinite_values_survives_saving(spark, table, tmp_path):
     cases = [(1, None, 0.0), (1, NAN, 0.0), (2, 0.0, 0.0), (4, 0.0, 1.0), (5, math.inf, 1.0)]
     trainer(table, cases * 25).fit(replace(SETTINGS, max_rounds=2)).save(spark, str(tmp_path))

@@ -1,5 +1,6 @@
 """Every query and job that has a plain SQL statement returns what that statement returns."""
 
+from functools import partial
 from importlib.resources import files
 
 import pytest
@@ -7,7 +8,10 @@ import pytest
 from tests.comparison import assert_same_rows, run_sql
 from tierwise import plans, specs
 from tierwise.jobs import dashboard, deliveries, features, ingest, predictor, profile, submission, validation
+from tierwise.models.settings import STANDARD
 
+# What a fitted predictor reports does not depend on its trees.
+SHORT_TRAINING = STANDARD.with_general(max_rounds=10).with_specialist(max_rounds=20)
 JOBS = {
     "accepted_complaints": ingest.ingest_complaints,
     "accepted_log_records": ingest.ingest_run_log,
@@ -20,7 +24,7 @@ JOBS = {
     "merged_complaints": deliveries.upsert_complaints,
     "merged_visits": deliveries.upsert_training_visits,
     "new_visit_features": features.apply_features,
-    "predictor_state": predictor.fit_predictor,
+    "predictor_state": partial(predictor.fit_predictor, settings=SHORT_TRAINING),
     "rerouted_complaints": deliveries.refresh_lookup,
     "training_features": features.fit_features,
 }

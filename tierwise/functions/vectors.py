@@ -20,12 +20,21 @@ def stored_entries(vector: Column) -> Column:
     return F.arrays_zip(indices.alias("index"), values.alias("value"))
 
 
-def map_stored_values(vector: Column, function: Callable[[Column], Column]) -> Column:
-    """The vector with ``function`` applied to each stored value.
+def _as_vector(fields: Column) -> Column:
+    """Spark has no cast to its vector type, and ``array_to_vector`` makes only dense vectors.
 
-    Spark has no cast to its vector type, and ``array_to_vector`` makes only dense vectors.
     The JSON reader does build sparse ones, at a cost that follows the stored entries alone.
     """
-    changed = F.unwrap_udt(vector).withField("values", F.transform(stored_values(vector), function))
     holder = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(changed.alias("vector"))), holder)["vector"]
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), holder)["vector"]
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """The vector with these values at these ascending places."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    return _as_vector(F.struct(*(value.alias(name) for name, value in fields.items())))
+
+
+def map_stored_values(vector: Column, function: Callable[[Column], Column]) -> Column:
+    """The vector with ``function`` applied to each stored value."""
+    return _as_vector(F.unwrap_udt(vector).withField("values", F.transform(stored_values(vector), function)))

@@ -8,29 +8,38 @@ MLlib also stops on a loss tolerance only. Here each tree's vote is read from th
 in, which gives the error after every round in one scan and lets a model answer with its best rounds.
 """
 
+import logging
 import math
-import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions.columns import constant
 from tierwise.functions.numbers import as_doubles, list_sum, measured
+from tierwise.functions.vectors import stored_entries
+from tierwise.models.tree_nodes import tree_nodes
 from tierwise.session import concurrently, materialize
 from tierwise.sources import files
 
+log = logging.getLogger(__name__)
+
 INPUTS = "inputs"
 
 # MLlib takes only finite numbers. A missing value becomes the lowest, so one split can set it apart.
 _LOWEST, _HIGHEST = -1e30, 1e30
-MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 500_000
+# MLlib samples split points per partition, so partitions follow the data alone, and never the number of cores.
+VALUES_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -118,132 +127,172 @@ def tree_values(columns: Sequence[str]) -> Column:
     return F.transform(as_doubles(columns), lambda value: F.least(F.greatest(measured(value), lowest), highest))
 
 
-def _n_tasks(spark: SparkSession, n_rows: int) -> int:
-    """Boosting runs a job per tree level, so both idle cores and tiny tasks cost hundreds of times."""
-    worth_starting = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
-    return max(1, worth_starting, math.ceil(n_rows / MAX_TASK_ROWS))
+def _own_inputs(rows: DataFrame, positions: list[int]) -> DataFrame:
+    return VectorSlicer(inputCol=INPUTS, outputCol="_own_inputs", indices=positions).transform(rows)
+
 
+@dataclass
+class Booster:
+    """The trees of one division, and the positions in ``inputs`` that their feature numbers stand for."""
 
-def _leaf_votes(booster: GBTClassificationModel) -> list[list[float]]:
-    """Each tree's weighted leaf values. The description lists leaves in the order of ``leafCol``."""
-    trees = re.split(r"Tree \d+ \(weight", booster.toDebugString)[1:]
-    return [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for tree, weight in zip(trees, booster.treeWeights, strict=True)
-    ]
+    spark: SparkSession = field(repr=False)
+    model: GBTClassificationModel
+    positions: list[int]
+
+    @cached_property
+    def nodes(self) -> list[Row]:
+        """All nodes of all trees."""
+        return tree_nodes(self.spark, self.model)
+
+    def _with_output(self, dataset: DataFrame, name: str, output: Column) -> DataFrame:
+        scored = self.model.transform(_own_inputs(dataset, self.positions))
+        return scored.withColumn(name, output).drop("_own_inputs", "_leaves", "_margins")
+
+    def with_votes(self, dataset: DataFrame, name: str, n_rounds: int) -> DataFrame:
+        """Add an array of what each of the first rounds adds to the margin of the upper classes."""
+        weights, leaf_votes = self.model.treeWeights, [[] for _ in range(n_rounds)]
+        for node in self.nodes:
+            if node.left < 0 and node.tree < n_rounds:
+                leaf_votes[node.tree].append(weights[node.tree] * node.value)
+        leaves = F.slice(vector_to_array("_leaves"), 1, n_rounds)
+        table = constant(leaf_votes, "array<array<double>>")
+        return self._with_output(dataset, name, F.zip_with(table, leaves, lambda tree, leaf: tree[leaf.cast("int")]))
+
+    def with_margin(self, dataset: DataFrame, name: str, n_rounds: int) -> DataFrame:
+        """Add the sum of those votes, which MLlib gives itself if no round is left out."""
+        if n_rounds == self.model.getNumTrees:
+            return self._with_output(dataset, name, vector_to_array("_margins")[1])
+        return self.with_votes(dataset, name, n_rounds).withColumn(name, list_sum(F.col(name)))
 
 
 class BoostedTrees(Model):
     """Adds ``prediction``: the class that the boosters' first ``n_rounds`` rounds lead to."""
 
     def __init__(
-        self,
-        classes: Sequence[int],
-        boosters: Sequence[GBTClassificationModel],
-        n_rounds: int,
-        curve: ErrorCurve | None = None,
+        self, classes: Sequence[int], boosters: Sequence[Booster], n_rounds: int, curve: ErrorCurve | None = None
     ):
         super().__init__()
         self.classes = list(classes)
         self.boosters = list(boosters)
         self.n_rounds = n_rounds
         self.curve = curve
-        self._vote_columns = {division: f"_votes_{place}" for place, division in enumerate(divisions(classes))}
-
-    @cached_property
-    def _vote_tables(self) -> list[Column]:
-        return [constant(_leaf_votes(booster)[: self.n_rounds], "array<array<double>>") for booster in self.boosters]
-
-    def _with_votes(self, dataset: DataFrame) -> DataFrame:
-        """Add an array for each booster: what every round adds to the margin of its upper classes."""
-        leaves = F.slice(vector_to_array("_leaves"), 1, self.n_rounds)
-        for name, booster, table in zip(self._vote_columns.values(), self.boosters, self._vote_tables, strict=True):
-            votes = F.zip_with(table, leaves, lambda tree, leaf: tree[leaf.cast("int")])
-            dataset = booster.transform(dataset).withColumn(name, votes).drop("_leaves", "_side")
-        return dataset
+        self._columns = {division: f"_booster_{place}" for place, division in enumerate(divisions(classes))}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        margins = {division: list_sum(F.col(name)) for division, name in self._vote_columns.items()}
-        predicted = self._with_votes(dataset).withColumn("prediction", _decide(self.classes, margins))
-        return predicted.drop(*self._vote_columns.values())
-
-    def error_curve(self, labelled: DataFrame, label: str, row_id: str) -> ErrorCurve:
-        """The errors on ``labelled`` after every round. Rows are shuffled before they are listed by round."""
-        so_far = Window.partitionBy(row_id).orderBy("round")
-        margins = {
-            division: F.sum(F.element_at(name, F.col("round"))).over(so_far)
-            for division, name in self._vote_columns.items()
-        }
-        per_round = (
-            self._with_votes(labelled.select(row_id, label, INPUTS).repartition(row_id))
-            .withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(self.n_rounds))))
-            .select("round", (_decide(self.classes, margins) != F.col(label)).alias("is_wrong"))
-            .groupBy("round")
-            .agg(F.count("*").alias("n_valid"), F.count_if("is_wrong").alias("n_wrong"))
-        )
-        rounds = sorted(per_round.collect())
-        return ErrorCurve(rounds[0].n_valid if rounds else 0, [row.n_wrong for row in rounds])
+        for name, booster in zip(self._columns.values(), self.boosters, strict=True):
+            dataset = booster.with_margin(dataset, name, self.n_rounds)
+        margins = {division: F.col(name) for division, name in self._columns.items()}
+        return dataset.withColumn("prediction", _decide(self.classes, margins)).drop(*self._columns.values())
+
+    def error_curve(self, labelled: DataFrame, label: str) -> ErrorCurve:
+        """The errors on ``labelled`` after every round. Votes are summed within the row; only counts move."""
+        voted, n_rounds, classes = labelled.select(label, INPUTS), self.n_rounds, self.classes
+        for name, booster in zip(self._columns.values(), self.boosters, strict=True):
+            voted = booster.with_votes(voted, name, n_rounds)
+        halves = {name: tuple(division) for division, name in self._columns.items()}
+
+        def count_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """A row is wrong if its class is unknown, or if any booster on the way to that class turns away."""
+            for batch in batches:
+                labels = batch[label].to_numpy()[:, None]
+                wrong = np.tile(~np.isin(labels, classes), n_rounds)
+                for name, (lower, upper) in halves.items():
+                    is_upper = batch[name].flatten().to_numpy().reshape(-1, n_rounds).cumsum(axis=1) > 0
+                    wrong |= np.where(is_upper, np.isin(labels, lower), np.isin(labels, upper))
+                counts = [np.arange(n_rounds), np.full(n_rounds, len(labels)), wrong.sum(axis=0)]
+                yield pa.record_batch(counts, ["round", "n_valid", "n_wrong"])
+
+        per_batch = voted.drop(INPUTS).mapInArrow(count_errors, "round long, n_valid long, n_wrong long")
+        rounds = sorted(per_batch.groupBy("round").sum("n_valid", "n_wrong").collect())
+        return ErrorCurve(rounds[0][1] if rounds else 0, [n_wrong for *_, n_wrong in rounds])
+
+    def split_positions(self) -> Iterator[int]:
+        """The position in ``inputs`` that each split of the used rounds tests."""
+        for booster in self.boosters:
+            splits = (node for node in booster.nodes if node.left >= 0 and node.tree < self.n_rounds)
+            yield from (booster.positions[node.feature] for node in splits)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the boosters in MLlib's format, with the classes and the number of rounds to use."""
 
         def save_booster(place: int) -> None:
-            self.boosters[place].write().overwrite().save(files.join(folder, f"booster_{place}"))
+            self.boosters[place].model.write().overwrite().save(files.join(folder, f"booster_{place}"))
 
         concurrently(spark, save_booster, range(len(self.boosters)))
-        files.write_json(spark, files.join(folder, "trees.json"), {"classes": self.classes, "rounds": self.n_rounds})
+        state = {"classes": self.classes, "rounds": self.n_rounds, "inputs": [own.positions for own in self.boosters]}
+        files.write_json(spark, files.join(folder, "trees.json"), state)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedTrees":
         """Read what :meth:`save` wrote."""
         state = files.read_json(spark, files.join(folder, "trees.json"))
-        paths = [files.join(folder, f"booster_{place}") for place in range(len(state["classes"]) - 1)]
-        return cls(state["classes"], concurrently(spark, GBTClassificationModel.load, paths), state["rounds"])
+
+        def load_booster(place: int) -> Booster:
+            model = GBTClassificationModel.load(files.join(folder, f"booster_{place}"))
+            return Booster(spark, model, state["inputs"][place])
+
+        return cls(state["classes"], concurrently(spark, load_booster, range(len(state["inputs"]))), state["rounds"])
 
 
 class TreeTrainer:
     """Grows boosted trees on rows of an id, ``inputs``, ``weight`` and a label, given each class's size.
 
-    The rows are stored once, evenly spread and in an order that follows from the ids alone.
+    MLlib spells out every zero of every row. A booster is therefore spared the inputs that are non-zero in fewer
+    of its rows than a leaf needs. No tree could split on those, so nothing is lost.
     """
 
     def __init__(self, rows: DataFrame, row_id: str, label: str, sizes: Mapping[int, int]):
-        n_tasks = _n_tasks(rows.sparkSession, sum(sizes.values()))
-        examples = rows.select(row_id, label, INPUTS, "weight")
-        self.rows = materialize(examples.repartition(n_tasks, row_id).sortWithinPartitions(row_id))
+        self.rows = materialize(rows.select(row_id, label, INPUTS, "weight"))
         self.row_id = row_id
         self.label = label
         self.sizes = sizes
         self.classes = sorted(sizes)
+        entries = self.rows.select(label, F.inline(stored_entries(F.col(INPUTS)))).where(F.col("value") != 0)
+        self._n_nonzero = entries.groupBy(label, "index").count().collect()
 
     def fit(self, settings: TreeSettings, validation: DataFrame | None = None) -> BoostedTrees:
         """Train for ``max_rounds`` rounds.
 
         With ``validation`` rows, training stops once their error has not fallen for ``patience`` rounds,
-        and the model keeps the rounds up to the best. MLlib cannot resume a booster, so the number of
-        rounds is doubled until the stop is reached; the seed makes each attempt repeat the one before.
+        and the model keeps the rounds up to the best. MLlib can neither stop by that rule nor resume a booster.
+        If a fit ends before the stop, a fit three times as long follows, whose first rounds the seed makes the same.
         """
         if validation is None:
             return self._fit_rounds(settings, settings.max_rounds)
-        n_rounds = settings.patience
+        n_rounds = min(2 * settings.patience, settings.max_rounds)
         while True:
-            n_rounds = min(2 * n_rounds, settings.max_rounds)
             model = self._fit_rounds(settings, n_rounds)
-            curve = model.error_curve(validation, self.label, self.row_id).until_stop(settings.patience)
+            curve = model.error_curve(validation, self.label).until_stop(settings.patience)
             if not curve.n_valid:
                 raise ValueError("Early stopping needs at least one validation row.")
             if n_rounds == settings.max_rounds or len(curve.n_wrong) - curve.best_round >= settings.patience:
                 return BoostedTrees(self.classes, model.boosters, curve.best_round, curve)
+            n_rounds = 3 * n_rounds if 4 * n_rounds <= settings.max_rounds else settings.max_rounds
+
+    def fit_to_own_stop(self, settings: TreeSettings) -> BoostedTrees:
+        """Let a fifth of the rows decide the stop, and then train on all rows for the best number of rounds."""
+        is_held_out = F.pmod(F.xxhash64(F.lit("stop"), self.row_id), F.lit(5)) == 0
+        fitting, held_out = self.rows.where(~is_held_out), self.rows.where(is_held_out)
+        sizes = dict(fitting.groupBy(self.label).count().collect())
+        if settings.max_rounds <= settings.patience or sizes.keys() != self.sizes.keys() or held_out.isEmpty():
+            return self.fit(settings)
+        trial = TreeTrainer(fitting, self.row_id, self.label, sizes).fit(settings, held_out)
+        return self._fit_rounds(settings, trial.n_rounds)
+
+    def _splittable(self, members: Sequence[int], min_leaf_rows: int) -> list[int]:
+        totals = Counter()
+        for label, position, count in self._n_nonzero:
+            totals[position] += count * (label in members)
+        return sorted(position for position, total in totals.items() if total >= min_leaf_rows) or [0]
 
     def _fit_rounds(self, settings: TreeSettings, n_rounds: int) -> BoostedTrees:
         spark, label = self.rows.sparkSession, F.col(self.label)
 
-        def fit_booster(division: Division) -> GBTClassificationModel:
-            booster = GBTClassifier(
-                featuresCol=INPUTS,
+        def fit_booster(division: Division) -> Booster:
+            learner = GBTClassifier(
+                featuresCol="_own_inputs",
                 labelCol="_is_upper",
                 weightCol="weight",
-                predictionCol="_side",
                 leafCol="_leaves",
                 maxIter=n_rounds,
                 maxDepth=settings.max_depth,
@@ -254,10 +303,16 @@ class TreeTrainer:
                 seed=settings.seed,
             )
             members = division.lower + division.upper
-            n_tasks = _n_tasks(spark, sum(self.sizes[member] for member in members))
-            own_rows = self.rows.where(label.isin(*members)).coalesce(n_tasks)
-            fitted = booster.fit(own_rows.withColumn("_is_upper", label.isin(*division.upper).cast("double")))
-            return fitted.setRawPredictionCol("").setProbabilityCol("")
+            positions = self._splittable(members, settings.min_leaf_rows)
+            n_tasks = math.ceil(sum(self.sizes[member] for member in members) * len(positions) / VALUES_PER_TASK)
+            own_rows = self.rows.where(label.isin(*members)).repartition(n_tasks, self.row_id)
+            examples = _own_inputs(own_rows.sortWithinPartitions(self.row_id), positions).select(
+                "_own_inputs", "weight", label.isin(*division.upper).cast("double").alias("_is_upper")
+            )
+            # Stored, because each of the thousands of jobs that follow would otherwise carry this whole plan.
+            fitted = learner.fit(materialize(examples))
+            fitted.setRawPredictionCol("_margins").setProbabilityCol("").setPredictionCol("")
+            return Booster(spark, fitted, positions)
 
-        boosters = concurrently(spark, fit_booster, divisions(self.classes))
-        return BoostedTrees(self.classes, boosters, n_rounds)
+        log.info("Boosting %d rounds on %d rows.", n_rounds, sum(self.sizes.values()))
+        return BoostedTrees(self.classes, concurrently(spark, fit_booster, divisions(self.classes)), n_rounds)

@@ -1,59 +1,82 @@
 """Tier 3: boosted trees over all features, for complaints that training has never seen.
 
-MLlib's trees store every row densely and can test only a handful of terms each, which makes 2,000
-sparse term weights both slow and weak as direct inputs. By default a multinomial regression
-therefore condenses the term weights into one score per class, and the trees weigh those scores
-against the other features. ``ModelSettings.text_scorer`` can turn that step off.
+The trees get every scalar feature and every term weight, as one sparse vector. A tree can test only a handful
+of terms, so a multinomial regression on the term weights adds one score per class. On the rows that the trees
+learn from, these scores are cross-fitted: they are as reliable there as they will be on new visits.
 """
 
+import math
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.functions.columns import evaluated_once
+from tierwise.functions.columns import constant, evaluated_once
+from tierwise.functions.vectors import sparse_vector, stored_entries
 from tierwise.models.boosting import INPUTS, BoostedTrees, TreeTrainer, tree_values
 from tierwise.models.features import FeatureBuilder, FeatureModel
 from tierwise.models.settings import STANDARD, ModelSettings, ScorerSettings
 from tierwise.models.tfidf import WEIGHTS
 from tierwise.operators.labels import balanced_weight, class_index, class_sizes, training_rows
 from tierwise.roles import VISIT_ROLES, Roles
-from tierwise.session import materialize, side_by_side
+from tierwise.session import concurrently, materialize, side_by_side
 from tierwise.sources import files
 
 _TEXT_SCORES = "_text_scores"
+_SCORER_ROWS_PER_TASK = 200_000
 
 
-def fit_text_scorer(
+def _part(roles: Roles, settings: ScorerSettings) -> Column:
+    return F.pmod(F.xxhash64(F.lit("part"), roles.id), F.lit(settings.n_parts))
+
+
+def fit_text_scorers(
     rows: DataFrame, features: FeatureModel, sizes: Mapping[int, int], settings: ScorerSettings
-) -> LogisticRegressionModel:
+) -> dict[int | None, LogisticRegressionModel]:
     """Learn each class's probability from the term weights, with equal total weight for every class.
 
-    Rows with the same text and label enter once, weighted by their number, which changes no result.
+    There is one regression outside each part of the rows, and under None one on all of them. Rows that fill
+    only one part give none. Rows of a part with the same text and label enter once, weighted by their number.
     """
     roles, label = features.roles, F.col(features.roles.label)
-    examples = features.weighter.transform(rows.groupBy(roles.text, roles.label).count()).select(
-        WEIGHTS,
-        class_index(label, list(sizes)).alias("class_index"),
-        (F.col("count") * balanced_weight(label, sizes)).alias("weight"),
+    distinct = (
+        rows.groupBy(roles.text, roles.label, _part(roles, settings).alias("part"))
+        .count()
+        .repartition(math.ceil(sum(sizes.values()) / _SCORER_ROWS_PER_TASK), roles.text)
+        .sortWithinPartitions(roles.text, roles.label, "part")
     )
-    regression = LogisticRegression(
-        featuresCol=WEIGHTS,
-        labelCol="class_index",
-        weightCol="weight",
-        probabilityCol=_TEXT_SCORES,
-        predictionCol="_text_class",
-        rawPredictionCol="",
-        family="multinomial",
-        standardization=False,
-        regParam=settings.penalty / sum(sizes.values()),
-        maxIter=settings.max_iterations,
+    # Said outright, since a part may hold all rows of a class.
+    all_classes = {"ml_attr": {"type": "nominal", "num_vals": len(sizes)}}
+    examples = materialize(
+        features.weighter.transform(distinct).select(
+            "part",
+            WEIGHTS,
+            class_index(label, list(sizes)).alias("class_index", metadata=all_classes),
+            (F.col("count") * balanced_weight(label, sizes)).alias("weight"),
+        )
     )
-    return regression.fit(materialize(examples))
+
+    def fit_outside(part: int | None) -> LogisticRegressionModel:
+        regression = LogisticRegression(
+            featuresCol=WEIGHTS,
+            labelCol="class_index",
+            weightCol="weight",
+            probabilityCol=_TEXT_SCORES,
+            predictionCol="_text_class",
+            rawPredictionCol="",
+            family="multinomial",
+            standardization=False,
+            regParam=settings.penalty / sum(sizes.values()),
+            maxIter=settings.max_iterations,
+        )
+        return regression.fit(examples.where(~F.col("part").eqNullSafe(part)))
+
+    parts = [None, *(row.part for row in examples.select("part").distinct().collect())]
+    return dict(zip(parts, concurrently(rows.sparkSession, fit_outside, parts), strict=True)) if len(parts) > 2 else {}
 
 
 class TreeInputs(Model):
@@ -70,22 +93,32 @@ class TreeInputs(Model):
     @property
     def names(self) -> list[str]:
         """The name of every position of the vector."""
-        if self.text_scorer:
-            return self.scalar_names + [f"text_score_{index}" for index in range(self.text_scorer.numClasses)]
-        return self.scalar_names + self.term_names
+        n_scores = self.text_scorer.numClasses if self.text_scorer else 0
+        return self.scalar_names + self.term_names + [f"text_score_{index}" for index in range(n_scores)]
 
     @cached_property
     def _vector(self) -> Column:
-        blocks = [tree_values(self.scalar_names)] if self.scalar_names else []
+        """Term weights are rounded to tenths, or MLlib would spend all of a term's bins on its lowest weights."""
+        n_scalars, n_features, size = len(self.scalar_names), len(self.scalar_names + self.term_names), len(self.names)
+        indices = [constant(list(range(n_scalars)), "array<int>")]
+        values = [tree_values(self.scalar_names) if n_scalars else constant([], "array<double>")]
         if self.term_names:
-            blocks.append(vector_to_array(_TEXT_SCORES if self.text_scorer else WEIGHTS))
+            terms = stored_entries(F.col(WEIGHTS))
+            indices.append(F.transform(terms, lambda term: term["index"] + n_scalars))
+            values.append(F.transform(terms, lambda term: F.rint(term["value"] * 10) / 10))
+        if self.text_scorer:
+            indices.append(constant(list(range(n_features, size)), "array<int>"))
+            values.append(F.transform(vector_to_array(_TEXT_SCORES), lambda score: F.rint(score * 1000) / 1000))
         # Trees need at least one input, even if it is a constant.
-        return array_to_vector(F.concat(*blocks) if blocks else F.array(F.lit(0.0)))
+        return sparse_vector(max(size, 1), F.concat(*indices), F.concat(*values))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        features = self.features.transform(dataset)
+        return self.from_features(self.features.transform(dataset))
+
+    def from_features(self, features: DataFrame) -> DataFrame:
+        """The same for visits that have their features already."""
         scored = self.text_scorer.transform(features) if self.text_scorer else features
-        return scored.select(*self.features.roles.carried(dataset.columns), evaluated_once(self._vector).alias(INPUTS))
+        return scored.select(*self.features.roles.carried(scored.columns), evaluated_once(self._vector).alias(INPUTS))
 
 
 class GeneralModel(Model):
@@ -127,8 +160,9 @@ class GeneralModel(Model):
 class GeneralClassifier(Estimator):
     """Fits features and trees on stored, enriched visits, with equal total weight for every class.
 
-    Rows with a bad label are set aside. ``validation`` visits decide when boosting stops, and
-    nothing else. ``features`` that are already fitted on the same rows are reused.
+    Rows with a bad label are set aside. ``validation`` visits decide when boosting stops, and nothing else.
+    Without them the training rows decide it themselves. ``features`` that are already fitted on the same
+    rows are reused.
     """
 
     def __init__(
@@ -153,15 +187,42 @@ class GeneralClassifier(Estimator):
 
         features = self.features or FeatureBuilder(settings.text, roles).fit(rows)
         inputs = TreeInputs(features, settings.feature_group)
+        sample = self._tree_rows(rows, sizes)
         if settings.text_scorer and inputs.term_names and len(sizes) > 1:
-            inputs = TreeInputs(features, inputs.group, fit_text_scorer(rows, features, sizes, settings.text_scorer))
-
-        examples = inputs.transform(rows).withColumn("weight", balanced_weight(F.col(roles.label), sizes))
-        return inputs, TreeTrainer(examples, roles.id, roles.label, sizes)
+            inputs, examples = self._cross_fitted(inputs, rows, sample, sizes)
+        else:
+            examples = inputs.transform(sample)
+
+        sizes = sizes if sample is rows else class_sizes(sample, roles)
+        weighted = examples.withColumn("weight", balanced_weight(F.col(roles.label), sizes))
+        return inputs, TreeTrainer(weighted, roles.id, roles.label, sizes)
+
+    def _tree_rows(self, rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+        """All rows of the small classes, and of the others a sample that follows from the ids alone."""
+        limit = self.settings.tree_rows_per_class
+        if limit is None or max(sizes.values()) <= limit:
+            return rows
+        own_size = F.lit(list(sizes.values()))[class_index(F.col(self.roles.label), list(sizes))]
+        return rows.where(F.pmod(F.xxhash64(F.lit("sample"), self.roles.id), own_size) < limit)
+
+    def _cross_fitted(
+        self, inputs: TreeInputs, rows: DataFrame, sample: DataFrame, sizes: Mapping[int, int]
+    ) -> tuple[TreeInputs, DataFrame]:
+        """The inputs with a text scorer of all rows, and the sample's vectors by scorers that never saw them."""
+        scorers = fit_text_scorers(rows, inputs.features, sizes, self.settings.text_scorer)
+        if not scorers:
+            return inputs, inputs.transform(sample)
+        outside = {part: TreeInputs(inputs.features, inputs.group, scorer) for part, scorer in scorers.items()}
+        final, own_part = outside.pop(None), _part(self.roles, self.settings.text_scorer)
+        features = materialize(inputs.features.transform(sample))
+        scored = [blind.from_features(features.where(own_part == part)) for part, blind in outside.items()]
+        return final, reduce(DataFrame.union, scored)
 
     def _fit(self, dataset: DataFrame) -> GeneralModel:
         inputs, trainer = self.prepare(dataset)
-        stop_on = None if self.validation is None else inputs.transform(training_rows(self.validation, self.roles))
+        if self.validation is None:
+            return GeneralModel(inputs, trainer.fit_to_own_stop(self.settings.general))
+        stop_on = materialize(inputs.transform(training_rows(self.validation, self.roles)))
         return GeneralModel(inputs, trainer.fit(self.settings.general, stop_on))
 
     def predict_held_out(self, fitting: DataFrame, held_out: DataFrame) -> DataFrame:

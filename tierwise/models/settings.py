@@ -1,4 +1,4 @@
-"""The settings of all models, and two presets."""
+"""The settings of all models."""
 
 from dataclasses import dataclass, replace
 
@@ -15,6 +15,8 @@ class ScorerSettings:
     max_iterations: int = 50
     # The L2 penalty, relative to the loss of a single row.
     penalty: float = 0.1
+    # The trees' training rows are scored in this many parts, each by a regression fitted on the others.
+    n_parts: int = 3
 
 
 @dataclass(frozen=True)
@@ -22,15 +24,20 @@ class ModelSettings:
     """Features and trees of the general model, and the trees of the specialist."""
 
     text: TextSettings = TextSettings()
-    general: TreeSettings = TreeSettings(max_rounds=10, max_depth=6, feature_fraction=0.8)
-    specialist: TreeSettings = TreeSettings(max_rounds=20, max_depth=4)
+    general: TreeSettings = TreeSettings(max_rounds=1000, max_depth=6, feature_fraction=0.8)
+    specialist: TreeSettings = TreeSettings(max_rounds=500, max_depth=4)
     feature_group: str = "all"
-    # With None, every term weight is an input of the trees.
+    # With None, the trees get the term weights without any score made of them.
     text_scorer: ScorerSettings | None = ScorerSettings()
+    # The general model's trees learn from a sample of about this many rows of each class, or with None from all.
+    # Features and text scores are always fitted on all rows.
+    tree_rows_per_class: int | None = 5000
 
     def __post_init__(self):
         if self.feature_group not in FEATURE_GROUPS:
             raise ValueError(f"The feature group must be one of {FEATURE_GROUPS}.")
+        if self.tree_rows_per_class is not None and self.tree_rows_per_class < 1:
+            raise ValueError("The trees need at least one row per class.")
 
     def with_general(self, **changes) -> "ModelSettings":
         """These settings with other tree settings for the general model."""
@@ -41,7 +48,4 @@ class ModelSettings:
         return replace(self, specialist=replace(self.specialist, **changes))
 
 
-# MLlib gives the first tree full weight, so few rounds come close to the accuracy of many.
 STANDARD = ModelSettings()
-THOROUGH = STANDARD.with_general(max_rounds=1000).with_specialist(max_rounds=500)
-PRESETS = {"standard": STANDARD, "thorough": THOROUGH}

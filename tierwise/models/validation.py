@@ -8,11 +8,11 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.models.boosting import MAX_TASK_ROWS
 from tierwise.operators.folds import split_fold
 from tierwise.session import concurrently, materialize
 
 _MAX_FITS_AT_ONCE = 6
+_ROWS_PER_CORE = 500_000
 
 
 class Fold(NamedTuple):
@@ -28,7 +28,7 @@ def fits_at_once(spark: SparkSession, n_rows: int) -> int:
 
     Small fits leave cores idle. A large one fills the cluster alone, and more would only add cached copies.
     """
-    capacity = spark.sparkContext.defaultParallelism * MAX_TASK_ROWS
+    capacity = spark.sparkContext.defaultParallelism * _ROWS_PER_CORE
     return max(1, min(_MAX_FITS_AT_ONCE, capacity // max(n_rows, 1)))
 
 
