@@ -43,7 +43,7 @@ def test_failed_checks_and_missing_inputs_set_the_exit_code(csv_dir, caplog):
     assert cli.main(["stream-log", f"{csv_dir}/no-log", f"{csv_dir}/out"]) == 1
 
 
-@pytest.mark.parametrize("options", [["--rounds", "0"], ["--conf", "no-value"], ["--preset", "none"]])
+@pytest.mark.parametrize("options", [["--rounds", "0"], ["--conf", "no-value"], ["--tree-rows", "-1"]])
 def test_bad_options_are_refused(options):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["fit", "input", "model", *options])

@@ -14,7 +14,7 @@ from tierwise.models.settings import STANDARD
 from tierwise.operators.checks import CheckFailed
 from tierwise.plans import holdout, prediction
 from tierwise.roles import ID, LABEL, TEXT
-from tierwise.sources import schemas
+from tierwise.sources import files, schemas
 from tierwise.sources.run_log import read_clean_log
 
 pytestmark = pytest.mark.slow
@@ -87,6 +87,61 @@ def test_early_stopping_curve(spark, odd_dir, held_out, commonest_share):
     assert best.valid_error == best.n_wrong / best.n_valid <= 1 - commonest_share - 0.2
 
 
+def test_with_the_standard_settings_the_curve_ends_50_rounds_after_its_best(spark, odd_dir):
+    curve = sorted(holdout.early_stopping_curve(spark, odd_dir).collect())
+    (best,) = (row.round_num for row in curve if row.is_best)
+    assert curve[-1].round_num == best + 50 < curve[-1].max_rounds == 1000
+
+
+def test_every_fold_finds_its_own_stop(spark, odd_dir, folded, commonest_share):
+    settings = SMALL_TREES.with_general(max_rounds=1000, patience=2)
+    stops = sorted(validation.find_stopping_rounds(spark, odd_dir, settings).collect())
+    sizes = Counter(row["fold"] for row in folded.values())
+    assert [row[:3] for row in stops] == [(fold, len(folded) - sizes[fold], sizes[fold]) for fold in range(1, 6)]
+    for _, _, n_valid, wrong, best_round, last_round, accuracy in stops:
+        assert len(wrong) == last_round == best_round + 2 == wrong.index(min(wrong)) + 3
+        assert accuracy == pytest.approx(1 - min(wrong) / n_valid) and accuracy >= commonest_share + 0.2
+
+
+def test_split_counts_cover_every_feature_and_reach_single_terms(spark, larger_dir):
+    rows = prediction.feature_importance(spark, larger_dir, SMALL_TREES.with_general(max_depth=6)).collect()
+    general, specialist = ([row for row in rows if row.model_name == name] for name in ("general", "specialist"))
+    vocabulary = run_sql(specs.load("tierwise.plans", "complaint_vocabulary"), larger_dir).to_pylist()
+    terms = {f"tfidf_{entry['term_index']}": entry["term"] for entry in vocabulary}
+    assert {row.feature_name: row.term for row in general if row.term} == terms
+    assert (len(general), len(specialist)) == (65 + len(terms), 13)
+    assert sum(row.n_splits > 0 for row in general if row.term) >= 20
+    assert [sum(row.split_share for row in model) for model in (general, specialist)] == pytest.approx([1, 1])
+
+
+def test_a_delivery_is_scored_by_its_export(spark, odd_dir, tmp_path):
+    predictor.train_predictor(spark, odd_dir, str(tmp_path / "model"), SMALL_TREES)
+    result = predictor.score_delivery(spark, odd_dir, str(tmp_path / "model"), str(tmp_path))
+    assert result.columns == [ID, "tier", "lookup_acuity", "prediction", "true_acuity", "is_error"]
+    rows, tiers = result.collect(), run_sql(specs.load("tierwise.plans", "delivery_lookup_accuracy"), odd_dir)
+    assert Counter(row.tier for row in rows) == Counter({row["tier"]: row["n_visits"] for row in tiers.to_pylist()})
+    assert_answers_by_tier(rows, {row[ID]: row for row in rows}, "prediction")
+    assert exported(tmp_path) == rows_of(result, ID, "prediction")
+    n_errors = sum(row.prediction != row.true_acuity for row in rows)
+    assert n_errors == sum(row.is_error for row in rows) == len(rows) - report(tmp_path, "accuracy")[0]["n_correct"]
+    assert n_errors == sum(pair["n_errors"] for pair in report(tmp_path, "confusion_pairs"))
+
+
+def test_a_damaged_vocabulary_fails_the_reload_check(spark, odd_dir, tmp_path, monkeypatch):
+    write_json = files.write_json
+
+    def write_damaged(session, path, state):
+        for entry in state["terms"] if path.endswith("features.json") else ():
+            entry["term"] += "" if entry["term"] == "unknown" else " x"
+        write_json(session, path, state)
+
+    monkeypatch.setattr(files, "write_json", write_damaged)
+    with pytest.raises(CheckFailed):
+        predictor.fit_predictor(spark, odd_dir, str(tmp_path), SMALL_TREES)
+    with pytest.raises(FileNotFoundError):
+        predictor.load_predictor(spark, str(tmp_path))
+
+
 def test_vocabulary_size_sweep(spark, odd_dir, folded, held_out, commonest_share):
     sweep = sorted(holdout.vocabulary_size_sweep(spark, odd_dir, SMALL_TREES).collect())
     n_terms = run_sql(specs.load("tierwise.plans", "fold_vocabularies"), odd_dir)["fold"].to_pylist().count(1)
@@ -114,7 +169,8 @@ def test_the_general_model_agrees_with_the_lookup(spark, odd_dir, routed):
 def test_the_general_model_has_one_booster_per_division(spark, odd_dir):
     boosters = sorted(prediction.general_model_summary(spark, odd_dir, SMALL_TREES).collect())
     assert [row[:2] for row in boosters] == [("1", "2"), ("1,2", "3,4,5"), ("3", "4,5"), ("4", "5")]
-    assert all((row.n_inputs, row.n_trees) == (65 + 5, 2) and row.n_leaves <= 16 for row in boosters)
+    n_terms = len(run_sql(specs.load("tierwise.plans", "complaint_vocabulary"), odd_dir))
+    assert all((row.n_inputs, row.n_trees) == (65 + n_terms + 5, 2) and row.n_leaves <= 16 for row in boosters)
     assert all(row.main_input.startswith("text_score") for row in boosters)
 
 

@@ -21,7 +21,7 @@ from tierwise.jobs import (
     tuning,
     validation,
 )
-from tierwise.models.settings import PRESETS, ModelSettings
+from tierwise.models.settings import STANDARD, ModelSettings
 from tierwise.operators.checks import CheckFailed
 from tierwise.session import build_session
 from tierwise.sources import files
@@ -39,9 +39,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "cross-validate-lookup": validation.cross_validate_lookup,
     "cross-validate-cascade": validation.cross_validate_cascade,
     "analyse-errors": validation.run_error_analysis,
+    "find-rounds": validation.find_stopping_rounds,
     "tune": tuning.tune_trees,
     "fit": predictor.fit_predictor,
     "predict": predictor.predict_with_saved,
+    "score-delivery": predictor.score_delivery,
     "submit": submission.run_submission,
     "submit-baseline": submission.export_lookup_baseline,
     "check-export": submission.check_export,
@@ -63,17 +65,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def _add_model_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--preset", choices=PRESETS, default="standard", help="how long the models train")
     parser.add_argument("--rounds", type=int, help="most boosting rounds of the general model")
     parser.add_argument("--specialist-rounds", type=int, help="boosting rounds of the specialist")
     parser.add_argument("--max-terms", type=int, help="size of the text vocabulary")
-    parser.add_argument("--direct-terms", action="store_true", help="let the trees split on single term weights")
+    parser.add_argument("--tree-rows", type=int, help="rows per class that the general model's trees see; 0 for all")
+    parser.add_argument("--no-text-scores", action="store_true", help="give the trees no regression on the terms")
 
 
 def _model_settings(options: argparse.Namespace) -> ModelSettings:
-    settings = PRESETS[options.preset]
-    if options.direct_terms:
-        settings = replace(settings, text_scorer=None)
+    settings = replace(STANDARD, text_scorer=None) if options.no_text_scores else STANDARD
+    if options.tree_rows is not None:
+        settings = replace(settings, tree_rows_per_class=options.tree_rows or None)
     if options.rounds is not None:
         settings = settings.with_general(max_rounds=options.rounds)
     if options.specialist_rounds is not None:

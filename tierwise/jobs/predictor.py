@@ -1,26 +1,41 @@
 """Fit the three tiers once and save them; score later batches without the training data."""
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions.columns import sum_or_zero
-from tierwise.jobs.submission import publish
+from tierwise.jobs.submission import EXPORT, publish
 from tierwise.models.cascade import CascadeClassifier, CascadeModel
 from tierwise.models.settings import STANDARD, ModelSettings
-from tierwise.operators.checks import CheckFailed
+from tierwise.operators import evaluation
+from tierwise.operators.checks import CheckFailed, check_predictions
+from tierwise.operators.enrich import enrich
 from tierwise.operators.lookup import LOOKUP_TIER, SPECIALIST_TIER, count_columns
 from tierwise.plans.inputs import Inputs
-from tierwise.session import concurrently, scratch_folder, small_table
+from tierwise.roles import ID, LABEL, VISIT_ROLES
+from tierwise.session import concurrently, materialize_columns, scratch_folder, small_table
+from tierwise.sources import files, schemas
+from tierwise.sources.csv import read_export, write_csv
+from tierwise.sources.reports import report
+from tierwise.sources.tables import write_table
 from tierwise.sources.versioned import NumberedFolders
 
 
 def _predict_alike(first: CascadeModel, second: CascadeModel, visits: DataFrame) -> bool:
-    """Whether two predictors give every visit the same answer. Only checksums are compared, so nothing is joined."""
+    """Whether each tier of two predictors gives every visit the same answer, by checksum, so nothing is joined.
 
-    def checksum(model: CascadeModel) -> Row:
+    The router is bypassed, because it would send hardly any training visit to the general model.
+    """
+
+    def checksum(model: Model) -> Row:
         return model.transform(visits).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
 
-    return len(set(concurrently(visits.sparkSession, checksum, [first, second]))) == 1
+    def checksums(cascade: CascadeModel) -> dict[int, Row]:
+        tiers = {LOOKUP_TIER: cascade.router} | cascade.models
+        return dict(zip(tiers, concurrently(visits.sparkSession, checksum, tiers.values()), strict=True))
+
+    return checksums(first) == checksums(second)
 
 
 def save_predictor(
@@ -38,12 +53,17 @@ def save_predictor(
     folders.finish(version)
 
 
-def load_predictor(spark: SparkSession, model_dir: str) -> CascadeModel:
-    """The latest completely saved predictor in ``model_dir``."""
+def latest_predictor_folder(spark: SparkSession, model_dir: str) -> str:
+    """Where the latest completely saved predictor in ``model_dir`` lies."""
     folders = NumberedFolders(spark, model_dir)
     if not (versions := folders.versions()):
         raise FileNotFoundError(f"{model_dir} holds no saved predictor.")
-    return CascadeModel.load(spark, folders.path(versions[-1]))
+    return folders.path(versions[-1])
+
+
+def load_predictor(spark: SparkSession, model_dir: str) -> CascadeModel:
+    """The latest completely saved predictor in ``model_dir``."""
+    return CascadeModel.load(spark, latest_predictor_folder(spark, model_dir))
 
 
 def describe_predictor(spark: SparkSession, model: CascadeModel) -> DataFrame:
@@ -85,6 +105,13 @@ def fit_predictor(
     return describe_predictor(spark, train_predictor(spark, input_dir, model_dir, settings, verify=True))
 
 
+def _saved_predictor(spark: SparkSession, input_dir: str, model_dir: str | None) -> CascadeModel:
+    if model_dir is None:
+        model_dir = scratch_folder(spark, "predictor")
+        train_predictor(spark, input_dir, model_dir)
+    return load_predictor(spark, model_dir)
+
+
 def predict_with_saved(
     spark: SparkSession, input_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -92,9 +119,34 @@ def predict_with_saved(
 
     If no model folder is given, a predictor is first trained and saved.
     """
-    if model_dir is None:
-        model_dir = scratch_folder(spark, "predictor")
-        train_predictor(spark, input_dir, model_dir)
     inputs = Inputs(spark, input_dir)
-    predictions = load_predictor(spark, model_dir).transform(inputs.enriched(inputs.visits_test))
+    predictions = _saved_predictor(spark, input_dir, model_dir).transform(inputs.enriched(inputs.visits_test))
     return publish(predictions, inputs.submission_template, output_dir or scratch_folder(spark, "predictions"))
+
+
+def score_delivery(
+    spark: SparkSession, input_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Predict newly delivered visits with the saved predictor, and score the export against their acuities.
+
+    The predictor never sees the delivered labels and outcomes. Reports give the export's accuracy, overall and
+    per tier, and its errors per pair of acuities. If no model folder is given, a predictor is first trained on
+    the stored tables and saved.
+    """
+    inputs, output_dir = Inputs(spark, input_dir), output_dir or scratch_folder(spark, "delivery-scores")
+    predictor = _saved_predictor(spark, input_dir, model_dir)
+    for name, lines in {"visit_lines": inputs.delivered_visits, "complaint_lines": inputs.delivered_complaints}.items():
+        write_table(lines.rejected, files.join(output_dir, "quarantine"), name)
+    visits = materialize_columns(inputs.newly_delivered(*schemas.LABELLED_VISITS.names))
+    unlabelled = enrich(visits.drop(LABEL, *VISIT_ROLES.leakage), None, inputs.patient_history)
+    predictions = materialize_columns(predictor.transform(unlabelled))
+    check_predictions(predictions, strict=True)
+    write_csv(predictions.select(ID, F.col("prediction").alias(LABEL)), files.join(output_dir, EXPORT))
+
+    exported = read_export(spark, files.join(output_dir, EXPORT), schemas.SUBMISSION).toDF(ID, "prediction")
+    scored = predictions.select(ID, "tier", "lookup_label").join(exported, ID).join(visits.select(ID, LABEL), ID)
+    scored = materialize_columns(evaluation.with_error_flag(scored))
+    report(evaluation.accuracy_by(scored), output_dir, "accuracy")
+    report(evaluation.accuracy_by(scored, "tier"), output_dir, "accuracy_per_tier")
+    report(evaluation.confusion_pairs(scored), output_dir, "confusion_pairs")
+    return scored.withColumnsRenamed({"lookup_label": "lookup_acuity", LABEL: "true_acuity"})

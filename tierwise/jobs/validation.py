@@ -11,7 +11,7 @@ from tierwise.models.validation import Fold, for_each_fold, out_of_fold_predicti
 from tierwise.operators import baseline, evaluation
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, LABEL, TEXT
-from tierwise.session import materialize, scratch_folder, side_by_side
+from tierwise.session import materialize, scratch_folder, side_by_side, small_table
 from tierwise.sources.reports import report
 from tierwise.sources.run_log import log_run, require_log_folder, run_record
 from tierwise.sources.tables import write_table
@@ -68,6 +68,25 @@ def run_cross_validation(
     return score_and_log(predict_out_of_fold(folded, settings), log_dir, run_name)
 
 
+def find_stopping_rounds(spark: SparkSession, input_dir: str, settings: ModelSettings = STANDARD) -> DataFrame:
+    """Find how many rounds the general model needs, by training each fold until its held-out error stops falling."""
+    folded = Inputs(spark, input_dir).stored_training(with_folds=True)
+    features = FeatureBuilder(settings.text).fit_outside_folds(folded)
+
+    def stop(fold: Fold) -> DataFrame:
+        classifier = GeneralClassifier(settings, validation=fold.held_out, features=features[fold.number])
+        curve = classifier.fit(fold.fitting).trees.curve
+        rounds = curve.n_wrong, curve.best_round, len(curve.n_wrong)
+        return small_table(
+            spark,
+            [(fold.fitting.count(), curve.n_valid, *rounds, curve.best_accuracy)],
+            "n_train long, n_valid long, wrong_by_round array<long>, best_round int, last_round int, accuracy double",
+        )
+
+    stops = for_each_fold(folded, stop)
+    return stops.select("fold", *stops.drop("fold").columns)
+
+
 def cross_validate_lookup(
     spark: SparkSession, input_dir: str, log_dir: str | None = None, run_name: str | None = None
 ) -> DataFrame:

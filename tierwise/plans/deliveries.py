@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.operators import lookup, merge
-from tierwise.operators.joins import touched
+from tierwise.operators import lookup
 from tierwise.plans.inputs import Inputs
-from tierwise.roles import ID, LABEL, TEXT
-from tierwise.session import materialize_columns
+from tierwise.roles import ID, LABEL
 from tierwise.sources import csv, schemas
 
 
@@ -19,7 +17,4 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lookup_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the lookup on newly delivered visits: how many each tier gets, and how many it foresaw."""
     inputs = Inputs(spark, data_dir)
-    delivered = materialize_columns(merge.winners(inputs.delivered_visits.accepted, ID).select(ID, LABEL))
-    new_visits = delivered.join(touched(inputs.visits_train, delivered, ID), ID, "left_anti")
-    texts = merge.winners(inputs.delivered_complaints.accepted, ID).select(ID, TEXT)
-    return lookup.tier_agreement(new_visits.join(texts, ID, "left"), inputs.lookup)
+    return lookup.tier_agreement(inputs.newly_delivered(ID, LABEL), inputs.lookup)

@@ -5,12 +5,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tierwise.operators import enrich
+from tierwise.operators import enrich, merge
 from tierwise.operators.checks import check_label_range
 from tierwise.operators.folds import assign_folds
+from tierwise.operators.joins import touched
 from tierwise.operators.labels import badly_labelled, has_valid_label, training_rows
 from tierwise.operators.lookup import build_lookup
-from tierwise.roles import ID, LABEL, VISIT_ROLES
+from tierwise.roles import ID, LABEL, TEXT, VISIT_ROLES
 from tierwise.session import materialize_columns, side_by_side
 from tierwise.sources import files, schemas
 from tierwise.sources.csv import parse_delivery
@@ -53,6 +54,12 @@ class Inputs(Tables):
         """The delivered complaints."""
         return parse_delivery(self.complaint_csv_lines, schemas.COMPLAINTS)
 
+    def newly_delivered(self, *columns: str) -> DataFrame:
+        """These columns of the delivered visits that are not stored yet, with their delivered complaint text."""
+        delivered = materialize_columns(merge.winners(self.delivered_visits.accepted, ID).select(*columns))
+        new_visits = delivered.join(touched(self.visits_train, delivered, ID), ID, "left_anti")
+        return new_visits.join(merge.winners(self.delivered_complaints.accepted, ID).select(ID, TEXT), ID, "left")
+
     def with_text(self, visits: DataFrame) -> DataFrame:
         """Visits with their complaint text."""
         return enrich.with_text(visits, self.chief_complaints)

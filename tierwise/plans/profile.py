@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.operators import checks, profile, sketches
+from tierwise.operators import checks, profile, signal, sketches
 from tierwise.operators.enrich import with_text
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ACUITIES, ID, LABEL, TEXT, VITALS
-from tierwise.session import materialize
+from tierwise.session import materialize, materialize_columns
 from tierwise.sources.schemas import SCORES
 
 # The diagnosis on the border between acuity 1 and 2, and the scores that tell its cases apart.
@@ -109,3 +109,10 @@ def check_side_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     sides = {"chief_complaints": inputs.chief_complaints, "patient_history": inputs.patient_history}
     return checks.check_side_table_keys(sides, inputs.visits_train, inputs.visits_test)
+
+
+def column_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each column alone settles the acuity out of fold: the best lookup key, leaks, and mere identifiers."""
+    inputs = Inputs(spark, data_dir)
+    folded = materialize_columns(inputs.enriched(inputs.training).join(inputs.folded.select(ID, "fold"), ID))
+    return signal.column_signal(folded, [name for name in folded.columns if name not in (ID, LABEL, "fold")])
