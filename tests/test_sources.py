@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tierwise import session
 from tierwise.roles import ID, LABEL, TEXT
-from tierwise.sources import csv, lines, schemas, versioned
+from tierwise.sources import clustered, csv, lines, schemas, versioned
 from tierwise.sources.tables import Tables
 
 
@@ -105,3 +105,52 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
         session.shared_folder(cluster)
+
+
+def test_one_plain_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    rows = "".join(f'v{number},"cut, ""deep""",5" nail\n' for number in range(3000))
+    (tmp_path / "chief_complaints.csv").write_text(f"{ID},{TEXT},entry_channel\n{rows}")
+    with session.setting(spark, "spark.sql.files.maxPartitionBytes", 20_000):
+        complaints = Tables(spark, str(tmp_path)).chief_complaints
+        per_task = complaints.groupBy(F.spark_partition_id(), TEXT).count().collect()
+    assert len(per_task) > 3 and {row[TEXT] for row in per_task} == {'cut, "deep"'}
+    assert sum(row["count"] for row in per_task) == 3000
+
+
+def test_a_line_break_in_a_field_must_be_allowed_and_is_parsed_once(spark, tmp_path):
+    path = tmp_path / "complaints.csv"
+    path.write_text(f'{ID},{TEXT}\na,"fell\nb,down"\n')
+    with pytest.raises(ValueError, match="line break"):
+        csv.read_csv(spark, str(path), schemas.COMPLAINTS)
+    parsed = csv.read_csv(spark, str(path), schemas.COMPLAINTS, multiline=True)
+    assert rows_of(parsed) == [("a", "fell\nb,down")]
+    assert all(name.endswith(".parquet") for name in parsed.inputFiles())
+
+
+def test_a_batch_reads_only_its_own_clusters_of_the_current_source(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustered, "ROWS_PER_CLUSTER", 50)
+    source = str(tmp_path / "the source")
+    copy = clustered.ClusteredCopy(spark, str(tmp_path / "copy"), "key", source, lambda: spark.read.parquet(source))
+    batch = table("key string", [("7",), ("7",), ("new",), (None,)])
+    spark.range(2000).selectExpr("string(id % 1000) AS key", "id % 1000 AS cluster").write.parquet(source)
+    for _ in range(2):
+        found = copy.rows_for(batch)
+        assert rows_of(found) == [("7", 7)] and copy.versions() == [0]
+    assert len(found.inputFiles()) <= 3 < len(list((tmp_path / "copy").rglob("*.parquet"))) == 40
+
+    table("key string, cluster long", [("new", 1)]).write.mode("append").parquet(source)
+    assert rows_of(copy.rows_for(batch)) == [("7", 7), ("new", 1)]
+    assert copy.versions() == [1]
+
+
+def test_a_long_run_retires_its_own_superseded_versions(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
+    schema = "key int, value int"
+    versioned.VersionedTable(spark, str(tmp_path), schema, ["key"]).upsert(0, table(schema, [(9, 9)]))
+    stored = versioned.VersionedTable(spark, str(tmp_path), schema, ["key"])
+    for version in range(1, 8):
+        stored.upsert(version, table(schema, [(version % 2, version)]))
+    left = sorted((path.parent.name, int(path.name)) for path in tmp_path.glob("*/*"))
+    assert left == [("changes", 0), ("changes", 6), ("changes", 7), ("snapshots", 5), ("snapshots", 7)]
+    assert rows_of(stored.read()) == [(0, 6), (1, 7), (9, 9)]
+    assert rows_of(stored.read(before=7)) == [(0, 6), (1, 5), (9, 9)]

@@ -5,6 +5,7 @@ The visits, complaints and broken log lines here are made up for the tests.
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,9 +14,11 @@ from tests.comparison import rows_of
 from tests.samples import SKIPPED_TIME, write_tables
 from tierwise.jobs.predictor import load_predictor, train_predictor
 from tierwise.models.settings import STANDARD
+from tierwise.operators.checks import check_predictions
 from tierwise.plans.inputs import Inputs
 from tierwise.plans.runs import run_summary
 from tierwise.roles import ID, LABEL, TEXT
+from tierwise.session import shared_folder
 from tierwise.sources import schemas
 from tierwise.sources.versioned import NumberedFolders
 from tierwise.streaming import lookup, runs, visits
@@ -139,7 +142,7 @@ def test_either_side_of_a_pair_may_wait_across_a_restart(spark, table, input_dir
 
 
 @pytest.mark.slow
-def test_streamed_predictions_equal_those_of_one_batch(spark, odd_dir, tmp_path, crash):
+def test_streamed_predictions_equal_those_of_one_batch(spark, odd_dir, tmp_path, crash, monkeypatch):
     model_dir, inputs = str(tmp_path / "model"), Inputs(spark, odd_dir)
     train_predictor(spark, odd_dir, model_dir, STANDARD.with_general(max_rounds=1).with_specialist(max_rounds=1))
     arrivals = arrive(inputs.visits_test, tmp_path / "visits", n_files=2)
@@ -147,5 +150,14 @@ def test_streamed_predictions_equal_those_of_one_batch(spark, odd_dir, tmp_path,
     def job():
         return visits.predict_arrivals(spark, odd_dir, model_dir, arrivals, str(tmp_path / "out"), FILE_BY_FILE)
 
+    def after_batch(*arguments, **options):
+        scratch_folders.append(set(Path(shared_folder(spark)).glob("*/*/")))
+        return check_predictions(*arguments, **options)
+
     crash(job, after_storing=True)
-    assert rows_of(job()) == rows_of(load_predictor(spark, model_dir).transform(inputs.enriched(inputs.visits_test)))
+    scratch_folders = []
+    monkeypatch.setattr(visits, "check_predictions", after_batch)
+    streamed = rows_of(job())
+    first, second = scratch_folders
+    assert not any(folder.exists() for folder in second - first)
+    assert streamed == rows_of(load_predictor(spark, model_dir).transform(inputs.enriched(inputs.visits_test)))

@@ -22,12 +22,12 @@ from tierwise.sources import files
 _SAVED_AS = {SPECIALIST_TIER: ("specialist", SpecialistModel), GENERAL_TIER: ("general", GeneralModel)}
 
 
-def _route(router: RouterModel, visits: DataFrame) -> DataFrame:
-    """Route visits once for all tiers. Only those that need a model keep their columns, in ``_visit``."""
+def route(router: RouterModel, visits: DataFrame) -> DataFrame:
+    """Route visits for all tiers, to be stored. Only those that need a model keep their columns, in ``_visit``."""
     roles, columns = router.roles, visits.columns
     keys = [name for name in (roles.id, roles.label) if name in columns]
     visit = F.when(F.col("tier") != LOOKUP_TIER, F.struct(*map(quoted, columns)))
-    return materialize(router.transform(visits).select(*keys, "tier", "lookup_label", visit.alias("_visit")))
+    return router.transform(visits).select(*keys, "tier", "lookup_label", visit.alias("_visit"))
 
 
 class CascadeModel(Model):
@@ -43,10 +43,10 @@ class CascadeModel(Model):
         self.models = models
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.score_routed(_route(self.router, dataset))
+        return self.score_routed(materialize(route(self.router, dataset)))
 
     def score_routed(self, routed: DataFrame) -> DataFrame:
-        """Predict visits that this cascade's router has already routed."""
+        """Predict visits that :func:`route` has routed by this cascade's lookup."""
         keys = self.router.roles.carried(routed.columns)
         unmodelled = routed.where(~F.col("tier").isin(*self.models))
         parts = [unmodelled.drop("_visit").withColumn("prediction", F.col("lookup_label"))]
@@ -109,7 +109,7 @@ class CascadeClassifier(Estimator):
     def fit_predict(self, training: DataFrame, visits: DataFrame) -> DataFrame:
         """Predict ``visits``, training only the models that at least one of them needs."""
         router = Router(self.roles).fit(training)
-        routed = _route(router, visits)
+        routed = materialize(route(router, visits))
         needed = {row.tier for row in routed.select("tier").distinct().collect()} - {LOOKUP_TIER}
         return self._fit_tiers(training, router, sorted(needed)).score_routed(routed)
 

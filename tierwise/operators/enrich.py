@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.columns import named, quoted
 from tierwise.functions.numbers import as_doubles, measured, sum_present
-from tierwise.operators.joins import touched
 from tierwise.roles import VISIT_ROLES, Roles
 
 
@@ -51,14 +50,6 @@ def enrich(
     return visits
 
 
-def side_rows_of(visits: DataFrame, side: DataFrame, roles: Roles = VISIT_ROLES) -> DataFrame:
-    """The part of a side table that a stored batch of visits needs.
-
-    For a small batch Spark filters the side table as it scans; for a large one, copies collapse first.
-    """
-    return touched(side.dropDuplicates([roles.id]), visits, roles.id)
-
-
 def stack_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     """Both tables in one, told apart by ``split``. Columns that one lacks are null there."""
     return train.withColumn("split", F.lit("train")).unionByName(

@@ -31,6 +31,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def signature(spark: SparkSession, pattern: str) -> str:
+    """A text that changes when files are added to or rewritten in the paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    found = [(status.getPath(), status.getModificationTime()) for status in system.globStatus(location) or []]
+    return repr(sorted((path.toString(), time, system.getContentSummary(path).getLength()) for path, time in found))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself written in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = _locate(spark, pattern)

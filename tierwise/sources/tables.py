@@ -12,6 +12,12 @@ from tierwise.sources.csv import read_csv
 from tierwise.sources.lines import read_lines
 from tierwise.sources.versioned import VersionedTable
 
+_OTHER_NAMES = {"visits_train": ["train"], "visits_test": ["test"], "submission_template": ["sample_submission"]}
+
+
+def _file_names(table: str) -> list[str]:
+    return [name + suffix for name in [table, *_OTHER_NAMES.get(table, [])] for suffix in (".parquet", ".csv")]
+
 
 class Tables:
     """Reads each table from ``<name>.parquet`` or, failing that, from headed ``<name>.csv``.
@@ -30,12 +36,12 @@ class Tables:
         """One row per labelled visit."""
         if merged := self._merged("visits_train"):
             return merged.read()
-        return self._read(schemas.LABELLED_VISITS, "visits_train", "train")
+        return self._read(schemas.LABELLED_VISITS, "visits_train")
 
     @cached_property
     def visits_test(self) -> DataFrame:
         """One row per visit to be predicted."""
-        return self._read(schemas.NEW_VISITS, "visits_test", "test")
+        return self._read(schemas.NEW_VISITS, "visits_test")
 
     @cached_property
     def chief_complaints(self) -> DataFrame:
@@ -52,7 +58,7 @@ class Tables:
     @cached_property
     def submission_template(self) -> DataFrame:
         """The shape that an export of predictions must have."""
-        return self._read(schemas.SUBMISSION, "submission_template", "sample_submission")
+        return self._read(schemas.SUBMISSION, "submission_template")
 
     @cached_property
     def experiment_runs(self) -> DataFrame:
@@ -74,6 +80,10 @@ class Tables:
         """The raw lines of a delivery of complaints."""
         return read_lines(self.spark, self._find("complaint_csv_lines.parquet", "complaint_csv"))
 
+    def pattern(self, table: str) -> str:
+        """A glob pattern for every path that a table may be read from."""
+        return files.join(self.folder, "{" + ",".join([table, *_file_names(table)]) + "}")
+
     def _merged(self, name: str) -> VersionedTable | None:
         return VersionedTable.find(self.spark, files.join(self.folder, name), [ID])
 
@@ -83,8 +93,8 @@ class Tables:
                 return path
         raise FileNotFoundError(f"{self.folder} holds none of {', '.join(names)}.")
 
-    def _read(self, declared: StructType, *names: str, multiline: bool = False) -> DataFrame:
-        path = self._find(*(name + suffix for name in names for suffix in (".parquet", ".csv")))
+    def _read(self, declared: StructType, name: str, multiline: bool = False) -> DataFrame:
+        path = self._find(*_file_names(name))
         if path.endswith(".csv"):
             return read_csv(self.spark, path, declared, multiline)
         table = self.spark.read.parquet(path)

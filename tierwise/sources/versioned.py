@@ -2,11 +2,12 @@
 
 A step is written to a folder of its own and counts only once it holds a marker file. A job that
 stops half way therefore leaves the earlier table readable, and repeating a finished step does
-nothing. One job writes a table at a time. Old folders are never removed here.
+nothing. One job writes a table at a time. A job removes the superseded versions that it wrote itself, so a
+long stream does not grow; what an earlier run left is never removed.
 """
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ class NumberedFolders:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._written: set[int] = set()
 
     def path(self, version: int) -> str:
         """Where a version lies."""
@@ -46,6 +48,13 @@ class NumberedFolders:
     def finish(self, version: int) -> None:
         """Mark a version as finished."""
         files.write_text(self.spark, files.join(self.path(version), _MARKER), "")
+        self._written.add(version)
+
+    def retire(self, before: int, keep: Collection[int] = ()) -> None:
+        """Remove those earlier versions that were written through this object."""
+        for version in sorted(own for own in self._written if own < before and own not in keep):
+            files.remove_own(self.spark, self.path(version))
+            self._written.remove(version)
 
 
 class AppendedTable(NumberedFolders):
@@ -122,8 +131,16 @@ class VersionedTable:
         return self._last_changes(versions).drop("_deleted")
 
     def replace(self, version: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, unless this version exists."""
+        """Make ``rows`` the whole table, unless this version exists.
+
+        The snapshot before it and the changes since then stay, for running readers and for a replay of this step.
+        So does version 0, by which :meth:`find` knows the table.
+        """
+        previous, _ = self._parts(version)
         self._snapshots.append(version, rows)
+        if previous:
+            self._snapshots.retire(before=previous[0], keep=[0])
+            self._changes.retire(before=previous[0] + 1)
 
     def upsert(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or replace ``rows`` by key, unless this version exists.

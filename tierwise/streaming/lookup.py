@@ -1,31 +1,46 @@
 """Keeping the lookup current, and watching how much of the arriving text it still answers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.operators import lookup, merge
-from tierwise.operators.enrich import side_rows_of, with_text
+from tierwise.operators.enrich import with_text
 from tierwise.operators.joins import touched
 from tierwise.operators.labels import badly_labelled
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, LABEL, TEXT
 from tierwise.session import materialized, side_by_side
 from tierwise.sources import files, schemas
+from tierwise.sources.clustered import ClusteredCopy
 from tierwise.sources.tables import Tables
 from tierwise.sources.versioned import AppendedTable, VersionedTable
 from tierwise.streaming.runner import Schedule, first_arrivals
 
+FIXED_LOOKUP = "fixed_lookup"
 _DAY_COUNTS = "recorded_day date, tier int, n_complaints bigint"
 
 
 def fixed_lookup(inputs: Inputs, output_dir: str) -> DataFrame:
     """The lookup as it was when a stream first started, so that a restart routes by the same one."""
-    stored = AppendedTable(inputs.spark, files.join(output_dir, "fixed_lookup"), lookup.entry_schema())
+    stored = AppendedTable(inputs.spark, files.join(output_dir, FIXED_LOOKUP), lookup.entry_schema())
     if not stored.has(0):
         stored.append(0, inputs.lookup)
     return stored.read([0])
 
 
+def clustered_lookup(spark: SparkSession, output_dir: str, origin: str, read: Callable[[], DataFrame]) -> ClusteredCopy:
+    """A stream's copy, clustered by text, of the lookup entries that ``read`` gets from the folder ``origin``."""
+    return ClusteredCopy(spark, files.join(output_dir, "clustered", "lookup"), TEXT, origin, read)
+
+
+def clustered_input(spark: SparkSession, input_dir: str, output_dir: str, table: str, *columns: str) -> ClusteredCopy:
+    """A stream's copy, clustered by id, of these columns of an input table. It follows changes to that table."""
+    folder, pattern = files.join(output_dir, "clustered", table), Tables(spark, input_dir).pattern(table)
+    return ClusteredCopy(spark, folder, ID, pattern, lambda: getattr(Tables(spark, input_dir), table).select(*columns))
+
+
 def maintain_lookup(
     spark: SparkSession, input_dir: str, visits_dir: str, output_dir: str, schedule: Schedule = Schedule()
 ) -> DataFrame:
@@ -36,10 +51,10 @@ def maintain_lookup(
     """
     entries = VersionedTable(spark, files.join(output_dir, "lookup"), lookup.entry_schema(), [TEXT])
     set_aside = AppendedTable(spark, files.join(output_dir, "bad_labels"), f"{ID} string, {LABEL} int")
+    texts = clustered_input(spark, input_dir, output_dir, "chief_complaints", ID, TEXT)
 
     def count(visits: DataFrame, number: int) -> None:
-        complaints = side_rows_of(visits, Tables(spark, input_dir).chief_complaints)
-        with materialized(lookup.label_counts(with_text(visits, complaints))) as counts:
+        with materialized(lookup.label_counts(with_text(visits, texts.rows_for(visits)))) as counts:
             entries.upsert(number, merge.updated_entries(entries.read(before=number), counts))
 
     def update(visits: DataFrame, number: int) -> None:
@@ -58,15 +73,16 @@ def watch_daily_coverage(
     A complaint counts once, however often it is sent, and not at all if it has no time or belongs
     to a labelled visit. A late one corrects its own stored day.
     """
-    inputs = Inputs(spark, input_dir)
-    entries = fixed_lookup(inputs, output_dir)
+    entries = fixed_lookup(Inputs(spark, input_dir), output_dir)
     keys = ["recorded_day", "tier"]
     days = VersionedTable(spark, files.join(output_dir, "days"), _DAY_COUNTS, keys)
+    labelled_ids = clustered_input(spark, input_dir, output_dir, "visits_train", ID)
+    known_texts = clustered_lookup(spark, output_dir, files.join(output_dir, FIXED_LOOKUP), lambda: entries)
 
     def changed_days(complaints: DataFrame, stored: DataFrame) -> DataFrame:
-        unlabelled = complaints.join(touched(inputs.visits_train, complaints, ID), ID, "left_anti")
+        unlabelled = complaints.join(labelled_ids.rows_for(complaints), ID, "left_anti")
         per_text = unlabelled.groupBy("recorded_day", TEXT).agg(F.count("*").alias("n_complaints"))
-        arrived = lookup.route_groups(per_text, touched(entries, per_text, TEXT)).select(*keys, "n_complaints")
+        arrived = lookup.route_groups(per_text, known_texts.rows_for(complaints)).select(*keys, "n_complaints")
         known = touched(stored, complaints.select("recorded_day").distinct(), "recorded_day")
         return known.unionByName(arrived).groupBy(*keys).agg(F.sum("n_complaints").alias("n_complaints"))
 

@@ -1,24 +1,30 @@
 """Routing and scoring visits as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierwise.jobs.predictor import load_predictor
+from tierwise.jobs.predictor import latest_predictor_folder
+from tierwise.models.cascade import CascadeModel, route
 from tierwise.models.lookup import RouterModel
 from tierwise.operators.checks import check_predictions
-from tierwise.operators.enrich import enrich, side_rows_of
+from tierwise.operators.enrich import enrich
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, TEXT
 from tierwise.session import materialized
 from tierwise.sources import files, schemas
-from tierwise.sources.tables import Tables
 from tierwise.sources.versioned import AppendedTable
-from tierwise.streaming.lookup import fixed_lookup
+from tierwise.streaming.lookup import FIXED_LOOKUP, clustered_input, clustered_lookup, fixed_lookup
 from tierwise.streaming.runner import Schedule, first_arrivals
 
 _ROUTED = f"{ID} string, recorded_at timestamp_ntz, tier int, lookup_acuity int"
 _PREDICTED = f"{ID} string, tier int, lookup_acuity int, prediction int"
 
 
+def _with_text_digest(rows: DataFrame) -> DataFrame:
+    """Routing only compares texts, so 132 bits of their SHA-256 can stand for them."""
+    return rows.withColumn(TEXT, F.left(F.base64(F.unhex(F.sha2(TEXT, 256))), F.lit(22)))
+
+
 def route_arrivals(
     spark: SparkSession,
     input_dir: str,
@@ -30,19 +36,21 @@ def route_arrivals(
     """Pair visits with their separately arriving complaints, and route each pair once both are there.
 
     The lookup comes from the training tables in ``input_dir``. Either side may come first, by any
-    delay, so waiting rows and the ids of seen complaints stay in Spark's state store for good.
+    delay, so every id stays in Spark's state store for good. No text does: a complaint enters it as a digest.
     """
-    router = RouterModel(fixed_lookup(Inputs(spark, input_dir), output_dir))
+    entries = _with_text_digest(fixed_lookup(Inputs(spark, input_dir), output_dir))
+    known_texts = clustered_lookup(spark, output_dir, files.join(output_dir, FIXED_LOOKUP), lambda: entries)
     routed = AppendedTable(spark, files.join(output_dir, "routed_visits"), _ROUTED)
 
-    def route(batch: DataFrame, number: int) -> None:
+    def route_pairs(batch: DataFrame, number: int) -> None:
         # Stored first: the join's state advances only if the batch is read, even one already written.
         with materialized(batch) as pairs:
+            router = RouterModel(known_texts.rows_for(pairs))
             routed.append(number, router.transform(pairs).withColumnRenamed("lookup_label", "lookup_acuity"))
 
     visits = schedule.arrivals(spark, visits_dir, schemas.NEW_VISITS).select(ID)
     complaints = schedule.arrivals(spark, complaints_dir, schemas.COMPLAINTS).select(ID, TEXT, "recorded_at")
-    schedule.run(visits.join(first_arrivals(complaints, ID), ID), route, output_dir)
+    schedule.run(visits.join(first_arrivals(_with_text_digest(complaints), ID), ID), route_pairs, output_dir)
     return routed.read()
 
 
@@ -56,16 +64,22 @@ def predict_arrivals(
 ) -> DataFrame:
     """Score arriving visits with a saved predictor, and write each prediction once.
 
-    Complaints and history are read from ``input_dir`` afresh for each batch. A batch with an
-    unresolved or out-of-range prediction stops the stream before anything of it is written.
+    Complaints, history and lookup are read from clustered copies, which follow any change in ``input_dir``.
+    A batch with an unresolved or out-of-range prediction stops the stream before anything of it is written.
     """
-    predictor = load_predictor(spark, model_dir)
+    saved = latest_predictor_folder(spark, model_dir)
+    predictor = CascadeModel.load(spark, saved)
     predictions = AppendedTable(spark, files.join(output_dir, "predictions"), _PREDICTED)
+    texts = clustered_input(spark, input_dir, output_dir, "chief_complaints", ID, TEXT)
+    history = clustered_input(spark, input_dir, output_dir, "patient_history", "*")
+    known_texts = clustered_lookup(spark, output_dir, saved, lambda: predictor.router.entries)
 
-    def score(visits: DataFrame, number: int) -> None:
-        tables = Tables(spark, input_dir)
-        sides = [side_rows_of(visits, side) for side in (tables.chief_complaints, tables.patient_history)]
-        with materialized(predictor.transform(enrich(visits, *sides))) as scored:
+    def score(batch: DataFrame, number: int) -> None:
+        with (
+            materialized(enrich(batch, texts.rows_for(batch), history.rows_for(batch))) as visits,
+            materialized(route(RouterModel(known_texts.rows_for(visits)), visits)) as routed,
+            materialized(predictor.score_routed(routed)) as scored,
+        ):
             check_predictions(scored, strict=True)
             predictions.append(number, scored.withColumnRenamed("lookup_label", "lookup_acuity"))
 
