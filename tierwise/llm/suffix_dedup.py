@@ -35,7 +35,7 @@ from tierwise.llm.suffix_array import SuffixSorter
 from tierwise.operators.joins import KeyedTable
 
 SHARD_BYTES = 2 * 2**20
-ANCHOR_BYTES = SHARD_BYTES // 32
+ANCHOR_BYTES = SHARD_BYTES // 2
 
 # A long text is hashed in chunks that fit the processor's cache.
 _CHUNK = 2**15
