@@ -62,6 +62,7 @@ def test_redaction_follows_format_and_context(table, model):
         "or else (202) 555-0143, evenings": "or else [PHONE], evenings",
         "card 4111 1111 1111 1111 12/29 thanks": "card [CARD] 12/29 thanks",
         "please call 2025550143 soon": "please call [PHONE] soon",
+        "commit 9fa0641917c2be4d fixed it": "commit 9fa0641917c2be4d fixed it",
         "your order 2025550143 left": "your order 2025550143 left",
         "on 2021-03-14 for $1234567.89, see version 2.0.": "on 2021-03-14 for $1234567.89, see version 2.0.",
     }

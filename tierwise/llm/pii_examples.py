@@ -39,7 +39,8 @@ _LOOK_ALIKES = [
     "1############", "978-#-###-#####-#", "978##########", "N###############", "####-####-####-####",
     "N.###.###", "N ### ###", "$N######.##", "N#.#######", "#.#.#.#.#", "N##.N##.9##.N##", "## ## ## ## ## ## ## ##",
     "### #### ## ##### ### #### ####", "W-N##-N##-####-W", "HH:HH:HH:HH:HH:HH", "W at W.com", "W at W.W",
-    "W@#.#.#", "W @ #.##", "W at #.##",
+    "W@#.#.#", "W @ #.##", "W at #.##", "HHHHHHHa0######cHHHHHHHH", "HHHHe##########fHHHH", "W=0########bHHHHHH",
+    "HHHHHHHHd#########", "HHHHc##############aHHHH",
 ]
 _CONTEXT_WORDS = 32
 
