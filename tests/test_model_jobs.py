@@ -171,7 +171,9 @@ def test_the_general_model_has_one_booster_per_division(spark, odd_dir):
     assert [row[:2] for row in boosters] == [("1", "2"), ("1,2", "3,4,5"), ("3", "4,5"), ("4", "5")]
     n_terms = len(run_sql(specs.load("tierwise.plans", "complaint_vocabulary"), odd_dir))
     assert all((row.n_inputs, row.n_trees) == (65 + n_terms + 5, 2) and row.n_leaves <= 16 for row in boosters)
-    assert all(row.main_input.startswith("text_score") for row in boosters)
+    # Between acuity 1 and 2 the same complaints occur, and clinical scores decide. Among mild cases the text does.
+    assert boosters[0].main_input in ("gcs_total", "news2_score")
+    assert all(row.main_input.startswith("text_score") for row in boosters[2:])
 
 
 def test_the_specialist_finds_the_sicker_visits(spark, larger_dir):
