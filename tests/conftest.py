@@ -7,6 +7,12 @@ from tests import samples
 from tierwise.session import CHECKPOINT_SETTING, build_session, small_table
 
 
+def _tables(scale: str) -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(root) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -34,13 +40,13 @@ def table(spark):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest set of input tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """Input tables with enough ambiguous complaints for the specialist to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
