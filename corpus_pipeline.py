@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. Its result is
 written as Parquet to the shared folder and read again, so no stage is ever computed twice.
+
+Every stage reads whole texts of any length, turns an empty table into an empty one, and passes further columns on,
+except those that it says it sets.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +21,47 @@ from tierwise.llm.secret_scan import redact_secrets
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the trusted ones among them, rejects."""
+    """Drop the documents that a classifier, trained on the trusted ones among them, rejects.
+
+    A null text is scored as an empty one. Rows with the same text share their fate, whatever their id.
+    If no document is trusted, all stay.
+    """
     return drop_low_quality(docs, fit_quality(docs, trusted_documents(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    """Keep the first document of each group linked by a Jaccard similarity of 0.8 on five-word shingles.
+
+    The first has the least id. Of rows with the same id and text one stays. Rows without an id link with nothing
+    and stay, and so do null and wordless texts.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Each row is judged on its own text, also if it is repeated or has no id. Null texts and those of fewer than
+    five words stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark, keeping its document, and bring ``n_chars`` up to date."""
+    """Replace every secret by a mark, keeping its document, and bring ``n_chars`` up to date.
+
+    No row is dropped, also if it is repeated or has no id. A null text stays null, and its ``n_chars`` is null.
+    """
     redacted = redact_secrets(docs, fit_randomness(labelled_samples(docs)))
     return redacted.withColumn("n_chars", F.length(TEXT).cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample by source, language and topic. Adds ``topic``, ``n_words`` and each document's ``probability``."""
+    """Sample by source, language and topic. Adds ``topic``, ``n_words`` and each document's ``probability``.
+
+    A null source or language counts as the empty string, and a null text has no words. The draw is a hash of id
+    and text, so repeated rows share their fate.
+    """
     return balanced_mixture(docs).where("sampled").drop("sampled")
 
 
