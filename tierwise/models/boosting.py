@@ -255,19 +255,21 @@ class TreeTrainer:
 
         With ``validation`` rows, training stops once their error has not fallen for ``patience`` rounds,
         and the model keeps the rounds up to the best. MLlib can neither stop by that rule nor resume a booster.
-        If a fit ends before the stop, a fit three times as long follows, whose first rounds the seed makes the same.
+        If a fit ends before the stop, the next goes twice as far as the earliest stop that is still possible. The
+        seed makes its first rounds the same, so the lengths tried have no bearing on the model.
         """
         if validation is None:
             return self._fit_rounds(settings, settings.max_rounds)
-        n_rounds = min(2 * settings.patience, settings.max_rounds)
+        n_rounds = min(3 * settings.patience, settings.max_rounds)
         while True:
             model = self._fit_rounds(settings, n_rounds)
             curve = model.error_curve(validation, self.label).until_stop(settings.patience)
             if not curve.n_valid:
                 raise ValueError("Early stopping needs at least one validation row.")
-            if n_rounds == settings.max_rounds or len(curve.n_wrong) - curve.best_round >= settings.patience:
+            earliest_stop = min(curve.best_round + settings.patience, settings.max_rounds)
+            if earliest_stop <= n_rounds:
                 return BoostedTrees(self.classes, model.boosters, curve.best_round, curve)
-            n_rounds = 3 * n_rounds if 4 * n_rounds <= settings.max_rounds else settings.max_rounds
+            n_rounds = 2 * earliest_stop if 4 * earliest_stop <= settings.max_rounds else settings.max_rounds
 
     def fit_to_own_stop(self, settings: TreeSettings) -> BoostedTrees:
         """Let a fifth of the rows decide the stop, and then train on all rows for the best number of rounds."""
