@@ -1,14 +1,18 @@
 """Removes passages that have occurred before, by Rabin-Karp hashes of word windows.
 
 1. Every window is hashed, and Spark counts the hashes (see :mod:`tierwise.llm.repeats`).
-2. Windows whose hash is not unique get a 128-bit fingerprint, and an aggregation finds the first place of each.
-3. All their other places are repeats, which merge into maximal intervals. So nothing is ever joined on a
+2. Windows whose hash is not unique form stretches of words. Of equal stretches only the first can hold an
+   original, so a copied document or a common line goes on as one row, and not as one per window and copy.
+3. The windows of those get a 128-bit fingerprint, and an aggregation finds the first place of each.
+4. All their other places are repeats, which merge into maximal intervals. So nothing is ever joined on a
    window, and a passage may be in any number of documents.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,7 @@ from tierwise.llm.repeats import find_suspects, suspect_texts, with_verdicts
 from tierwise.llm.runtime import in_batches, workspace
 
 _IS_WORD_BYTE = np.array([not bytes([value]).isspace() for value in range(256)])
+_WINDOWS = f"{ID} long, version long, start long, high long, low long"
 _CUT = "kept binary, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -27,10 +32,28 @@ def _all_windows(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.arange(len(hashes) + 1)
 
 
-def _suspect_windows(text: bytes, suspects: list[int], window: int) -> tuple[np.ndarray, ...]:
+def _stretches(text: bytes, suspects: list[int], window: int) -> list[tuple[int, bytes]]:
+    """The start and the single-spaced words of each maximal run of suspect windows."""
     words = text.split()
-    starts = np.flatnonzero(covered(suspects, len(words) - window + 1))
-    return starts, *(window_hashes(word_hashes(words, seed), window)[starts].view(np.int64) for seed in (1, 2))
+    runs = np.column_stack(marked_runs(covered(suspects, len(words) - window + 1)))
+    return [(start, b" ".join(words[start : end + window - 1])) for start, end in runs.tolist()]
+
+
+def _fingerprints(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """One row per window of each stretch. A batch is hashed as one text, less the windows across its seams."""
+    for batch in batches:
+        stretches = batch["words"].to_pylist()
+        n_words = np.array([stretch.count(b" ") + 1 for stretch in stretches], np.int64)
+        owners = np.repeat(np.arange(len(stretches)), n_words - window + 1)
+        places, words = np.arange(len(owners)) + owners * (window - 1), b" ".join(stretches).split()
+        starts = places + (batch["start"].to_numpy() - np.cumsum(n_words) + n_words)[owners]
+        halves = (window_hashes(word_hashes(words, seed), window)[places].view(np.int64) for seed in (1, 2))
+        columns = [batch[ID].take(owners), batch["version"].take(owners), starts, *halves]
+        yield pa.record_batch(columns, [ID, "version", "start", "high", "low"])
+
+
+def _first_places(places: DataFrame, *keys: str) -> DataFrame:
+    return places.groupBy(*keys).agg(F.min(F.struct(ID, "version", "start")).alias("first")).select(*keys, "first.*")
 
 
 def _cut(text: bytes, suspects: list[int] | None, originals: list[int] | None, window: int) -> tuple:
@@ -60,9 +83,7 @@ def remove_repeated_windows(docs: DataFrame, window_words: int = 20) -> DataFram
     if window_words < 1:
         raise ValueError("A window must have at least one word.")
     spark = docs.sparkSession
-    fingerprint = in_batches(
-        spark, partial(_suspect_windows, window=window_words), "start array<long>, high array<long>, low array<long>"
-    )
+    cut_out = in_batches(spark, partial(_stretches, window=window_words), "array<struct<start: long, words: binary>>")
     cut = in_batches(spark, partial(_cut, window=window_words), _CUT)
 
     def result(suspects: Column, originals: Column) -> Column:
@@ -72,13 +93,9 @@ def remove_repeated_windows(docs: DataFrame, window_words: int = 20) -> DataFram
 
     with workspace(spark) as store:
         suspects = store(find_suspects(docs, partial(_all_windows, window=window_words)))
-        originals = (
-            suspect_texts(docs, suspects)
-            .select(ID, "version", fingerprint(TEXT, "suspects").alias("windows"))
-            .select(ID, "version", F.inline(F.arrays_zip("windows.start", "windows.high", "windows.low")))
-            .groupBy("high", "low")
-            .agg(F.min(F.struct(ID, "version", "start")).alias("first"))
-            .select("first.*")
-            .withColumn("range", packed_range(F.col("start"), F.col("start") + 1))
-        )
+        stretches = suspect_texts(docs, suspects).select(ID, "version", F.inline(cut_out(TEXT, "suspects")))
+        distinct = store(_first_places(stretches, "words"))
+        windows = distinct.mapInArrow(partial(_fingerprints, window=window_words), _WINDOWS)
+        start = F.col("start")
+        originals = _first_places(windows, "high", "low").withColumn("range", packed_range(start, start + 1))
         return with_verdicts(docs, suspects, originals, result)
