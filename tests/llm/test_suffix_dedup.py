@@ -1,16 +1,19 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, edited, passes_columns_on, prose, with_clashing_columns
 from tierwise.llm import suffix_dedup
+from tierwise.llm.ranges import covered, marked_runs, remaining_runs
 from tierwise.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tierwise.llm.suffix_dedup import remove_repeated_bytes
 
 UNITS = [b"\0", b"a", b"ab", b"\xff\0a"]
+RANGES = st.lists(st.builds(lambda start, size: start << 32 | start + size, st.integers(0, 60), st.integers(1, 20)))
 LINE = prose(1, 20)
 FIFTY = "".join(f"{number:02d}" for number in range(25))
 ROWS = [
@@ -42,6 +45,11 @@ def by_brute_force(rows, length):
         yield doc_id, len(raw), len(gone), sum(place - 1 not in gone for place in gone), kept
 
 
+def suffixes(piece):
+    for offset in range(len(piece["bytes"]) - 49):
+        yield from ((piece["doc_id"], own + offset, piece["bytes"][offset : offset + 50]) for own in piece["starts"])
+
+
 @pytest.mark.parametrize("anchor_bytes", [suffix_dedup.ANCHOR_BYTES, 150])
 def test_removal_equals_brute_force(table, monkeypatch, anchor_bytes):
     monkeypatch.setattr(suffix_dedup, "ANCHOR_BYTES", anchor_bytes)
@@ -62,6 +70,25 @@ def test_empty_table(table):
     assert remove_repeated_bytes(table(DOCUMENTS, [])).collect() == []
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 2000, 10**9])
+def test_fragments_hold_every_suffix_once_however_a_batch_is_sliced(monkeypatch, slice_bytes):
+    monkeypatch.setattr(suffix_dedup, "_SLICE_BYTES", slice_bytes)
+    rows, expected = [], Counter()
+    for doc_id in range(9):
+        stretches = {FIFTY.encode(): [0, 100], b"ab" * 80: [200], prose(doc_id, 30 + doc_id).encode(): [1000 + doc_id]}
+        listed = [{"bytes": stretch, "starts": starts} for stretch, starts in stretches.items()]
+        rows.append({"doc_id": doc_id, "version": 0, "stretches": listed})
+        expected.update(suffix for own in listed for suffix in suffixes(own | {"doc_id": doc_id}))
+    found = pa.Table.from_batches(suffix_dedup._fragments([pa.RecordBatch.from_pylist(rows)], 50)).to_pylist()
+    assert Counter(suffix for own in found for suffix in suffixes(own)) == expected
+
+
+@given(RANGES, RANGES, st.integers(-5, 90), st.integers(1, 6))
+def test_subtracting_ranges_equals_marking_every_position(packed, cleared, length, window):
+    starts, ends = marked_runs(covered(packed, length) & ~covered(cleared, length), window)
+    assert remaining_runs(packed, cleared, length, window) == list(zip(starts, ends, strict=True))
+
+
 def test_the_cover_has_every_difference():
     assert {(first - second) % PERIOD for first in COVER for second in COVER} == set(range(PERIOD))
 

@@ -33,6 +33,25 @@ def marked_runs(marks: np.ndarray, window: int = 1) -> tuple[np.ndarray, np.ndar
     return np.delete(starts, bridged + 1), np.delete(ends, bridged)
 
 
+def remaining_runs(packed: Sequence[int], cleared: Sequence[int], length: int, window: int) -> list[tuple[int, int]]:
+    """The runs of :func:`marked_runs`, for what is :func:`covered` by ``packed`` ranges but by no ``cleared`` one.
+
+    The cost follows the number of ranges, and not the length of the text.
+    """
+    runs, reached, ahead = [], 0, sorted(cleared, reverse=True)
+    for own in sorted(packed):
+        reached, end = max(reached, own >> 32), min(own & 0xFFFFFFFF, length)
+        while reached < end:
+            stop = min(end, ahead[-1] >> 32) if ahead else end
+            if stop <= reached:
+                reached = max(reached, ahead.pop() & 0xFFFFFFFF)
+            else:
+                start = runs.pop()[0] if runs and runs[-1][1] >= reached else reached
+                runs.append((start, stop + window - 1))
+                reached = stop
+    return runs
+
+
 def without(text: bytes, starts: Sequence[int], ends: Sequence[int]) -> bytes:
     """``text`` less these sorted, disjoint ranges."""
     return b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)], strict=True))

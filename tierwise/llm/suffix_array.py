@@ -41,8 +41,8 @@ class _PartialOrder:
         ranks = self.ranks[self._open]
         return self.positions[ranks + np.bincount(ranks)[ranks] // 2]
 
-    def refine(self, keys: np.ndarray) -> None:
-        """Order each tie by one unsigned 32-bit key per tied position."""
+    def refine(self, keys: np.ndarray) -> np.ndarray:
+        """Order each tie by one unsigned 32-bit key per tied position, and return the places that were tied."""
         places = self._open
         combined = self.ranks[places] << 32 | keys
         order = np.argsort(combined)
@@ -50,6 +50,7 @@ class _PartialOrder:
         heads = starts_run(combined[order])
         self.ranks[places] = np.maximum.accumulate(places * heads)
         self._open = places[~(heads & np.roll(heads, -1))]
+        return places
 
 
 class SuffixSorter:
@@ -57,7 +58,8 @@ class SuffixSorter:
 
     def __init__(self, text: bytes):
         padded = text + bytes(PERIOD + _WORD_BYTES)
-        self._words = np.ndarray(len(text) + PERIOD, ">u4", padded, strides=(1,))
+        # Copied once, since picking from overlapping, byte-swapped words is several times slower.
+        self._words = np.ndarray(len(text) + PERIOD, ">u4", padded, strides=(1,)).astype(np.uint32)
         sample = np.add.outer(np.arange(0, len(text) + PERIOD, PERIOD), COVER).ravel()
         # Beyond the end ranks fall from zero, which puts the shorter of two otherwise equal suffixes first.
         self._ranks = len(text) - sample
@@ -65,10 +67,11 @@ class SuffixSorter:
 
     @staticmethod
     def _slots(sampled: np.ndarray) -> np.ndarray:
-        return sampled // PERIOD * len(COVER) + _SLOT[sampled % PERIOD]
+        periods = sampled // PERIOD
+        return periods * len(COVER) + _SLOT[sampled - periods * PERIOD]
 
     def _word(self, positions: np.ndarray) -> np.ndarray:
-        return self._words[positions].astype(np.int64)
+        return self._words.take(positions).astype(np.int64)
 
     def _by_first_period(self, positions: np.ndarray) -> _PartialOrder:
         order = _PartialOrder(positions)
@@ -83,8 +86,8 @@ class SuffixSorter:
         self._ranks[self._slots(order.positions)] = order.ranks + 1
         step = PERIOD
         while len(tied := order.tied):
-            order.refine(self._ranks[self._slots(tied + step)])
-            self._ranks[self._slots(order.positions)] = order.ranks + 1
+            changed = order.refine(self._ranks[self._slots(tied + step)])
+            self._ranks[self._slots(order.positions[changed])] = order.ranks[changed] + 1
             step *= 2
 
     def _compare_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -16,8 +16,7 @@ Hashes only route the work; every removal rests on a comparison of bytes.
 """
 
 import math
-from bisect import bisect
-from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.columns import sum_or_zero
 from tierwise.llm.corpus import ID, TEXT, doc_id, text_bytes, version
 from tierwise.llm.hashing import starts_run, window_hashes, window_minima
-from tierwise.llm.ranges import covered, marked_runs, packed_range, range_bounds, without
+from tierwise.llm.ranges import marked_runs, packed_range, range_bounds, remaining_runs, without
 from tierwise.llm.repeats import find_suspects, suspect_texts, with_verdicts
 from tierwise.llm.runtime import Store, in_batches, shuffle_partitions, workspace
 from tierwise.llm.suffix_array import SuffixSorter
@@ -39,7 +38,9 @@ ANCHOR_BYTES = SHARD_BYTES // 2
 
 # A long text is hashed in chunks that fit the processor's cache.
 _CHUNK = 2**15
-_FRAGMENTS = "array<struct<anchor: long, bytes: binary, starts: array<int>>>"
+# Fragments take about 40 times the memory of their text, so a batch is cut up in slices.
+_SLICE_BYTES = 2**19
+_FRAGMENTS = f"{ID} long, version long, anchor long, bytes binary, starts array<int>"
 _CUT = "kept binary, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -86,17 +87,39 @@ def _distinct_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
     return distinct.groupBy(ID, "version").agg(F.collect_list(F.struct("bytes", "starts")).alias("stretches"))
 
 
-def _fragments(stretches: list[bytes], stretch_starts: list[list[int]], min_bytes: int) -> list[tuple]:
-    """The distinct fragments of one document's stretches, each with all its starts in the document."""
-    anchors, bounds = _anchor_runs(b"".join(stretches), min_bytes)
-    anchors, bounds = anchors.view(np.int64).tolist(), bounds.tolist()
-    places, origin = defaultdict(list), 0
-    for stretch, starts in zip(stretches, stretch_starts, strict=True):
-        for run in range(bisect(bounds, origin) - 1, bisect(bounds, origin + len(stretch) - min_bytes)):
-            first, end = max(bounds[run] - origin, 0), bounds[run + 1] - origin + min_bytes - 1
-            places[anchors[run], stretch[first:end]] += [start + first for start in starts]
-        origin += len(stretch)
-    return [(*fragment, starts) for fragment, starts in places.items()]
+def _cut_at_anchors(stretches: list[bytes], min_bytes: int) -> pa.Table:
+    """Each fragment's ``anchor`` and ``bytes``, the number of its ``stretch``, and its ``offset`` in that."""
+    joined, lengths = b"".join(stretches), np.fromiter(map(len, stretches), np.int64)
+    ends = np.cumsum(lengths)
+    anchors, bounds = _anchor_runs(joined, min_bytes)
+    firsts = np.sort(np.append(bounds[:-1], ends - lengths))
+    firsts = firsts[starts_run(firsts) & (firsts + min_bytes <= ends[np.searchsorted(ends, firsts, "right")])]
+    owners, runs = np.searchsorted(ends, firsts, "right"), np.searchsorted(bounds, firsts, "right") - 1
+    lasts = np.minimum(bounds[runs + 1] + min_bytes - 1, ends[owners])
+    pieces = pa.array([joined[first:last] for first, last in zip(firsts.tolist(), lasts.tolist())], pa.binary())
+    offsets = (firsts - (ends - lengths)[owners]).astype(np.int32)
+    return pa.table({"anchor": anchors[runs].view(np.int64), "bytes": pieces, "stretch": owners, "offset": offsets})
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        n_rows = 1 + len(batch) * _SLICE_BYTES // (1 + batch.nbytes)
+        yield from (batch.slice(first, n_rows) for first in range(0, len(batch), n_rows))
+
+
+def _fragments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The distinct fragments of each document's stretches, each with all its starts in the document."""
+    for batch in _slices(batches):
+        stretches = batch["stretches"].flatten()
+        pieces = _cut_at_anchors(stretches.field("bytes").to_pylist(), min_bytes)
+        origins = stretches.field("starts").take(pieces["stretch"].to_numpy())
+        pieces = pieces.take(origins.value_parent_indices())
+        rows = batch["stretches"].value_parent_indices().take(pieces["stretch"].to_numpy())
+        keys = {name: batch[name].take(rows) for name in (ID, "version")}
+        keys |= {name: pieces[name] for name in ("anchor", "bytes")}
+        places = pa.table(keys | {"start": origins.flatten().to_numpy() + pieces["offset"].to_numpy()})
+        distinct = places.group_by(list(keys), use_threads=False).aggregate([("start", "list")])
+        yield from distinct.select([*keys, "start_list"]).rename_columns([*keys, "starts"]).to_batches()
 
 
 def _split_crowded(fragments: DataFrame, min_bytes: int, store: Store) -> DataFrame:
@@ -125,8 +148,8 @@ def _original_suffixes(shard: pa.Table, min_bytes: int) -> pa.Table:
     owners = np.repeat(np.arange(len(fragments), dtype=np.int32), lengths)
 
     sorter = SuffixSorter(b"".join(fragments))
-    positions = np.flatnonzero(np.arange(len(owners)) <= (ends - min_bytes)[owners])
-    suffixes = np.concatenate(list(sorter.sorted_buckets(positions)))
+    skipped = np.repeat(np.arange(len(fragments)) * (min_bytes - 1), lengths - min_bytes + 1)
+    suffixes = np.concatenate(list(sorter.sorted_buckets(np.arange(len(skipped)) + skipped)))
     heads = np.append(True, sorter.compare_prefixes(suffixes[:-1], suffixes[1:], min_bytes) != 0)
     documents = seniority[owners[suffixes]]
     earliest = np.minimum.reduceat(documents, np.flatnonzero(heads))[np.cumsum(heads) - 1]
@@ -157,12 +180,10 @@ def _originals(fragments: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _cut(text: bytes, suspects: list[int] | None, originals: list[int] | None, min_bytes: int) -> tuple:
-    if not suspects:
+    if not (spans := remaining_runs(suspects or (), originals or (), len(text) - min_bytes + 1, min_bytes)):
         return text, len(text), 0, []
-    n_suffixes = len(text) - min_bytes + 1
-    starts, ends = marked_runs(covered(suspects, n_suffixes) & ~covered(originals, n_suffixes), min_bytes)
-    spans = list(zip(starts.tolist(), ends.tolist(), strict=True))
-    return without(text, starts, ends), len(text), int((ends - starts).sum()), spans
+    starts, ends = zip(*spans, strict=True)
+    return without(text, starts, ends), len(text), sum(ends) - sum(starts), spans
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -182,7 +203,6 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if min_bytes < 2:
         raise ValueError("A match must have at least two bytes.")
     spark = docs.sparkSession
-    cut_out = in_batches(spark, partial(_fragments, min_bytes=min_bytes), _FRAGMENTS)
     cut = in_batches(spark, partial(_cut, min_bytes=min_bytes), _CUT)
 
     def result(suspects: Column, originals: Column) -> Column:
@@ -193,6 +213,6 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     with workspace(spark) as store:
         suspects = store(_suspects(docs, min_bytes))
         stretches = store(_distinct_stretches(suspect_texts(docs, suspects), min_bytes))
-        fragments = stretches.select(ID, "version", F.inline(cut_out("stretches.bytes", "stretches.starts")))
+        fragments = stretches.mapInArrow(partial(_fragments, min_bytes=min_bytes), _FRAGMENTS)
         balanced = _split_crowded(store(_from_earliest_document(fragments, "anchor", "bytes")), min_bytes, store)
         return with_verdicts(docs, suspects, _originals(balanced, min_bytes), result)
