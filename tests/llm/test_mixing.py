@@ -76,3 +76,13 @@ def test_topics_follow_vocabulary_and_not_language(table):
     assert len({(number % 5 < 2, found[number].topic) for number in range(90)}) == 2
     assert found[0].topic != found[2].topic
     assert (found[900].n_words, found[906].n_words) == (0, 40_000)
+
+
+def test_rare_languages_in_a_large_corpus_have_their_own_mean_taken_off(table):
+    themes = [words(0, 30), words(1, 30)]
+    rows = [(number, " ".join(Random(number).choices(themes[number % 2], k=60)), "common") for number in range(12_000)]
+    # Two documents in each rare language, whose everyday words are those of the first theme.
+    rows += [(own, " ".join(themes[0] * 3 + themes[own % 2]), f"rare{own // 2}") for own in range(12_000, 12_040)]
+    found = with_topics(with_clashing_columns(table(f"{DOCUMENTS}, lang string", rows)), n_topics=2).collect()
+    assert bag(found, "doc_id", "text", "lang") == Counter(rows) and passes_columns_on(found)
+    assert {(row.doc_id % 2, row.topic) for row in found} in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})

@@ -1,59 +1,127 @@
-"""Coarse topics for mixing a corpus that has no topic column: the nearest of a few word-usage centroids."""
+"""Coarse topics for mixing a corpus that has no topic column: the nearest of a few word-usage centroids.
 
-from dataclasses import dataclass
+Every document's word usage is stored once. Its language's mean is taken off, or the topics would merely be the
+languages. Spherical k-means then runs over all rows, with each task sending one sum per topic in each pass.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.corpus import bounded_sample, row_key, text_bytes, with_fields
+from tierwise.llm.corpus import row_key, text_bytes, with_findings
 from tierwise.llm.hashing import word_hashes
-from tierwise.llm.runtime import in_batches
+from tierwise.llm.runtime import in_batches, keep, workspace
+from tierwise.operators.joins import KeyedTable
 
 LANGUAGE = "lang"
+ROWS_PER_TASK = 25_000
 
 _WIDTH = 256
 _N_PASSES = 20
+# Usage is held in fixed point, so that its sums are exact and the same however the rows are partitioned.
+_ONE = 2**24
 
 
-def _usage(words: list[bytes]) -> np.ndarray:
-    """The square roots of the words' shares, hashed into a fixed width: a unit vector, or zero without words."""
+def _usage(text: bytes) -> tuple[bytes, int]:
+    """The square roots of the words' shares, hashed into a fixed width, and the number of words."""
+    words = text.lower().split()
     slots = (word_hashes(words) % _WIDTH).astype(np.int64)
-    return np.sqrt(np.bincount(slots, minlength=_WIDTH) / max(len(words), 1))
+    roots = np.sqrt(np.bincount(slots, minlength=_WIDTH) / max(len(words), 1))
+    return np.rint(roots * _ONE).astype(np.int32).tobytes(), len(words)
+
+
+def _vectors(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["usage"].to_pylist()), np.int32).reshape(-1, _WIDTH)
 
 
 def _language() -> Column:
     return F.xxhash64(F.col(LANGUAGE).cast("string"))
 
 
-@dataclass(frozen=True)
-class _Topics:
-    """Each language's mean usage is taken off first, or the topics would merely be the languages."""
-
-    means: dict[int, np.ndarray]
-    centroids: np.ndarray
-
-    @classmethod
-    def fit(cls, usages: np.ndarray, languages: np.ndarray, n_topics: int) -> "_Topics":
-        means = {language: usages[languages == language].mean(axis=0) for language in set(languages.tolist())}
-        centred = usages - np.array([means[language] for language in languages]).reshape(-1, _WIDTH)
-        topics = np.arange(len(centred)) % n_topics
-        for _ in range(_N_PASSES):
-            sums = np.eye(n_topics)[topics].T @ centred
-            centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-            topics = (centred @ centroids.T).argmax(axis=1)
-        return cls(means, centroids)
-
-    def describe(self, text: bytes, language: int) -> tuple[int, int]:
-        words = text.lower().split()
-        return int((self.centroids @ (_usage(words) - self.means.get(language, 0))).argmax()), len(words)
-
-
-def with_topics(docs: DataFrame, n_topics: int = 8, max_documents: int = 4000) -> DataFrame:
-    """Add each whole text's ``topic``, from 0, and ``n_words``. At most ``max_documents`` place the centroids."""
-    spark = docs.sparkSession
-    usage = in_batches(spark, lambda text: _usage(text.lower().split()), "array<double>")(text_bytes())
-    sample = bounded_sample(docs, max_documents, row_key(), usage.alias("usage"), _language().alias("code")).toArrow()
-    usages = sample["usage"].combine_chunks().flatten().to_numpy().reshape(-1, _WIDTH)
-    topics = _Topics.fit(usages, sample["code"].to_numpy(), n_topics)
-    return with_fields(docs, in_batches(spark, topics.describe, "topic int, n_words long")(text_bytes(), _language()))
+def _language_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes = batch["language"].to_numpy()
+        order = np.argsort(codes)
+        languages, heads, counts = np.unique(codes[order], return_index=True, return_counts=True)
+        sums = np.add.reduceat(_vectors(batch)[order], heads, dtype=np.int64)
+        yield pa.record_batch({"language": languages, "n_rows": counts, "sums": list(sums)})
+
+
+def _language_means(usages: DataFrame) -> KeyedTable:
+    means = (
+        usages.mapInArrow(_language_sums, "language long, n_rows long, sums array<long>")
+        .select("language", "n_rows", F.posexplode("sums").alias("slot", "total"))
+        .groupBy("language", "slot")
+        .agg(F.round(F.sum("total") / F.sum("n_rows")).cast("int").alias("mean"))
+        .groupBy("language")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "mean")))["mean"].alias("mean"))
+    )
+    return KeyedTable.build(means, ["language"])
+
+
+def _centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        centred = _vectors(batch) - batch["mean"].flatten().to_numpy().reshape(-1, _WIDTH)
+        packed = pa.array([vector.tobytes() for vector in centred], pa.binary())
+        yield pa.record_batch({"key": batch["key"], "n_words": batch["n_words"], "usage": packed})
+
+
+def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return (vectors @ centroids.T).argmax(axis=1).astype(np.int32)
+
+
+def _topic_sums(
+    batches: Iterator[pa.RecordBatch], centroids: np.ndarray | None, n_topics: int
+) -> Iterator[pa.RecordBatch]:
+    """One task's summed usage by topic and slot. Until there are centroids, rows are dealt to topics by their key."""
+    sums = np.zeros((n_topics, _WIDTH), np.int64)
+    for batch in batches:
+        vectors = _vectors(batch)
+        topics = batch["key"].to_numpy() % n_topics if centroids is None else _nearest(vectors, centroids)
+        for topic in np.unique(topics):
+            sums[topic] += vectors[topics == topic].sum(axis=0, dtype=np.int64)
+    yield pa.record_batch({"place": np.arange(sums.size), "total": sums.ravel()})
+
+
+def _fit_centroids(centred: DataFrame, n_topics: int) -> np.ndarray:
+    centroids = None
+    for _ in range(_N_PASSES):
+        add_up = partial(_topic_sums, centroids=centroids, n_topics=n_topics)
+        totals = centred.mapInArrow(add_up, "place long, total long").groupBy("place").sum("total").coalesce(1)
+        sums = np.array([total for _, total in sorted(totals.collect())], float).reshape(n_topics, _WIDTH)
+        previous, centroids = centroids, sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        if np.array_equal(previous, centroids):
+            break
+    return centroids
+
+
+def _assign(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        topics = _nearest(_vectors(batch), centroids)
+        yield pa.record_batch({"key": batch["key"], "topic": topics, "n_words": batch["n_words"]})
+
+
+def with_topics(docs: DataFrame, n_topics: int = 8) -> DataFrame:
+    """Add each whole text's ``topic``, from 0, and ``n_words``. All rows count towards the means and centroids.
+
+    A null text has no words, and null is a language of its own. Other columns are kept unless they have a
+    result's name, and an empty table gives an empty result.
+    """
+    spark, key = docs.sparkSession, F.xxhash64(row_key(), _language())
+    usage = in_batches(spark, _usage, "usage binary, n_words long")(text_bytes())
+    with workspace(spark) as store:
+        described = docs.select(key.alias("key"), _language().alias("language"), usage.alias("own"))
+        usages = store(described.select("key", "language", "own.*"))
+        if not (n_tasks := math.ceil(usages.count() / ROWS_PER_TASK)):
+            return docs.withColumns({"topic": F.lit(0), "n_words": F.lit(0).cast("long")})
+        usages = usages.coalesce(n_tasks)
+        with_means = _language_means(usages).attach(usages, "key")
+        centred = store(with_means.mapInArrow(_centre, "key long, n_words long, usage binary")).coalesce(n_tasks)
+        assign = partial(_assign, centroids=_fit_centroids(centred, n_topics))
+        topics = keep(centred.mapInArrow(assign, "key long, topic int, n_words long").dropDuplicates(["key"]))
+    return with_findings(docs, key, topics, lambda found: found.dropFields("key"))
