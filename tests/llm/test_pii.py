@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, bag, passes_columns_on, prose, with_clashing_columns
 from tierwise.llm.pii import calibrated_threshold, find_pii, fit_pii_model, redact_pii
-from tierwise.llm.pii_candidates import possible_kinds, rule_spans
+from tierwise.llm.pii_candidates import KINDS, candidate_spans, possible_kinds, rule_spans
 from tierwise.llm.pii_examples import planted_examples
 
 PARTS = ["4111111111111111", "4111 1111", "255", "256", "b.c", "a@b.c", "1.2.3.4", *"01..- +(@a_é"]
@@ -45,6 +46,14 @@ def test_rule_spans_equal_plain_patterns(text):
     assert list(rule_spans(text, possible_kinds(text))) == by_plain_patterns(text)
 
 
+def test_narrowing_the_kinds_loses_no_candidate():
+    ats = ["@", " @ ", " at ", " AT ", " [At] ", "(aT)", "{at} "]
+    dots = [".", "[.]", " (.) ", " dot ", " Dot ", " {dot} ", " [DOT] "]
+    for at, domain, dot in product(ats, ["example", "é-1", "x" * 63], dots):
+        text = f"jane{at}{domain}{dot}com"
+        assert candidate_spans(text, possible_kinds(text)) == candidate_spans(text, list(KINDS)) != []
+
+
 def test_precision_and_recall_on_new_examples(table, model):
     examples = planted_examples(table(DOCUMENTS, [(number, prose(number, 30)) for number in range(500, 540)]), 2000)
     rows = find_pii(examples.withColumnRenamed("spans", "true"), model).collect()

@@ -44,7 +44,8 @@ _GENERATORS = [
 _DIGIT = regex.compile("[0-9]")
 _DIGITS = regex.compile("[0-9]+")
 _LETTERS = regex.compile(r"\p{L}+")
-_EMAIL_SIGNS = ("@", "[at]", "(at)", "{at}", "[AT]", "(AT)", "{AT}", " dot ", " DOT ", "[dot]", "(dot)")
+# Every match of the email rule or of the email generator holds a match of this.
+_EMAIL_SIGN = regex.compile(rf"@|{_AT}[\w-]{{1,63}}+{_DOT}[\w-]", regex.IGNORECASE)
 
 # Words that announce each kind of personal data, and words that announce other numbers.
 CUES = {
@@ -74,7 +75,7 @@ def _is_valid(kind: str, value: str) -> bool:
 
 def possible_kinds(text: str) -> list[str]:
     """The kinds worth searching for. Most prose has neither a digit nor the sign of an address."""
-    kinds = ["email"] if any(sign in text for sign in _EMAIL_SIGNS) else []
+    kinds = ["email"] if _EMAIL_SIGN.search(text) else []
     return kinds + ["ip", "card", "phone"] if _DIGIT.search(text) else kinds
 
 
