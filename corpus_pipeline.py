@@ -41,8 +41,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item.
 
-    Each row is judged on its own text, also if it is repeated or has no id. Null texts and those of fewer than
-    five words stay.
+    Each row is judged on its own text, also if it is repeated or has no id. Null and wordless texts stay.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 

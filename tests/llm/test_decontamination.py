@@ -39,13 +39,17 @@ ROWS = [
 ]
 
 
+def words_of(text):
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+
+
 def shingles(text):
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    words = words_of(text)
     return tuple(tuple(words[start : start + 5]) for start in range(len(words) - 4))
 
 
 def by_brute_force(text):
-    """The best weighted Jaccard similarity of each item with any window of its size."""
+    """The best weighted Jaccard similarity of each item with any window of its size. Short items match exactly."""
     items = {shingles(item): item_id for item_id, item in reversed(ITEMS) if shingles(item)}
     n_items = Counter(shingle for item in items for shingle in set(item))
 
@@ -57,6 +61,9 @@ def by_brute_force(text):
         if not set(item).isdisjoint(own):
             windows = (Counter(own[start : start + len(item)]) for start in range(len(own)))
             best[item_id] = max(weight(window & Counter(item)) / weight(window | Counter(item)) for window in windows)
+    for item_id, item in ITEMS:
+        if 0 < len(words_of(item)) < 5 and f" {' '.join(words_of(item))} " in f" {' '.join(words_of(text))} ":
+            best[item_id] = 1.0
     return {item_id: similarity for item_id, similarity in best.items() if similarity >= 0.8}
 
 
@@ -65,12 +72,33 @@ def test_matches_equal_brute_force(table, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     found = flag_contaminated(with_clashing_columns(table(DOCUMENTS, ROWS)), table(BENCHMARK, ITEMS)).collect()
     assert bag(found, "doc_id", "text") == Counter(ROWS) and passes_columns_on(found)
-    assert {row.doc_id for row in found if row.contaminated} == {1, 2, 3, 6, 8, 10, 12, None}
+    assert {row.doc_id for row in found if row.contaminated} == {1, 2, 3, 6, 8, 10, 11, 12, None}
     for row in found:
         expected = by_brute_force(row.text)
         assert (row.item_ids, row.similarity) == (sorted(expected), max(expected.values(), default=0))
 
 
+def test_short_items_and_unspaced_scripts_are_found(table):
+    # These items and texts are made up for the test.
+    items = ["Zorb", "red fox", "RED, fox!", "one two three four", "?!"]
+    items += ["小猫在桌子下面睡觉", "แมวนอนใต้โต๊ะ", "蓝鲸", prose(1, 15)]
+    expected = {
+        "zorb": [0],
+        "zorbs and a fox, red": [],
+        "a red fox, a Red-Fox, then one two three four": [1, 3],
+        "one two three and four?!": [],
+        "他说小猫在桌子下面睡觉了": [5],
+        "วันนี้แมวนอนใต้โต๊ะทั้งวัน": [6],
+        "一头蓝鲸在桌子下面": [7],
+        f"zorb {prose(1, 15)}": [0, 8],
+        "": [],
+    }
+    docs, benchmark = table(DOCUMENTS, list(enumerate(expected))), table(BENCHMARK, list(enumerate(items)))
+    found = flag_contaminated(docs, benchmark).collect()
+    assert {row.text: row.item_ids for row in found} == expected
+    assert all(row.similarity == row.contaminated == bool(row.item_ids) for row in found)
+
+
 def test_the_index_finds_every_fingerprint_within_the_radius_once(table):
     random, settings = Random(1), MatchSettings()
     bits = [1 << place for place in range(63)] + [-(1 << 63)]

@@ -11,6 +11,8 @@ instruction does not count as a leak; one that no item has counts in full.
    Items are indexed under all such variants of each block, so an equi-join finds every pair within the radius
    (multi-index hashing; Norouzi, Punjani and Fleet, 2012).
 3. The exact weighted Jaccard similarity of the two shingle multisets decides.
+
+An item with fewer words than a shingle is matched exactly, by one hash of all its words.
 """
 
 from dataclasses import dataclass
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.columns import constant
 from tierwise.llm.corpus import given, row_key, whole_text, with_findings
-from tierwise.llm.runtime import keep, shuffle_partitions, workspace
+from tierwise.llm.runtime import Store, keep, shuffle_partitions, workspace
 from tierwise.operators.joins import KeyedTable
 
 ITEM_ID = "item_id"
@@ -29,7 +31,13 @@ FULL_WEIGHT = 255
 # The filter of benchmark shingles has at most this many 64-bit slots, whatever the benchmark's size.
 FILTER_SLOTS = 2**20
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_LETTER = r"\p{L}\p{M}\p{N}"
+# Thai, Lao, Burmese, Khmer, kana and Han are written without spaces, so each of their characters counts as a word.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{31F0}-\x{31FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"[[{_LETTER}]&&[^{_UNSPACED}]]+|[{_LETTER}]"
 
 
 @dataclass(frozen=True)
@@ -182,10 +190,26 @@ def within_radius(windows: DataFrame, items: DataFrame, settings: MatchSettings)
     return found.select(*windows.columns, F.explode(F.filter("item", is_first_meeting)).alias("item"))
 
 
+def _short_leaks(texts: DataFrame, items: DataFrame, sizes: list[int], store: Store) -> DataFrame:
+    """``key``, ``item_id`` and a ``similarity`` of 1 wherever a text has the ``words`` of an item of these sizes."""
+    wanted = items.where(F.size("words").isin(sizes))
+    entries = wanted.select(F.col("item").alias("shingle"), ITEM_ID, F.lit(1.0).alias("similarity"))
+    index = KeyedTable.build(entries, ["shingle"])
+    n_windows = F.size("words") - F.col("size") + 1
+    windows = (
+        texts.withColumn("size", F.explode(F.lit(sizes)))
+        .withColumn("start", F.explode(F.when(n_windows > 0, F.sequence(F.lit(1), n_windows))))
+        .select("key", F.xxhash64(F.slice("words", "start", "size")).alias("shingle"))
+    )
+    found = index.attach(store(_possibly_known(windows, index.frame).distinct()), "key")
+    return found.where(F.col("similarity").isNotNull()).select("key", ITEM_ID, "similarity")
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     with workspace(docs.sparkSession) as store:
         distinct = benchmark.groupBy(_words()).agg(F.min(ITEM_ID).alias(ITEM_ID))
-        item_shingles = store(_with_shingles(distinct.withColumn("item", F.xxhash64("words")), settings.shingle_words))
+        distinct = store(distinct.withColumn("item", F.xxhash64("words")))
+        item_shingles = store(_with_shingles(distinct, settings.shingle_words))
         longest = item_shingles.agg(F.max("length")).first()[0] or 1
         vocabulary = _vocabulary(item_shingles)
         items = store(
@@ -195,20 +219,25 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> Da
             .withColumns({"item_weight": _total_weight("item_features"), "fingerprint": simhash("item_features")})
         )
 
-        shingles = _with_shingles(docs.select(row_key().alias("key"), _words()), settings.shingle_words)
+        texts = docs.select(row_key().alias("key"), _words())
+        shingles = _with_shingles(texts, settings.shingle_words)
         hits = vocabulary.attach(store(_possibly_known(shingles, vocabulary.frame)), "key")
         windows = store(_windows(hits.where(F.col("feature").isNotNull()), longest, settings.similarity))
 
         shared = F.col("shared")
-        return keep(
+        leaks = (
             KeyedTable.build(items.drop("size", "fingerprint"), ["item"])
             .attach(within_radius(windows, items, settings), "key")
             .withColumn("shared", _total_weight(F.array_intersect("features", "item_features")))
             .withColumn("similarity", shared / (F.col("weight") + F.col("item_weight") - shared))
             .where(F.col("similarity") >= settings.similarity)
-            .groupBy("key")
-            .agg(F.sort_array(F.collect_set(ITEM_ID)).alias("item_ids"), F.max("similarity").alias("similarity"))
+            .select("key", ITEM_ID, "similarity")
         )
+        short = distinct.where(F.size("words").between(1, settings.shingle_words - 1))
+        if sizes := short.agg(F.collect_set(F.size("words"))).first()[0]:
+            leaks = leaks.union(_short_leaks(texts, distinct, sizes, store))
+        item_ids = F.sort_array(F.collect_set(ITEM_ID)).alias("item_ids")
+        return keep(leaks.groupBy("key").agg(item_ids, F.max("similarity").alias("similarity")))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
@@ -216,9 +245,11 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
 
     Adds ``contaminated``, the ``item_ids`` found and their greatest ``similarity``, which is 0 without any.
     Case, punctuation and spacing are ignored. Windows start anywhere in a text and are cut short at its end.
+    An item with fewer words than a shingle must occur word for word. In scripts that are written without spaces,
+    such as Chinese and Thai, each character is a word.
 
-    Texts and items that are null or have fewer words than a shingle match nothing. Items with the same words
-    count once, under their least id. Each row is judged on its own text, also if it is repeated or has no id.
+    Null and wordless texts and items match nothing. Items with the same words count once, under their least id.
+    Each row is judged on its own text, also if it is repeated or has no id.
     Other columns are kept unless they have a result's name. With an empty benchmark every document is clean.
     """
 
