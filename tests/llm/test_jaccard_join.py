@@ -59,6 +59,23 @@ def test_components_equal_brute_force(table, monkeypatch, width, percent, tile):
     assert bag(found, "doc_id", "n_shingles", "component_id") == by_brute_force(ROWS, width, percent)
 
 
+def test_link_counts_equal_brute_force(table, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 4000)
+    rows = [*ROWS, (500, prose(1, 22)), (501, prose(1, 22).upper()), (501, prose(3, 24)), (502, dict(ROWS)[100])]
+
+    def shingles(text):
+        words = (text or "").encode().lower().split()
+        return frozenset(tuple(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words))))
+
+    documents = {(doc_id, shingles(text)) for doc_id, text in rows if doc_id is not None}
+    n_links = Counter()
+    for first, second in combinations(documents, 2):
+        if (shared := len(first[1] & second[1])) and 10 * shared >= 9 * (len(first[1]) + len(second[1]) - shared):
+            n_links.update([first, second])
+    found = jaccard_components(with_clashing_columns(table(DOCUMENTS, rows)), 3, 0.9, count_links=True).collect()
+    assert bag(found, "doc_id", "n_links") == Counter((own, n_links[own, shingles(text)]) for own, text in rows)
+
+
 def test_one_document_of_each_group_stays(table):
     rows = [(3, prose(1, 99)), (2, edited(1, 99, 50)), (2, edited(1, 99, 50)), (4, prose(4, 9)), (5, ""), (6, "")]
     kept = drop_near_duplicates(with_clashing_columns(table(DOCUMENTS, [*rows, (None, prose(4, 9))]))).collect()

@@ -11,6 +11,9 @@
 
 A large neighbourhood is cut into tiles. These are first linked within themselves, which connects a family of
 near copies in linear time. Only the sets outside that family are then compared across tiles.
+
+Counting links cannot skip connected pairs. Every link lies within a component, so each component's distinct sets
+are tiled again, and a matrix product gives the overlaps of all pairs in two tiles.
 """
 
 from functools import partial
@@ -32,6 +35,7 @@ from tierwise.operators.joins import salted_join
 TILE_SHINGLES = 400_000
 # A set counts as so many shingles more than it has, which bounds the number of sets in a tile as well.
 _SET_OVERHEAD = 256
+_SHINGLES_PER_PRODUCT = 2048
 
 
 def _banded_keys(shingles: np.ndarray, threshold: Threshold) -> dict[int, np.ndarray]:
@@ -161,7 +165,58 @@ def _similar_sets(sets: DataFrame, threshold: Threshold, store: Store) -> DataFr
     return families.toDF("node", "parent").union(_link_across_tiles(tiled, sets, threshold))
 
 
-def jaccard_components(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set at the places ``left`` shares with each other set at the places ``right``."""
+    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    _, shingles, n_holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    is_shared = n_holders > 1
+    columns, n_columns = np.where(is_shared, np.cumsum(is_shared) - 1, -1)[shingles], is_shared.sum()
+    overlaps = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, n_columns, _SHINGLES_PER_PRODUCT):
+        end = min(start + _SHINGLES_PER_PRODUCT, n_columns)
+        held, inside = np.zeros((len(sets), end - start), np.float32), (start <= columns) & (columns < end)
+        held[owners[inside], columns[inside] - start] = 1
+        overlaps += (held[left] @ held[right].T).astype(np.int64)
+    return overlaps
+
+
+def _count_cell(cell: pa.Table, threshold: Threshold) -> pa.Table:
+    """For each set in a cell of two tiles, or of one tile twice, the copies of the similar sets in the other."""
+    sets = [np.frombuffer(packed, np.uint64) for packed in cell["shingles"].to_pylist()]
+    sizes, copies = np.fromiter(map(len, sets), np.int64), cell["n_copies"].to_numpy()
+    left, right = (np.flatnonzero(cell["tile"].to_numpy() == cell[side].to_numpy()) for side in ("low", "high"))
+    summed = sizes[left, None] + sizes[right]
+    similar = threshold.allows(summed - 2 * _overlaps(sets, left, right), summed) & (left[:, None] != right)
+    n_links = np.zeros(len(sets), np.int64)
+    n_links[left], n_links[right] = similar @ copies[right], copies[left] @ similar
+    return pa.table({"digest": cell["digest"], "n_links": n_links}).filter(n_links > 0)
+
+
+def _link_counts(sets: DataFrame, copies: DataFrame, components: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each set's ``digest`` and the ``n_links`` of any one of its copies."""
+    weights = copies.groupBy("digest").agg(F.count_distinct(ID).alias("n_copies"))
+    members = (
+        sets.join(weights, "digest")
+        .join(components, "node", "left")
+        .select(F.coalesce("component_id", "node").alias("group"), "digest", "n_shingles", "n_copies", "shingles")
+    )
+    sizes = members.groupBy("group").agg(F.count("*").alias("n_sets"), _n_tiles(_load(), F.count("*")).alias("n_tiles"))
+    to_other_sets = (
+        salted_join(members, sizes, ["group"], "digest")
+        .where(F.col("n_sets") > 1)
+        .withColumn("tile", F.pmod(F.xxhash64("digest"), "n_tiles"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+        .groupBy("group", "low", "high")
+        .applyInArrow(lambda cell: _count_cell(cell, threshold), "digest binary, n_links long")
+    )
+    to_own_set = weights.select("digest", F.col("n_copies") - 1)
+    return to_other_sets.union(to_own_set).groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+
+
+def jaccard_components(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable by links, for every row.
 
     A document's set has its distinct runs of ``shingle_words`` words, which ASCII white space separates, with
@@ -171,6 +226,9 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, similarity: floa
     A null or wordless text has no shingle and links with nothing. So does a row without an id, whose component
     is null. Rows that share an id each report their own size, and share one component. Other columns are
     ignored, and an empty table gives an empty result.
+
+    ``count_links`` adds ``n_links``, the exact number of other documents that each links with. Rows with the same
+    id and set are one document. The work for this is quadratic in the distinct sets of a component.
     """
     if shingle_words < 1:
         raise ValueError("A shingle must have at least one word.")
@@ -196,9 +254,14 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, similarity: floa
         )
         copies = salted_join(candidates.select(ID, "digest"), sets.select("digest", "node"), ["digest"], ID)
         links = _similar_sets(sets, threshold, store).union(copies.select(ID, "node"))
-        components = connected_components(links, store).withColumnRenamed("node", "key")
-        labelled = profiles.join(components, "key", "left")
-        return keep(labelled.select(ID, "n_shingles", F.coalesce("component_id", ID).alias("component_id")))
+        components = connected_components(links, store)
+        labelled = profiles.join(components.withColumnRenamed("node", "key"), "key", "left")
+        columns = [ID, "n_shingles", F.coalesce("component_id", ID).alias("component_id")]
+        if count_links:
+            counts = store(_link_counts(sets, candidates, components, threshold))
+            labelled = salted_join(labelled, counts, ["digest"], "key", key_source=profiles)
+            columns.append(F.zeroifnull("n_links").alias("n_links"))
+        return keep(labelled.select(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
