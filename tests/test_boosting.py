@@ -4,11 +4,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.samples import NAN
-from tierwise.models import boosting
+from tierwise.functions.vectors import sparse_vector
+from tierwise.models import boosting, votes
 from tierwise.models.boosting import INPUTS, BoostedTrees, ErrorCurve, TreeSettings, TreeTrainer
 
 SETTINGS = TreeSettings(max_rounds=4, max_depth=2, learning_rate=0.5)
@@ -109,3 +112,46 @@ def test_a_single_class_needs_no_trees(table):
     others = examples(table, [(3, 5.0, None), (4, 5.0, None)])
     model = trainer(table, [(3, 0.0, 0.0)]).fit(SETTINGS, validation=others)
     assert (model.boosters, model.curve, n_wrong(model, others)) == ([], (2, [1, 1, 1, 1]), 1)
+
+
+@pytest.fixture(scope="module")
+def sparse_rows(spark):
+    """Three classes, each row with a dense input and one of six sparse ones, out of 50."""
+    x, y, noise = (F.xxhash64("id", F.lit(seed)) / 2.0**63 for seed in range(3))
+    place = (F.col("id") % 6).cast("int")
+    level = x + y * (place - 2) + noise / 2
+    return spark.range(0, 900, numPartitions=2).withColumns(
+        {
+            "label": (level > -0.5).cast("int") + (level > 0.5).cast("int"),
+            INPUTS: sparse_vector(50, F.array(F.lit(1), 10 + 5 * place), F.array(x, y)),
+            "weight": F.lit(1.0),
+        }
+    )
+
+
+@pytest.fixture(scope="module")
+def deep(sparse_rows) -> BoostedTrees:
+    sizes = dict(sparse_rows.groupBy("label").count().collect())
+    return TreeTrainer(sparse_rows, "id", "label", sizes).fit(replace(SETTINGS, max_depth=6))
+
+
+def mllib_margins(booster: boosting.Booster, rows) -> dict[int, float]:
+    sliced = VectorSlicer(inputCol=INPUTS, outputCol="own", indices=booster.positions).transform(rows)
+    model = booster.model.copy().setFeaturesCol("own").setRawPredictionCol("raw")
+    return {row.id: row.raw[1] for row in model.transform(sliced).select("id", "raw").collect()}
+
+
+def forbid_row_by_row_scoring(monkeypatch) -> None:
+    for kind in (VectorSlicer, GBTClassificationModel):
+        monkeypatch.setattr(kind, "transform", lambda *_: pytest.fail("Rows are scored one at a time."))
+
+
+def test_the_curve_is_counted_block_by_block_and_agrees_with_mllib(sparse_rows, deep, monkeypatch):
+    rows = sparse_rows.withColumn("label", F.when(F.col("id") < 5, 9).otherwise(F.col("label")))
+    first, second = (mllib_margins(booster, rows) for booster in deep.boosters)
+    expected = sum(row.label != (1 + (second[row.id] > 0) if first[row.id] > 0 else 0) for row in rows.collect())
+    forbid_row_by_row_scoring(monkeypatch)
+    curve = deep.error_curve(rows, "label")
+    assert (curve.n_valid, curve.n_wrong[-1]) == (900, expected)
+    monkeypatch.setattr(votes, "ROWS_PER_BLOCK", 13)
+    assert deep.error_curve(rows, "label") == curve
