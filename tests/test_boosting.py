@@ -155,3 +155,22 @@ def test_the_curve_is_counted_block_by_block_and_agrees_with_mllib(sparse_rows,
     assert (curve.n_valid, curve.n_wrong[-1]) == (900, expected)
     monkeypatch.setattr(votes, "ROWS_PER_BLOCK", 13)
     assert deep.error_curve(rows, "label") == curve
+
+
+def test_rows_are_scored_in_one_pass_with_the_margins_of_mllib(sparse_rows, deep, monkeypatch):
+    expected = [mllib_margins(booster, sparse_rows) for booster in deep.boosters]
+    forbid_row_by_row_scoring(monkeypatch)
+    monkeypatch.setattr(votes, "ROWS_PER_BLOCK", 13)
+    for booster, margins in zip(deep.boosters, expected, strict=True):
+        found = booster.with_margin(sparse_rows, "margin", deep.n_rounds).select("id", "margin")
+        assert dict(found.collect()) == pytest.approx(margins, abs=1e-12)
+    assert n_wrong(deep, sparse_rows) == deep.error_curve(sparse_rows, "label").n_wrong[-1]
+    assert deep.transform(sparse_rows)._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_a_value_on_a_threshold_goes_the_same_way_as_in_mllib(table, binary):
+    (booster,) = binary.boosters
+    cuts = [node.threshold for node in booster.nodes if node.left >= 0]
+    rows = examples(table, [(1, x, y) for x in [*cuts, None] for y in [*cuts, math.inf]])
+    found = booster.with_margin(rows, "margin", binary.n_rounds).select("id", "margin")
+    assert dict(found.collect()) == pytest.approx(mllib_margins(booster, rows), abs=1e-12)
