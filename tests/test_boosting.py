@@ -174,3 +174,13 @@ def test_a_value_on_a_threshold_goes_the_same_way_as_in_mllib(table, binary):
     rows = examples(table, [(1, x, y) for x in [*cuts, None] for y in [*cuts, math.inf]])
     found = booster.with_margin(rows, "margin", binary.n_rounds).select("id", "margin")
     assert dict(found.collect()) == pytest.approx(mllib_margins(booster, rows), abs=1e-12)
+
+
+def test_fits_on_the_same_inputs_prepare_their_rows_once(table, binary, monkeypatch):
+    source, stored, materialize = trainer(table, noisy_rows(1)), [], boosting.materialize
+    monkeypatch.setattr(boosting, "materialize", lambda frame: stored.append(frame) or materialize(frame))
+    source.fit(replace(SETTINGS, max_rounds=1, max_depth=1, learning_rate=0.1))
+    assert source.fit(SETTINGS).boosters[0].nodes == binary.boosters[0].nodes
+    assert len(stored) == 1
+    assert source.fit(replace(SETTINGS, max_rounds=1, min_leaf_rows=1000)).boosters[0].model.numFeatures == 1
+    assert len(stored) == 2
