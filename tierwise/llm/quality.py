@@ -32,6 +32,8 @@ _BYTE_CLASSES = np.array(
     float,
 )
 _N_FEATURES = len(_BYTE_CLASSES) + 8
+# The place of the feature that measures a text's length.
+_LENGTH = len(_BYTE_CLASSES)
 _SEGMENT_WORDS = 50
 _N_STEPS, _STEP_SIZE, _MOMENTUM = 500, 0.1, 0.9
 _N_BINS = 1000
@@ -64,12 +66,17 @@ def _features(spark: SparkSession) -> Column:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model of how far each feature lies above and below its usual value, and the estimated ``prior``."""
+    """A logistic model of how far each feature lies above and below its usual value, and the estimated ``prior``.
+
+    ``longest`` is the largest length feature among the fitted rows. Nothing is known about greater lengths, so they
+    count as that one; otherwise length alone would reject any very long text.
+    """
 
     centres: np.ndarray
     spreads: np.ndarray
     weights: np.ndarray
     prior: float
+    longest: float = math.inf
 
     def inputs(self, features: np.ndarray) -> np.ndarray:
         """What the weights multiply: a constant, then the distances upwards, then those downwards."""
@@ -79,7 +86,10 @@ class QualityModel:
     def score(self, features: Column) -> Column:
         """The probability that a document with these features is good."""
         above, below = (F.lit(half.tolist()) for half in self.weights[1:].reshape(2, -1) / self.spreads)
-        distances = F.zip_with(features, F.lit(self.centres.tolist()), lambda value, centre: value - centre)
+        known = F.transform(
+            features, lambda own, place: F.when(place == _LENGTH, F.least(own, F.lit(self.longest))).otherwise(own)
+        )
+        distances = F.zip_with(known, F.lit(self.centres.tolist()), lambda value, centre: value - centre)
         terms = F.transform(distances, lambda own, place: own * F.when(own > 0, above[place]).otherwise(-below[place]))
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(float(self.weights[0])), lambda total, term: total + term)))
 
@@ -154,7 +164,12 @@ def fit_quality(docs: DataFrame, trusted_ids: DataFrame, max_rows: int = 20_000)
         model = QualityModel(np.zeros(_N_FEATURES), np.ones(_N_FEATURES), np.zeros(2 * _N_FEATURES + 1), prior=0.5)
         if not len(trusted) or not len(unlabelled):
             return model
-        model = replace(model, centres=np.median(trusted, axis=0), spreads=unlabelled.std(axis=0) + 0.01)
+        model = replace(
+            model,
+            centres=np.median(trusted, axis=0),
+            spreads=unlabelled.std(axis=0) + 0.01,
+            longest=float(max(rows[:, _LENGTH].max() for rows in (trusted, unlabelled))),
+        )
         trusted, unlabelled = model.inputs(trusted), model.inputs(unlabelled)
 
         telling_apart = _descend(
