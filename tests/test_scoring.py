@@ -53,3 +53,15 @@ def test_predicting_builds_no_input_vector(model, others, monkeypatch):
     monkeypatch.setattr(general, "sparse_vector", lambda *_: pytest.fail("A vector is built only to be taken apart."))
     unused = TreeInputs(model.inputs.features, model.inputs.group, model.inputs.text_scorer)
     assert rows_of(GeneralModel(unused, model.trees).transform(others)) == expected
+
+
+def test_held_out_rows_decide_the_same_stop_without_vectors(model, training, others, monkeypatch):
+    classifier = GeneralClassifier(SETTINGS, validation=others, features=model.inputs.features)
+    inputs, trainer = classifier.prepare(training)
+    vectors = materialize(inputs.transform(others))
+    expected = trainer.fit(SETTINGS.general, vectors)
+    unused = TreeInputs(inputs.features, inputs.group, inputs.text_scorer)
+    monkeypatch.setattr(classifier, "prepare", lambda _: (unused, trainer))
+    monkeypatch.setattr(general, "sparse_vector", lambda *_: pytest.fail("A held-out row is made into a vector."))
+    assert classifier.fit(training).trees.curve == expected.curve
+    assert rows_of(classifier.predict_held_out(training, others)) == rows_of(expected.transform(vectors).drop(INPUTS))
