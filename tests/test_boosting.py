@@ -184,3 +184,10 @@ def test_fits_on_the_same_inputs_prepare_their_rows_once(table, binary, monkeypa
     assert len(stored) == 1
     assert source.fit(replace(SETTINGS, max_rounds=1, min_leaf_rows=1000)).boosters[0].model.numFeatures == 1
     assert len(stored) == 2
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(10**7, 5), (4 * 10**8, 64), (11 * 10**8, 69)])
+def test_plentiful_tasks_grow_in_size_before_they_grow_in_number(table, n_rows, n_tasks):
+    source = TreeTrainer(examples(table, noisy_rows(1)), "id", "label", {1: n_rows // 2, 2: n_rows // 2})
+    shared_out = source._examples(boosting.Division((1,), (2,)), [0, 1])
+    assert (shared_out.rdd.getNumPartitions(), shared_out.count()) == (n_tasks, 400)
