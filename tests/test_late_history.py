@@ -1,0 +1,96 @@
+"""The history is joined only to the visits that a model reads, with the same answers as if all had it."""
+
+from dataclasses import replace
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.comparison import rows_of
+from tierwise.jobs import predictor
+from tierwise.models.cascade import CascadeClassifier
+from tierwise.models.settings import STANDARD
+from tierwise.operators import enrich, joins
+from tierwise.plans.inputs import Inputs
+from tierwise.roles import ID, LABEL, TEXT
+
+SMALL_TREES = STANDARD.with_general(max_rounds=2, max_depth=2, min_leaf_rows=5).with_specialist(max_rounds=1)
+SETTINGS = replace(SMALL_TREES, text_scorer=None, tree_rows_per_class=30)
+# All visits are made up for the test: an id, a text and an illness flag, which settles the acuity.
+KNOWN = [(f"t{n:03d}", "red eye" if n < 60 else ("sprain", "collapse")[n % 2], n % 2) for n in range(300)]
+NEW = [("a", "sprain", 1), ("b", "collapse", 0), ("c", "red eye", 1), ("d", "new", 1), ("e", None, 0)]
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, table, tmp_path_factory) -> Inputs:
+    folder = tmp_path_factory.mktemp("visits")
+    tables = {
+        "visits_train": (f"news2_score int, {LABEL} int", [(visit, 3, 2 - flag) for visit, _, flag in KNOWN]),
+        "visits_test": ("news2_score int", [(visit, 3) for visit, *_ in NEW]),
+        "submission_template": (f"{LABEL} int", [(visit, 3) for visit, *_ in NEW]),
+        "chief_complaints": (f"{TEXT} string", [(visit, text) for visit, text, _ in KNOWN + NEW]),
+        "patient_history": (
+            "hx_copd int, smoking string",
+            [(visit, flag, "no" if visit < "t100" else "yes") for visit, _, flag in KNOWN[9:] + NEW * 2],
+        ),
+    }
+    for name, (columns, rows) in tables.items():
+        table(f"{ID} string, {columns}", rows).coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
+    return Inputs(spark, str(folder))
+
+
+@pytest.fixture(scope="module")
+def joined_first(inputs):
+    return CascadeClassifier(SETTINGS).fit(inputs.stored_training())
+
+
+@pytest.fixture(scope="module")
+def answers(inputs, joined_first) -> list[tuple]:
+    return rows_of(joined_first.transform(inputs.enriched(inputs.visits_test)))
+
+
+@pytest.fixture(scope="module")
+def model_dir(spark, joined_first, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("model"))
+    predictor.save_predictor(spark, joined_first, folder)
+    return folder
+
+
+@pytest.fixture
+def shuffled(monkeypatch) -> list[set[str]]:
+    """The ids whose history has gone into each of the joins so far."""
+    noted, attach = [], enrich.attach_side_table
+
+    def noting(rows, side, *arguments):
+        if "hx_copd" in side.columns:
+            noted.append({row[ID] for row in side.collect()})
+        return attach(rows, side, *arguments)
+
+    monkeypatch.setattr(enrich, "attach_side_table", noting)
+    return noted
+
+
+def test_few_and_many_visits_get_the_same_history(table, inputs, shuffled, monkeypatch):
+    some = table(f"{ID} string", [("a",), ("a",), ("t000",), (None,)])
+    expected = rows_of(enrich.enrich(some, None, inputs.patient_history))
+    assert rows_of(enrich.with_history(some, inputs.patient_history)) == expected
+    assert enrich.with_history(some.where(F.lit(False)), inputs.patient_history).isEmpty()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert rows_of(enrich.with_history(some, inputs.patient_history)) == expected
+    whole, *others = shuffled
+    assert others == [{"a"}, set(), whole]
+
+
+def test_the_same_trees_grow_from_the_history_of_their_own_rows(spark, inputs, joined_first, shuffled, tmp_path):
+    model = predictor.train_predictor(spark, inputs.folder, str(tmp_path), SETTINGS)
+    for tier, expected in joined_first.models.items():
+        assert model.models[tier].trees.boosters[0].nodes == expected.trees.boosters[0].nodes
+    general = model.models[3]
+    assert general.inputs.names == joined_first.models[3].inputs.names and "smoking_enc" in general.inputs.names
+    assert "hx_copd" in {general.inputs.names[position] for position in general.trees.split_positions()}
+    assert min(map(len, shuffled)) < len(KNOWN) / 3
+
+
+def test_visits_that_the_lookup_answers_need_no_history(spark, inputs, model_dir, answers, shuffled):
+    assert rows_of(predictor.predict_with_saved(spark, inputs.folder, model_dir)) == answers
+    assert answers[3:] == [("d", 3, None, 1), ("e", 3, None, 2)]
+    assert shuffled == [{"c"}, {"d", "e"}]
