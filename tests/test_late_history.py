@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
-from tierwise.jobs import predictor
+from tierwise.jobs import predictor, submission
 from tierwise.models.cascade import CascadeClassifier
 from tierwise.models.settings import STANDARD
 from tierwise.operators import enrich, joins
@@ -94,3 +94,8 @@ def test_visits_that_the_lookup_answers_need_no_history(spark, inputs, model_dir
     assert rows_of(predictor.predict_with_saved(spark, inputs.folder, model_dir)) == answers
     assert answers[3:] == [("d", 3, None, 1), ("e", 3, None, 2)]
     assert shuffled == [{"c"}, {"d", "e"}]
+
+
+def test_the_submission_joins_the_history_after_routing(spark, inputs, answers, shuffled):
+    assert rows_of(submission.run_submission(spark, inputs.folder, settings=SETTINGS)) == answers
+    assert shuffled[-2:] == [{"c"}, {"d", "e"}]
