@@ -1,6 +1,7 @@
 """The history is joined only to the visits that a model reads, with the same answers as if all had it."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,3 +100,13 @@ def test_visits_that_the_lookup_answers_need_no_history(spark, inputs, model_dir
 def test_the_submission_joins_the_history_after_routing(spark, inputs, answers, shuffled):
     assert rows_of(submission.run_submission(spark, inputs.folder, settings=SETTINGS)) == answers
     assert shuffled[-2:] == [{"c"}, {"d", "e"}]
+
+
+def test_a_delivery_joins_only_its_own_history(spark, table, inputs, model_dir, answers, shuffled, monkeypatch):
+    delivery = inputs.with_text(inputs.visits_test).withColumn(LABEL, F.lit(1))
+    monkeypatch.setattr(Inputs, "newly_delivered", lambda *_: delivery)
+    for name in ("delivered_visits", "delivered_complaints"):
+        monkeypatch.setattr(Inputs, name, SimpleNamespace(rejected=table("line_text string", [])))
+    scored = predictor.score_delivery(spark, inputs.folder, model_dir)
+    assert rows_of(scored, ID, "tier", "lookup_acuity", "prediction") == answers
+    assert shuffled == [{"c"}, {"d", "e"}]
