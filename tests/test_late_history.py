@@ -13,6 +13,7 @@ from tierwise.models.settings import STANDARD
 from tierwise.operators import enrich, joins
 from tierwise.plans.inputs import Inputs
 from tierwise.roles import ID, LABEL, TEXT
+from tierwise.streaming.visits import predict_arrivals
 
 SMALL_TREES = STANDARD.with_general(max_rounds=2, max_depth=2, min_leaf_rows=5).with_specialist(max_rounds=1)
 SETTINGS = replace(SMALL_TREES, text_scorer=None, tree_rows_per_class=30)
@@ -110,3 +111,9 @@ def test_a_delivery_joins_only_its_own_history(spark, table, inputs, model_dir,
     scored = predictor.score_delivery(spark, inputs.folder, model_dir)
     assert rows_of(scored, ID, "tier", "lookup_acuity", "prediction") == answers
     assert shuffled == [{"c"}, {"d", "e"}]
+
+
+def test_a_stream_fetches_the_history_after_routing(spark, inputs, model_dir, answers, shuffled, tmp_path):
+    arrivals = f"{inputs.folder}/visits_test.parquet"
+    assert rows_of(predict_arrivals(spark, inputs.folder, model_dir, arrivals, str(tmp_path))) == answers
+    assert shuffled == [{"c"}, {"d", "e"}]
