@@ -191,3 +191,10 @@ def test_plentiful_tasks_grow_in_size_before_they_grow_in_number(table, n_rows,
     source = TreeTrainer(examples(table, noisy_rows(1)), "id", "label", {1: n_rows // 2, 2: n_rows // 2})
     shared_out = source._examples(boosting.Division((1,), (2,)), [0, 1])
     assert (shared_out.rdd.getNumPartitions(), shared_out.count()) == (n_tasks, 400)
+
+
+def test_scoring_makes_no_python_object_per_node(sparse_rows, deep, monkeypatch):
+    booster = replace(deep.boosters[0])
+    monkeypatch.setattr(boosting, "tree_nodes", lambda *_: pytest.fail("Every node is made into a row."))
+    found = booster.with_margin(sparse_rows, "margin", deep.n_rounds).select("id", "margin")
+    assert dict(found.collect()) == pytest.approx(mllib_margins(booster, sparse_rows), abs=1e-12)
