@@ -198,3 +198,20 @@ def test_scoring_makes_no_python_object_per_node(sparse_rows, deep, monkeypatch)
     monkeypatch.setattr(boosting, "tree_nodes", lambda *_: pytest.fail("Every node is made into a row."))
     found = booster.with_margin(sparse_rows, "margin", deep.n_rounds).select("id", "margin")
     assert dict(found.collect()) == pytest.approx(mllib_margins(booster, sparse_rows), abs=1e-12)
+
+
+def test_many_validation_rows_skip_the_short_fit_and_find_the_same_stop(spark, table, monkeypatch):
+    x, y = (F.xxhash64("id", F.lit(seed)) / 2.0**62 for seed in range(2))
+    columns = {"label": 1 + (x + y > 0).cast("int"), INPUTS: array_to_vector(F.array(x, y))}
+    many = spark.range(0, 100_000, numPartitions=2).withColumns(columns)
+    settings = replace(SETTINGS, max_rounds=12, learning_rate=0.2, patience=3)
+    source, lengths, fit_rounds = trainer(table, noisy_rows(1)), [], TreeTrainer._fit_rounds
+    monkeypatch.setattr(source, "_fit_rounds", lambda own, n: lengths.append(n) or fit_rounds(source, own, n))
+    direct = source.fit(settings, many)
+    assert lengths == [12]
+
+    monkeypatch.setattr(boosting, "MANY_VALIDATION_ROWS", 100_001)
+    stepwise = source.fit(settings, many)
+    assert lengths[1:] == [9, 12]
+    assert (direct.curve, direct.n_rounds) == (stepwise.curve, stepwise.n_rounds)
+    assert direct.boosters[0].nodes == stepwise.boosters[0].nodes
