@@ -12,6 +12,7 @@ from tierwise.models import general
 from tierwise.models.boosting import INPUTS
 from tierwise.models.general import GeneralClassifier, GeneralModel, TreeInputs
 from tierwise.models.settings import STANDARD, ScorerSettings
+from tierwise.plans import holdout
 from tierwise.roles import ID, LABEL, TEXT
 from tierwise.session import materialize
 
@@ -65,3 +66,15 @@ def test_held_out_rows_decide_the_same_stop_without_vectors(model, training, oth
     monkeypatch.setattr(general, "sparse_vector", lambda *_: pytest.fail("A held-out row is made into a vector."))
     assert classifier.fit(training).trees.curve == expected.curve
     assert rows_of(classifier.predict_held_out(training, others)) == rows_of(expected.transform(vectors).drop(INPUTS))
+
+
+def test_feature_groups_share_their_text_scorers(spark, model, training, others, monkeypatch):
+    fitted, fit = [], general.LogisticRegression.fit
+    monkeypatch.setattr(general.LogisticRegression, "fit", lambda own, rows: fitted.append(own) or fit(own, rows))
+    monkeypatch.setattr(holdout, "_split", lambda *_: (training, others))
+    n_correct = dict(rows_of(holdout.feature_group_ablation(spark, "", SETTINGS), "feature_group", "n_correct"))
+    assert len(fitted) == SETTINGS.text_scorer.n_parts + 1
+    for group in ("all", "text_only"):
+        own = replace(SETTINGS, feature_group=group)
+        alone = GeneralClassifier(own, validation=others, features=model.inputs.features).fit(training)
+        assert n_correct[group] == alone.trees.curve.best_n_correct
