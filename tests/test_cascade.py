@@ -4,6 +4,7 @@ The text settles the acuity, except for ``red eye``, where the warning score dec
 """
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml import Estimator
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tierwise.jobs.predictor import describe_predictor, load_predictor, save_predictor
+from tierwise.models import validation
 from tierwise.models.cascade import CascadeClassifier, CascadeModel
 from tierwise.models.general import GeneralClassifier
 from tierwise.models.lookup import Router
@@ -18,6 +20,7 @@ from tierwise.models.settings import STANDARD
 from tierwise.models.specialist import SpecialistClassifier
 from tierwise.models.validation import fits_at_once
 from tierwise.operators.checks import CheckFailed
+from tierwise.plans import prediction
 from tierwise.roles import ID, LABEL, TEXT
 from tierwise.session import materialize
 
@@ -93,3 +96,16 @@ def test_a_save_that_predicts_differently_is_never_loaded(spark, training, tmp_p
 def test_only_small_fits_overlap(spark):
     assert fits_at_once(spark, 1_000) > 1
     assert fits_at_once(spark, 10**11) == 1
+
+
+def test_the_folds_of_a_large_cohort_still_overlap(spark, monkeypatch):
+    def interrupt(session, function, items, at_once):
+        raise InterruptedError(f"{at_once} of {len(items)} folds at once")
+
+    cohort = spark.range(300_000).withColumn("fold", F.col("id") % 5 + 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(prediction, "Inputs", lambda *_: SimpleNamespace(folded=cohort))
+    monkeypatch.setattr(prediction, "_ambiguous", lambda *_: cohort)
+    monkeypatch.setattr(validation, "concurrently", interrupt)
+    with pytest.raises(InterruptedError, match="3 of 5 folds"):
+        prediction.specialist_cross_validation(spark, "", SETTINGS)
